@@ -90,3 +90,98 @@ def delta(rows, threshold=10):
                 out[(sid, seq, t, ref, v, mx)] += 1
                 ref = v
     return out
+
+
+# --- product mutations -------------------------------------------------------------------
+
+import json
+from decimal import ROUND_HALF_UP, Decimal
+
+FIELDS = ("title", "price", "category_id")
+
+
+def _bad_constant(_):
+    raise ValueError("not JSON")
+
+
+def conform(payload):
+    """(values, missing, error, present) for one payload text."""
+    if payload is None:
+        return {f: None for f in FIELDS}, list(FIELDS), None, set()
+    try:
+        obj = json.loads(payload, parse_float=Decimal, parse_constant=_bad_constant)
+    except ValueError:
+        obj = None
+    if not isinstance(obj, dict):
+        return {f: None for f in FIELDS}, None, "bad_payload", set()
+    present = {f for f in FIELDS if f in obj}
+    missing = [f for f in FIELDS if f not in obj]
+    vals, wrong = {}, False
+    t = obj.get("title")
+    if "title" in obj and t is not None and not isinstance(t, str):
+        wrong = True
+    vals["title"] = t if isinstance(t, str) else None
+    p = obj.get("price")
+    pv = None
+    if "price" in obj and p is not None:
+        if isinstance(p, bool) or not isinstance(p, (int, Decimal)):
+            wrong = True
+        else:
+            q = Decimal(p).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+            if abs(q) >= Decimal("1e8"):
+                wrong = True
+            else:
+                pv = q
+    vals["price"] = pv
+    c = obj.get("category_id")
+    cv = None
+    if "category_id" in obj and c is not None:
+        if isinstance(c, bool) or not isinstance(c, int) or not -2 ** 31 <= c < 2 ** 31:
+            wrong = True
+        else:
+            cv = c
+    vals["category_id"] = cv
+    if wrong:
+        return {f: None for f in FIELDS}, missing, "wrong_type", present
+    return vals, missing, None, present
+
+
+def apply_mutations(dim_rows, mutation_rows):
+    """dim_rows: dicts of product_dim; mutation_rows: dicts of product_mutations.
+    Returns (table dict item_id -> row dict, rejected list of (seq, item_id, op, reason))."""
+    table = {r["item_id"]: dict(r) for r in dim_rows}
+    rejected = []
+    for m in sorted(mutation_rows, key=lambda r: r["mutation_seq"]):
+        op = (m["op"] or "").strip(" ").upper() if m["op"] is not None else None
+        vals, missing, err, present = conform(m["payload"])
+        item = m["item_id"]
+        exists = item in table
+        reason = None
+        if item is None:
+            reason = "null_key"
+        elif op not in ("INSERT", "UPDATE", "UPSERT", "DELETE"):
+            reason = "bad_op"
+        elif err == "bad_payload" or (m["payload"] is None and op != "DELETE"):
+            reason = "bad_payload"
+        elif err == "wrong_type":
+            reason = "wrong_type"
+        elif op == "INSERT" and exists:
+            reason = "duplicate_insert"
+        elif op in ("UPDATE", "DELETE") and not exists:
+            reason = "missing_key"
+        elif (op == "INSERT" or (op == "UPSERT" and not exists)) and len(present) < 3:
+            reason = "missing_field"
+        if reason:
+            rejected.append((m["mutation_seq"], item, m["op"], reason))
+            continue
+        if op == "DELETE":
+            del table[item]
+        elif op == "INSERT" or (op == "UPSERT" and not exists):
+            table[item] = {"item_id": item, "brand": None, "updated_at": m["mutated_at"], **vals}
+        else:
+            row = table[item]
+            for f in FIELDS:
+                if f in present:
+                    row[f] = vals[f]
+            row["updated_at"] = m["mutated_at"]
+    return table, rejected
