@@ -185,3 +185,60 @@ def apply_mutations(dim_rows, mutation_rows):
                     row[f] = vals[f]
             row["updated_at"] = m["mutated_at"]
     return table, rejected
+
+
+# --- partitioned user table --------------------------------------------------------------
+
+import datetime as _dt
+
+
+def _pre_key(r):
+    u = r["update_time"]
+    return (u is not None, u or _dt.date.min, r["write_seq"])
+
+
+def lake_commits(rows):
+    """Rows deduplicated on (commit_time, write_seq), grouped per commit in order."""
+    seen = {}
+    for r in rows:
+        seen[(r["commit_time"], r["write_seq"])] = r
+    by_commit = defaultdict(list)
+    for (c, _), r in seen.items():
+        by_commit[c].append(r)
+    return [(c, by_commit[c]) for c in sorted(by_commit)]
+
+
+def lake_reduce(batch):
+    red = {}
+    for r in batch:
+        k = (r["partition_path"], r["id"])
+        if k not in red or _pre_key(r) > _pre_key(red[k]):
+            red[k] = r
+    return red
+
+
+def lake_apply(rows, upto=None):
+    """Replay commits in order; returns {(partition_path, id): row with commit_time}."""
+    table = {}
+    for c, batch in lake_commits(rows):
+        if upto is not None and c > upto:
+            break
+        op = batch[0]["write_op"]
+        red = lake_reduce(batch)
+        if op == "insert_overwrite_table":
+            table = {}
+        elif op == "insert_overwrite":
+            parts = {r["partition_path"] for r in batch}
+            table = {k: v for k, v in table.items() if k[0] not in parts}
+        for k, r in red.items():
+            if op == "delete":
+                table.pop(k, None)
+                continue
+            if op == "upsert" and k in table:
+                old, new = table[k]["update_time"], r["update_time"]
+                if new is None and old is not None:
+                    continue
+                if new is not None and old is not None and new < old:
+                    continue
+            table[k] = {**r, "commit_time": c}
+    return table
