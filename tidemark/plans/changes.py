@@ -30,7 +30,7 @@ def decode_order_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return changes
 
 
-_ENVELOPES_SQL = """
+_ENVELOPES_CTE = """
 m AS (SELECT DISTINCT ON (topic_partition, topic_offset) topic_partition, topic_offset,
              CASE WHEN json_valid(msg_value) THEN msg_value END AS j
       FROM cdc_order_messages WHERE msg_value IS NOT NULL),
@@ -46,7 +46,7 @@ c AS (SELECT topic_partition, topic_offset, 0 AS change_no, '+I' AS op, a AS img
       UNION ALL SELECT topic_partition, topic_offset, 1, '+U', a, ts, false FROM g WHERE op = 'u'
       UNION ALL SELECT topic_partition, topic_offset, 0, '-D', b, ts, false FROM g WHERE op = 'd')"""
 
-DECODE_ORDER_CHANGES_SQL = "WITH " + _ENVELOPES_SQL + """
+DECODE_ORDER_CHANGES_SQL = "WITH " + _ENVELOPES_CTE + """
 SELECT topic_partition, topic_offset, change_no::INTEGER AS change_no, op,
        CAST(img->>'$.order_number' AS BIGINT) AS order_number, img->>'$.order_date' AS order_date,
        CAST(img->>'$.purchaser' AS BIGINT) AS purchaser, CAST(img->>'$.quantity' AS INTEGER) AS quantity,
@@ -68,7 +68,7 @@ def replicate_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return replicated_orders(read_table(spark, base_dir, "cdc_order_messages"))
 
 
-REPLICATE_ORDERS_SQL = "WITH " + _ENVELOPES_SQL + """,
+REPLICATE_ORDERS_SQL = "WITH " + _ENVELOPES_CTE + """,
 k AS (SELECT CAST(img->>'$.order_number' AS BIGINT) AS order_number, op, img, topic_offset, change_no FROM c
       WHERE op <> '-U'),
 l AS (SELECT *, row_number() OVER (PARTITION BY order_number ORDER BY topic_offset DESC, change_no DESC) AS rn FROM k)

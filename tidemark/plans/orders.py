@@ -192,7 +192,7 @@ def order_value_in_base_currency(spark: SparkSession, base_dir: str) -> DataFram
     return _converted(j)
 
 
-_PAYMENTS_SQL = """
+_PAYMENTS_CTE = """
 p AS (SELECT order_id, user_id, status, tx_id, amount, upper(trim(currency)) AS currency, ts_ms,
              min(recv_seq) AS recv_seq
       FROM order_events WHERE lower(trim(status)) = 'pay' AND amount IS NOT NULL AND currency IS NOT NULL
@@ -200,7 +200,7 @@ p AS (SELECT order_id, user_id, status, tx_id, amount, upper(trim(currency)) AS
 v AS (SELECT DISTINCT ON (change_seq) upper(trim(currency)) AS currency, conversion_rate,
              update_time::TIMESTAMP AS ut, change_seq FROM currency_rates)"""
 
-ORDER_VALUE_IN_BASE_CURRENCY_SQL = "WITH " + _PAYMENTS_SQL + """,
+ORDER_VALUE_IN_BASE_CURRENCY_SQL = "WITH " + _PAYMENTS_CTE + """,
 m AS (SELECT p.*, v.conversion_rate, v.ut,
              row_number() OVER (PARTITION BY p.recv_seq ORDER BY v.ut DESC, v.change_seq DESC) AS rn
       FROM p JOIN v ON v.currency = p.currency AND v.ut <= epoch_ms(p.ts_ms))
@@ -219,8 +219,10 @@ def order_value_latest_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return _converted(j, with_time=False)
 
 
-ORDER_VALUE_LATEST_RATE_SQL = "WITH " + _PAYMENTS_SQL + """,
-n AS (SELECT currency, arg_max(conversion_rate, (ut, change_seq)) AS rate FROM v GROUP BY currency)
+ORDER_VALUE_LATEST_RATE_SQL = "WITH " + _PAYMENTS_CTE + """,
+n AS (SELECT currency, conversion_rate AS rate
+      FROM (SELECT *, row_number() OVER (PARTITION BY currency ORDER BY ut DESC, change_seq DESC) AS rn FROM v)
+      WHERE rn = 1)
 SELECT p.recv_seq, p.currency, p.amount, n.rate, CAST(p.amount * n.rate AS DECIMAL(38,4)) AS converted
 FROM p JOIN n ON n.currency = p.currency
 """
@@ -235,7 +237,7 @@ def order_rate_broadcast_join(spark: SparkSession, base_dir: str) -> DataFrame:
     return _converted(j, with_time=False)
 
 
-ORDER_RATE_BROADCAST_JOIN_SQL = "WITH " + _PAYMENTS_SQL + """,
+ORDER_RATE_BROADCAST_JOIN_SQL = "WITH " + _PAYMENTS_CTE + """,
 m AS (SELECT p.*, v.conversion_rate,
              row_number() OVER (PARTITION BY p.recv_seq ORDER BY v.ut DESC, v.change_seq DESC) AS rn
       FROM p JOIN v ON v.currency = p.currency AND v.ut <= epoch_ms(p.ts_ms) AND v.conversion_rate IS NOT NULL)

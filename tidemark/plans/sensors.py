@@ -11,7 +11,7 @@ from tidemark.operators.sequence import time_chunk, with_lags, with_running
 from tidemark.sources.feeds import valid_readings
 from tidemark.sources.tables import read_table
 
-_VALID_SQL = """v AS (SELECT sensor_id, recv_seq, TRY_CAST(trim(ts) AS BIGINT) AS ts_ms,
+_VALID_CTE = """v AS (SELECT sensor_id, recv_seq, TRY_CAST(trim(ts) AS BIGINT) AS ts_ms,
                      TRY_CAST(trim(temperature) AS INTEGER) AS temp
               FROM sensor_readings
               WHERE regexp_full_match(trim(ts), '[0-9]+') AND regexp_full_match(trim(temperature), '-?[0-9]+')
@@ -61,7 +61,7 @@ def jump_alert(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.col("temp").alias("temperature"))
 
 
-JUMP_ALERT_SQL = "WITH " + _VALID_SQL + """,
+JUMP_ALERT_SQL = "WITH " + _VALID_CTE + """,
 l AS (SELECT *, lag(temp) OVER (PARTITION BY sensor_id ORDER BY ts_ms, recv_seq) AS previous FROM v)
 SELECT sensor_id, recv_seq, ts_ms, previous, temp AS temperature FROM l WHERE abs(temp - previous) > 10
 """
@@ -89,7 +89,7 @@ def sensor_first_reading(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("f.temp").alias("first_temperature"), F.col("f.ts_ms").alias("first_ms"))
 
 
-SENSOR_FIRST_READING_SQL = "WITH " + _VALID_SQL + """
+SENSOR_FIRST_READING_SQL = "WITH " + _VALID_CTE + """
 SELECT sensor_id, recv_seq, ts_ms, temp AS temperature,
        first_value(temp) OVER w AS first_temperature, first_value(ts_ms) OVER w AS first_ms
 FROM v WINDOW w AS (PARTITION BY sensor_id ORDER BY ts_ms, recv_seq)
@@ -109,7 +109,7 @@ def sensor_count_windows(spark: SparkSession, base_dir: str, n: int = 10) -> Dat
     return a.where(F.col("_n") == n).drop("_n")
 
 
-SENSOR_COUNT_WINDOWS_SQL = "WITH " + _VALID_SQL + """,
+SENSOR_COUNT_WINDOWS_SQL = "WITH " + _VALID_CTE + """,
 r AS (SELECT *, (row_number() OVER (PARTITION BY sensor_id ORDER BY ts_ms, recv_seq) - 1) // 10 AS group_no FROM v)
 SELECT sensor_id, group_no, arg_min(recv_seq, (ts_ms, recv_seq)) AS first_seq,
        arg_max(recv_seq, (ts_ms, recv_seq)) AS last_seq, sum(temp)::BIGINT AS sum_temperature,
@@ -133,7 +133,7 @@ def sensor_count_or_time_batches(spark: SparkSession, base_dir: str) -> DataFram
     return a.select("sensor_id", ms_to_ts("ws").alias("window_start"), "batch_no", "size", "sum_temperature")
 
 
-SENSOR_COUNT_OR_TIME_BATCHES_SQL = "WITH " + _VALID_SQL + """,
+SENSOR_COUNT_OR_TIME_BATCHES_SQL = "WITH " + _VALID_CTE + """,
 r AS (SELECT *, floor(ts_ms / 5000.0)::BIGINT * 5000 AS ws,
              (row_number() OVER (PARTITION BY sensor_id, floor(ts_ms / 5000.0) ORDER BY ts_ms, recv_seq) - 1) // 10 AS b
       FROM v)
@@ -157,7 +157,7 @@ def sensor_early_firing(spark: SparkSession, base_dir: str) -> DataFrame:
                         (F.col("rn") == F.col("cnt")).alias("final"))
 
 
-SENSOR_EARLY_FIRING_SQL = "WITH " + _VALID_SQL + """,
+SENSOR_EARLY_FIRING_SQL = "WITH " + _VALID_CTE + """,
 r AS (SELECT sensor_id, floor(ts_ms / 5000.0)::BIGINT * 5000 AS ws,
              row_number() OVER w AS rn, count(*) OVER (PARTITION BY sensor_id, floor(ts_ms / 5000.0)) AS cnt,
              sum(temp) OVER w AS s
@@ -176,7 +176,7 @@ def sensor_per_row_firing(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.row_number().over(w).cast("long").alias("position"))
 
 
-SENSOR_PER_ROW_FIRING_SQL = "WITH " + _VALID_SQL + """
+SENSOR_PER_ROW_FIRING_SQL = "WITH " + _VALID_CTE + """
 SELECT sensor_id, epoch_ms(floor(ts_ms / 5000.0)::BIGINT * 5000) AS window_start, recv_seq, temp AS temperature,
        row_number() OVER (PARTITION BY sensor_id, floor(ts_ms / 5000.0) ORDER BY ts_ms, recv_seq) AS position
 FROM v
@@ -198,7 +198,7 @@ def sensor_evicting_max(spark: SparkSession, base_dir: str, n: int = 5, keep_ms:
                     F.array_max(F.transform("_kept", lambda r: r["temp"])).alias("max_temperature"))
 
 
-SENSOR_EVICTING_MAX_SQL = "WITH " + _VALID_SQL + """,
+SENSOR_EVICTING_MAX_SQL = "WITH " + _VALID_CTE + """,
 r AS (SELECT *, (row_number() OVER (PARTITION BY sensor_id ORDER BY ts_ms, recv_seq) - 1) // 5 AS group_no FROM v),
 g AS (SELECT *, count(*) OVER (PARTITION BY sensor_id, group_no) AS n,
              max(ts_ms) OVER (PARTITION BY sensor_id, group_no) AS newest,
@@ -217,7 +217,7 @@ def sensor_window_lists(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.transform("l", lambda r: r["recv_seq"]).alias("seqs"))
 
 
-SENSOR_WINDOW_LISTS_SQL = "WITH " + _VALID_SQL + """
+SENSOR_WINDOW_LISTS_SQL = "WITH " + _VALID_CTE + """
 SELECT sensor_id, epoch_ms(ws) AS window_start, epoch_ms(ws + 1000) AS window_end,
        list(temp ORDER BY ts_ms, recv_seq) AS temperatures, list(recv_seq ORDER BY ts_ms, recv_seq) AS seqs
 FROM (SELECT *, floor(ts_ms / 1000.0)::BIGINT * 1000 AS ws FROM v) GROUP BY sensor_id, ws
@@ -234,7 +234,7 @@ def sensor_window_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
                     "max_temperature")
 
 
-SENSOR_WINDOW_EXTREMES_SQL = "WITH " + _VALID_SQL + """
+SENSOR_WINDOW_EXTREMES_SQL = "WITH " + _VALID_CTE + """
 SELECT sensor_id, epoch_ms(ws) AS window_start, epoch_ms(ws + 60000) AS window_end, count(*) AS readings,
        min(temp) AS min_temperature, max(temp) AS max_temperature
 FROM (SELECT *, floor(ts_ms / 60000.0)::BIGINT * 60000 AS ws FROM v) GROUP BY sensor_id, ws
@@ -252,7 +252,7 @@ def sensor_moving_stats(spark: SparkSession, base_dir: str) -> DataFrame:
                     mx.alias("max_last_11"), cnt.cast("int").alias("count_last_6"))
 
 
-SENSOR_MOVING_STATS_SQL = "WITH " + _VALID_SQL + """
+SENSOR_MOVING_STATS_SQL = "WITH " + _VALID_CTE + """
 SELECT sensor_id, recv_seq, ts_ms, temp AS temperature,
        max(temp) OVER (PARTITION BY sensor_id ORDER BY ts_ms, recv_seq ROWS BETWEEN 10 PRECEDING AND CURRENT ROW)
          AS max_last_11,
@@ -278,7 +278,7 @@ def sensor_range_sum(spark: SparkSession, base_dir: str, range_ms: int = 5_000,
     return x.where("_own").drop("_own")
 
 
-SENSOR_RANGE_SUM_SQL = "WITH " + _VALID_SQL + """
+SENSOR_RANGE_SUM_SQL = "WITH " + _VALID_CTE + """
 SELECT sensor_id, recv_seq, ts_ms,
        sum(temp) OVER w::BIGINT AS sum_5s, count(*) OVER w AS n_5s
 FROM v WINDOW w AS (PARTITION BY sensor_id ORDER BY ts_ms RANGE BETWEEN 5000 PRECEDING AND CURRENT ROW)
@@ -291,7 +291,7 @@ def sensor_min_max(spark: SparkSession, base_dir: str) -> DataFrame:
                                                             F.min("temp").alias("min_temperature"))
 
 
-SENSOR_MIN_MAX_SQL = "WITH " + _VALID_SQL + """
+SENSOR_MIN_MAX_SQL = "WITH " + _VALID_CTE + """
 SELECT sensor_id, max(temp) AS max_temperature, min(temp) AS min_temperature FROM v GROUP BY sensor_id
 """
 
@@ -304,7 +304,7 @@ def sensor_top2_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return r.select("sensor_id", F.col("rank").cast("int"), F.col("temp").alias("temperature"), "recv_seq")
 
 
-SENSOR_TOP2_READINGS_SQL = "WITH " + _VALID_SQL + """
+SENSOR_TOP2_READINGS_SQL = "WITH " + _VALID_CTE + """
 SELECT sensor_id, rank::INTEGER AS rank, temp AS temperature, recv_seq
 FROM (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY temp DESC, ts_ms, recv_seq) AS rank FROM v)
 WHERE rank <= 2

@@ -28,7 +28,9 @@ def user_sessions(spark: SparkSession, base_dir: str, gap_ms: int = 30 * MINUTE_
     x = with_lags(w, ["user_id"], ["event_time"], ["event_time"], chunk=chunk)
     x = x.withColumn("_new", (F.col("event_time_prev1").isNull()
                               | (F.col("event_time") - F.col("event_time_prev1") > gap_ms)).cast("int"))
-    x = with_running(x, ["user_id"], ["event_time", "_new"], [("_session", "sum", "_new")], chunk=chunk)
+    # Among equal times the row that opens a session must come first.
+    x = with_running(x, ["user_id"], ["event_time", F.lit(0) - F.col("_new")], [("_session", "sum", "_new")],
+                     chunk=chunk)
     per_url = x.groupBy("user_id", "_session", "url").agg(F.count(F.lit(1)).alias("n"),
                                                           F.min("event_time").alias("lo"),
                                                           F.max("event_time").alias("hi"))
