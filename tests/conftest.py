@@ -11,7 +11,8 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="tidemark-test-")
     s = build_session(master="local[4]", shuffle_partitions=8, app_name="tidemark-tests",
                       extra={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
-                             "spark.driver.memory": "4g"})
+                             "spark.driver.memory": "4g",
+                             "spark.ui.showConsoleProgress": "false"})
     if not s.conf.get("spark.checkpoint.dir", None):
         s.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     s.sparkContext.setLogLevel("ERROR")
