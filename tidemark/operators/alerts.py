@@ -37,14 +37,16 @@ def rising_alerts(df: DataFrame, key: str, ts: str, seq: str, value: str, delay_
     chunk = time_chunk(ts, chunk_ms)
     order = [ts, seq]
     x = with_lags(df, [key], order, [value], chunk=chunk)
-    x = with_lags(x, [key], order, [ts], chunk=time_chunk(ts, chunk_ms), lead=True)
     rise = F.col(f"{value}_prev1").isNotNull() & (F.col(value) > F.col(f"{value}_prev1"))
     x = x.withColumn("_rise", rise).withColumn("_start", (~rise).cast("int"))
     x = with_running(x, [key], order, [("_run", "sum", "_start")], chunk=time_chunk(ts, chunk_ms))
-    runs = x.groupBy(key, "_run").agg(
+    # A run is a non-rising reading followed by rises; the next run's first row ends it.
+    summary = x.groupBy(key, "_run").agg(
         F.sort_array(F.collect_list(F.when(F.col("_rise"), F.struct(F.col(ts).alias("t"), F.col(seq).alias("s"),
                                                                      F.col(value).alias("v"))))).alias("_rises"),
-        F.max_by(F.col(f"{ts}_next1"), F.struct(ts, seq)).alias("_term"))
+        F.min(F.struct(ts, seq))[ts].alias("_first"))
+    ends = summary.select(key, (F.col("_run") - 1).alias("_run"), F.col("_first").alias("_term"))
+    runs = summary.where(F.size("_rises") > 0).join(ends, [key, "_run"], "left")
     runs = runs.where(F.size("_rises") > 0)
     arm_t = "struct<t:bigint,s:bigint,v:int,due:bigint>"
     zero = F.struct(F.lit(None).cast("bigint").alias("due"), F.array().cast(f"array<{arm_t}>").alias("arms"))

@@ -44,6 +44,10 @@ def _prepare(df: DataFrame, keys: Sequence[str], chunk) -> DataFrame:
               .withColumn("_tm_g", F.struct(F.col("_tm_k").alias("k"), F.col("_tm_c").alias("c"))))
 
 
+def _order_struct(order: Sequence) -> Column:
+    return F.struct(*[col(o).alias(f"o{i}") for i, o in enumerate(order)])
+
+
 def with_lags(df: DataFrame, keys: Sequence[str], order: Sequence, cols: Sequence[str], n: int = 1,
               chunk=None, lead: bool = False, suffix: str | None = None) -> DataFrame:
     """Add ``<col><suffix><i>`` for i in 1..n: the value ``i`` rows earlier in
@@ -60,37 +64,35 @@ def with_lags(df: DataFrame, keys: Sequence[str], order: Sequence, cols: Sequenc
 
     base = _prepare(df, keys, chunk)
     w = Window.partitionBy("_tm_g").orderBy(*sort)
-    within = base.select(
-        "*",
-        F.row_number().over(w).alias("_tm_rn"),
-        F.count(F.lit(1)).over(Window.partitionBy("_tm_g")).alias("_tm_cnt"),
-        *[F.lag(c, i).over(w).alias(name) for c, i, name in names],
-    )
-    # The last n rows of every chunk, newest first, as one small array per chunk.
-    tails = (within.where(F.col("_tm_rn") > F.col("_tm_cnt") - n)
-             .groupBy("_tm_g")
-             .agg(F.sort_array(F.collect_list(F.struct(F.col("_tm_rn"), F.struct(*cols).alias("v"))),
-                               asc=False).alias("_tm_tail"))
-             .select(F.col("_tm_g.k").alias("_tm_k"), F.col("_tm_g.c").alias("_tm_c"),
-                     F.transform("_tm_tail", lambda x: x["v"]).alias("_tm_tail")))
-    wc = (Window.partitionBy("_tm_k")
-          .orderBy(F.col("_tm_c").desc() if lead else F.col("_tm_c").asc())
+    within = base.select("*", F.row_number().over(w).alias("_tm_rn"),
+                         *[F.lag(c, i).over(w).alias(name) for c, i, name in names])
+    # The last n rows of every chunk (in scan direction), newest first, one small array per chunk.
+    vals = F.struct(*[F.col(c) for c in cols])
+    if n == 1:
+        pick = F.min_by if lead else F.max_by
+        tails = base.groupBy("_tm_g").agg(F.array(pick(vals, _order_struct(order))).alias("_tm_tail"))
+    else:
+        cnt = F.count(F.lit(1)).over(Window.partitionBy("_tm_g"))
+        tails = (within.select("_tm_g", "_tm_rn", vals.alias("v"), cnt.alias("_tm_cnt"))
+                 .where(F.col("_tm_rn") > F.col("_tm_cnt") - n)
+                 .groupBy("_tm_g")
+                 .agg(F.sort_array(F.collect_list(F.struct("_tm_rn", "v")), asc=False).alias("_tm_tail"))
+                 .select("_tm_g", F.transform("_tm_tail", lambda x: x["v"]).alias("_tm_tail")))
+    wc = (Window.partitionBy(F.col("_tm_g.k"))
+          .orderBy(F.col("_tm_g.c").desc() if lead else F.col("_tm_g.c").asc())
           .rowsBetween(-n, -1))
-    carry = tails.select(
-        F.struct(F.col("_tm_k").alias("k"), F.col("_tm_c").alias("c")).alias("_tm_g"),
-        F.slice(F.flatten(F.reverse(F.collect_list("_tm_tail").over(wc))), 1, n).alias("_tm_carry"),
-    )
-    head = within.where(F.col("_tm_rn") <= n).join(carry, "_tm_g", "left")
+    carry = tails.select("_tm_g", F.slice(F.flatten(F.reverse(F.collect_list("_tm_tail").over(wc))), 1, n)
+                         .alias("_tm_carry"))
+    # The rows are already partitioned by chunk, so only the small carry table moves.
+    joined = within.join(carry, "_tm_g", "left")
     fixed = []
     for c, i, name in names:
-        # Row rn needs the (i - rn + 1)-th newest row of the earlier chunks when i >= rn.
+        # Row rn takes the (i - rn + 1)-th newest row of the earlier chunks when i >= rn.
         idx = F.lit(i) - F.col("_tm_rn")
         from_carry = F.when(idx < F.size("_tm_carry"), F.col("_tm_carry")[idx][c])
         fixed.append(F.when(F.col("_tm_rn") > i, F.col(name)).otherwise(from_carry).alias(name))
-    keep = [c for c in within.columns if c not in {n_ for _, _, n_ in names}]
-    head = head.select(*keep, *fixed)
-    rest = within.where(F.col("_tm_rn") > n)
-    return head.unionByName(rest).drop("_tm_rn", "_tm_cnt", "_tm_c", "_tm_k", "_tm_g")
+    keep = [c for c in df.columns]
+    return joined.select(*keep, *fixed)
 
 
 _AGG = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.count}
@@ -119,7 +121,8 @@ def with_running(df: DataFrame, keys: Sequence[str], order: Sequence, aggs: Sequ
     base = _prepare(df, keys, chunk)
     w = Window.partitionBy("_tm_g").orderBy(*sort).rowsBetween(Window.unboundedPreceding, end)
     within = base.select("*", *[expr(k, c).over(w).alias(f"_tm_w_{name}") for name, k, c in aggs])
-    totals = within.groupBy("_tm_g").agg(*[expr(k, c).alias(f"_tm_t_{name}") for name, k, c in aggs])
+    # Chunk totals by a partial aggregate over the input, then carried over earlier chunks.
+    totals = base.groupBy("_tm_g").agg(*[expr(k, c).alias(f"_tm_t_{name}") for name, k, c in aggs])
     wc = (Window.partitionBy(F.col("_tm_g.k")).orderBy(F.col("_tm_g.c"))
           .rowsBetween(Window.unboundedPreceding, -1))
     merge = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
@@ -140,8 +143,7 @@ def with_running(df: DataFrame, keys: Sequence[str], order: Sequence, aggs: Sequ
         else:
             v = F.least(w_, c_)
         outs.append(v.cast(types[f"_tm_w_{name}"]).alias(name))
-    drop = [c for c in joined.columns if c.startswith("_tm_")]
-    return joined.select(*[c for c in joined.columns if c not in drop], *outs)
+    return joined.select(*df.columns, *outs)
 
 
 def positions(df: DataFrame, group_cols: Sequence[str], order: Sequence, name: str = "position",
