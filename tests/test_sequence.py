@@ -63,14 +63,15 @@ def test_positions_are_consecutive(events):
     assert _rows(p, ["seq", "position"]) == _rows(want, ["seq", "position"])
 
 
-def test_asof_join_matches_brute_force(spark):
+@pytest.mark.parametrize("limit", [0, 10_000])
+def test_asof_join_matches_brute_force(spark, limit):
     rnd = random.Random(3)
     left = spark.createDataFrame([(i, rnd.choice(["a", "b", "hot", None]), rnd.randrange(0, 20_000)) for i in range(800)]
                                  + [(9999, "a", None)], "id long, k string, t long")
     versions = [(rnd.choice(["a", "hot", "c"]), rnd.randrange(0, 20_000), i, rnd.randrange(100)) for i in range(120)]
     versions += [("hot", 5000, 1000, 1), ("hot", 5000, 1001, 2)]  # equal times: the larger seq wins
     right = spark.createDataFrame(versions, "k string, t long, s long, val int")
-    got = asof_join(left, right, ["k"], ["k"], "t", "t", ["s"], ["val", "s"], chunk=1000)
+    got = asof_join(left, right, ["k"], ["k"], "t", "t", ["s"], ["val", "s"], chunk=1000, broadcast_limit=limit)
     want = []
     for i, k, t in left.collect():
         cands = [v for v in versions if k is not None and t is not None and v[0] == k and v[1] <= t]

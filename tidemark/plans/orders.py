@@ -52,6 +52,10 @@ FROM order_events WHERE lower(trim(status)) = 'create' GROUP BY user_id
 """
 
 
+# Rate version tables up to this many rows are broadcast as validity intervals.
+RATE_BROADCAST_LIMIT = 200_000
+
+
 def _rates(spark, base_dir):
     r = read_table(spark, base_dir, "currency_rates").dropDuplicates(["change_seq"])
     return r.withColumn("currency", upper_trim("currency")).withColumn("_t", F.unix_micros("update_time"))
@@ -66,7 +70,8 @@ def orders_with_latest_usd_rate(spark: SparkSession, base_dir: str) -> DataFrame
     o = _orders(spark, base_dir).withColumn("_k", F.lit(0)).withColumn("_t", F.col("ts_ms") * F.lit(1000))
     usd = (_rates(spark, base_dir).where((F.col("currency") == "USD") & F.col("conversion_rate").isNotNull())
            .withColumn("_k", F.lit(0)).select("_k", "_t", "change_seq", "conversion_rate", "update_time"))
-    j = asof_join(o, usd, ["_k"], ["_k"], "_t", "_t", ["change_seq"], ["conversion_rate", "update_time"])
+    j = asof_join(o, usd, ["_k"], ["_k"], "_t", "_t", ["change_seq"], ["conversion_rate", "update_time"],
+                  broadcast_limit=RATE_BROADCAST_LIMIT)
     return j.select("recv_seq", "order_id", "ts_ms", F.col("conversion_rate").alias("usd_rate"),
                     F.col("update_time").alias("usd_rate_time"))
 
@@ -188,7 +193,7 @@ def order_value_in_base_currency(spark: SparkSession, base_dir: str) -> DataFram
     p = _priced_payments(spark, base_dir)
     v = _rates(spark, base_dir).select("currency", "_t", "change_seq", "conversion_rate", "update_time")
     j = asof_join(p, v, ["currency"], ["currency"], "_t", "_t", ["change_seq"],
-                  ["conversion_rate", "update_time", "change_seq"], how="inner", prefix="")
+                  ["conversion_rate", "update_time", "change_seq"], how="inner", broadcast_limit=RATE_BROADCAST_LIMIT)
     return _converted(j)
 
 
@@ -233,7 +238,8 @@ def order_rate_broadcast_join(spark: SparkSession, base_dir: str) -> DataFrame:
     p = _priced_payments(spark, base_dir)
     v = (_rates(spark, base_dir).where(F.col("conversion_rate").isNotNull())
          .select("currency", "_t", "change_seq", "conversion_rate", "update_time"))
-    j = asof_join(p, v, ["currency"], ["currency"], "_t", "_t", ["change_seq"], ["conversion_rate"], how="inner")
+    j = asof_join(p, v, ["currency"], ["currency"], "_t", "_t", ["change_seq"], ["conversion_rate"], how="inner",
+                  broadcast_limit=RATE_BROADCAST_LIMIT)
     return _converted(j, with_time=False)
 
 
