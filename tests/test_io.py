@@ -86,3 +86,22 @@ def test_poll_json_decodes_arrays_and_objects(spark):
     assert sorted(r.id for r in poll_json(req, schema).collect()) == [1, 2]
     req = spark.createDataFrame([("file://" + os.path.join(d, "b.json"),), ("file:///nope/missing.json",)], "url string")
     assert [r.id for r in poll_json(req, schema, is_array=False).collect()] == [3]
+
+
+def test_parse_split_writes_typed_and_quarantine_tables(spark):
+    from tests.support import data_dir
+    from tidemark.plans import sensors
+    d = _tmp()
+    parsed = sensors.parse_sensor_readings(spark, data_dir("odd"))
+    metrics = sensors.write_parsed_readings(parsed, os.path.join(d, "typed"), os.path.join(d, "bad"))
+    typed = spark.read.parquet(os.path.join(d, "typed"))
+    bad = spark.read.parquet(os.path.join(d, "bad"))
+    assert metrics["valid_rows"] == typed.count() and metrics["invalid_rows"] == bad.count()
+    assert bad.where("reason IS NULL").count() == 0
+
+
+def test_catalog_lifecycle(spark):
+    from tests.support import data_dir
+    from tidemark.plans import storage
+    assert storage.catalog_table_lifecycle(spark, data_dir("sf0.001")).count() > 0
+    assert spark.table("daily_pv_latest").columns == ["d", "category", "views"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from tidemark.functions.columns import DAY_MS, lower_trim, ms_to_ts, upper_trim,
 from tidemark.operators.joins import asof_join, interval_join
 from tidemark.operators.patterns import first_following, next_rows
 from tidemark.operators.sequence import time_chunk, with_running
+from tidemark.session import new_work_dir
+from tidemark.sinks import topic
 from tidemark.sources.feeds import behavior_once, orders_once, payments
 from tidemark.sources.tables import read_table
 
@@ -396,11 +400,20 @@ FROM m WHERE rn = 1
 
 
 def payment_timeouts_to_topic(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Payment timeouts as comma-separated topic messages keyed by order id."""
+    """Payment timeouts published as comma-separated messages keyed by order id, read back.
+
+    Without a broker the topic is a folder of files with the message columns.
+    """
     t = order_payment_timeout(spark, base_dir).where(F.col("outcome") == "timeout")
-    return t.select(F.col("order_id").alias("key"),
-                    F.concat_ws(",", "order_id", F.col("create_ms").cast("string"),
-                                F.col("deadline_ms").cast("string")).alias("value"))
+    target = os.path.join(new_work_dir(spark, "timeouts_topic"), "payment_timeouts")
+    topic.write_messages(topic.to_messages(t, "order_id", ["order_id", "create_ms", "deadline_ms"]), target)
+    return topic.read_messages(spark, target)
+
+
+PAYMENT_TIMEOUTS_TO_TOPIC_SQL = ORDER_PAYMENT_TIMEOUT_SQL[:ORDER_PAYMENT_TIMEOUT_SQL.index("SELECT order_id, recv_seq AS create_seq")] + """
+SELECT order_id AS key, order_id || ',' || ts_ms || ',' || (ts_ms + 30000) AS value
+FROM m WHERE rn = 1 AND NOT coalesce(pay_ms - ts_ms < 30000, false)
+"""
 
 
 def order_funnel(spark: SparkSession, base_dir: str, within_ms: int = 30_000) -> DataFrame:

@@ -30,9 +30,26 @@ def parse_sensor_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw sensor lines as typed readings, with a reason for each line that does not parse."""
     s = read_table(spark, base_dir, "sensor_readings")
     ts, temp = digits_to_long("ts"), int_text("temperature")
-    return s.select("recv_seq", "sensor_id", ts.alias("ts_ms"), temp.alias("temperature"),
-                    (ts.isNotNull() & temp.isNotNull()).alias("valid"),
-                    F.when(ts.isNull(), "bad_ts").when(temp.isNull(), "bad_temperature").alias("reason"))
+    parsed = s.select("recv_seq", "sensor_id", ts.alias("ts_ms"), temp.alias("temperature"),
+                      (ts.isNotNull() & temp.isNotNull()).alias("valid"),
+                      F.when(ts.isNull(), "bad_ts").when(temp.isNull(), "bad_temperature").alias("reason"))
+    # Valid and invalid line counts are job metrics, collected by whichever action runs the job.
+    return parsed.observe("sensor_parse", F.count_if(F.col("valid")).alias("valid_rows"),
+                          F.count_if(~F.col("valid")).alias("invalid_rows"))
+
+
+def write_parsed_readings(parsed: DataFrame, typed_path: str, quarantine_path: str) -> dict:
+    """Write valid readings to a typed table and invalid lines, with their reason,
+    to a quarantine table; returns the valid and invalid counts as metrics."""
+    from pyspark.sql import Observation
+    obs = Observation("sensor_split")
+    watched = parsed.observe(obs, F.count_if(F.col("valid")).alias("valid_rows"),
+                             F.count_if(~F.col("valid")).alias("invalid_rows"))
+    watched.write.mode("overwrite").partitionBy("valid").parquet(typed_path + "_all")
+    both = parsed.sparkSession.read.schema(parsed.schema).parquet(typed_path + "_all")
+    both.where("valid").drop("valid", "reason").write.mode("overwrite").parquet(typed_path)
+    both.where("NOT valid").drop("valid").write.mode("overwrite").parquet(quarantine_path)
+    return obs.get
 
 
 PARSE_SENSOR_READINGS_SQL = """
