@@ -74,3 +74,26 @@ def test_replication_stream_matches_batch_and_ignores_replays(spark):
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
     assert sorted(r.order_number for r in got.collect()) == [1, 2, 3]
     assert spark.read.parquet(quarantine).where(F.col("topic_offset") == 5).count() == 1
+
+
+def test_closed_windows_are_written_once_and_late_rows_dropped(spark):
+    d = tempfile.mkdtemp(prefix="tidemark-closed-")
+    land, out, ck = (os.path.join(d, x) for x in ("land", "out", "ck"))
+    schema = SCHEMAS["user_behavior"]
+    t0 = 1717372800000
+    at = dt.datetime(2024, 6, 3, tzinfo=dt.timezone.utc)
+    first = [(1, 7, 1, "pv", t0 + i * 1000, 0, i, at) for i in range(10)]
+    # A far later row advances the watermark (between micro-batches) past the first windows;
+    # a row for an old window then arrives in a later batch and is dropped.
+    second = [(1, 7, 1, "pv", t0 + 3_600_000, 0, 100, at)]
+    third = [(1, 7, 1, "pv", t0 + 2000, 0, 101, at), (1, 8, 1, "pv", t0 + 2 * 3_600_000, 0, 200, at)]
+    fourth = [(1, 8, 1, "pv", t0 + 3 * 3_600_000, 0, 300, at)]
+    for rows in (first, second, third, fourth):
+        _land(spark, land, rows, schema, "user_behavior")
+        q = hot.start_hot_items_closed_windows(read_stream(spark, land, "user_behavior", 1), out, ck,
+                                               trigger={"availableNow": True})
+        q.awaitTermination()
+    got = spark.read.parquet(os.path.join(out, "closed"))
+    first_window = got.where(F.col("window_start") == F.lit(dt.datetime(2024, 6, 3, tzinfo=dt.timezone.utc)))
+    assert [r.pv for r in first_window.collect()] == [10]
+    assert got.groupBy("window_start", "item_id").count().where("count > 1").count() == 0
