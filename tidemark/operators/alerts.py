@@ -70,46 +70,54 @@ _DEBOUNCE_OUT = T.StructType([T.StructField("key", T.StringType()), T.StructFiel
                               T.StructField("armed_seq", T.LongType()), T.StructField("rows_covered", T.LongType())])
 
 
-def _debounce_piece(delay_ms: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_seg", "ts", "seq"])
-        keys, fires, armed, covered = [], [], [], []
-        due = None
-        seg = None
-        for k, s, t, q in zip(pdf["key"].to_numpy(), pdf["_seg"].to_numpy(), pdf["ts"].to_numpy(),
-                              pdf["seq"].to_numpy()):
-            if seg != s or due is None or t >= due:
-                seg = s
-                due = int(t) + delay_ms
-                keys.append(k)
-                fires.append(due)
-                armed.append(int(q))
-                covered.append(1)
-            else:
-                covered[-1] += 1
-        return pd.DataFrame({"key": keys, "fire_ms": fires, "armed_seq": armed, "rows_covered": covered})
+def _debounce_stream(delay_ms: int):
+    """Run the timer over rows sorted by (key, segment, ts, seq), batch by batch.
+
+    Only the pending timer is kept between rows, so memory does not depend on
+    how long a segment is.
+    """
+    def run(batches):
+        cur = None          # (key, segment) of the pending timer
+        pending = None      # [due, armed_seq, rows]
+        for pdf in batches:
+            keys, fires, armed, covered = [], [], [], []
+            for k, s_, t, q in zip(pdf["key"].to_numpy(), pdf["_seg"].to_numpy(), pdf["ts"].to_numpy(),
+                                   pdf["seq"].to_numpy()):
+                t = int(t)
+                if pending is not None and (cur != (k, s_) or t >= pending[0]):
+                    keys.append(cur[0]); fires.append(pending[0]); armed.append(pending[1]); covered.append(pending[2])
+                    pending = None
+                if pending is None:
+                    cur, pending = (k, s_), [t + delay_ms, int(q), 1]
+                else:
+                    pending[2] += 1
+            if keys:
+                yield pd.DataFrame({"key": keys, "fire_ms": fires, "armed_seq": armed, "rows_covered": covered})
+        if pending is not None:
+            yield pd.DataFrame({"key": [cur[0]], "fire_ms": [pending[0]], "armed_seq": [pending[1]],
+                                "rows_covered": [pending[2]]})
     return run
 
 
 def debounce_firings(df: DataFrame, key: str, ts: str, seq: str, delay_ms: int = 5_000,
-                     chunk_ms: int = 3_600_000) -> DataFrame:
+                     chunk_ms: int = 3_600_000, num_partitions: int | None = None) -> DataFrame:
     """A row arms a timer at ``ts + delay`` unless one is pending; the timer fires
     before a row stamped at its due time and clears; pending timers fire at the end.
 
     Returns ``key, fire_ms, armed_seq, rows_covered`` per firing.  Segments start
-    where the gap to the previous row is at least the delay; each (key, segment
-    chunk) is one small pandas group processed in arrival order.
+    where the gap to the previous row is at least the delay, and no timer spans
+    two segments.  Rows are hash-partitioned by (key, segment), so a hot key's
+    segments spread over tasks, sorted within each partition, and streamed
+    through the timer with ``mapInPandas`` (a secondary sort, bounded memory).
     """
     x = with_lags(df.select(key, ts, seq), [key], [ts, seq], [ts], chunk=time_chunk(ts, chunk_ms))
     start = F.col(f"{ts}_prev1").isNull() | (F.col(ts) - F.col(f"{ts}_prev1") >= delay_ms)
     x = x.withColumn("_start", start.cast("int"))
     x = with_running(x, [key], [ts, seq], [("_seg", "sum", "_start")], chunk=time_chunk(ts, chunk_ms))
-    # Segments are grouped by the chunk of their first row so that a group never splits one.
-    seg_first = x.groupBy(key, "_seg").agg(F.min(ts).alias("_seg_ts"))
-    x = x.join(seg_first, [key, "_seg"]).withColumn("_grp", time_chunk("_seg_ts", chunk_ms))
-    pieces = x.select(F.col(key).cast("string").alias("key"), "_grp", "_seg", F.col(ts).alias("ts"),
-                      F.col(seq).alias("seq"))
-    out = pieces.groupBy("key", "_grp").applyInPandas(_debounce_piece(delay_ms), _DEBOUNCE_OUT)
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = (x.select(F.col(key).cast("string").alias("key"), "_seg", F.col(ts).alias("ts"), F.col(seq).alias("seq"))
+               .repartition(n, "key", "_seg").sortWithinPartitions("key", "_seg", "ts", "seq"))
+    out = pieces.mapInPandas(_debounce_stream(delay_ms), _DEBOUNCE_OUT)
     return out.withColumnRenamed("key", key)
 
 
