@@ -344,3 +344,35 @@ SELECT category_id, count(*) AS buys, count(DISTINCT user_id) AS buyers
 FROM b WHERE lower(trim(behavior)) = 'buy' AND category_id IS NOT NULL
 GROUP BY category_id HAVING count(*) >= 100
 """
+
+
+def daily_behavior_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per UTC day and category, distinct users who viewed, carted and bought, and
+    the share of viewers who bought (null without viewers).
+
+    Users are first reduced to one row per (day, category, user) with flags, so
+    the distinct counts are plain sums after one partial aggregation.
+    """
+    b = behavior_once(_behavior(spark, base_dir)).withColumn("b", lower_trim("behavior"))
+    v = b.where(F.col("ts_ms").isNotNull() & F.col("category_id").isNotNull() & F.col("user_id").isNotNull())
+    per_user = v.groupBy(utc_date("ts_ms").alias("day"), "category_id", "user_id").agg(
+        *[F.max((F.col("b") == x).cast("int")).alias(x) for x in ("pv", "cart", "buy")])
+    g = per_user.groupBy("day", "category_id").agg(F.sum("pv").alias("viewers"), F.sum("cart").alias("carters"),
+                                                  F.sum("buy").alias("buyers"))
+    return g.select("day", "category_id", F.col("viewers").cast("long"), F.col("carters").cast("long"),
+                    F.col("buyers").cast("long"),
+                    F.when(F.col("viewers") > 0, F.col("buyers") / F.col("viewers")).alias("view_to_buy"))
+
+
+DAILY_BEHAVIOR_FUNNEL_SQL = """
+WITH b AS (SELECT DISTINCT ON (src_partition, src_offset) * FROM user_behavior)
+SELECT CAST(epoch_ms(ts_ms) AS DATE) AS day, category_id,
+       count(DISTINCT user_id) FILTER (WHERE lower(trim(behavior)) = 'pv') AS viewers,
+       count(DISTINCT user_id) FILTER (WHERE lower(trim(behavior)) = 'cart') AS carters,
+       count(DISTINCT user_id) FILTER (WHERE lower(trim(behavior)) = 'buy') AS buyers,
+       CASE WHEN count(DISTINCT user_id) FILTER (WHERE lower(trim(behavior)) = 'pv') > 0
+            THEN count(DISTINCT user_id) FILTER (WHERE lower(trim(behavior)) = 'buy')
+                 / count(DISTINCT user_id) FILTER (WHERE lower(trim(behavior)) = 'pv') END AS view_to_buy
+FROM b WHERE ts_ms IS NOT NULL AND category_id IS NOT NULL AND user_id IS NOT NULL
+GROUP BY 1, 2
+"""
