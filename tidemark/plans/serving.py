@@ -14,7 +14,7 @@ from tidemark.sources.feeds import behavior_once, orders_once, payments
 from tidemark.sources.tables import read_table
 
 BEHAVIORS = ["pv", "cart", "fav", "buy"]
-# End of the feed's span, used as the reference time for expiring keys.
+# End of the feed's span: the as-of time at which expiring keys are judged alive.
 SPAN_END_MS = int(dt.datetime(2024, 6, 10, tzinfo=dt.timezone.utc).timestamp() * 1000)
 
 

@@ -14,25 +14,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark import storage_paths as paths
 from tidemark.plans.changes import ORDER_COLUMNS, decoded_order_changes
 
 
-def _versions(target: str) -> list[str]:
-    if not os.path.isdir(target):
-        return []
-    done = [d for d in os.listdir(target) if d.startswith("v=") and os.path.exists(os.path.join(target, d, "_SUCCESS"))]
+def _versions(spark: SparkSession, target: str) -> list[str]:
+    done = [d for d in paths.list_names(spark, target)
+            if d.startswith("v=") and paths.exists(spark, os.path.join(target, d, "_SUCCESS"))]
     return sorted(done, key=lambda d: int(d[2:]))
 
 
 def _state(spark: SparkSession, target: str) -> DataFrame | None:
-    v = _versions(target)
+    v = _versions(spark, target)
     return spark.read.parquet(os.path.join(target, v[-1])) if v else None
 
 
 def merge_changes(spark: SparkSession, batch: DataFrame, target: str, batch_id: int, quarantine: str) -> None:
     """Apply one batch of topic messages to the target (idempotent on ``batch_id``)."""
     out = os.path.join(target, f"v={batch_id}")
-    if os.path.exists(os.path.join(out, "_SUCCESS")):
+    if paths.exists(spark, os.path.join(out, "_SUCCESS")):
         return
     changes, malformed = decoded_order_changes(batch)
     malformed.write.mode("overwrite").parquet(os.path.join(quarantine, f"batch_id={batch_id}"))
