@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import DAY_MS, lower_trim, ms_to_ts, upper_trim, utc_date
+from tidemark.functions.columns import DAY_MS, lower_trim, upper_trim, utc_date
 from tidemark.operators.joins import asof_join, interval_join
 from tidemark.operators.patterns import first_following, next_rows
 from tidemark.operators.sequence import time_chunk, with_running

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import HOUR_MS, MINUTE_MS, floor_to, long_to_ipv4, ms_to_ts
+from tidemark.functions.columns import HOUR_MS, MINUTE_MS, long_to_ipv4, ms_to_ts
 from tidemark.operators.alerts import ttl_runs
 from tidemark.operators.sequence import positions, time_chunk, with_lags, with_running
 from tidemark.operators.windows import hop_windows
