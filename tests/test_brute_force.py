@@ -25,15 +25,23 @@ def _readings(base):
     return duckdb.sql(f"select sensor_id, ts, temperature, recv_seq from '{base}/sensor_readings.parquet'").fetchall()
 
 
+@pytest.fixture(params=[None, "20000"], ids=["default_chunks", "small_chunks"])
+def chunked(spark, request):
+    if request.param:
+        spark.conf.set("tidemark.sequence.chunkMs", request.param)
+    yield
+    spark.conf.unset("tidemark.sequence.chunkMs")
+
+
 @pytest.mark.parametrize("which", DIRS)
-def test_rising_alert(spark, which):
+def test_rising_alert(spark, which, chunked):
     base = data_dir(which)
     want = brute.rising(brute.valid_rows(_readings(base)))
     assert _got(sensors.rising_alert(spark, base)) == _exp(want.elements())
 
 
 @pytest.mark.parametrize("which", DIRS)
-def test_debounce(spark, which):
+def test_debounce(spark, which, chunked):
     base = data_dir(which)
     rows = [(s, int(t.strip(" ")), q) for s, t, _, q in _readings(base)
             if t is not None and brute._DIGITS.match(t.strip(" "))]

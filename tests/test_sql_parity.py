@@ -38,3 +38,23 @@ def test_matches_sql(spark, which, module, fn, sql):
 
 def test_every_sql_has_a_job():
     assert len(CASES) > 60
+
+
+SEQUENTIAL = ["user_sessions", "jump_alert", "request_ttl_counter", "order_funnel", "pay_with_last_login",
+              "sensor_moving_stats", "user_running_spend", "login_failures", "sensor_count_windows",
+              "orders_with_latest_usd_rate", "late_rows_audit", "user_cart_lists", "sensor_range_sum"]
+
+
+@pytest.mark.parametrize("fn", SEQUENTIAL)
+def test_small_chunks_give_the_same_result(spark, fn):
+    """With 20 s chunks nearly every key spans many chunks, exercising the carried state."""
+    base = data_dir("odd")
+    module, sql = next((m, s) for m, f, s in CASES if f == fn)
+    mod = importlib.import_module(f"tidemark.plans.{module}")
+    spark.conf.set("tidemark.sequence.chunkMs", "20000")
+    try:
+        cols, got = spark_rows(getattr(mod, fn)(spark, base))
+    finally:
+        spark.conf.unset("tidemark.sequence.chunkMs")
+    want_cols, want = duck_rows(duck(base), getattr(mod, sql))
+    assert got == want, diff(got, want)

@@ -32,6 +32,20 @@ def _sort_exprs(order: Sequence, reverse: bool) -> list[Column]:
     return out
 
 
+CHUNK_CONF = "tidemark.sequence.chunkMs"
+
+
+def chunk_width(spark, default_ms: int) -> int:
+    """Chunk width (ms of event time) for the per-key scans of a job.
+
+    The session setting ``tidemark.sequence.chunkMs`` overrides the job's
+    default; on very large feeds choose it so that the busiest key's rows in
+    one chunk fit a task (minutes rather than hours).
+    """
+    v = spark.conf.get(CHUNK_CONF, None)
+    return int(v) if v else default_ms
+
+
 def time_chunk(ms, width_ms: int) -> Column:
     """Chunk number of an epoch-millisecond column: ``floor(ms / width)``."""
     return F.floor(col(ms) / F.lit(width_ms)).cast("long")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import DAY_MS, HOUR_MS, floor_to, lower_trim, ms_to_ts, utc_date
-from tidemark.operators.sequence import time_chunk, with_running
+from tidemark.operators.sequence import chunk_width, time_chunk, with_running
 from tidemark.operators.windows import hop_count, window_bounds
 from tidemark.sources.feeds import behavior_once
 from tidemark.sources.tables import read_table
@@ -183,7 +183,7 @@ def late_rows_from(messages: DataFrame, size_ms: int = 300_000, delay_ms: int =
 
 def late_rows_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Audit of behaviour rows a 5-minute window (30 s watermark, 5 s lateness) would drop."""
-    return late_rows_from(_behavior(spark, base_dir))
+    return late_rows_from(_behavior(spark, base_dir), chunk_ms=chunk_width(spark, 60_000))
 
 
 LATE_ROWS_AUDIT_SQL = """

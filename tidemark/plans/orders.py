@@ -7,10 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import DAY_MS, lower_trim, upper_trim, utc_date
+from tidemark.functions.columns import DAY_MS, HOUR_MS, lower_trim, upper_trim, utc_date
 from tidemark.operators.joins import asof_join, interval_join
 from tidemark.operators.patterns import first_following, next_rows
-from tidemark.operators.sequence import time_chunk, with_running
+from tidemark.operators.sequence import chunk_width, time_chunk, with_running
 from tidemark.session import new_work_dir
 from tidemark.sinks import topic
 from tidemark.sources.feeds import behavior_once, orders_once, payments
@@ -21,15 +21,15 @@ def _orders(spark, base_dir):
     return read_table(spark, base_dir, "order_events")
 
 
-def _day_chunk(c: str):
-    return time_chunk(c, DAY_MS)
+def _day_chunk(spark, c: str):
+    return time_chunk(c, chunk_width(spark, DAY_MS))
 
 
 def user_running_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running total of each user's payments, one output row per payment row."""
     p = payments(_orders(spark, base_dir), once=False)
     r = with_running(p, ["user_id"], ["ts_ms", "recv_seq"], [("running_total", "sum", "amount")],
-                     chunk=_day_chunk("ts_ms"))
+                     chunk=_day_chunk(spark, "ts_ms"))
     return r.select("recv_seq", "user_id", "ts_ms", "amount", F.col("running_total").cast("decimal(22,2)"))
 
 
@@ -75,7 +75,7 @@ def orders_with_latest_usd_rate(spark: SparkSession, base_dir: str) -> DataFrame
     usd = (_rates(spark, base_dir).where((F.col("currency") == "USD") & F.col("conversion_rate").isNotNull())
            .withColumn("_k", F.lit(0)).select("_k", "_t", "change_seq", "conversion_rate", "update_time"))
     j = asof_join(o, usd, ["_k"], ["_k"], "_t", "_t", ["change_seq"], ["conversion_rate", "update_time"],
-                  broadcast_limit=RATE_BROADCAST_LIMIT)
+                  chunk=chunk_width(spark, HOUR_MS) * 1000, broadcast_limit=RATE_BROADCAST_LIMIT)
     return j.select("recv_seq", "order_id", "ts_ms", F.col("conversion_rate").alias("usd_rate"),
                     F.col("update_time").alias("usd_rate_time"))
 
@@ -156,7 +156,7 @@ def user_spend_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running paid total per user as a retract changelog: +I, then -U old / +U new."""
     p = payments(_orders(spark, base_dir)).where(F.col("amount").isNotNull())
     r = with_running(p, ["user_id"], ["ts_ms", "recv_seq"],
-                     [("_total", "sum", "amount"), ("_n", "count", None)], chunk=_day_chunk("ts_ms"))
+                     [("_total", "sum", "amount"), ("_n", "count", None)], chunk=_day_chunk(spark, "ts_ms"))
     total = F.col("_total").cast("decimal(22,2)")
     prev = (F.col("_total") - F.col("amount")).cast("decimal(22,2)")
     changes = F.when(F.col("_n") == 1, F.array(F.struct(F.lit("+I").alias("op"), total.alias("total")))).otherwise(
@@ -243,7 +243,7 @@ def order_rate_broadcast_join(spark: SparkSession, base_dir: str) -> DataFrame:
     v = (_rates(spark, base_dir).where(F.col("conversion_rate").isNotNull())
          .select("currency", "_t", "change_seq", "conversion_rate", "update_time"))
     j = asof_join(p, v, ["currency"], ["currency"], "_t", "_t", ["change_seq"], ["conversion_rate"], how="inner",
-                  broadcast_limit=RATE_BROADCAST_LIMIT)
+                  chunk=chunk_width(spark, HOUR_MS) * 1000, broadcast_limit=RATE_BROADCAST_LIMIT)
     return _converted(j, with_time=False)
 
 
@@ -287,7 +287,7 @@ def pay_with_last_login(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("user_id").alias("_uid"), F.col("event_ms").alias("login_ms"), F.col("ip").alias("login_ip"),
         lower_trim("login_status").alias("login_status"), F.col("recv_seq").alias("_lseq"))
     j = asof_join(p, lg, ["_uid"], ["_uid"], "ts_ms", "login_ms", ["_lseq"],
-                  ["login_ms", "login_ip", "login_status"], chunk=DAY_MS)
+                  ["login_ms", "login_ip", "login_status"], chunk=chunk_width(spark, DAY_MS))
     return j.select(F.col("recv_seq").alias("pay_seq"), "user_id", F.col("ts_ms").alias("pay_ms"),
                     "login_ms", "login_ip", "login_status")
 
@@ -419,7 +419,7 @@ FROM m WHERE rn = 1 AND NOT coalesce(pay_ms - ts_ms < 30000, false)
 def order_funnel(spark: SparkSession, base_dir: str, within_ms: int = 30_000) -> DataFrame:
     """Order flows passing statuses 1, 2, 3 in adjacent events within 30 s, as success or timeout."""
     s = read_table(spark, base_dir, "order_status").where(F.col("status").isNotNull())
-    n = next_rows(s, ["user_id"], ["ts", "recv_seq"], ["status", "ts"], n=2, chunk=time_chunk("ts", DAY_MS))
+    n = next_rows(s, ["user_id"], ["ts", "recv_seq"], ["status", "ts"], n=2, chunk=_day_chunk(spark, "ts"))
     r0 = n.where(F.col("status") == 1)
     dl = F.col("ts") + F.lit(within_ms)
     s1, t1, s2, t2 = F.col("status_next1"), F.col("ts_next1"), F.col("status_next2"), F.col("ts_next2")
@@ -455,7 +455,7 @@ def fraud_alert(spark: SparkSession, base_dir: str) -> DataFrame:
     """A payment under 1.00 immediately followed by one over 500.00 within a minute."""
     p = payments(_orders(spark, base_dir)).where(F.col("amount").isNotNull())
     n = next_rows(p, ["user_id"], ["ts_ms", "recv_seq"], ["amount", "ts_ms", "recv_seq"],
-                  chunk=time_chunk("ts_ms", DAY_MS))
+                  chunk=_day_chunk(spark, "ts_ms"))
     m = n.where((F.col("amount") < 1) & (F.col("amount_next1") > 500)
                 & (F.col("ts_ms_next1") - F.col("ts_ms") < 60_000))
     return m.select("user_id", F.col("recv_seq").alias("small_seq"), F.col("recv_seq_next1").alias("large_seq"),
@@ -480,7 +480,7 @@ def login_failures(spark: SparkSession, base_dir: str, within_ms: int = 2_000) -
     lg = read_table(spark, base_dir, "logins").withColumn("st", lower_trim("login_status"))
     v = lg.where(F.col("st").isin("fail", "success"))
     n = next_rows(v, ["user_id"], ["event_ms", "recv_seq"], ["st", "event_ms", "recv_seq"],
-                  chunk=time_chunk("event_ms", DAY_MS))
+                  chunk=_day_chunk(spark, "event_ms"))
     m = n.where((F.col("st") == "fail") & (F.col("st_next1") == "fail")
                 & (F.col("event_ms_next1") - F.col("event_ms") < within_ms))
     return m.select("user_id", F.col("recv_seq").alias("first_seq"), F.col("recv_seq_next1").alias("second_seq"),

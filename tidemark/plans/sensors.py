@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import HOUR_MS, MINUTE_MS, digits_to_long, floor_to, int_text, ms_to_ts
 from tidemark.operators.alerts import debounce_firings, delta_firings, rising_alerts
-from tidemark.operators.sequence import time_chunk, with_lags, with_running
+from tidemark.operators.sequence import chunk_width, time_chunk, with_lags, with_running
 from tidemark.sources.feeds import valid_readings
 from tidemark.sources.tables import read_table
 
@@ -22,8 +22,8 @@ def _valid(spark, base_dir) -> DataFrame:
     return valid_readings(read_table(spark, base_dir, "sensor_readings"))
 
 
-def _hour():
-    return time_chunk("ts_ms", HOUR_MS)
+def _hour(spark):
+    return time_chunk("ts_ms", chunk_width(spark, HOUR_MS))
 
 
 def parse_sensor_readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,13 +66,14 @@ FROM p
 
 def rising_alert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor, an alert when a rise is not followed by an equal or lower reading within 5 s."""
-    a = rising_alerts(_valid(spark, base_dir), "sensor_id", "ts_ms", "recv_seq", "temp")
+    a = rising_alerts(_valid(spark, base_dir), "sensor_id", "ts_ms", "recv_seq", "temp",
+                      chunk_ms=chunk_width(spark, HOUR_MS))
     return a.select("sensor_id", "alert_ms", "armed_seq", F.col("temp").alias("temperature"))
 
 
 def jump_alert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor, readings differing from the previous reading by more than 10 degrees."""
-    x = with_lags(_valid(spark, base_dir), ["sensor_id"], ["ts_ms", "recv_seq"], ["temp"], chunk=_hour())
+    x = with_lags(_valid(spark, base_dir), ["sensor_id"], ["ts_ms", "recv_seq"], ["temp"], chunk=_hour(spark))
     a = x.where(F.abs(F.col("temp") - F.col("temp_prev1")) > 10)
     return a.select("sensor_id", "recv_seq", "ts_ms", F.col("temp_prev1").alias("previous"),
                     F.col("temp").alias("temperature"))
@@ -88,7 +89,7 @@ def sensor_debounce(spark: SparkSession, base_dir: str) -> DataFrame:
     """Debounce timers per sensor: a reading arms a 5 s timer unless one is pending."""
     s = read_table(spark, base_dir, "sensor_readings")
     rows = s.select("sensor_id", "recv_seq", digits_to_long("ts").alias("ts_ms")).where(F.col("ts_ms").isNotNull())
-    return debounce_firings(rows, "sensor_id", "ts_ms", "recv_seq")
+    return debounce_firings(rows, "sensor_id", "ts_ms", "recv_seq", chunk_ms=chunk_width(spark, HOUR_MS))
 
 
 def temperature_delta_firing(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -116,7 +117,7 @@ FROM v WINDOW w AS (PARTITION BY sensor_id ORDER BY ts_ms, recv_seq)
 def sensor_count_windows(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
     """Aggregates over every 10 consecutive readings of a sensor; an incomplete tail gives nothing."""
     v = with_running(_valid(spark, base_dir), ["sensor_id"], ["ts_ms", "recv_seq"], [("_rn", "count", None)],
-                     chunk=_hour())
+                     chunk=_hour(spark))
     g = v.withColumn("group_no", F.floor((F.col("_rn") - 1) / n).cast("long"))
     pos = F.struct("ts_ms", "recv_seq")
     a = g.groupBy("sensor_id", "group_no").agg(
@@ -203,7 +204,7 @@ FROM v
 def sensor_evicting_max(spark: SparkSession, base_dir: str, n: int = 5, keep_ms: int = 300_000) -> DataFrame:
     """Every 5 readings of a sensor, the maximum of those within 5 minutes of the newest."""
     v = with_running(_valid(spark, base_dir), ["sensor_id"], ["ts_ms", "recv_seq"], [("_rn", "count", None)],
-                     chunk=_hour())
+                     chunk=_hour(spark))
     g = v.withColumn("group_no", F.floor((F.col("_rn") - 1) / n).cast("long"))
     a = g.groupBy("sensor_id", "group_no").agg(
         F.count(F.lit(1)).alias("_n"), F.max(F.struct("ts_ms", "recv_seq")).alias("_new"),
@@ -260,7 +261,7 @@ FROM (SELECT *, floor(ts_ms / 60000.0)::BIGINT * 60000 AS ws FROM v) GROUP BY se
 
 def sensor_moving_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per reading, the maximum over it and the 10 before, and the count over it and the 5 before."""
-    x = with_lags(_valid(spark, base_dir), ["sensor_id"], ["ts_ms", "recv_seq"], ["temp"], n=10, chunk=_hour())
+    x = with_lags(_valid(spark, base_dir), ["sensor_id"], ["ts_ms", "recv_seq"], ["temp"], n=10, chunk=_hour(spark))
     mx = F.greatest(F.col("temp"), *[F.col(f"temp_prev{i}") for i in range(1, 11)])
     cnt = F.lit(1)
     for i in range(1, 6):
@@ -285,6 +286,7 @@ def sensor_range_sum(spark: SparkSession, base_dir: str, range_ms: int = 5_000,
     Rows are windowed per (sensor, hour); the readings of an hour's last 5 s are
     copied into the next hour as context rows, so each hour is self-contained.
     """
+    chunk_ms = max(chunk_width(spark, chunk_ms), 2 * range_ms)
     v = _valid(spark, base_dir).withColumn("_c", time_chunk("ts_ms", chunk_ms)).withColumn("_own", F.lit(True))
     halo = (v.where(F.col("ts_ms") >= (F.col("_c") + 1) * F.lit(chunk_ms) - F.lit(range_ms))
              .withColumn("_c", F.col("_c") + 1).withColumn("_own", F.lit(False)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import DAY_MS, csv_field, lower_trim, ms_to_ts, upper_trim
 from tidemark.operators import serving
-from tidemark.operators.sequence import time_chunk
+from tidemark.operators.sequence import chunk_width, time_chunk
 from tidemark.sources.feeds import behavior_once, orders_once, payments
 from tidemark.sources.tables import read_table
 
@@ -166,7 +166,7 @@ def user_cart_lists(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user, items added to cart in event order, one row per list member."""
     c = _touches(spark, base_dir).where(F.col("behavior") == "cart")
     return serving.ordered_lists(c, ["user_id"], "item_id", ["ts_ms", "src_partition", "src_offset"],
-                                 chunk=time_chunk("ts_ms", DAY_MS))
+                                 chunk=time_chunk("ts_ms", chunk_width(spark, DAY_MS)))
 
 
 USER_CART_LISTS_SQL = """

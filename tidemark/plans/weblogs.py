@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import HOUR_MS, MINUTE_MS, long_to_ipv4, ms_to_ts
 from tidemark.operators.alerts import ttl_runs
-from tidemark.operators.sequence import positions, time_chunk, with_lags, with_running
+from tidemark.operators.sequence import chunk_width, positions, time_chunk, with_lags, with_running
 from tidemark.operators.windows import hop_windows
 from tidemark.sources.feeds import behavior_once
 from tidemark.sources.tables import read_table
@@ -24,7 +24,7 @@ def user_sessions(spark: SparkSession, base_dir: str, gap_ms: int = 30 * MINUTE_
     per-key scan, so one very active user does not end up in one task.
     """
     w = _logs(spark, base_dir).where(F.col("user_id").isNotNull()).select("user_id", "event_time", "url")
-    chunk = time_chunk("event_time", HOUR_MS)
+    chunk = time_chunk("event_time", chunk_width(spark, HOUR_MS))
     x = with_lags(w, ["user_id"], ["event_time"], ["event_time"], chunk=chunk)
     x = x.withColumn("_new", (F.col("event_time_prev1").isNull()
                               | (F.col("event_time") - F.col("event_time_prev1") > gap_ms)).cast("int"))
@@ -144,8 +144,8 @@ def request_ttl_counter(spark: SparkSession, base_dir: str, ttl_ms: int = 1_000)
     """
     g = (_ip_key(_logs(spark, base_dir), True).groupBy("ip", "event_time")
          .agg(F.count(F.lit(1)).alias("m")))
-    x = ttl_runs(g, "ip", "event_time", ttl_ms)
-    chunk = time_chunk("event_time", HOUR_MS)
+    x = ttl_runs(g, "ip", "event_time", ttl_ms, chunk_ms=chunk_width(spark, HOUR_MS))
+    chunk = time_chunk("event_time", chunk_width(spark, HOUR_MS))
     x = with_running(x, ["ip"], ["event_time"], [("_cum", "sum", "m")], chunk=chunk)
     x = x.withColumn("_base", F.when(F.col("_start") == 1, F.col("_cum") - F.col("m")))
     x = with_running(x, ["ip"], ["event_time"], [("_run_base", "max", "_base")], chunk=chunk)
@@ -168,7 +168,7 @@ def ip_request_counter_ttl(spark: SparkSession, base_dir: str, ttl_ms: int = 60_
     """Per client address, a counter whose 60 s expiry each request renews; a long pause resets it."""
     g = (_ip_key(_logs(spark, base_dir), False).groupBy("ip", "event_time")
          .agg(F.count(F.lit(1)).alias("m")))
-    x = ttl_runs(g, "ip", "event_time", ttl_ms)
+    x = ttl_runs(g, "ip", "event_time", ttl_ms, chunk_ms=chunk_width(spark, HOUR_MS))
     stats = x.groupBy("ip").agg(F.sum("_start").alias("runs"), F.max("event_time").alias("last_ms"),
                                 F.max(F.when(F.col("_start") == 1, F.col("event_time"))).alias("_last_start"))
     tail = (x.join(stats.select("ip", "_last_start"), "ip").where(F.col("event_time") >= F.col("_last_start"))
