@@ -33,8 +33,10 @@ def test_hot_items_stream_survives_restart(spark):
     land, out, ck = os.path.join(d, "land"), os.path.join(d, "out"), os.path.join(d, "ck")
     schema = SCHEMAS["user_behavior"]
     batches = [_behavior_rows(0, 40), _behavior_rows(40, 40, late=True), _behavior_rows(80, 40)]
-    # Redelivered copies of a message in a later file (same position and broker time).
+    # Redelivered copies of a message in a later file (same position and broker time),
+    # and a message without an event time.
     batches[1] += batches[0][:5]
+    batches[2].append((1, 4000017, 1, "pv", None, 0, 77, dt.datetime(2024, 6, 3, 0, 2, tzinfo=dt.timezone.utc)))
     everything = []
     for i, rows in enumerate(batches):
         _land(spark, land, rows, schema, "user_behavior")
@@ -44,6 +46,8 @@ def test_hot_items_stream_survives_restart(spark):
     got = hot.read_hot_items(spark, out)
     want = hot_items_from(spark.createDataFrame(everything, schema))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    bad = spark.read.schema(schema).parquet(os.path.join(out, "quarantine"))
+    assert sorted(r.src_offset for r in bad.collect()) == [77]
 
 
 def _msg(part, off, op, before, after):
