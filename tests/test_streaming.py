@@ -101,3 +101,54 @@ def test_closed_windows_are_written_once_and_late_rows_dropped(spark):
     first_window = got.where(F.col("window_start") == F.lit(dt.datetime(2024, 6, 3, tzinfo=dt.timezone.utc)))
     assert [r.pv for r in first_window.collect()] == [10]
     assert got.groupBy("window_start", "item_id").count().where("count > 1").count() == 0
+
+
+def test_lake_commits_replayed_through_history(spark):
+    from tests.support import data_dir
+    from tidemark.operators.lake import LakeLayout, snapshot
+    from tidemark.sinks import lake_table
+    from tidemark.sources.tables import read_table
+    d = tempfile.mkdtemp(prefix="tidemark-lake-")
+    history, root = os.path.join(d, "history"), os.path.join(d, "table")
+    writes = read_table(spark, data_dir("sf0.001"), "user_writes")
+    commits = [r[0] for r in writes.select("commit_time", "write_op").distinct().orderBy("commit_time").collect()]
+    ops = dict(writes.select("commit_time", "write_op").distinct().collect())
+    cols = ["write_seq", "id", "name", "age", "create_time", "update_time", "partition_path"]
+    for c in commits[:12]:
+        lake_table.append_commit(writes.where(F.col("commit_time") == c).select(*cols), history, c, ops[c])
+    lake_table.append_commit(writes.where(F.col("commit_time") == commits[3]).select(*cols), history, commits[3],
+                             ops[commits[3]])  # a retried commit changes nothing
+    schema = ("write_seq bigint, id bigint, name string, age int, create_time date, update_time date, "
+              "partition_path string, write_op string")
+    hist = lake_table.read_history(spark, history, schema)
+    values = ["name", "age", "create_time", "update_time"]
+    path = lake_table.materialize(hist, root, values)
+    assert lake_table.latest_version(spark, root) == path
+    got = spark.read.schema("id bigint, name string, age int, create_time date, update_time date, "
+                            "commit_time string, partition_path string").parquet(path)
+    want = snapshot(writes, LakeLayout(), as_of=commits[11], value_cols=values)
+    cols_out = ["partition_path", "id", "name", "age", "create_time", "update_time", "commit_time"]
+    assert sorted(map(tuple, got.select(*cols_out).collect()), key=str) == \
+        sorted(map(tuple, want.select(*cols_out).collect()), key=str)
+
+
+def test_tailing_commits_resumes_after_stop(spark):
+    from tests.support import data_dir
+    from tidemark.operators.lake import LakeLayout, commit_changes
+    from tidemark.sources.tables import read_table
+    from tidemark.streaming import tail
+    d = tempfile.mkdtemp(prefix="tidemark-tail-")
+    land, out, ck = (os.path.join(d, x) for x in ("land", "out", "ck"))
+    writes = read_table(spark, data_dir("sf0.001"), "user_writes")
+    commits = [r[0] for r in writes.select("commit_time").distinct().orderBy("commit_time").collect()]
+    start = commits[4]
+    values = ["name", "age", "update_time"]
+    for group in (commits[:8], commits[8:16], commits[16:]):
+        for c in group:  # one file per commit, so a commit is never split across micro-batches
+            writes.where(F.col("commit_time") == c).coalesce(1).write.mode("append").parquet(land)
+        q = tail.start_tail(spark.readStream.schema(SCHEMAS["user_writes"]).option("maxFilesPerTrigger", 3).parquet(land),
+                            out, ck, start, values, trigger={"availableNow": True})
+        q.awaitTermination()
+    got = tail.read_tail(spark, out, tail.tail_schema({"name": "string", "age": "int", "update_time": "date"}))
+    want = commit_changes(writes, LakeLayout(), start, values)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.select(*got.columns).collect()), key=str)
