@@ -152,3 +152,39 @@ def test_tailing_commits_resumes_after_stop(spark):
     got = tail.read_tail(spark, out, tail.tail_schema({"name": "string", "age": "int", "update_time": "date"}))
     want = commit_changes(writes, LakeLayout(), start, values)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.select(*got.columns).collect()), key=str)
+
+
+def test_pv_uv_stream_matches_batch(spark):
+    from tests.support import data_dir
+    from tidemark.plans.behavior import pv_uv
+    from tidemark.sources.tables import read_table
+    from tidemark.streaming import traffic
+    d = tempfile.mkdtemp(prefix="tidemark-pvuv-")
+    land, out, ck = (os.path.join(d, x) for x in ("land", "out", "ck"))
+    b = read_table(spark, data_dir("sf0.001"), "user_behavior")
+    # Files reach the landing folder in broker-time order, as a topic delivers them.
+    b.repartitionByRange(3, "ingest_ts").sortWithinPartitions("ingest_ts").write.parquet(land)
+    for i, f in enumerate(sorted(p for p in os.listdir(land) if p.startswith("part-"))):
+        os.utime(os.path.join(land, f), (1_700_000_000 + 10 * i, 1_700_000_000 + 10 * i))
+    q = traffic.start_pv_uv(read_stream(spark, land, "user_behavior", 1), out, ck, trigger={"availableNow": True})
+    q.awaitTermination()
+    got = traffic.read_pv_uv(spark, out)
+    want = pv_uv(spark, data_dir("sf0.001"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_day_files_stream(spark):
+    from tests.support import data_dir
+    from tidemark.plans.storage import web_log_lines
+    from tidemark.sinks import files
+    from tidemark.sources.tables import read_table
+    d = tempfile.mkdtemp(prefix="tidemark-days-")
+    land, out, ck = (os.path.join(d, x) for x in ("land", "out", "ck"))
+    logs = read_table(spark, data_dir("sf0.001"), "web_logs")
+    logs.repartition(3).write.parquet(land)
+    q = files.start_text_by_day(web_log_lines(read_stream(spark, land, "web_logs", 1)), out, ck,
+                                max_records_per_file=500, trigger={"availableNow": True})
+    q.awaitTermination()
+    got = files.read_text_by_day(spark, out)
+    want = web_log_lines(logs)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

@@ -87,3 +87,15 @@ def hash_range_layout(df: DataFrame, hash_cols: Sequence[str], buckets: int, ran
 def write_layout(df: DataFrame, path: str) -> None:
     """Write rows into bucket and range folders."""
     df.write.mode("append").partitionBy("bucket", "range").parquet(path)
+
+
+def start_text_by_day(lines: DataFrame, path: str, checkpoint: str, day: str = "day", line: str = "line",
+                      max_records_per_file: int = 1_000_000, trigger: dict | None = None):
+    """Streaming form of :func:`write_text_by_day`: every micro-batch's files are
+    completed and committed with it, so stopping the stream leaves no partial file."""
+    w = (lines.select(day, F.col(line).alias("value")).writeStream.format("text").partitionBy(day)
+         .option("path", path).option("checkpointLocation", checkpoint)
+         .option("maxRecordsPerFile", str(max_records_per_file)))
+    if trigger:
+        w = w.trigger(**trigger)
+    return w.start()
