@@ -23,10 +23,29 @@ def next_rows(df: DataFrame, keys: Sequence[str], order: Sequence, cols: Sequenc
 
 
 def first_following(df: DataFrame, keys: Sequence[str], order: Sequence, predicate: Column,
-                    cols: Sequence[str], name: str = "match") -> DataFrame:
-    """Add ``name``: a struct of ``cols`` from the first later row of the key that
-    meets ``predicate`` (null when none).  Meant for small keys such as one order."""
-    w = (Window.partitionBy(*keys).orderBy(*order)
-         .rowsBetween(1, Window.unboundedFollowing))
+                    cols: Sequence[str], name: str = "match", chunk=None) -> DataFrame:
+    """Add ``name``: a struct of ``cols`` from the first later row of the key (in
+    ``order``) that meets ``predicate``; null when none.
+
+    With ``chunk`` (an expression non-decreasing along ``order``) the search runs
+    per (key, chunk), and rows with no match in their own chunk take the first
+    match of the later chunks from a small per-chunk summary, so one key never
+    has to sit in a single task.
+    """
     cand = F.when(predicate, F.struct(*[F.col(c) for c in cols]))
-    return df.withColumn(name, F.first(cand, ignorenulls=True).over(w))
+    if chunk is None:
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
+        return df.withColumn(name, F.first(cand, ignorenulls=True).over(w))
+    base = (df.withColumn("_fm_c", F.coalesce(chunk.cast("long"), F.lit(-(2 ** 62))))
+              .withColumn("_fm_g", F.struct(F.struct(*[F.col(k) for k in keys]).alias("k"), F.col("_fm_c").alias("c"))))
+    w = Window.partitionBy("_fm_g").orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
+    within = base.withColumn(name, F.first(cand, ignorenulls=True).over(w))
+    pos = F.struct(*[(o if isinstance(o, Column) else F.col(o)).alias(f"o{i}") for i, o in enumerate(order)])
+    firsts = base.where(predicate).groupBy("_fm_g").agg(F.min_by(F.struct(*[F.col(c) for c in cols]), pos).alias("_fm_first"))
+    # Every chunk of the key (with a match or not) takes the first match of the later chunks.
+    wa = (Window.partitionBy(F.col("_fm_g.k")).orderBy(F.col("_fm_g.c"))
+          .rowsBetween(1, Window.unboundedFollowing))
+    chunks = (base.select("_fm_g").distinct().join(firsts, "_fm_g", "left")
+                  .select("_fm_g", F.first("_fm_first", ignorenulls=True).over(wa).alias("_fm_later")))
+    joined = within.join(chunks, "_fm_g", "left")
+    return joined.select(*df.columns, F.coalesce(F.col(name), F.col("_fm_later")).alias(name))

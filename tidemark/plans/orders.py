@@ -358,15 +358,16 @@ WHERE user_id IN (SELECT user_id FROM order_events WHERE lower(trim(status)) = '
 """
 
 
-def payment_timeout_matches(order_events: DataFrame, within_ms: int = 30_000) -> DataFrame:
+def payment_timeout_matches(order_events: DataFrame, within_ms: int = 30_000, chunk=None) -> DataFrame:
     """For every order creation, the first later payment of the order and the outcome.
 
-    Orders are small groups, so a window per order id finds the first later pay.
+    With ``chunk`` the search for the first later pay is split by time chunks,
+    so even an order id holding a large share of the log is spread over tasks.
     """
     o = orders_once(order_events.withColumn("status", lower_trim("status")).where(
         F.col("status").isin("create", "pay")))
     m = first_following(o, ["order_id"], [F.col("ts_ms"), F.col("recv_seq")], F.col("status") == "pay",
-                        ["ts_ms", "tx_id"], name="_pay")
+                        ["ts_ms", "tx_id"], name="_pay", chunk=chunk)
     c = m.where(F.col("status") == "create")
     paid = F.col("_pay").isNotNull() & (F.col("_pay.ts_ms") - F.col("ts_ms") < within_ms)
     return c.select("order_id", F.col("recv_seq").alias("create_seq"), F.col("ts_ms").alias("create_ms"),
@@ -378,7 +379,7 @@ def payment_timeout_matches(order_events: DataFrame, within_ms: int = 30_000) ->
 
 def order_payment_timeout(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every order creation, whether a payment follows within 30 s, else a timeout row."""
-    return payment_timeout_matches(_orders(spark, base_dir))
+    return payment_timeout_matches(_orders(spark, base_dir), chunk=_day_chunk(spark, "ts_ms"))
 
 
 ORDER_PAYMENT_TIMEOUT_SQL = """
