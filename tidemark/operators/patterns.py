@@ -40,12 +40,20 @@ def first_following(df: DataFrame, keys: Sequence[str], order: Sequence, predica
               .withColumn("_fm_g", F.struct(F.struct(*[F.col(k) for k in keys]).alias("k"), F.col("_fm_c").alias("c"))))
     w = Window.partitionBy("_fm_g").orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
     within = base.withColumn(name, F.first(cand, ignorenulls=True).over(w))
+    matched, needing = within.where(F.col(name).isNotNull()), within.where(F.col(name).isNull())
     pos = F.struct(*[(o if isinstance(o, Column) else F.col(o)).alias(f"o{i}") for i, o in enumerate(order)])
-    firsts = base.where(predicate).groupBy("_fm_g").agg(F.min_by(F.struct(*[F.col(c) for c in cols]), pos).alias("_fm_first"))
-    # Every chunk of the key (with a match or not) takes the first match of the later chunks.
-    wa = (Window.partitionBy(F.col("_fm_g.k")).orderBy(F.col("_fm_g.c"))
+    firsts = (base.where(predicate).groupBy("_fm_g")
+                  .agg(F.min_by(F.struct(*[F.col(c) for c in cols]), pos).alias("_fm_first"))
+                  .withColumn("_fm_tag", F.lit(0)))
+    # Chunks holding unmatched rows look up the first match of the strictly later chunks;
+    # both tables hold at most one row per (key, chunk).
+    asking = (needing.select("_fm_g").distinct()
+                     .withColumn("_fm_first", F.lit(None).cast(firsts.schema["_fm_first"].dataType))
+                     .withColumn("_fm_tag", F.lit(1)))
+    wa = (Window.partitionBy(F.col("_fm_g.k")).orderBy(F.col("_fm_g.c"), F.col("_fm_tag"))
           .rowsBetween(1, Window.unboundedFollowing))
-    chunks = (base.select("_fm_g").distinct().join(firsts, "_fm_g", "left")
-                  .select("_fm_g", F.first("_fm_first", ignorenulls=True).over(wa).alias("_fm_later")))
-    joined = within.join(chunks, "_fm_g", "left")
-    return joined.select(*df.columns, F.coalesce(F.col(name), F.col("_fm_later")).alias(name))
+    later = (firsts.unionByName(asking)
+                   .withColumn("_fm_later", F.first("_fm_first", ignorenulls=True).over(wa))
+                   .where(F.col("_fm_tag") == 1).select("_fm_g", "_fm_later"))
+    fixed = needing.join(later, "_fm_g", "left").withColumn(name, F.col("_fm_later"))
+    return matched.select(*df.columns, name).unionByName(fixed.select(*df.columns, name))
