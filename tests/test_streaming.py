@@ -188,3 +188,31 @@ def test_day_files_stream(spark):
     got = files.read_text_by_day(spark, out)
     want = web_log_lines(logs)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_create_pay_pairs_stream_matches_batch(spark):
+    from tests.support import data_dir
+    from tidemark.plans.orders import order_create_pay_pairs
+    from tidemark.sources.tables import read_table
+    from tidemark.streaming.joins import create_pay_pairs_stream
+    d = tempfile.mkdtemp(prefix="tidemark-pairs-")
+    land, out, ck = (os.path.join(d, x) for x in ("land", "out", "ck"))
+    o = read_table(spark, data_dir("sf0.001"), "order_events")
+    o.repartition(4).write.parquet(land)
+    q = (create_pay_pairs_stream(read_stream(spark, land, "order_events", 1)).writeStream.format("parquet")
+         .option("path", out).option("checkpointLocation", ck).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.read.schema("order_id string, create_seq bigint, pay_seq bigint, delay_ms bigint").parquet(out)
+    want = order_create_pay_pairs(spark, data_dir("sf0.001"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_generated_rows_are_repeatable(spark):
+    from tidemark.sources.generate import generate_rows
+    fields = {"id": {"kind": "sequence", "start": 1}, "n": {"kind": "range", "min": 10, "max": 20, "type": "int"},
+              "c": {"kind": "choice", "values": ["a", "b"]}}
+    a = generate_rows(spark, fields, 1000, partitions=3).collect()
+    b = generate_rows(spark, fields, 1000, partitions=7).collect()
+    assert sorted(a) == sorted(b) and len(a) == 1000
+    assert all(10 <= r.n <= 20 and r.c in ("a", "b") for r in a)
+    assert sorted(r.id for r in a) == list(range(1, 1001))
