@@ -90,26 +90,47 @@ def counters(df: DataFrame, key: Sequence[str], delta: Column) -> DataFrame:
     return df.groupBy(*key).agg(F.sum(delta).alias("value"))
 
 
+def _pairwise_intersections(group: str, group_type):
+    """Per bucket: popcounts of the AND of every pair of group bitmaps (vectorized)."""
+    import numpy as np
+    import pandas as pd
+
+    def run(pdf: "pd.DataFrame") -> "pd.DataFrame":
+        pdf = pdf.sort_values(group)
+        groups = pdf[group].to_numpy()
+        bits = np.stack([np.frombuffer(b, dtype=np.uint64) for b in pdf["_bm"]])
+        a, b, c = [], [], []
+        for i in range(len(groups) - 1):
+            counts = np.bitwise_count(bits[i + 1:] & bits[i]).sum(axis=1)
+            hit = np.nonzero(counts)[0]
+            a.extend([groups[i]] * len(hit))
+            b.extend(groups[i + 1 + hit])
+            c.extend(counts[hit].astype("int64"))
+        return pd.DataFrame({"group_a": a, "group_b": b, "_c": c})
+    return run
+
+
 def bitmap_overlap(df: DataFrame, group: str, member: str) -> DataFrame:
     """Audience overlap between groups, counted by bitmap intersection.
 
-    Members become bit positions in 32768-wide buckets; each (group, bucket)
-    holds one bitmap.  Pairs of groups are formed per bucket (an equi-join on
-    the bucket number), so the work is bounded by groups squared times
-    buckets, never by how many groups one member touches.
+    Members become bit positions in 32768-wide buckets, and each (group, bucket)
+    holds one bitmap.  Per bucket, all pairs of group bitmaps are intersected
+    at once in a vectorized pandas function: a bucket's input is one bitmap per
+    group, so its size is bounded by the number of groups, never by the rows
+    or by how many groups one member touches.  Bucket counts are then summed
+    per pair.
     """
+    from pyspark.sql import types as T
     bm = (df.select(group, F.bitmap_bucket_number(member).alias("_b"), F.bitmap_bit_position(member).alias("_p"))
             .groupBy(group, "_b").agg(F.bitmap_construct_agg("_p").alias("_bm")))
-    sizes = df.select(group, member).distinct().groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    a, b = bm.alias("a"), bm.alias("b")
-    pairs = a.join(b, (F.col("a._b") == F.col("b._b")) & (F.col(f"a.{group}") < F.col(f"b.{group}")))
-    both = (pairs.select(F.col(f"a.{group}").alias("group_a"), F.col(f"b.{group}").alias("group_b"), F.col("a._b").alias("_b"),
-                         F.inline(F.array(F.struct(F.col("a._bm").alias("bm")), F.struct(F.col("b._bm").alias("bm")))))
-                 .groupBy("group_a", "group_b", "_b").agg(F.bitmap_count(F.bitmap_and_agg("bm")).alias("_c"))
-                 .groupBy("group_a", "group_b").agg(F.sum("_c").alias("both")))
+    gtype = df.schema[group].dataType
+    schema = T.StructType([T.StructField("group_a", gtype), T.StructField("group_b", gtype),
+                           T.StructField("_c", T.LongType())])
+    per_bucket = bm.groupBy("_b").applyInPandas(_pairwise_intersections(group, gtype), schema)
+    both = per_bucket.groupBy("group_a", "group_b").agg(F.sum("_c").alias("both"))
+    sizes = bm.groupBy(group).agg(F.sum(F.bitmap_count("_bm")).alias("_n"))
     sa, sb = sizes.alias("sa"), sizes.alias("sb")
-    out = (both.where(F.col("both") > 0)
-               .join(sa, F.col("group_a") == F.col(f"sa.{group}"))
+    out = (both.join(sa, F.col("group_a") == F.col(f"sa.{group}"))
                .join(sb, F.col("group_b") == F.col(f"sb.{group}")))
     return out.select("group_a", "group_b", F.col("sa._n").alias("size_a"), F.col("sb._n").alias("size_b"),
                       F.col("both").cast("long").alias("both"),
