@@ -117,11 +117,10 @@ def asof_scan_join(left: DataFrame, right: DataFrame, left_key: Sequence, right_
     wc = (Window.partitionBy(F.col("_aj_g._aj_k")).orderBy(F.col("_aj_g._aj_c"))
           .rowsBetween(Window.unboundedPreceding, -1))
     carry = lasts.select("_aj_g", F.last("_aj_last", ignorenulls=True).over(wc).alias("_aj_carry"))
+    # Left rows are already partitioned by chunk, so only the small carry table moves.
     lrows = scanned.where(F.col("_aj_side") == 1)
-    direct = lrows.where(F.col("_aj_v").isNotNull())
-    needs = (lrows.where(F.col("_aj_v").isNull()).join(carry, "_aj_g", "left")
-                  .withColumn("_aj_v", F.col("_aj_carry")).drop("_aj_carry"))
-    both = direct.unionByName(needs)
+    both = (lrows.join(carry, "_aj_g", "left")
+                 .withColumn("_aj_v", F.coalesce(F.col("_aj_v"), F.col("_aj_carry"))).drop("_aj_carry"))
     if how == "inner":
         both = both.where(F.col("_aj_v").isNotNull())
     elif how != "left":
