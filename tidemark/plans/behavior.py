@@ -376,3 +376,43 @@ SELECT CAST(epoch_ms(ts_ms) AS DATE) AS day, category_id,
 FROM b WHERE ts_ms IS NOT NULL AND category_id IS NOT NULL AND user_id IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def hourly_category_uv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact distinct visitors and page views per category and UTC hour (tumbling hours)."""
+    b = behavior_once(_behavior(spark, base_dir)).where(F.col("ts_ms").isNotNull() & F.col("category_id").isNotNull())
+    per_user = (b.select(floor_to("ts_ms", HOUR_MS).alias("ws"), "category_id", "user_id")
+                 .groupBy("ws", "category_id", "user_id").agg(F.count(F.lit(1)).alias("n")))
+    g = per_user.groupBy("ws", "category_id").agg(F.sum("n").alias("rows"), F.count("user_id").alias("uv"))
+    return g.select(ms_to_ts("ws").alias("window_start"), "category_id", "rows", "uv")
+
+
+HOURLY_CATEGORY_UV_SQL = """
+WITH b AS (SELECT DISTINCT ON (src_partition, src_offset) * FROM user_behavior)
+SELECT epoch_ms(floor(ts_ms / 3600000.0)::BIGINT * 3600000) AS window_start, category_id, count(*) AS rows,
+       count(DISTINCT user_id) AS uv
+FROM b WHERE ts_ms IS NOT NULL AND category_id IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def item_daily_pv_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Page views per item and UTC day with the change from the item's previous active day.
+
+    The previous day comes from a window over one item's days, a handful of rows
+    per item however many views it has.
+    """
+    b = behavior_once(_behavior(spark, base_dir))
+    v = b.where((lower_trim("behavior") == "pv") & F.col("ts_ms").isNotNull() & F.col("item_id").isNotNull())
+    daily = v.groupBy("item_id", utc_date("ts_ms").alias("day")).agg(F.count(F.lit(1)).alias("pv"))
+    w = Window.partitionBy("item_id").orderBy("day")
+    return daily.select("item_id", "day", "pv", F.lag("day").over(w).alias("previous_day"),
+                        (F.col("pv") - F.lag("pv").over(w)).alias("change"))
+
+
+ITEM_DAILY_PV_CHANGE_SQL = """
+WITH b AS (SELECT DISTINCT ON (src_partition, src_offset) * FROM user_behavior),
+d AS (SELECT item_id, CAST(epoch_ms(ts_ms) AS DATE) AS day, count(*) AS pv FROM b
+      WHERE lower(trim(behavior)) = 'pv' AND ts_ms IS NOT NULL AND item_id IS NOT NULL GROUP BY 1, 2)
+SELECT item_id, day, pv, lag(day) OVER w AS previous_day, pv - lag(pv) OVER w AS change
+FROM d WINDOW w AS (PARTITION BY item_id ORDER BY day)
+"""

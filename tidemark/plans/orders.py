@@ -510,3 +510,21 @@ SELECT user_id, event_ms, lower(trim(login_status)) AS login_status, ip, recv_se
 FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY event_ms DESC, recv_seq DESC) AS rn FROM logins)
 WHERE rn = 1
 """
+
+
+def login_failure_rate_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Login attempts, failures and failure share per UTC hour (status trimmed and lower-cased)."""
+    lg = read_table(spark, base_dir, "logins").withColumn("st", lower_trim("login_status"))
+    v = lg.where(F.col("st").isin("fail", "success"))
+    g = v.groupBy((F.floor(F.col("event_ms") / 3_600_000) * 3_600_000).cast("long").alias("hs")).agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("st") == "fail").alias("failures"))
+    return g.select(F.timestamp_millis("hs").alias("hour_start"), "attempts", "failures",
+                    (F.col("failures") / F.col("attempts")).alias("failure_share"))
+
+
+LOGIN_FAILURE_RATE_HOURLY_SQL = """
+SELECT epoch_ms(floor(event_ms / 3600000.0)::BIGINT * 3600000) AS hour_start, count(*) AS attempts,
+       count(*) FILTER (WHERE lower(trim(login_status)) = 'fail') AS failures,
+       count(*) FILTER (WHERE lower(trim(login_status)) = 'fail') / count(*) AS failure_share
+FROM logins WHERE lower(trim(login_status)) IN ('fail', 'success') GROUP BY 1
+"""
