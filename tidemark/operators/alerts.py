@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.sequence import time_chunk, with_lags, with_running
+from tidemark.session import ship_package
 
 
 def rising_alerts(df: DataFrame, key: str, ts: str, seq: str, value: str, delay_ms: int = 5_000,
@@ -115,6 +116,7 @@ def debounce_firings(df: DataFrame, key: str, ts: str, seq: str, delay_ms: int =
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = (x.select(F.col(key).cast("string").alias("key"), "_seg", F.col(ts).alias("ts"), F.col(seq).alias("seq"))
                .repartition(n, "key", "_seg").sortWithinPartitions("key", "_seg", "ts", "seq"))
+    ship_package(df.sparkSession)
     out = pieces.mapInPandas(_debounce_stream(delay_ms), _DEBOUNCE_OUT)
     return out.withColumnRenamed("key", key)
 

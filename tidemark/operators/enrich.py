@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.session import ship_package
+
 
 def async_lookup(keys: DataFrame, key: str, lookup: Callable, value_schema: T.StructType,
                  max_in_flight: int = 100, timeout_s: float = 1.0, retries: int = 2,
@@ -49,6 +51,7 @@ def async_lookup(keys: DataFrame, key: str, lookup: Callable, value_schema: T.St
                 res = list(pool.map(call, ks))
                 yield pd.DataFrame({key: ks, "_value": [r[0] for r in res], "status": [r[1] for r in res]})
 
+    ship_package(keys.sparkSession)
     got = keys.select(key).mapInPandas(run, out_schema)
     return got.select(key, F.from_json("_value", value_schema).alias("_v"), "status").select(key, "_v.*", "status")
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import col, ms_to_ts
 from tidemark.operators.sequence import positions, with_running
+from tidemark.session import ship_package
 
 
 def latest_values(df: DataFrame, key: Sequence[str], value: Sequence[str], order: Sequence) -> DataFrame:
@@ -126,6 +127,7 @@ def bitmap_overlap(df: DataFrame, group: str, member: str) -> DataFrame:
     gtype = df.schema[group].dataType
     schema = T.StructType([T.StructField("group_a", gtype), T.StructField("group_b", gtype),
                            T.StructField("_c", T.LongType())])
+    ship_package(df.sparkSession)
     per_bucket = bm.groupBy("_b").applyInPandas(_pairwise_intersections(group, gtype), schema)
     both = per_bucket.groupBy("group_a", "group_b").agg(F.sum("_c").alias("both"))
     sizes = bm.groupBy(group).agg(F.sum(F.bitmap_count("_bm")).alias("_n"))

@@ -63,3 +63,35 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the library importable in Python workers (once per application).
+
+    Jobs that run Python on executors (pandas functions, delivery, fetching)
+    call this; it zips the package and adds it with ``addPyFile``, as
+    ``--py-files`` would.  Harmless when the package is already installed
+    on the workers.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import zipfile
+
+    import tidemark
+    pkg = os.path.dirname(os.path.abspath(tidemark.__file__))
+    folder = new_work_dir(spark, "pyfiles")
+    if "://" in folder:
+        folder = tempfile.mkdtemp(prefix="tidemark-pyfiles-")
+    out = os.path.join(folder, "tidemark.zip")
+    with zipfile.ZipFile(out, "w") as z:
+        for root, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(out)
+    _SHIPPED.add(sc.applicationId)

@@ -13,6 +13,8 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
+from tidemark.session import ship_package
+
 
 def _deliver_partition(rows: Iterable, connect: Callable, to_event: Callable, batch_size: int,
                        retries: int, wait_s: float) -> None:
@@ -53,6 +55,7 @@ def _deliver_partition(rows: Iterable, connect: Callable, to_event: Callable, ba
 def deliver_in_batches(df: DataFrame, connect: Callable, to_event: Callable, batch_size: int = 100,
                        retries: int = 3, wait_s: float = 1.0) -> None:
     """Send every row of ``df`` (mapped by ``to_event``; None drops a row) in batches."""
+    ship_package(df.sparkSession)
     df.foreachPartition(lambda rows: _deliver_partition(rows, connect, to_event, batch_size, retries, wait_s))
 
 

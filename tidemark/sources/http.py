@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.session import ship_package
+
 _FETCHED = T.StructType([T.StructField("url", T.StringType()), T.StructField("body", T.StringType()),
                          T.StructField("error", T.StringType())])
 
@@ -31,6 +33,7 @@ def http_get(url: str, headers: dict | None = None, timeout_s: float = 60.0) ->
 def fetch_bodies(requests: DataFrame, url_col: str = "url", fetch: Callable | None = None,
                  headers: dict | None = None, timeout_s: float = 60.0) -> DataFrame:
     """Fetch every URL of ``requests``; returns ``url, body, error``."""
+    ship_package(requests.sparkSession)
     get = fetch or http_get
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.columns import lower_trim
+from tidemark.session import ship_package
 from tidemark.streaming.state import ROCKSDB
 
 OUTCOMES = T.StructType([
@@ -90,6 +91,7 @@ def payment_outcomes_stream(order_events: DataFrame, within_ms: int = 30_000, de
     """Streaming outcomes (paid or timeout) of every order creation; rows may arrive
     out of order by up to ``delay``."""
     spark = order_events.sparkSession
+    ship_package(spark)
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     e = (order_events.withColumn("status", lower_trim("status")).where(F.col("status").isin("create", "pay"))
          .select("order_id", "status", "ts_ms", "recv_seq", "tx_id", "user_id", F.col("amount").cast("string").alias("amount"),
