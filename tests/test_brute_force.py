@@ -126,6 +126,16 @@ def test_lake_tables(spark, which):
     current = Counter(v["commit_time"] for v in brute.lake_apply(rows).values())
     assert _got(lake.lake_list_commits(spark, base)) == _exp(
         (c, i + 1, current[c]) for i, c in enumerate(sorted(current)))
+    bulk = brute.lake_commits(rows)[0][1]
+    cols = ["partition_path", "id", "name", "age", "create_time", "update_time", "write_seq"]
+    assert _got(lake.lake_bulk_insert(spark, base)) == _exp(tuple(r[c] for c in cols) for r in bulk)
+    start = first_of["insert_overwrite_table"]
+    tail = []
+    for c, batch in brute.lake_commits(rows):
+        if c > start:
+            tail += [tuple(r[x] for x in ["commit_time", "write_op", "partition_path", "id", "name", "age",
+                                           "update_time"]) for r in brute.lake_reduce(batch).values()]
+    assert _got(lake.lake_tail_commits(spark, base)) == _exp(tail)
 
 
 @pytest.mark.parametrize("which", DIRS)

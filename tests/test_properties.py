@@ -63,3 +63,32 @@ def test_fanout_buys_subset_of_all(spark):
     alls = {(r.src_partition, r.src_offset) for r in rows if r.target == "all"}
     buys = {(r.src_partition, r.src_offset) for r in rows if r.target == "buys"}
     assert buys and buys <= alls
+
+
+def test_delivered_events_are_the_complete_log_lines(spark):
+    base = data_dir("sf0.001")
+    got = Counter(tuple(r) for r in storage.deliver_logs_in_batches(spark, base, batch_size=7).collect())
+    want = Counter(duckdb.sql(f"select event_time, ip, method, url from '{base}/web_logs.parquet' where event_time "
+                              "is not null and ip is not null and method is not null and url is not null").fetchall())
+    assert got == want
+
+
+def test_catalog_table_holds_daily_page_views(spark):
+    base = data_dir("sf0.001")
+    got = Counter(tuple(r) for r in storage.catalog_table_lifecycle(spark, base).collect())
+    want = Counter(tuple(r) for r in storage.daily_pv(storage.read_table(spark, base, "user_behavior"))
+                   .select("day", "category_id", "pv").collect())
+    assert got == want
+
+
+def test_layout_written_into_bucket_and_range_folders(spark):
+    import os
+    import tempfile
+    from tidemark.sinks import files
+    base = data_dir("sf0.001")
+    df = storage.behavior_hash_range_layout(spark, base)
+    path = os.path.join(tempfile.mkdtemp(prefix="tidemark-layout-"), "t")
+    files.write_layout(df, path)
+    back = spark.read.parquet(path)
+    assert back.count() == df.count()
+    assert {d.split("=")[0] for d in os.listdir(path) if "=" in d} == {"bucket"}
