@@ -72,6 +72,67 @@ def conform_payload(df: DataFrame, payload: str = "payload", fields: Sequence[tu
 OPS = ["INSERT", "UPDATE", "UPSERT", "DELETE"]
 
 
+def _mutation_stream(fields: Sequence[str], keep: Sequence[str], columns: Sequence[str], dtypes: dict):
+    """Apply one partition's requests, sorted by (key, kind, seq), keeping one key's state."""
+    import pandas as pd
+
+    def frame(records):
+        full = [{c: (None if r.get(c) is None or r.get(c) is pd.NaT or
+                     (isinstance(r.get(c), float) and r.get(c) != r.get(c)) else r.get(c)) for c in columns}
+                for r in records]
+        pdf = pd.DataFrame(full, columns=list(columns))
+        for c, kind in dtypes.items():
+            if kind == "int":
+                pdf[c] = pd.array(pdf[c], dtype="Int64")
+            elif kind == "ts":
+                pdf[c] = pd.to_datetime(pdf[c])
+        return pdf
+
+    def run(batches):
+        key = None
+        state = None   # dict of the stored row, or None when absent
+        for pdf in batches:
+            rows, rejects = [], []
+            for r in pdf.to_dict("records"):
+                if r["_key"] != key:
+                    if state is not None:
+                        rows.append(dict(state))
+                    key, state = r["_key"], None
+                if r["_kind"] == 0:          # the stored row before any request
+                    state = {"_key": key, **{f: r[f] for f in list(fields) + list(keep)},
+                             "updated_at": r["updated_at"]}
+                    continue
+                op, exists = r["_op"], state is not None
+                full = all(r[f"has_{f}"] for f in fields)
+                inserting = op == "INSERT" or (op == "UPSERT" and not exists)
+                reason = r["_static"]
+                if reason is None:
+                    if op == "INSERT" and exists:
+                        reason = "duplicate_insert"
+                    elif op in ("UPDATE", "DELETE") and not exists:
+                        reason = "missing_key"
+                    elif inserting and not full:
+                        reason = "missing_field"
+                if reason is not None:
+                    rejects.append({"_seq": r["_seq"], "_key": key, "_op_raw": r["_op_raw"], "reason": reason})
+                elif op == "DELETE":
+                    state = None
+                elif inserting:
+                    state = {"_key": key, **{f: r[f] for f in fields}, **{k: None for k in keep},
+                             "updated_at": r["_at"]}
+                else:
+                    for f in fields:
+                        if r[f"has_{f}"]:
+                            state[f] = r[f]
+                    state["updated_at"] = r["_at"]
+            out = [{"_kind": "row", **x} for x in rows] + [{"_kind": "reject", **x} for x in rejects]
+            if out:
+                yield frame(out)
+        if state is not None:
+            yield frame([{"_kind": "row", **state}])
+    return run
+
+
 def apply_mutations(base: DataFrame, mutations: DataFrame, key: str, seq: str, at: str,
                     fields: Sequence[str], keep: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Apply INSERT, UPDATE, UPSERT and DELETE requests in ``seq`` order to a keyed table.
@@ -83,10 +144,16 @@ def apply_mutations(base: DataFrame, mutations: DataFrame, key: str, seq: str, a
     checks see the table as changed by earlier accepted requests.  ``keep`` are
     base columns that mutations never set (they become null on insert).
 
-    Requests are grouped per key and folded in order JVM-side, so the work is
-    spread by key and each fold sees only one key's requests.  Returns
-    ``(table, rejected)``; the table carries ``updated_at`` from ``at``.
+    The request-only checks run vectorized in the JVM.  Requests, with the
+    stored row of their key, are then hash-partitioned by key, sorted by
+    request order within each partition and streamed through a small state
+    machine (a secondary sort with ``mapInPandas``), which holds one key's
+    row at a time however many requests the key has.  Keys without requests
+    never leave the JVM.  Returns ``(table, rejected)``; the table carries
+    ``updated_at`` from ``at``.
     """
+    from tidemark.session import ship_package
+    spark = base.sparkSession
     opn = upper_trim("op")
     m = mutations.withColumn("_op", opn)
     static = (F.when(F.col(key).isNull(), "null_key")
@@ -97,61 +164,38 @@ def apply_mutations(base: DataFrame, mutations: DataFrame, key: str, seq: str, a
     m = m.withColumn("_static", static)
     null_keys = m.where(F.col(key).isNull()).select(seq, key, "op", F.lit("null_key").alias("reason"))
     mm = m.where(F.col(key).isNotNull())
-    req = F.struct(F.col(seq).alias("seq"), F.col("_op").alias("op"), F.col("op").alias("op_raw"),
-                   F.col("_static").alias("static"), F.col(at).alias("at"),
-                   *[F.col(f).alias(f) for f in fields], *[F.col(f"has_{f}").alias(f"has_{f}") for f in fields])
-    grouped = mm.groupBy(key).agg(F.sort_array(F.collect_list(req)).alias("_reqs"))
-    b = base.select(key, F.struct(F.lit(True).alias("e"), *[F.col(f).alias(f) for f in fields],
-                                  *[F.col(k).alias(k) for k in keep], F.col("updated_at").alias("updated_at"))
-                    .alias("_init"))
-    j = b.join(grouped, key, "full")
-    state_t = j.select("_init").schema["_init"].dataType
-    rej_t = T.ArrayType(T.StructType([T.StructField("seq", T.LongType()), T.StructField("op", T.StringType()),
-                                      T.StructField("reason", T.StringType())]))
-    empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in state_t.fields])
-    init = F.struct(F.coalesce(F.col("_init"), F.struct(F.lit(False).alias("e"),
-                                                         *[F.lit(None).cast(f.dataType).alias(f.name)
-                                                           for f in state_t.fields[1:]])).alias("s"),
-                    F.array().cast(rej_t).alias("rej"))
-
-    def state(e, values: dict, s) -> Column:
-        return F.struct(F.lit(e).alias("e") if isinstance(e, bool) else e.alias("e"),
-                        *[values.get(f.name, s[f.name]).alias(f.name) for f in state_t.fields[1:]])
-
-    def step(acc, r):
-        s = acc["s"]
-        e = s["e"]
-        full = F.lit(True)
-        for f in fields:
-            full = full & r[f"has_{f}"]
-        inserting = (r["op"] == "INSERT") | ((r["op"] == "UPSERT") & ~e)
-        reason = F.coalesce(
-            r["static"],
-            F.when((r["op"] == "INSERT") & e, F.lit("duplicate_insert")),
-            F.when(r["op"].isin("UPDATE", "DELETE") & ~e, F.lit("missing_key")),
-            F.when(inserting & ~full, F.lit("missing_field")))
-        rejected = F.struct(s.alias("s"), F.concat(acc["rej"], F.array(F.struct(
-            r["seq"].alias("seq"), r["op_raw"].alias("op"), reason.alias("reason")))).alias("rej"))
-        nulls = {f.name: F.lit(None).cast(f.dataType) for f in state_t.fields[1:]}
-        deleted = state(False, nulls, s)
-        ins_vals = dict(nulls)
-        ins_vals.update({f: r[f] for f in fields})
-        ins_vals["updated_at"] = r["at"]
-        inserted = state(True, ins_vals, s)
-        upd_vals = {f: F.when(r[f"has_{f}"], r[f]).otherwise(s[f]) for f in fields}
-        upd_vals["updated_at"] = r["at"]
-        updated = state(True, upd_vals, s)
-        nxt = (F.when(r["op"] == "DELETE", deleted).when(inserting, inserted).otherwise(updated))
-        return F.when(reason.isNotNull(), rejected).otherwise(
-            F.struct(nxt.alias("s"), acc["rej"].alias("rej")))
-
-    folded = j.select(key, F.aggregate(F.coalesce(F.col("_reqs"), F.array().cast(
-        grouped.schema["_reqs"].dataType)), init, step).alias("_f"))
-    table = folded.where(F.col("_f.s.e")).select(key, *[F.col(f"_f.s.{c}").alias(c)
-                                                        for c in list(fields) + list(keep) + ["updated_at"]])
-    rejected = folded.select(key, F.explode("_f.rej").alias("r")).select(
-        F.col("r.seq").alias(seq), key, F.col("r.op").alias("op"), F.col("r.reason").alias("reason"))
-    return table, rejected.unionByName(null_keys)
+    value_cols = list(fields) + list(keep)
+    types = {f.name: f.dataType for f in base.schema.fields}
+    reqs = mm.select(F.col(key).alias("_key"), F.lit(1).alias("_kind"), F.col(seq).alias("_seq"), "_op",
+                     F.col("op").alias("_op_raw"), "_static", F.col(at).alias("_at"),
+                     *[F.col(f).cast(types[f]).alias(f) for f in fields],
+                     *[F.lit(None).cast(types[k]).alias(k) for k in keep],
+                     *[F.col(f"has_{f}") for f in fields], F.lit(None).cast(types["updated_at"]).alias("updated_at"))
+    touched = reqs.select("_key").distinct()
+    stored = base.join(touched, base[key] == touched["_key"], "left_semi")
+    stored_rows = stored.select(F.col(key).alias("_key"), F.lit(0).alias("_kind"), F.lit(None).cast("bigint").alias("_seq"),
+                                F.lit(None).cast("string").alias("_op"), F.lit(None).cast("string").alias("_op_raw"),
+                                F.lit(None).cast("string").alias("_static"), F.lit(None).cast(types["updated_at"]).alias("_at"),
+                                *[F.col(c) for c in value_cols], *[F.lit(False).alias(f"has_{f}") for f in fields],
+                                F.col("updated_at"))
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stream = (reqs.unionByName(stored_rows).repartition(n, "_key")
+                  .sortWithinPartitions("_key", "_kind", "_seq"))
+    out_schema = T.StructType([T.StructField("_kind", T.StringType()), T.StructField("_key", base.schema[key].dataType),
+                               *[T.StructField(c, types[c]) for c in value_cols],
+                               T.StructField("updated_at", types["updated_at"]),
+                               T.StructField("_seq", T.LongType()), T.StructField("_op_raw", T.StringType()),
+                               T.StructField("reason", T.StringType())])
+    ship_package(spark)
+    kinds = {f.name: ("int" if isinstance(f.dataType, (T.IntegerType, T.LongType)) else
+                      "ts" if isinstance(f.dataType, T.TimestampType) else None) for f in out_schema.fields}
+    applied = stream.mapInPandas(_mutation_stream(fields, keep, out_schema.fieldNames(),
+                                                  {k: v for k, v in kinds.items() if v}), out_schema)
+    changed = applied.where(F.col("_kind") == "row").select(F.col("_key").alias(key), *value_cols, "updated_at")
+    untouched = base.join(touched, base[key] == touched["_key"], "left_anti").select(key, *value_cols, "updated_at")
+    rejected = applied.where(F.col("_kind") == "reject").select(
+        F.col("_seq").alias(seq), F.col("_key").alias(key), F.col("_op_raw").alias("op"), "reason")
+    return changed.unionByName(untouched), rejected.unionByName(null_keys)
 
 
 # --- Change envelopes ------------------------------------------------------------------------
