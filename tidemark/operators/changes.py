@@ -239,6 +239,24 @@ def decode_changes(messages: DataFrame, value: str, image: T.StructType,
     return changes, bad.select(*position, F.col(value))
 
 
+def aggregate_changelog(df: DataFrame, key: Sequence[str], order: Sequence, value: str, chunk=None,
+                        total_type: str = "decimal(22,2)") -> DataFrame:
+    """A running sum per key emitted as a retract changelog: ``+I`` for the first
+    value, then ``-U`` with the old and ``+U`` with the new total for each row.
+
+    Returns ``key, <row position columns>, op, total``; totals come from the
+    chunked running sum, so a busy key is spread over its chunks.
+    """
+    from tidemark.operators.sequence import with_running
+    r = with_running(df, key, order, [("_total", "sum", value), ("_n", "count", None)], chunk=chunk)
+    total = F.col("_total").cast(total_type)
+    prev = (F.col("_total") - F.col(value)).cast(total_type)
+    changes = F.when(F.col("_n") == 1, F.array(F.struct(F.lit("+I").alias("op"), total.alias("total")))).otherwise(
+        F.array(F.struct(F.lit("-U").alias("op"), prev.alias("total")),
+                F.struct(F.lit("+U").alias("op"), total.alias("total"))))
+    return r.select(*df.columns, F.inline(changes))
+
+
 def changelog_to_table(changes: DataFrame, key: Sequence[str], order: Sequence[str],
                        cols: Sequence[str]) -> DataFrame:
     """Fold an upsert changelog into the current table: -U rows are ignored, the

@@ -38,17 +38,22 @@ FROM w GROUP BY ws, item_id
 """
 
 
-def pv_uv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Page views and exact distinct visitors per 5-minute tumbling window, no key.
+def pv_uv_from(messages: DataFrame, size_ms: int = 300_000) -> DataFrame:
+    """Page views and exact distinct visitors per tumbling window, with no grouping key.
 
     Counting first per (window, user) keeps the distinct count exact while the
     heavy lifting stays in partial aggregates.
     """
-    b = behavior_once(_behavior(spark, base_dir)).where(F.col("ts_ms").isNotNull())
-    per_user = (b.select(floor_to("ts_ms", 300_000).alias("ws"), "user_id")
+    b = behavior_once(messages).where(F.col("ts_ms").isNotNull())
+    per_user = (b.select(floor_to("ts_ms", size_ms).alias("ws"), "user_id")
                  .groupBy("ws", "user_id").agg(F.count(F.lit(1)).alias("n")))
     return (per_user.groupBy("ws").agg(F.sum("n").alias("pv"), F.count("user_id").alias("uv"))
-            .select(*window_bounds("ws", 300_000), "pv", "uv"))
+            .select(*window_bounds("ws", size_ms), "pv", "uv"))
+
+
+def pv_uv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Page views and exact distinct visitors per 5-minute tumbling window, no key."""
+    return pv_uv_from(_behavior(spark, base_dir))
 
 
 PV_UV_SQL = """

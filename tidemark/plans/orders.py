@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import DAY_MS, HOUR_MS, lower_trim, upper_trim, utc_date
+from tidemark.operators.changes import aggregate_changelog
 from tidemark.operators.joins import asof_join, interval_join
 from tidemark.operators.patterns import first_following, next_rows
 from tidemark.operators.sequence import chunk_width, time_chunk, with_running
@@ -155,14 +156,9 @@ GROUP BY ROLLUP (day, currency)
 def user_spend_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running paid total per user as a retract changelog: +I, then -U old / +U new."""
     p = payments(_orders(spark, base_dir)).where(F.col("amount").isNotNull())
-    r = with_running(p, ["user_id"], ["ts_ms", "recv_seq"],
-                     [("_total", "sum", "amount"), ("_n", "count", None)], chunk=_day_chunk(spark, "ts_ms"))
-    total = F.col("_total").cast("decimal(22,2)")
-    prev = (F.col("_total") - F.col("amount")).cast("decimal(22,2)")
-    changes = F.when(F.col("_n") == 1, F.array(F.struct(F.lit("+I").alias("op"), total.alias("total")))).otherwise(
-        F.array(F.struct(F.lit("-U").alias("op"), prev.alias("total")),
-                F.struct(F.lit("+U").alias("op"), total.alias("total"))))
-    return r.select("user_id", F.col("recv_seq").alias("pay_seq"), F.inline(changes))
+    c = aggregate_changelog(p.select("user_id", "recv_seq", "ts_ms", "amount"), ["user_id"], ["ts_ms", "recv_seq"],
+                            "amount", chunk=_day_chunk(spark, "ts_ms"))
+    return c.select("user_id", F.col("recv_seq").alias("pay_seq"), "op", "total")
 
 
 USER_SPEND_CHANGELOG_SQL = """
@@ -476,18 +472,23 @@ FROM n WHERE amount < 1 AND a2 > 500 AND t2 - ts_ms < 60000
 """
 
 
-def login_failures(spark: SparkSession, base_dir: str, within_ms: int = 2_000) -> DataFrame:
-    """Two adjacent failed logins of one user less than 2 s apart."""
-    lg = read_table(spark, base_dir, "logins").withColumn("st", lower_trim("login_status"))
+def login_failures_from(logins: DataFrame, within_ms: int = 2_000, chunk=None) -> DataFrame:
+    """Two adjacent failed logins of one user less than ``within_ms`` apart; rows whose
+    status is neither fail nor success are ignored, a success breaks adjacency."""
+    lg = logins.withColumn("st", lower_trim("login_status"))
     v = lg.where(F.col("st").isin("fail", "success"))
-    n = next_rows(v, ["user_id"], ["event_ms", "recv_seq"], ["st", "event_ms", "recv_seq"],
-                  chunk=_day_chunk(spark, "event_ms"))
+    n = next_rows(v, ["user_id"], ["event_ms", "recv_seq"], ["st", "event_ms", "recv_seq"], chunk=chunk)
     m = n.where((F.col("st") == "fail") & (F.col("st_next1") == "fail")
                 & (F.col("event_ms_next1") - F.col("event_ms") < within_ms))
     return m.select("user_id", F.col("recv_seq").alias("first_seq"), F.col("recv_seq_next1").alias("second_seq"),
                     F.col("event_ms").alias("first_fail_ms"), F.col("event_ms_next1").alias("second_fail_ms"))
 
 
+def login_failures(spark: SparkSession, base_dir: str, within_ms: int = 2_000) -> DataFrame:
+    """Two adjacent failed logins of one user less than 2 s apart."""
+    return login_failures_from(read_table(spark, base_dir, "logins"), within_ms, chunk=_day_chunk(spark, "event_ms"))
+
+
 LOGIN_FAILURES_SQL = """
 WITH v AS (SELECT *, lower(trim(login_status)) AS st FROM logins WHERE lower(trim(login_status)) IN ('fail', 'success')),
 n AS (SELECT *, lead(st) OVER w AS st2, lead(event_ms) OVER w AS t2, lead(recv_seq) OVER w AS s2

@@ -71,14 +71,20 @@ def rising_alert(spark: SparkSession, base_dir: str) -> DataFrame:
     return a.select("sensor_id", "alert_ms", "armed_seq", F.col("temp").alias("temperature"))
 
 
-def jump_alert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per sensor, readings differing from the previous reading by more than 10 degrees."""
-    x = with_lags(_valid(spark, base_dir), ["sensor_id"], ["ts_ms", "recv_seq"], ["temp"], chunk=_hour(spark))
-    a = x.where(F.abs(F.col("temp") - F.col("temp_prev1")) > 10)
+def jump_alerts_from(readings: DataFrame, threshold: int = 10, chunk=None) -> DataFrame:
+    """Readings (``sensor_id, recv_seq, ts_ms, temp``) differing from the sensor's previous
+    reading by more than ``threshold``; the first reading never alerts."""
+    x = with_lags(readings, ["sensor_id"], ["ts_ms", "recv_seq"], ["temp"], chunk=chunk)
+    a = x.where(F.abs(F.col("temp") - F.col("temp_prev1")) > threshold)
     return a.select("sensor_id", "recv_seq", "ts_ms", F.col("temp_prev1").alias("previous"),
                     F.col("temp").alias("temperature"))
 
 
+def jump_alert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor, readings differing from the previous reading by more than 10 degrees."""
+    return jump_alerts_from(_valid(spark, base_dir), chunk=_hour(spark))
+
+
 JUMP_ALERT_SQL = "WITH " + _VALID_CTE + """,
 l AS (SELECT *, lag(temp) OVER (PARTITION BY sensor_id ORDER BY ts_ms, recv_seq) AS previous FROM v)
 SELECT sensor_id, recv_seq, ts_ms, previous, temp AS temperature FROM l WHERE abs(temp - previous) > 10
