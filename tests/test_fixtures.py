@@ -113,3 +113,23 @@ def test_temporal_join_left(spark):
     for limit in (0, 100):
         got = asof_join(rows, versions, ["k"], ["k"], "t", "t", ["s"], ["v"], broadcast_limit=limit)
         assert sorted((r.id, r.v) for r in got.collect()) == [(1, None), (2, "v10"), (3, "v20")]
+
+
+def test_sql_functions_match_the_dataframe_jobs(spark):
+    from collections import Counter
+
+    from tests.support import data_dir
+    from tidemark.functions.sql import register_functions
+    from tidemark.plans.text import document_word_count
+    from tidemark.plans.weblogs import url_path_segments
+    base = data_dir("odd")
+    register_functions(spark)
+    spark.read.parquet(f"{base}/web_logs.parquet").createOrReplaceTempView("logs_for_sql")
+    via_sql = spark.sql("SELECT l.url, s.position, s.segment FROM logs_for_sql l, LATERAL path_segments(l.url) s")
+    assert Counter(map(tuple, via_sql.collect())) == Counter(map(tuple, url_path_segments(spark, base).collect()))
+    spark.read.parquet(f"{base}/documents.parquet").createOrReplaceTempView("docs_for_sql")
+    words = spark.sql("SELECT t.token, count(*) AS count FROM docs_for_sql d, LATERAL tokens(d.text) t GROUP BY t.token")
+    assert Counter(map(tuple, words.collect())) == Counter(map(tuple, document_word_count(spark, base).collect()))
+    r = spark.sql("SELECT ipv4_of(3658223799) a, int_or_null(' -12 ') b, digits_or_null('1.7e12') c, "
+                  "utc_day(86400000) d").collect()[0]
+    assert (r.a, r.b, r.c, str(r.d)) == ("218.12.16.183", -12, None, "1970-01-02")
