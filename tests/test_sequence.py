@@ -89,3 +89,16 @@ def test_interval_join_matches_brute_force(spark):
     got = interval_join(l, r, ["u"], "lt", "rt", -3000, 6000)
     want = sorted((a, b) for a, u, lt in left for b, u2, rt in right if u == u2 and lt - 3000 <= rt < lt + 6000)
     assert sorted(tuple(x) for x in got.select("a", "b").collect()) == want
+
+
+@pytest.mark.parametrize("width", [700, 5000])
+def test_segments_match_window(events, width):
+    from tidemark.operators.sequence import with_segments
+
+    def gap(p, c):
+        return c["t"] - p["t"] > 40
+
+    got = with_segments(events, ["k"], ["t", "seq"], ["t", "v"], gap, chunk=time_chunk("t", width), name="seg")
+    want = with_segments(events, ["k"], ["t", "seq"], ["t", "v"], gap, chunk=None, name="seg")
+    cols = ["seq", "seg", "_start", "t_prev1", "v_prev1"]
+    assert _rows(got, cols) == _rows(want, cols)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.sequence import time_chunk, with_lags, with_running
+from tidemark.operators.sequence import time_chunk, with_segments
 from tidemark.session import ship_package
 
 
@@ -33,12 +33,11 @@ def rising_alerts(df: DataFrame, key: str, ts: str, seq: str, value: str, delay_
 
     Returns ``key, alert_ms, armed_seq, value`` per firing.
     """
-    chunk = time_chunk(ts, chunk_ms)
     order = [ts, seq]
-    x = with_lags(df, [key], order, [value], chunk=chunk)
-    rise = F.col(f"{value}_prev1").isNotNull() & (F.col(value) > F.col(f"{value}_prev1"))
-    x = x.withColumn("_rise", rise).withColumn("_start", (~rise).cast("int"))
-    x = with_running(x, [key], order, [("_run", "sum", "_start")], chunk=time_chunk(ts, chunk_ms))
+    # Runs: a reading that does not rise above the previous one starts a run.
+    x = with_segments(df, [key], order, [value], lambda p, c: ~(c[value] > p[value]),
+                      chunk=time_chunk(ts, chunk_ms), name="_run")
+    x = x.withColumn("_rise", F.col("_start") == 0)
     # A run is a non-rising reading followed by rises; the next run's first row ends it.
     summary = x.groupBy(key, "_run").agg(
         F.sort_array(F.collect_list(F.when(F.col("_rise"), F.struct(F.col(ts).alias("t"), F.col(seq).alias("s"),
@@ -109,10 +108,8 @@ def debounce_firings(df: DataFrame, key: str, ts: str, seq: str, delay_ms: int =
     segments spread over tasks, sorted within each partition, and streamed
     through the timer with ``mapInPandas`` (a secondary sort, bounded memory).
     """
-    x = with_lags(df.select(key, ts, seq), [key], [ts, seq], [ts], chunk=time_chunk(ts, chunk_ms))
-    start = F.col(f"{ts}_prev1").isNull() | (F.col(ts) - F.col(f"{ts}_prev1") >= delay_ms)
-    x = x.withColumn("_start", start.cast("int"))
-    x = with_running(x, [key], [ts, seq], [("_seg", "sum", "_start")], chunk=time_chunk(ts, chunk_ms))
+    x = with_segments(df.select(key, ts, seq), [key], [ts, seq], [ts], lambda p, c: c[ts] - p[ts] >= delay_ms,
+                      chunk=time_chunk(ts, chunk_ms), name="_seg")
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = (x.select(F.col(key).cast("string").alias("key"), "_seg", F.col(ts).alias("ts"), F.col(seq).alias("seq"))
                .repartition(n, "key", "_seg").sortWithinPartitions("key", "_seg", "ts", "seq"))
@@ -150,10 +147,10 @@ def delta_firings(df: DataFrame, key: str, ts: str, seq: str, value: str, thresh
                       F.col("f.v").cast("int").alias(value), F.col("f.v").cast("int").alias("max_so_far"))
 
 
-def ttl_runs(df: DataFrame, key: str, ts: str, ttl_ms: int, chunk_ms: int = 3_600_000,
-             weight: str | None = None) -> DataFrame:
+def ttl_runs(df: DataFrame, key: str, ts: str, ttl_ms: int, chunk_ms: int = 3_600_000) -> DataFrame:
     """Mark rows that start a new counter run: the first row of a key or a row at
-    least ``ttl_ms`` after the key's previous row.  Adds ``_start`` (0/1)."""
-    x = with_lags(df, [key], [ts], [ts], chunk=time_chunk(ts, chunk_ms))
-    start = F.col(f"{ts}_prev1").isNull() | (F.col(ts) - F.col(f"{ts}_prev1") >= ttl_ms)
-    return x.withColumn("_start", start.cast("int")).drop(f"{ts}_prev1")
+    least ``ttl_ms`` after the key's previous row.  Adds ``_start`` (0/1) and
+    ``_run`` (run number per key)."""
+    x = with_segments(df, [key], [ts], [ts], lambda p, c: c[ts] - p[ts] >= ttl_ms,
+                      chunk=time_chunk(ts, chunk_ms), name="_run")
+    return x.drop(f"{ts}_prev1")

@@ -184,3 +184,62 @@ def positions(df: DataFrame, group_cols: Sequence[str], order: Sequence, name: s
     out = ordered.join(offsets, ["_tm_k", "_tm_pid"])
     pos = (F.col("_tm_local") - F.col("_tm_first") + F.col("_tm_off") + 1).alias(name)
     return out.select(*[c for c in df.columns], pos)
+
+
+def with_segments(df: DataFrame, keys: Sequence[str], order: Sequence, cols: Sequence[str], starts,
+                  chunk=None, name: str = "segment", flag: str = "_start") -> DataFrame:
+    """Number the segments of each key: a row starts a new segment when
+    ``starts(prev, cur)`` holds (``prev`` and ``cur`` map each of ``cols`` to the
+    previous and current row's value); a key's first row always starts one.
+
+    A condition that evaluates to null does not start a segment.
+    Adds ``flag`` (1 on segment starts, else 0), ``name`` (1-based segment
+    number per key) and ``<col>_prev1`` for each of ``cols``.  In one pass per
+    (key, chunk): each chunk assumes its first row starts a segment, and a
+    small per-chunk summary (first and last values, start counts) corrects
+    that row and carries segment numbers across chunks.
+    """
+    prev_names = {c: f"{c}_prev1" for c in cols}
+    sort = _sort_exprs(order, reverse=False)
+    given = starts
+
+    def starts(prev, cur):  # a condition that cannot be decided (nulls) starts nothing
+        return F.coalesce(given(prev, cur), F.lit(False))
+
+    if chunk is None:
+        w = Window.partitionBy(*keys).orderBy(*sort)
+        x = df.select("*", *[F.lag(c).over(w).alias(prev_names[c]) for c in cols])
+        first = F.row_number().over(w) == 1
+        s = F.when(first, F.lit(1)).otherwise(
+            starts({c: F.col(prev_names[c]) for c in cols}, {c: F.col(c) for c in cols}).cast("int"))
+        x = x.withColumn(flag, s)
+        return x.withColumn(name, F.sum(flag).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+    base = _prepare(df, keys, chunk)
+    w = Window.partitionBy("_tm_g").orderBy(*sort)
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = base.select("*", F.row_number().over(w).alias("_tm_rn"),
+                    *[F.lag(c).over(w).alias(f"_tm_p_{c}") for c in cols])
+    assumed = F.when(F.col("_tm_rn") == 1, F.lit(1)).otherwise(
+        starts({c: F.col(f"_tm_p_{c}") for c in cols}, {c: F.col(c) for c in cols}).cast("int"))
+    x = x.withColumn("_tm_f", assumed).withColumn("_tm_n", F.sum("_tm_f").over(run))
+    vals, ordering = F.struct(*[F.col(c) for c in cols]), _order_struct(order)
+    summary = x.groupBy("_tm_g").agg(F.min_by(vals, ordering).alias("_tm_first"),
+                                     F.max_by(vals, ordering).alias("_tm_last"),
+                                     F.sum("_tm_f").alias("_tm_assumed"))
+    wc = Window.partitionBy(F.col("_tm_g.k")).orderBy(F.col("_tm_g.c"))
+    summary = summary.withColumn("_tm_prev", F.lag("_tm_last").over(wc))
+    real = F.when(F.col("_tm_prev").isNull(), F.lit(1)).otherwise(
+        starts({c: F.col("_tm_prev")[c] for c in cols}, {c: F.col("_tm_first")[c] for c in cols}).cast("int"))
+    summary = summary.withColumn("_tm_real", real)
+    carried = summary.select(
+        "_tm_g", "_tm_prev", "_tm_real",
+        F.coalesce(F.sum(F.col("_tm_assumed") - 1 + F.col("_tm_real")).over(
+            wc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_tm_before"))
+    # The rows are already partitioned by chunk, so only the small summary moves.
+    j = x.join(carried, "_tm_g", "left")
+    first_row = F.col("_tm_rn") == 1
+    outs = [F.when(first_row, F.col("_tm_prev")[c]).otherwise(F.col(f"_tm_p_{c}")).alias(prev_names[c]) for c in cols]
+    outs.append(F.when(first_row, F.col("_tm_real")).otherwise(F.col("_tm_f")).cast("int").alias(flag))
+    outs.append((F.col("_tm_before") + F.col("_tm_n") - 1 + F.col("_tm_real")).cast("long").alias(name))
+    return j.select(*df.columns, *outs)

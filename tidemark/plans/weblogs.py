@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import HOUR_MS, MINUTE_MS, long_to_ipv4, ms_to_ts
 from tidemark.operators.alerts import ttl_runs
-from tidemark.operators.sequence import chunk_width, positions, time_chunk, with_lags, with_running
+from tidemark.operators.sequence import chunk_width, positions, time_chunk, with_running, with_segments
 from tidemark.operators.windows import hop_windows
 from tidemark.sources.feeds import behavior_once
 from tidemark.sources.tables import read_table
@@ -25,12 +25,8 @@ def user_sessions(spark: SparkSession, base_dir: str, gap_ms: int = 30 * MINUTE_
     """
     w = _logs(spark, base_dir).where(F.col("user_id").isNotNull()).select("user_id", "event_time", "url")
     chunk = time_chunk("event_time", chunk_width(spark, HOUR_MS))
-    x = with_lags(w, ["user_id"], ["event_time"], ["event_time"], chunk=chunk)
-    x = x.withColumn("_new", (F.col("event_time_prev1").isNull()
-                              | (F.col("event_time") - F.col("event_time_prev1") > gap_ms)).cast("int"))
-    # Among equal times the row that opens a session must come first.
-    x = with_running(x, ["user_id"], ["event_time", F.lit(0) - F.col("_new")], [("_session", "sum", "_new")],
-                     chunk=chunk)
+    x = with_segments(w, ["user_id"], ["event_time"], ["event_time"],
+                      lambda p, c: c["event_time"] - p["event_time"] > gap_ms, chunk=chunk, name="_session")
     per_url = x.groupBy("user_id", "_session", "url").agg(F.count(F.lit(1)).alias("n"),
                                                           F.min("event_time").alias("lo"),
                                                           F.max("event_time").alias("hi"))
@@ -145,11 +141,10 @@ def request_ttl_counter(spark: SparkSession, base_dir: str, ttl_ms: int = 1_000)
     g = (_ip_key(_logs(spark, base_dir), True).groupBy("ip", "event_time")
          .agg(F.count(F.lit(1)).alias("m")))
     x = ttl_runs(g, "ip", "event_time", ttl_ms, chunk_ms=chunk_width(spark, HOUR_MS))
-    chunk = time_chunk("event_time", chunk_width(spark, HOUR_MS))
-    x = with_running(x, ["ip"], ["event_time"], [("_cum", "sum", "m")], chunk=chunk)
-    x = x.withColumn("_base", F.when(F.col("_start") == 1, F.col("_cum") - F.col("m")))
-    x = with_running(x, ["ip"], ["event_time"], [("_run_base", "max", "_base")], chunk=chunk)
-    first = (F.col("_cum") - F.col("m") - F.col("_run_base") + 1).cast("long")
+    # Rows counted so far in the run: a running sum of the instant groups per (ip, run).
+    x = with_running(x, ["ip", "_run"], ["event_time"], [("_upto", "sum", "m")],
+                     chunk=time_chunk("event_time", chunk_width(spark, HOUR_MS)))
+    first = (F.col("_upto") - F.col("m") + 1).cast("long")
     return x.select("ip", "event_time", F.explode(F.sequence(first, first + F.col("m") - 1)).alias("counter"))
 
 
