@@ -59,3 +59,21 @@ def test_small_chunks_give_the_same_result(spark, fn):
         spark.conf.unset("tidemark.sequence.chunkMs")
     want_cols, want = duck_rows(duck(base), getattr(mod, sql))
     assert got == want, diff(got, want)
+
+
+ZONED = ["daily_category_counts_utc8", "cumulative_daily_traffic", "order_daily_rollup", "web_logs_day_files",
+         "hourly_behavior_subtotals", "user_behavior_fields", "order_value_in_base_currency"]
+
+
+@pytest.mark.parametrize("fn", ZONED)
+def test_results_do_not_depend_on_the_session_time_zone(spark, fn):
+    base = data_dir("sf0.001")
+    module, sql = next((m, s) for m, f, s in CASES if f == fn)
+    mod = importlib.import_module(f"tidemark.plans.{module}")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        cols, got = spark_rows(getattr(mod, fn)(spark, base))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == duck_rows(duck(base), getattr(mod, sql))[1]
