@@ -92,3 +92,36 @@ def test_layout_written_into_bucket_and_range_folders(spark):
     back = spark.read.parquet(path)
     assert back.count() == df.count()
     assert {d.split("=")[0] for d in os.listdir(path) if "=" in d} == {"bucket"}
+
+
+def test_latency_percentiles_within_rank_error(spark):
+    import math
+
+    from tidemark.plans import orders
+    base = data_dir("sf0.01")
+    got = orders.order_pay_latency_percentiles(spark, base).collect()
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    delays = {}
+    rows = con.sql(f"""
+        WITH o AS (SELECT order_id, lower(trim(status)) AS status, tx_id, amount, currency, user_id, ts_ms,
+                          min(recv_seq) AS recv_seq
+                   FROM '{base}/order_events.parquet' WHERE lower(trim(status)) IN ('create', 'pay')
+                   GROUP BY ALL),
+        m AS (SELECT c.ts_ms AS c_ms, p.ts_ms AS p_ms, upper(trim(p.currency)) AS cur,
+                     row_number() OVER (PARTITION BY c.order_id, c.recv_seq ORDER BY p.ts_ms, p.recv_seq) AS rn
+              FROM o c JOIN o p ON p.order_id = c.order_id AND p.status = 'pay'
+               AND (p.ts_ms > c.ts_ms OR (p.ts_ms = c.ts_ms AND p.recv_seq > c.recv_seq))
+              WHERE c.status = 'create')
+        SELECT CAST(epoch_ms(c_ms) AS DATE), cur, p_ms - c_ms FROM m WHERE rn = 1""").fetchall()
+    for day, cur, dly in rows:
+        delays.setdefault((day, cur), []).append(dly)
+    assert {(r.day, r.currency) for r in got} == set(delays)
+    for r in got:
+        xs = sorted(delays[(r.day, r.currency)])
+        assert r.pays == len(xs)
+        for p, v in ((0.5, r.p50_ms), (0.9, r.p90_ms), (0.99, r.p99_ms)):
+            want_rank = max(1, math.ceil(p * len(xs)))
+            lo, hi = xs.index(v) + 1, len(xs) - xs[::-1].index(v)
+            slack = max(1, len(xs) / 10_000)
+            assert lo - slack <= want_rank <= hi + slack

@@ -529,3 +529,25 @@ SELECT epoch_ms(floor(event_ms / 3600000.0)::BIGINT * 3600000) AS hour_start, co
        count(*) FILTER (WHERE lower(trim(login_status)) = 'fail') / count(*) AS failure_share
 FROM logins WHERE lower(trim(login_status)) IN ('fail', 'success') GROUP BY 1
 """
+
+
+def order_pay_latency_percentiles(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC day of creation and payment currency, how long orders took to be paid:
+    the count and approximate 50th, 90th and 99th percentiles of the delay from a
+    creation to the first later payment of the order.
+
+    Percentiles come from a mergeable sketch (partial aggregation), with rank
+    error at most ``1 / accuracy`` of each group's size.
+    """
+    o = orders_once(_orders(spark, base_dir).withColumn("status", lower_trim("status"))
+                    .where(F.col("status").isin("create", "pay")))
+    m = first_following(o, ["order_id"], [F.col("ts_ms"), F.col("recv_seq")], F.col("status") == "pay",
+                        ["ts_ms", "currency"], name="_pay", chunk=_day_chunk(spark, "ts_ms"))
+    c = m.where((F.col("status") == "create") & F.col("_pay").isNotNull())
+    d = c.select(utc_date("ts_ms").alias("day"), upper_trim("_pay.currency").alias("currency"),
+                 (F.col("_pay.ts_ms") - F.col("ts_ms")).alias("delay_ms"))
+    g = d.groupBy("day", "currency").agg(
+        F.count(F.lit(1)).alias("pays"),
+        F.percentile_approx("delay_ms", [0.5, 0.9, 0.99], accuracy).alias("_p"))
+    return g.select("day", "currency", "pays", F.col("_p")[0].alias("p50_ms"), F.col("_p")[1].alias("p90_ms"),
+                    F.col("_p")[2].alias("p99_ms"))
