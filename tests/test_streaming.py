@@ -5,6 +5,7 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tidemark.plans.behavior import hot_items_from
@@ -216,3 +217,38 @@ def test_generated_rows_are_repeatable(spark):
     assert sorted(a) == sorted(b) and len(a) == 1000
     assert all(10 <= r.n <= 20 and r.c in ("a", "b") for r in a)
     assert sorted(r.id for r in a) == list(range(1, 1001))
+
+
+def test_late_rows_stream_follows_the_batch_rule(spark):
+    from tests.support import data_dir
+    from tidemark.sources.tables import read_table
+    d = tempfile.mkdtemp(prefix="tidemark-late-")
+    land, out, ck = (os.path.join(d, x) for x in ("land", "out", "ck"))
+    b = read_table(spark, data_dir("sf0.01"), "user_behavior").dropDuplicates(["src_partition", "src_offset"])
+    files = []
+    # Eight files in broker-time order (as a topic delivers them); event times are out of order.
+    b = b.withColumn("_q", F.ntile(8).over(Window.orderBy("ingest_ts", "src_partition", "src_offset")))
+    for i in range(8):
+        part = b.where(F.col("_q") == i + 1).drop("_q")
+        path = os.path.join(land, f"f{i}")
+        part.coalesce(1).write.parquet(path)
+        for f in os.listdir(path):  # one micro-batch per file, in this order
+            os.utime(os.path.join(path, f), (1_700_000_000 + 10 * i, 1_700_000_000 + 10 * i))
+        files.append([r for r in part.collect()])
+    q = hot.start_late_rows(spark.readStream.schema(SCHEMAS["user_behavior"]).option("maxFilesPerTrigger", 1)
+                            .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+                            .parquet(land), out, ck, trigger={"availableNow": True})
+    q.awaitTermination()
+    got = {(r.src_partition, r.src_offset) for r in
+           spark.read.schema(SCHEMAS["user_behavior"].add("window_start", "timestamp")).parquet(
+               os.path.join(out, "late")).collect()}
+    want, seen = set(), None
+    for rows in files:
+        valid = [r for r in rows if r.ts_ms is not None]
+        if seen is not None:
+            wm = seen - 30_001
+            want |= {(r.src_partition, r.src_offset) for r in valid
+                     if r.ts_ms // 300_000 * 300_000 + 300_000 - 1 + 5_000 <= wm}
+        top = max((r.ts_ms for r in valid), default=None)
+        seen = top if seen is None else max(seen, top if top is not None else seen)
+    assert got == want and want
