@@ -421,3 +421,26 @@ d AS (SELECT item_id, CAST(epoch_ms(ts_ms) AS DATE) AS day, count(*) AS pv FROM
 SELECT item_id, day, pv, lag(day) OVER w AS previous_day, pv - lag(pv) OVER w AS change
 FROM d WINDOW w AS (PARTITION BY item_id ORDER BY day)
 """
+
+
+def hot_items_top_n_sliding(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
+    """The top 3 items by page views (every valid row counts, as in hot_items) of every
+    5-minute window sliding by 30 s, ties to the smaller item id.
+
+    The rank filter lets Spark keep a local top 3 per window before the shuffle.
+    """
+    counts = hot_items(spark, base_dir)
+    w = Window.partitionBy("window_start").orderBy(F.col("pv").desc(), F.col("item_id").asc())
+    top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
+    return top.select("window_start", "window_end", F.col("rank").cast("int"), "item_id", "pv")
+
+
+HOT_ITEMS_TOP_N_SLIDING_SQL = """
+WITH b AS (SELECT DISTINCT ON (src_partition, src_offset) item_id, ts_ms FROM user_behavior),
+w AS (SELECT item_id, (floor(ts_ms / 30000.0)::BIGINT - i) * 30000 AS ws
+      FROM b, range(10) t(i) WHERE ts_ms IS NOT NULL AND item_id IS NOT NULL),
+c AS (SELECT ws, item_id, count(*) AS pv FROM w GROUP BY ws, item_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY ws ORDER BY pv DESC, item_id) AS rank FROM c)
+SELECT epoch_ms(ws) AS window_start, epoch_ms(ws + 300000) AS window_end, rank::INTEGER AS rank, item_id, pv
+FROM r WHERE rank <= 3
+"""
