@@ -334,3 +334,25 @@ SELECT sensor_id, rank::INTEGER AS rank, temp AS temperature, recv_seq
 FROM (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY temp DESC, ts_ms, recv_seq) AS rank FROM v)
 WHERE rank <= 2
 """
+
+
+def sensor_silence_alert(spark: SparkSession, base_dir: str, silence_ms: int = 600_000) -> DataFrame:
+    """Sensors that send no valid reading for 10 minutes of event time.
+
+    Every reading re-arms a timer ``silence_ms`` ahead; a timer that is not
+    re-armed before it is due fires one alert per silent stretch (a reading at
+    exactly the due time comes too late).  After a sensor's last reading its
+    timer fires too, with no ``resumed_ms``.
+    """
+    v = _valid(spark, base_dir)
+    x = with_lags(v, ["sensor_id"], ["ts_ms", "recv_seq"], ["ts_ms", "recv_seq"], lead=True, chunk=_hour(spark))
+    quiet = x.where(F.col("ts_ms_next1").isNull() | (F.col("ts_ms_next1") - F.col("ts_ms") >= silence_ms))
+    return quiet.select("sensor_id", F.col("recv_seq").alias("last_seq"), F.col("ts_ms").alias("last_ms"),
+                        (F.col("ts_ms") + silence_ms).alias("alert_ms"), F.col("ts_ms_next1").alias("resumed_ms"))
+
+
+SENSOR_SILENCE_ALERT_SQL = "WITH " + _VALID_CTE + """,
+n AS (SELECT *, lead(ts_ms) OVER (PARTITION BY sensor_id ORDER BY ts_ms, recv_seq) AS next_ms FROM v)
+SELECT sensor_id, recv_seq AS last_seq, ts_ms AS last_ms, ts_ms + 600000 AS alert_ms, next_ms AS resumed_ms
+FROM n WHERE next_ms IS NULL OR next_ms - ts_ms >= 600000
+"""
