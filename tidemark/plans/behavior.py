@@ -444,3 +444,34 @@ r AS (SELECT *, row_number() OVER (PARTITION BY ws ORDER BY pv DESC, item_id) AS
 SELECT epoch_ms(ws) AS window_start, epoch_ms(ws + 300000) AS window_end, rank::INTEGER AS rank, item_id, pv
 FROM r WHERE rank <= 3
 """
+
+
+def cart_abandonment(spark: SparkSession, base_dir: str, within_ms: int = 86_400_000) -> DataFrame:
+    """Cart messages the same user did not follow with any message on that item
+    (view, cart, favourite or buy) within 24 hours; abandoned at cart time + 24 h.
+
+    The next message of each (user, item) comes from the chunked per-key scan.
+    """
+    from tidemark.operators.patterns import next_rows
+    from tidemark.operators.sequence import chunk_width
+    b = behavior_once(_behavior(spark, base_dir)).withColumn("b", lower_trim("behavior"))
+    v = b.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull() & F.col("ts_ms").isNotNull()
+                & F.col("b").isin(BEHAVIORS))
+    order = ["ts_ms", "src_partition", "src_offset"]
+    n = next_rows(v.select("user_id", "item_id", "b", *order), ["user_id", "item_id"], order, ["ts_ms"],
+                  chunk=time_chunk("ts_ms", chunk_width(spark, DAY_MS)))
+    lost = n.where((F.col("b") == "cart") & (F.col("ts_ms_next1").isNull()
+                                             | (F.col("ts_ms_next1") - F.col("ts_ms") >= within_ms)))
+    return lost.select("user_id", "item_id", "src_partition", "src_offset", F.col("ts_ms").alias("cart_ms"),
+                       ms_to_ts(F.col("ts_ms") + within_ms).alias("abandoned_at"))
+
+
+CART_ABANDONMENT_SQL = """
+WITH b AS (SELECT DISTINCT ON (src_partition, src_offset) * FROM user_behavior),
+v AS (SELECT user_id, item_id, lower(trim(behavior)) AS b, ts_ms, src_partition, src_offset FROM b
+      WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND ts_ms IS NOT NULL
+        AND lower(trim(behavior)) IN ('pv', 'cart', 'fav', 'buy')),
+n AS (SELECT *, lead(ts_ms) OVER (PARTITION BY user_id, item_id ORDER BY ts_ms, src_partition, src_offset) AS nxt FROM v)
+SELECT user_id, item_id, src_partition, src_offset, ts_ms AS cart_ms, epoch_ms(ts_ms + 86400000) AS abandoned_at
+FROM n WHERE b = 'cart' AND (nxt IS NULL OR nxt - ts_ms >= 86400000)
+"""
