@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.session import new_work_dir
@@ -33,3 +34,8 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def small_side(df: DataFrame, rows: int = 100_000) -> DataFrame:
+    """Mark a stored table for broadcast when it is counted to hold at most ``rows`` rows."""
+    return F.broadcast(df) if df.count() <= rows else df

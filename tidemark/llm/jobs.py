@@ -5,12 +5,44 @@ Every job is a function ``(spark, base_dir) -> DataFrame`` over whole tables.
 
 from __future__ import annotations
 
+import os
+
+import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
-from . import simhash
+from tidemark.session import new_work_dir
+
+from . import langid, mixing, simhash, tokens
 from .common import read_corpus
 
 
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every document, learnt from three quarters of the labelled ones."""
+    docs = read_corpus(spark, base_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    found = langid.identify_languages(docs, learn=F.col("doc_id").isNotNull() & ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that a mix of the sources at weights 5, 2, 1 takes from each document."""
+    chosen = mixing.choose_copies(read_corpus(spark, base_dir, "documents"), weights=(5, 2, 1), most=3.0)
+    return chosen.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
+                         "source", "copies")
+
+
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents whose 3-word SimHash fingerprints are linked at two or fewer bits."""
     return simhash.near_duplicate_groups(read_corpus(spark, base_dir, "documents"), shingle=3, max_distance=2)
+
+
+def tokenizer_file() -> str:
+    """The byte-level BPE tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all documents as token shards, and list where each document's ids lie in them."""
+    path = f"{new_work_dir(spark, 'tokens')}/shards"
+    tokens.write_shards(read_corpus(spark, base_dir, "documents"), tokenizer_file(), path)
+    return tokens.read_documents(spark, path)
