@@ -12,10 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.session import new_work_dir
 
-from . import langid, mixing, simhash, tokens
+from . import decontaminate, langid, mixing, quality, simhash, tokens
 from .common import read_corpus
 
 
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the item and how well it matches."""
+    found = decontaminate.find_leaks(read_corpus(spark, base_dir, "documents"), read_corpus(spark, base_dir, "benchmark"))
+    return found.drop("key")
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rule statistics of every document, and whether the rules and the anomaly score keep it."""
+    return quality.judge_quality(read_corpus(spark, base_dir, "documents"), read_corpus(spark, base_dir, "labels"))
+
+
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Language of every document, learnt from three quarters of the labelled ones."""
     docs = read_corpus(spark, base_dir, "documents")
