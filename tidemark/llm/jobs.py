@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.session import new_work_dir
 
-from . import decontaminate, langid, mixing, quality, simhash, tokens
+from . import decontaminate, langid, mixing, pii, quality, simhash, tokens
 from .common import read_corpus
 
 
@@ -47,6 +47,17 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return simhash.near_duplicate_groups(read_corpus(spark, base_dir, "documents"), shingle=3, max_distance=2)
 
 
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spans of personal data in every document, as ``kind:start:end``, and how many of each main kind."""
+    found = pii.find_personal_data(read_corpus(spark, base_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    kinds = F.transform("pii", lambda s: s["kind"])
+    count = {f"n_{k}": (F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long") for k in pii.BASE}
+    base = F.filter("pii", lambda s: s["kind"].isin(*pii.BASE))
+    return found.select("doc_id", *(c.alias(n) for n, c in count.items()), F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("pii")).alias("spans"))
+
+
 def tokenizer_file() -> str:
     """The byte-level BPE tokenizer in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
