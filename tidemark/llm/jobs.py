@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.session import new_work_dir
 
-from . import decontaminate, langid, mixing, pii, quality, simhash, tokens
+from . import decontaminate, langid, licenses, mixing, pii, quality, simhash, tokens, urls
 from .common import read_corpus
 
 
@@ -22,6 +22,18 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.drop("key")
 
 
+# Parts of host names that known spam sites use; they label URLs for training.
+SPAM_NAMES = "casino|pills|bets|spam|adult|ads"
+URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Allow or block every page's URL: by rule, else by trees trained on URLs with known spam names."""
+    spam = F.when(F.col("host") != "", F.col("host").rlike(rf"(^|[.-])({SPAM_NAMES})([.-]|$)").cast("int"))
+    found = urls.judge_urls(read_corpus(spark, base_dir, "pages").select("page_id", "url"), URL_RULES, spam)
+    return found.select("page_id", "host", "path", "rule", "verdict", "blocked")
+
+
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rule statistics of every document, and whether the rules and the anomaly score keep it."""
     return quality.judge_quality(read_corpus(spark, base_dir, "documents"), read_corpus(spark, base_dir, "labels"))
@@ -68,3 +80,8 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{new_work_dir(spark, 'tokens')}/shards"
     tokens.write_shards(read_corpus(spark, base_dir, "documents"), tokenizer_file(), path)
     return tokens.read_documents(spark, path)
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence notices found in documents."""
+    return licenses.find_licenses(read_corpus(spark, base_dir, "documents"))
