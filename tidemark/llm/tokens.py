@@ -51,28 +51,46 @@ class PieceEncoder(dict):
         plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
         rest = iter(range(256, 512))
         self.letters = {b: b if b in plain else next(rest) for b in range(256)}  # how the model spells bytes
+        self.tails: dict[str, list[int]] = {}
         self._reset()
 
     def _reset(self) -> None:
         self.clear()
-        self.flat, self.ends = [], [0]
-        self.arrays = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.new, self.sizes = [], []  # ids and sizes of pieces that the arrays don't have yet
+        self.flat, self.ends, self.used, self.known = np.zeros(1 << 16, np.uint32), np.zeros(1 << 14, np.int64), 0, 0
 
     def _word(self, word: str) -> list[int]:
         return [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
 
+    def _marks(self, marks: str) -> list[int]:
+        if marks not in self.tails:
+            self.tails[marks] = self._word(marks)
+        return self.tails[marks]
+
     def _encode(self, piece: str) -> list[int]:
         core = piece.rstrip(TRAILING)
         bare = core[1:] if core[:1] == " " else core
         if bare.isalpha() and max(bare) < "ɐ":
-            return self._word(core) + (self._word(piece[len(core):]) if len(core) < len(piece) else [])
+            return self._word(core) + self._marks(piece[len(core):]) if len(core) < len(piece) else self._word(core)
         return self.tokenizer.encode(piece, add_special_tokens=False).ids
 
     def _add(self, piece: str) -> int:
-        self.flat.extend(self._encode(piece))
-        self.ends.append(len(self.flat))
-        self[piece] = len(self.ends) - 2
-        return self[piece]
+        ids = self._encode(piece)
+        self.new += ids
+        self.sizes.append(len(ids))
+        self[piece] = code = len(self)
+        return code
+
+    def _settle(self) -> None:
+        """Append new pieces to the arrays, which double when they are full."""
+        while self.used + len(self.new) > len(self.flat):
+            self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
+        while self.known + len(self.sizes) >= len(self.ends):
+            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
+        self.flat[self.used:self.used + len(self.new)] = self.new
+        self.ends[self.known + 1:self.known + len(self.sizes) + 1] = self.used + np.cumsum(self.sizes, dtype=np.int64)
+        self.used, self.known = self.used + len(self.new), self.known + len(self.sizes)
+        self.new, self.sizes = [], []
 
     def __missing__(self, piece: str) -> int:
         bare = piece[1:] if piece[:1] == " " else piece
@@ -91,14 +109,12 @@ class PieceEncoder(dict):
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and how many each text has."""
         codes = [np.array(self._codes(t), np.int64) for t in texts]
-        if len(self.ends) - 1 > len(self.arrays[1]) - 1:
-            done = len(self.arrays[0])
-            self.arrays = (np.concatenate([self.arrays[0], np.array(self.flat[done:], np.uint32)]), np.array(self.ends, np.int64))
-        flat, ends = self.arrays
+        self._settle()
         code = np.concatenate(codes) if codes else np.zeros(0, np.int64)
-        size = ends[code + 1] - ends[code]
+        start = self.ends[code]
+        size = self.ends[code + 1] - start
         upto = np.concatenate([[0], np.cumsum(size)])
-        ids = flat[np.repeat(ends[code] - upto[:-1], size) + np.arange(upto[-1])]
+        ids = self.flat[np.repeat(start - upto[:-1], size) + np.arange(upto[-1])]
         edges = upto[np.concatenate([[0], np.cumsum([len(c) for c in codes], dtype=np.int64)])]
         if len(self) > KEPT_PIECES:
             self._reset()
