@@ -75,13 +75,18 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write all documents as token shards, and list where each document's ids lie in them."""
+def tokens_of(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Write ``docs`` as token shards in the session's work folder, and list where each document's ids lie in them."""
     path = f"{new_work_dir(spark, 'tokens')}/shards"
-    tokens.write_shards(read_corpus(spark, base_dir, "documents"), tokenizer_file(), path)
+    tokens.write_shards(docs, tokenizer_file(), path)
     return tokens.read_documents(spark, path)
 
 
+def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents as token shards."""
+    return tokens_of(spark, read_corpus(spark, base_dir, "documents"))
+
+
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licence notices found in documents."""
     return licenses.find_licenses(read_corpus(spark, base_dir, "documents"))

@@ -146,14 +146,21 @@ def train(sample: pd.DataFrame, size: int = 16, epochs: int = 6, rate: float = 0
     return model
 
 
+def known_languages(docs: DataFrame) -> DataFrame:
+    """``docs`` without those that ``identify_languages`` rejects, all columns as they were."""
+    rejected = identify_languages(docs.select("doc_id", "text", "lang", F.struct("*").alias("row"))).where("NOT rejected")
+    return rejected.select("row.*")
+
+
 def identify_languages(docs: DataFrame, learn: Column | None = None, per_language: int = 1500, passage: int = 600) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` and ``rejected`` for every row.
 
     The model learns from ``text`` and ``lang`` of rows for which ``learn`` holds
     (default: all), at most about ``per_language`` passages for each language;
     predictions use the whole ``text`` and nothing else.  Null texts and texts
-    without letters get ``und`` with score 0 and are rejected, as is everything
-    when no row is labelled.  Columns of these names are replaced.
+    without letters get ``und`` with score 0 and are rejected.  When no row is
+    labelled, everything is ``und`` and nothing rejected.  Columns of these
+    names are replaced.
     """
     ship_package(docs.sparkSession)
     model = train(sample_passages(docs, F.lit(True) if learn is None else F.coalesce(learn, F.lit(False)), per_language, passage))
@@ -163,7 +170,8 @@ def identify_languages(docs: DataFrame, learn: Column | None = None, per_languag
         return pd.DataFrame([model.predict(t) for t in texts], columns=["lang", "score"])
 
     got = free_name(docs, "predicted")
+    rejected = ((F.col(f"{got}.lang") == UNDETERMINED) | (F.col(f"{got}.score") < model.reject_below)) & F.lit(bool(model.languages))
     return (docs.withColumn(got, predict("text"))
             .withColumns({"lang_pred": F.col(f"{got}.lang"), "score": F.col(f"{got}.score"),
-                          "rejected": (F.col(f"{got}.lang") == UNDETERMINED) | (F.col(f"{got}.score") < model.reject_below)})
+                          "rejected": rejected})
             .drop(got))

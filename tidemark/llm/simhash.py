@@ -15,12 +15,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyspark.sql.functions as F
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import pandas_udf
 
 from tidemark.session import ship_package
 
-from .common import stored
+from .common import free_name, stored
 from .graph import connected_components
 
 BITS = 64
@@ -56,14 +56,18 @@ def text_fingerprint(text: str | None, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``fp`` of every row of ``docs`` (``doc_id``, ``text``)."""
+    """``doc_id``, ``fp`` and ``document``, a key of the two input columns, for every row of ``docs`` (``doc_id``, ``text``)."""
     ship_package(docs.sparkSession)
 
     @pandas_udf("long")
     def fp(texts: pd.Series) -> pd.Series:
         return pd.Series([text_fingerprint(t, shingle) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", fp("text").alias("fp"))
+    return docs.select("doc_id", _document(), fp("text").alias("fp"))
+
+
+def _document() -> Column:
+    return F.xxhash64("doc_id", "text").alias("document")
 
 
 def bit_counts(fps: DataFrame) -> np.ndarray:
@@ -242,6 +246,16 @@ def near_links(fps: DataFrame, max_distance: int = 2, partitions: int = 4, crowd
     return direct.union(_links_by_neighbourhood(dense, max_distance))
 
 
+def _grouped(docs: DataFrame, shingle: int, max_distance: int, partitions: int) -> DataFrame:
+    """Fingerprints of all rows with ``root``, the same for all of a group, and the group's smallest ``doc_id``."""
+    prints = stored(fingerprints(docs, shingle), "fingerprints")
+    classes = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first")), "classes")
+    roots = connected_components(near_links(classes.select("fp"), max_distance, partitions))
+    labelled = classes.join(roots, classes.fp == roots.node, "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
+    least = labelled.groupBy("root").agg(F.min("first").alias("component_id"))
+    return prints.join(labelled.join(least, "root").select("fp", "root", "component_id"), "fp")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_distance: int = 2, partitions: int = 4) -> DataFrame:
     """``doc_id``, ``fingerprint`` (hex) and ``component_id`` for every row of ``docs``.
 
@@ -252,10 +266,17 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_distance: int =
     ``component_id``.  Other columns of ``docs`` are ignored; an empty table
     gives an empty result.
     """
-    prints = stored(fingerprints(docs, shingle), "fingerprints")
-    classes = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first")), "classes")
-    roots = connected_components(near_links(classes.select("fp"), max_distance, partitions))
-    labelled = classes.join(roots, classes.fp == roots.node, "left").select("fp", "first", F.coalesce("root", "fp").alias("root"))
-    least = labelled.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = labelled.join(least, "root").select("fp", "component_id")
-    return prints.join(named, "fp").select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+    return _grouped(docs, shingle, max_distance, partitions).select(
+        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, shingle: int = 3, max_distance: int = 2) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, the one with the smallest ``doc_id``.
+
+    All columns stay.  Rows equal in ``doc_id`` and ``text`` are one document.
+    """
+    first = (_grouped(docs, shingle, max_distance, 4).groupBy("root")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "document"))["document"].alias("document")))
+    key = free_name(docs, "document")
+    kept = first.select(F.col("document").alias(key)).distinct()
+    return docs.withColumn(key, _document()).join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
