@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.session import new_work_dir
 
-from . import decontaminate, langid, licenses, mixing, pii, quality, simhash, tokens, urls
+from . import decontaminate, langid, licenses, mixing, ngrams, pii, quality, simhash, tokens, urls
 from .common import read_corpus
 
 
@@ -59,6 +59,11 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return simhash.near_duplicate_groups(read_corpus(spark, base_dir, "documents"), shingle=3, max_distance=2)
 
 
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stupid-backoff score of every document under the word pairs of all others."""
+    return ngrams.score_documents(read_corpus(spark, base_dir, "documents"), order=2)
+
+
 def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spans of personal data in every document, as ``kind:start:end``, and how many of each main kind."""
     found = pii.find_personal_data(read_corpus(spark, base_dir, "documents"))
