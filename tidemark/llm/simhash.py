@@ -110,26 +110,23 @@ def group_bits(both: np.ndarray, rows: int, partitions: int) -> list[list[int]]:
     return groups
 
 
-def thresholds(collisions: list[float], share: np.ndarray, groups: list[list[int]], max_distance: int) -> list[int]:
-    """Per-partition thresholds with the fewest expected candidates, by dynamic programming.
+def thresholds(collisions: list[float], share: np.ndarray, rows: int, groups: list[list[int]], max_distance: int) -> list[int]:
+    """Per-partition thresholds from -1 to 1 with the fewest expected keys and candidates, by dynamic programming.
 
     ``collisions`` is the number of pairs that agree in each partition.  The
-    number within t bits is estimated from it with the odds that single bits differ.
+    number within one bit is estimated from it with the odds that single bits differ.
     """
     p = np.clip(share, 1e-6, 1 - 1e-6)
     odds = 2 * p * (1 - p) / (p * p + (1 - p) * (1 - p))
     cost = []
     for pairs, bits in zip(collisions, groups):
-        poly = np.array([1.0])
-        for b in bits:
-            poly = np.convolve(poly, [1.0, odds[b]])[: max_distance + 1]
-        cost.append([0.0, *(pairs * np.cumsum(poly))])
+        cost.append([0.0, pairs + rows, pairs * (1 + odds[bits].sum()) + rows * (len(bits) + 1)])
     best: dict[int, tuple[float, list[int]]] = {0: (0.0, [])}
     for row in cost:
         step: dict[int, tuple[float, list[int]]] = {}
         for used, (total, chosen) in best.items():
-            for t in range(-1, max_distance + 1):
-                new = (total + row[t + 1] if t < len(row) - 1 else float("inf"), [*chosen, t])
+            for t in (-1, 0, 1):
+                new = (total + row[t + 1], [*chosen, t])
                 if used + t not in step or new < step[used + t]:
                     step[used + t] = new
         best = step
@@ -153,8 +150,6 @@ def _keys(groups: list[list[int]], limits: list[int]):
     for i, (bits, t) in enumerate(zip(groups, limits)):
         if t < 0:
             continue
-        if t > 1:
-            raise ValueError("thresholds above 1 are not probed; use more partitions")
         out.append(F.struct(F.lit(i).alias("part"), _part_value(bits).alias("value")))
         if t == 1:
             out += [F.struct(F.lit(i).alias("part"), _part_value(bits, b).alias("value")) for b in bits]
@@ -178,11 +173,12 @@ def _linked_in_buckets(max_distance: int):
 
     def within(b: pd.DataFrame) -> pd.DataFrame:
         fp, part, value = (b[c].to_numpy(np.int64) for c in ("fp", "part", "value"))
+        bits = fp.view(np.uint64)
         root, at, lag, found = np.arange(len(b)), np.arange(len(b)), 1, []
         while len(at):
             at = at[at + lag < len(b)]
             at = at[(value[at] == value[at + lag]) & (part[at] == part[at + lag])]
-            near = at[np.bitwise_count(fp[at] ^ fp[at + lag]) <= max_distance]
+            near = at[np.bitwise_count(bits[at] ^ bits[at + lag]) <= max_distance]
             found.append(np.stack([near, near + lag]))
             lag += 1
         x, y = np.concatenate(found, axis=1)
@@ -226,15 +222,15 @@ def near_links(fps: DataFrame, max_distance: int = 2, partitions: int = 4, crowd
     to ``crowded`` fingerprints are compared directly; the fingerprints of
     larger ones meet at their common neighbours instead, which is exact too.
     """
-    if not 0 <= max_distance <= 2:
-        raise ValueError("max_distance must be 0, 1 or 2")
+    if not 0 <= max_distance <= 2 or partitions < 2:
+        raise ValueError("max_distance must be 0, 1 or 2, and partitions at least 2")
     both = bit_counts(fps)
     rows = fps.count()
     groups = group_bits(both, rows, partitions)
     sizes = (fps.select(F.inline(_keys(groups, [0] * partitions))).groupBy("part", "value").count()
              .groupBy("part").agg(F.sum(F.col("count").cast("double") * (F.col("count") - 1) / 2).alias("pairs")).collect())
     pairs = {r.part: r.pairs for r in sizes}
-    limits = thresholds([pairs.get(i, 0.0) for i in range(partitions)], np.diag(both) / max(rows, 1), groups, max_distance)
+    limits = thresholds([pairs.get(i, 0.0) for i in range(partitions)], np.diag(both) / max(rows, 1), rows, groups, max_distance)
     keyed = fps.select("fp", F.inline(_keys(groups, limits)))
     full = stored(keyed.groupBy("part", "value").count().where(F.col("count") > crowded).select("part", "value"), "crowded")
     small = keyed.join(full, ["part", "value"], "left_anti")
