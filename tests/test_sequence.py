@@ -63,6 +63,25 @@ def test_positions_are_consecutive(events):
     assert _rows(p, ["seq", "position"]) == _rows(want, ["seq", "position"])
 
 
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_positions_of_many_rows_with_other_columns(spark, reuse):
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    rows = spark.range(2_000_000).select((F.col("id") % 3).alias("k"), F.pmod(F.xxhash64("id"), F.lit(1 << 40)).alias("t"),
+                                         F.col("id").alias("seq"), F.sha1(F.col("id").cast("string")).alias("other"))
+    groups = positions(rows, ["k"], ["t", "seq"], num_partitions=24).groupBy("k").agg(
+        F.count("*").alias("n"), F.count_distinct("position").alias("d"), F.min("position").alias("a"), F.max("position").alias("b")).collect()
+    spark.conf.set("spark.sql.exchange.reuse", "true")
+    assert sum(g.n for g in groups) == 2_000_000 and all((g.d, g.a, g.b) == (g.n, 1, g.n) for g in groups)
+
+
+def test_asof_join_with_a_left_row_far_in_the_future(spark):
+    left = spark.createDataFrame([(1, "k7", 253_402_300_799_000_000), (2, "k7", 5)], "id long, k string, t long")
+    versions = spark.range(2000).select(F.concat(F.lit("k"), F.col("id")).alias("k"), F.lit(1).alias("t"), F.col("id").alias("s"))
+    for limit in (0, 10_000):
+        got = asof_join(left, versions, ["k"], ["k"], "t", "t", ["s"], ["s"], chunk=3_600_000_000, broadcast_limit=limit)
+        assert sorted((r.id, r.s) for r in got.collect()) == [(1, 7), (2, 7)]
+
+
 @pytest.mark.parametrize("limit", [0, 10_000])
 def test_asof_join_matches_brute_force(spark, limit):
     rnd = random.Random(3)

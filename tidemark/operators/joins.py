@@ -15,59 +15,47 @@ _LOW = -(2 ** 62)
 def asof_join(left: DataFrame, right: DataFrame, left_key: Sequence, right_key: Sequence,
               left_time, right_time, right_order: Sequence, right_cols: Sequence[str],
               how: str = "left", chunk: int = 3_600_000_000, prefix: str = "",
-              broadcast_limit: int = 0) -> DataFrame:
-    """As-of join; see :func:`asof_scan_join` and :func:`asof_interval_join`.
+              broadcast_limit: int = 0, versions_per_key: int = 1_000) -> DataFrame:
+    """As-of join; see :func:`asof_scan_join` and :func:`asof_list_join`.
 
-    When ``broadcast_limit`` is positive the right side is counted first; a
-    version table of at most that many rows is turned into validity intervals
-    and broadcast (the left side is never shuffled), larger ones take the
+    When ``broadcast_limit`` is positive the right side is counted first.  At
+    most that many versions, and ``versions_per_key`` for any key, are sent to
+    every task as lists (the left side is never shuffled); more take the
     chunked scan.
     """
-    if broadcast_limit > 0 and right.count() <= broadcast_limit:
-        return asof_interval_join(left, right, left_key, right_key, left_time, right_time, right_order,
-                                  right_cols, how=how, bucket=chunk, prefix=prefix)
+    if broadcast_limit > 0:
+        sizes = right.groupBy(*[col(k) for k in right_key]).count().agg(F.sum("count"), F.max("count")).first()
+        if (sizes[0] or 0) <= broadcast_limit and (sizes[1] or 0) <= versions_per_key:
+            return asof_list_join(left, right, left_key, right_key, left_time, right_time, right_order, right_cols,
+                                  how=how, prefix=prefix)
     return asof_scan_join(left, right, left_key, right_key, left_time, right_time, right_order, right_cols,
                           how=how, chunk=chunk, prefix=prefix)
 
 
-def asof_interval_join(left: DataFrame, right: DataFrame, left_key: Sequence, right_key: Sequence,
-                       left_time, right_time, right_order: Sequence, right_cols: Sequence[str],
-                       how: str = "left", bucket: int = 3_600_000_000, prefix: str = "") -> DataFrame:
-    """As-of join against a small version table, broadcast as validity intervals.
+def asof_list_join(left: DataFrame, right: DataFrame, left_key: Sequence, right_key: Sequence,
+                   left_time, right_time, right_order: Sequence, right_cols: Sequence[str],
+                   how: str = "left", prefix: str = "") -> DataFrame:
+    """As-of join against a version table known to be small.
 
-    Per key, only the greatest ``(time, *order)`` version of each instant can
-    win; it is valid from its time to the next version's.  Each interval is
-    listed under every time bucket it overlaps (open-ended ones up to the
-    latest left time), and left rows join on ``(key, bucket)`` with a range
-    filter, so a key shared by all rows costs no shuffle and no skew.
+    Each key's versions form one list sorted by ``(time, *order)``, which is
+    broadcast; a left row takes the last version at or before its time.
     """
-    right_order = list(right_order) or [F.lit(0)]
-    lk = [col(k) for k in left_key]
     rk = [col(k) for k in right_key]
-    nk = len(rk)
-    versions = right.where(_all_not_null(rk)).select(
-        *[k.alias(f"_ai_k{i}") for i, k in enumerate(rk)], col(right_time).cast("long").alias("_ai_from"),
-        F.struct(*[col(o).cast("long").alias(f"o{i}") for i, o in enumerate(right_order)]).alias("_ai_o"),
-        F.struct(*[F.col(c).alias(c) for c in right_cols]).alias("_ai_v")).where(F.col("_ai_from").isNotNull())
-    keys = [f"_ai_k{i}" for i in range(nk)]
-    per_instant = versions.groupBy(*keys, "_ai_from").agg(F.max_by("_ai_v", "_ai_o").alias("_ai_v"))
-    w = Window.partitionBy(*keys).orderBy("_ai_from")
-    intervals = per_instant.withColumn("_ai_to", F.lead("_ai_from").over(w))
-    hi = left.agg(F.max(col(left_time).cast("long"))).first()[0]
-    hi = 0 if hi is None else hi
-    first_b = F.floor(F.col("_ai_from") / F.lit(bucket)).cast("long")
-    last_b = F.floor(F.coalesce(F.col("_ai_to") - 1, F.greatest(F.lit(hi), F.col("_ai_from"))) / F.lit(bucket)).cast("long")
-    spread = intervals.withColumn("_ai_b", F.explode(F.sequence(first_b, F.greatest(first_b, last_b))))
-    lt = col(left_time).cast("long")
-    l_ = left.withColumn("_ai_t", lt).withColumn("_ai_b", F.floor(lt / F.lit(bucket)).cast("long"))
-    cond = F.col("_ai_b_l") == F.col("_ai_b")
-    for i, k in enumerate(lk):
-        l_ = l_.withColumn(f"_ai_lk{i}", k)
-        cond = cond & (F.col(f"_ai_lk{i}") == F.col(f"_ai_k{i}"))
-    l_ = l_.withColumnRenamed("_ai_b", "_ai_b_l")
-    cond = cond & (F.col("_ai_from") <= F.col("_ai_t")) & (F.col("_ai_to").isNull() | (F.col("_ai_t") < F.col("_ai_to")))
-    joined = l_.join(F.broadcast(spread), cond, "inner" if how == "inner" else "left")
-    return joined.select(*[F.col(c) for c in left.columns], *[F.col("_ai_v")[c].alias(prefix + c) for c in right_cols])
+    version = F.struct(col(right_time).cast("long").alias("t"),
+                       F.struct(*[col(o).cast("long").alias(f"o{i}") for i, o in enumerate(list(right_order) or [F.lit(0)])]).alias("o"),
+                       F.struct(*[F.col(c).alias(c) for c in right_cols]).alias("v"))
+    keys = [f"_al_k{i}" for i in range(len(rk))]
+    lists = (right.where(_all_not_null([*rk, col(right_time)])).groupBy(*[k.alias(n) for k, n in zip(rk, keys)])
+             .agg(F.sort_array(F.collect_list(version)).alias("_al_all")))
+    match = F.lit(True)
+    for k, n in zip(left_key, keys):
+        match = match & (col(k) == F.col(n))
+    known = F.filter("_al_all", lambda x: x["t"] <= col(left_time).cast("long"))
+    joined = left.join(F.broadcast(lists), match, "inner" if how == "inner" else "left").withColumn(
+        "_al_v", F.try_element_at(known, F.lit(-1))["v"])
+    if how == "inner":
+        joined = joined.where(F.col("_al_v").isNotNull())
+    return joined.select(*[F.col(c) for c in left.columns], *[F.col("_al_v")[c].alias(prefix + c) for c in right_cols])
 
 
 def asof_scan_join(left: DataFrame, right: DataFrame, left_key: Sequence, right_key: Sequence,

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import col
+from tidemark.session import written
 
 _LOW = -(2 ** 62)
 _ROW_BITS = 33
@@ -166,7 +167,9 @@ def positions(df: DataFrame, group_cols: Sequence[str], order: Sequence, name: s
 
     Rows are range-partitioned and sorted, each partition numbers its rows
     locally, and a small table of per-partition group counts supplies the
-    offsets, so no group is ever held by a single task.
+    offsets, so no group is ever held by a single task.  The bounds of a range
+    partitioning come from a sample and may differ between two runs, so the
+    numbered rows are written once, and counts and rows are read from there.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -175,7 +178,8 @@ def positions(df: DataFrame, group_cols: Sequence[str], order: Sequence, name: s
                .withColumn("_tm_id", F.monotonically_increasing_id()))
     ordered = (ordered.withColumn("_tm_pid", F.shiftright("_tm_id", _ROW_BITS))
                       .withColumn("_tm_local", F.col("_tm_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
-                      .withColumn("_tm_k", F.struct(*[F.col(g) for g in group_cols])))
+                      .withColumn("_tm_k", F.struct(F.lit(0).alias("all"), *[F.col(g) for g in group_cols])).drop("_tm_id"))
+    ordered = written(ordered, "positions")
     counts = ordered.groupBy("_tm_k", "_tm_pid").agg(F.count(F.lit(1)).alias("_tm_n"),
                                                      F.min("_tm_local").alias("_tm_first"))
     wo = Window.partitionBy("_tm_k").orderBy("_tm_pid").rowsBetween(Window.unboundedPreceding, -1)

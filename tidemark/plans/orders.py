@@ -12,7 +12,7 @@ from tidemark.operators.changes import aggregate_changelog
 from tidemark.operators.joins import asof_join, interval_join
 from tidemark.operators.patterns import first_following, next_rows
 from tidemark.operators.sequence import chunk_width, time_chunk, with_running
-from tidemark.session import new_work_dir
+from tidemark.session import new_work_dir, written
 from tidemark.sinks import topic
 from tidemark.sources.feeds import behavior_once, orders_once, payments
 from tidemark.sources.tables import read_table
@@ -57,8 +57,8 @@ FROM order_events WHERE lower(trim(status)) = 'create' GROUP BY user_id
 """
 
 
-# Rate version tables up to this many rows are broadcast as validity intervals.
-RATE_BROADCAST_LIMIT = 200_000
+# Rate version tables are counted, and broadcast up to this many rows.
+RATE_BROADCAST_LIMIT = 100_000
 
 
 def _rates(spark, base_dir):
@@ -188,13 +188,18 @@ def _converted(j: DataFrame, with_time: bool = True) -> DataFrame:
     return j.select(*cols)
 
 
-def order_value_in_base_currency(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each payment converted with the rate version valid at its event time (as-of join)."""
+def valued_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments with the rate version valid at their event time and the ``converted`` amount (as-of join)."""
     p = _priced_payments(spark, base_dir)
     v = _rates(spark, base_dir).select("currency", "_t", "change_seq", "conversion_rate", "update_time")
     j = asof_join(p, v, ["currency"], ["currency"], "_t", "_t", ["change_seq"],
                   ["conversion_rate", "update_time", "change_seq"], how="inner", broadcast_limit=RATE_BROADCAST_LIMIT)
-    return _converted(j)
+    return j.withColumn("converted", (F.col("amount") * F.col("conversion_rate")).cast("decimal(38,4)"))
+
+
+def order_value_in_base_currency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each payment converted with the rate version valid at its event time."""
+    return _converted(valued_payments(spark, base_dir))
 
 
 _PAYMENTS_CTE = """
@@ -485,8 +490,9 @@ def login_failures_from(logins: DataFrame, within_ms: int = 2_000, chunk=None) -
 
 
 def login_failures(spark: SparkSession, base_dir: str, within_ms: int = 2_000) -> DataFrame:
-    """Two adjacent failed logins of one user less than 2 s apart."""
-    return login_failures_from(read_table(spark, base_dir, "logins"), within_ms, chunk=_day_chunk(spark, "event_ms"))
+    """Two adjacent failed logins of one user less than 2 s apart, written to an alert table."""
+    alerts = login_failures_from(read_table(spark, base_dir, "logins"), within_ms, chunk=_day_chunk(spark, "event_ms"))
+    return written(alerts, "login_alerts")
 
 
 LOGIN_FAILURES_SQL = """

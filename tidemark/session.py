@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library relies on: UTC for date rendering, AQE for
 # runtime coalescing, skew splitting and size-checked broadcast of small sides.
@@ -65,6 +65,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def written(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as a table below the shared work folder and read it back.
+
+    Whoever uses the result several times reads the same rows, and a lost
+    executor repeats nothing of what led to them.
+    """
+    path = os.path.join(new_work_dir(df.sparkSession, name), "table")
+    df.write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 _SHIPPED: set[str] = set()
 
 
