@@ -37,7 +37,7 @@ def test_hot_items_stream_survives_restart(spark):
     # Redelivered copies of a message in a later file (same position and broker time),
     # and a message without an event time.
     batches[1] += batches[0][:5]
-    batches[2].append((1, 4000017, 1, "pv", None, 0, 77, dt.datetime(2024, 6, 3, 0, 2, tzinfo=dt.timezone.utc)))
+    batches[2].append((1, 4000017, 1, "pv", None, 0, 777, dt.datetime(2024, 6, 3, 0, 2, tzinfo=dt.timezone.utc)))
     everything = []
     for i, rows in enumerate(batches):
         _land(spark, land, rows, schema, "user_behavior")
@@ -48,7 +48,7 @@ def test_hot_items_stream_survives_restart(spark):
     want = hot_items_from(spark.createDataFrame(everything, schema))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     bad = spark.read.schema(schema).parquet(os.path.join(out, "quarantine"))
-    assert sorted(r.src_offset for r in bad.collect()) == [77]
+    assert sorted(r.src_offset for r in bad.collect()) == [777]
 
 
 def _msg(part, off, op, before, after):
@@ -145,16 +145,49 @@ def test_tailing_commits_resumes_after_stop(spark):
     start = commits[4]
     values = ["name", "age", "update_time"]
     for group in (commits[:8], commits[8:16], commits[16:]):
-        for c in group:  # one file per commit, so a commit is never split across micro-batches
-            writes.where(F.col("commit_time") == c).coalesce(1).write.mode("append").parquet(land)
+        for c in group:  # every third commit comes in two files, which may fall into two micro-batches
+            rows = writes.where(F.col("commit_time") == c)
+            for half in (0, 1):
+                part = rows.where(F.col("write_seq") % 2 == half) if c in commits[::3] else rows if half else None
+                if part is not None:
+                    part.coalesce(1).write.mode("append").parquet(land)
         q = tail.start_tail(spark.readStream.schema(SCHEMAS["user_writes"]).option("maxFilesPerTrigger", 3).parquet(land),
                             out, ck, start, values, trigger={"availableNow": True})
         q.awaitTermination()
-    got = tail.read_tail(spark, out, tail.tail_schema({"name": "string", "age": "int", "update_time": "date"}))
+    got = tail.read_tail(spark, out, {"name": "string", "age": "int", "update_time": "date"})
     want = commit_changes(writes, LakeLayout(), start, values)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.select(*got.columns).collect()), key=str)
 
 
+def test_a_lagging_topic_partition_loses_nothing(spark):
+    """One topic partition is three hours behind and arrives in the last of four files."""
+    base = dt.datetime(2024, 6, 3, 12, tzinfo=dt.timezone.utc)
+    d = tempfile.mkdtemp(prefix="tidemark-lag-")
+    land, orders = os.path.join(d, "land"), os.path.join(d, "orders")
+    rows, messages = [], []
+    for part in range(4):
+        late = dt.timedelta(hours=3 if part == 3 else 0)
+        some = [(i, 4000001, 1, "pv", 1717372800000 + i * 60_000, part, i, base - late + dt.timedelta(seconds=i)) for i in range(50)]
+        some_orders = [_msg(part, i, "c", None, (100 * part + i, 1))[:4] + (base - late,) for i in range(20)]
+        _land(spark, land, some, SCHEMAS["user_behavior"], "user_behavior")
+        _land(spark, orders, some_orders, SCHEMAS["cdc_order_messages"], "cdc_order_messages")
+        rows += some
+        messages += some_orders
+    for folder in (land, orders):
+        order = sorted((p for p in os.listdir(folder) if p.startswith("part-")), key=lambda p: os.path.getmtime(os.path.join(folder, p)))
+        for i, p in enumerate(order):
+            os.utime(os.path.join(folder, p), (1_700_000_000 + 10 * i,) * 2)
+    q = hot.start_hot_items(read_stream(spark, land, "user_behavior", 1), os.path.join(d, "hot"), os.path.join(d, "ck1"),
+                            trigger={"availableNow": True})
+    q.awaitTermination()
+    want = hot_items_from(spark.createDataFrame(rows, SCHEMAS["user_behavior"]))
+    assert sorted(map(tuple, hot.read_hot_items(spark, os.path.join(d, "hot")).collect())) == sorted(map(tuple, want.collect()))
+    q = replicate.start_replication(read_stream(spark, orders, "cdc_order_messages", 1), os.path.join(d, "copy"), os.path.join(d, "ck2"),
+                                    os.path.join(d, "bad"), trigger={"availableNow": True})
+    q.awaitTermination()
+    assert replicate.read_replica(spark, os.path.join(d, "copy")).count() == len(messages)
+
+
 def test_pv_uv_stream_matches_batch(spark):
     from tests.support import data_dir
     from tidemark.plans.behavior import pv_uv

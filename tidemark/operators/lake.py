@@ -93,7 +93,9 @@ def snapshot(history: DataFrame, layout: LakeLayout, as_of: str | None = None,
     # Resets of a whole partition or of the table: few rows, one per overwritten partition.
     part = (rows.where(F.col(L.op) == "insert_overwrite").groupBy(L.partition)
                 .agg(F.max(L.commit).alias("_part_reset")))
-    table_reset = rows.where(F.col(L.op) == "insert_overwrite_table").agg(F.max(L.commit)).first()[0]
+    # Repeated rows don't change the last table overwrite, so the raw history answers with two columns.
+    raw = history if as_of is None else history.where(F.col(L.commit) <= F.lit(as_of))
+    table_reset = raw.where(F.col(L.op) == "insert_overwrite_table").agg(F.max(L.commit)).first()[0]
     cand = writes.join(own, L.identity, "left").join(part, L.partition, "left")
     reset = F.greatest(F.col("_own_reset"), F.col("_part_reset"),
                        F.lit(table_reset).cast("string") if table_reset else F.lit(None).cast("string"))

@@ -19,13 +19,14 @@ def behavior_once(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(MESSAGE_POSITION)
 
 
-def behavior_once_streaming(df: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Streaming form of :func:`behavior_once` whose state is bounded by the broker time.
+def behavior_once_streaming(df: DataFrame) -> DataFrame:
+    """Streaming form of :func:`behavior_once`.
 
-    Copies carry the same ``ingest_ts``, so a watermark on it lets Spark drop
-    the dedupe state of positions older than ``delay``.
+    A topic partition may lag behind the others for any time, so no time limit
+    bounds what is remembered: the state keeps one topic position per message.
+    Use the RocksDB state store for long-running jobs.
     """
-    return df.withWatermark("ingest_ts", delay).dropDuplicates(MESSAGE_POSITION + ["ingest_ts"])
+    return df.dropDuplicates(MESSAGE_POSITION)
 
 
 def with_behavior(df: DataFrame, name: str = "behavior") -> DataFrame:

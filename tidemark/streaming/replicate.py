@@ -52,10 +52,13 @@ def merge_changes(spark: SparkSession, batch: DataFrame, target: str, batch_id:
 
 def start_replication(stream: DataFrame, target: str, checkpoint: str, quarantine: str,
                       trigger: dict | None = None):
-    """Keep ``target`` in step with a change-topic stream; returns the StreamingQuery."""
+    """Keep ``target`` in step with a change-topic stream; returns the StreamingQuery.
+
+    Redelivered messages need no filter: the merge by topic offset gives the
+    same table however often and late a message comes.
+    """
     spark = stream.sparkSession
-    deduped = stream.withWatermark("msg_ts", "1 hour").dropDuplicates(["topic_partition", "topic_offset", "msg_ts"])
-    w = (deduped.writeStream.option("checkpointLocation", checkpoint)
+    w = (stream.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(lambda b, i: merge_changes(spark, b, target, i, quarantine)))
     if trigger:
         w = w.trigger(**trigger)

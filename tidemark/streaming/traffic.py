@@ -18,9 +18,8 @@ from tidemark.sources.feeds import behavior_once_streaming
 SIZE_MS = 300_000
 
 
-def start_pv_uv(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
-                dedupe_delay: str = "1 hour"):
-    once = behavior_once_streaming(stream, dedupe_delay).where(F.col("ts_ms").isNotNull())
+def start_pv_uv(stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    once = behavior_once_streaming(stream).where(F.col("ts_ms").isNotNull())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         per_user = (batch.select(floor_to("ts_ms", SIZE_MS).alias("ws"), "user_id")
