@@ -1,5 +1,6 @@
 """Sinks and sources round-trip their rows."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -84,7 +85,49 @@ def test_poll_json_decodes_arrays_and_objects(spark):
     req = spark.createDataFrame([("file://" + os.path.join(d, "a.json"),)], "url string")
     assert sorted(r.id for r in poll_json(req, schema).collect()) == [1, 2]
     req = spark.createDataFrame([("file://" + os.path.join(d, "b.json"),), ("file:///nope/missing.json",)], "url string")
-    assert [r.id for r in poll_json(req, schema, is_array=False).collect()] == [3]
+    rows = {r.url[-12:]: (r.id, r.error) for r in poll_json(req, schema, is_array=False).collect()}
+    assert rows == {req.first().url[-12:]: (3, None), "missing.json": (None, "URLError")}
+    req = spark.createDataFrame([("file://" + os.path.join(d, "c.json"),)], "url string")
+    with open(os.path.join(d, "c.json"), "w") as f:
+        f.write("no JSON, made up for the test")
+    assert [(r.id, r.error) for r in poll_json(req, schema).collect()] == [(None, "InvalidBody")]
+
+
+def test_slow_calls_time_out_and_failed_ones_are_tried_again(spark):
+    import time
+
+    from tidemark.operators.enrich import bounded_calls, enrich
+
+    began = time.monotonic()
+    found = bounded_calls(lambda k: time.sleep(6) if k == "slow" else {"v": k}, ["slow", "a", "slow", "b"], 2, 0.2)
+    assert time.monotonic() - began < 1
+    assert found == [(None, "timeout"), ({"v": "a"}, "ok"), (None, "timeout"), ({"v": "b"}, "ok")]
+
+    class FailsFirst:
+        def __init__(self):
+            self.seen = set()
+
+        def __call__(self, key):
+            if key not in self.seen:
+                self.seen.add(key)
+                raise ConnectionError("made-up failure for the test")
+            return {"v": key * 2} if key else None
+
+    rows = enrich(spark.createDataFrame([(0,), (3,), (3,), (None,)], "k int"), "k", FailsFirst(),
+                  T.StructType([T.StructField("v", T.LongType())]), backoff_s=0.0)
+    assert sorted(map(tuple, rows.collect()), key=str) == [(0, None, "missing"), (3, 6, "ok"), (3, 6, "ok"), (None, None, None)]
+
+
+def test_a_large_day_is_written_by_several_tasks(spark):
+    lines = spark.range(200_000).select(F.lit("2024-06-03").alias("day"), F.sha2(F.col("id").cast("string"), 256).alias("line"))
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(advisory)
+    spark.conf.set(advisory, "1m")
+    path = os.path.join(_tmp(), "days")
+    files.write_text_by_day(lines.repartition(8), path)
+    spark.conf.set(advisory, before)
+    parts = [f for f in os.listdir(os.path.join(path, "day=2024-06-03")) if f.startswith("part-")]
+    assert len(parts) > 1 and files.read_text_by_day(spark, path).count() == 200_000
 
 
 def test_parse_split_writes_typed_and_quarantine_tables(spark):
@@ -103,4 +146,44 @@ def test_catalog_lifecycle(spark):
     from tests.support import data_dir
     from tidemark.plans import storage
     assert storage.catalog_table_lifecycle(spark, data_dir("sf0.001")).count() > 0
-    assert spark.table("daily_pv_latest").columns == ["d", "category", "views"]
+    assert not [d.name for d in spark.catalog.listDatabases() if d.name.startswith("tidemark_")]
+    assert not spark.catalog.tableExists("daily_pv_latest")
+
+
+def test_text_files_keep_every_character(spark):
+    from tidemark.sinks.exchange import read_exchange, write_exchange
+    texts = [None, "", " ", " a ", '"', '""', "a,b", "\\", "\\n", "\\\\N", "\\N", "\n", "a\r\nb", "\\b\\", "é😀\u2028x", "null", "#x", "\t"]
+    rows = [(i, t, dt.datetime(1950, 1, 1, 0, 0, 0, i + 1)) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "id long, x string, t timestamp")
+    path = os.path.join(_tmp(), "files")
+    write_exchange(df, path)
+    with open(os.path.join(path, "part-extra.csv"), "w") as f:
+        f.write('"many","x","2024-01-01T00:00:00.000000Z"\n')
+    good, bad = read_exchange(spark, path, df.schema)
+    assert sorted(map(tuple, good.collect())) == sorted(map(tuple, df.collect()))
+    assert [r[0] for r in bad.collect()] == ['"many","x","2024-01-01T00:00:00.000000Z"']
+
+
+def test_topic_start_positions(spark):
+    from tidemark.sources.topic import read_topic
+    schema = T.StructType([T.StructField("src_partition", T.IntegerType()), T.StructField("src_offset", T.LongType()),
+                           T.StructField("ingest_ts", T.TimestampType())])
+    hour = lambda h: dt.datetime(2024, 6, 3, h, tzinfo=dt.timezone.utc)
+    path = os.path.join(_tmp(), "topic")
+    rows = [(p, o, hour(o + 3 * p)) for p in (0, 1) for o in range(5)] + [(0, 9, hour(0))]
+    spark.createDataFrame(rows, schema).write.json(path)
+
+    def offsets(start):
+        out, checkpoint = _tmp(), _tmp()
+        stream = read_topic(spark, path, schema, start, file_format="json")
+        extra = start == "latest"
+        if extra:
+            spark.createDataFrame([(0, 10, hour(1)), (2, 0, hour(1))], schema).write.mode("append").json(path)
+        stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out).awaitTermination()
+        return sorted((r[0], r[1]) for r in spark.read.schema(schema).parquet(out).collect())
+
+    everything = sorted((r[0], r[1]) for r in rows)
+    assert offsets("earliest") == everything
+    assert offsets({1: 3}) == [(1, 3), (1, 4)]
+    assert offsets(hour(4)) == [(0, 4), (0, 9), (1, 1), (1, 2), (1, 3), (1, 4)]
+    assert offsets("latest") == [(0, 10), (2, 0)]

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.session import ship_package
+from tidemark.session import ship_package, written
 
 _FETCHED = T.StructType([T.StructField("url", T.StringType()), T.StructField("body", T.StringType()),
                          T.StructField("error", T.StringType())])
@@ -52,17 +52,25 @@ def fetch_bodies(requests: DataFrame, url_col: str = "url", fetch: Callable | No
 
 
 def decode_json_rows(fetched: DataFrame, schema: T.StructType, is_array: bool = True) -> DataFrame:
-    """Decode bodies into typed rows: one per array element, or one per object."""
-    if is_array:
-        parsed = fetched.select("url", F.from_json("body", T.ArrayType(schema)).alias("_rows"))
-        return parsed.select("url", F.inline("_rows"))
-    parsed = fetched.select("url", F.from_json("body", schema).alias("_row"))
-    return parsed.where(F.col("_row").isNotNull()).select("url", "_row.*")
+    """Decode bodies into typed rows: one per array element, or one per object.
+
+    ``error`` is null for those.  An endpoint that failed, or whose body is no
+    such JSON, gives one row with its error and nulls.
+    """
+    parsed = fetched.select("url", "error", F.from_json("body", T.ArrayType(schema) if is_array else schema).alias("_got"))
+    problem = F.coalesce("error", F.when(F.col("_got").isNull(), "InvalidBody"))
+    good = parsed.where(problem.isNull())
+    rows = good.select("url", F.inline("_got")) if is_array else good.select("url", "_got.*")
+    failed = parsed.where(problem.isNotNull()).select("url", problem.alias("error"))
+    return rows.withColumn("error", F.lit(None).cast("string")).unionByName(failed, allowMissingColumns=True)
 
 
 def poll_json(requests: DataFrame, schema: T.StructType, is_array: bool = True, **fetch_args) -> DataFrame:
-    """One poll of every endpoint: fetched and decoded rows."""
-    return decode_json_rows(fetch_bodies(requests, **fetch_args), schema, is_array)
+    """One poll of every endpoint: decoded rows, and an ``error`` row for each endpoint that failed.
+
+    The bodies are written first, so that every endpoint is asked once.
+    """
+    return decode_json_rows(written(fetch_bodies(requests, **fetch_args), "bodies"), schema, is_array)
 
 
 def start_polling(spark: SparkSession, requests: DataFrame, schema: T.StructType, out_dir: str, checkpoint: str,
