@@ -45,28 +45,37 @@ def utc_date(ms, offset_ms: int = 0) -> Column:
     return F.date_from_unix_date(F.floor((col(ms) + F.lit(offset_ms)) / F.lit(DAY_MS)).cast("int"))
 
 
+def local_date(ms, zone: str) -> Column:
+    """Calendar date that the clocks of a named time zone show at an epoch-millisecond instant.
+
+    Computed without the session time zone.
+    """
+    seconds = (col(ms).cast("decimal(20,0)") / 1000).cast("decimal(18,6)")
+    utc = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc).cast("date")
+
+
 def floor_to(ms, size_ms: int, offset_ms: int = 0) -> Column:
     """Start (in ms) of the epoch-aligned bucket of width ``size_ms`` holding ``ms``."""
     c = col(ms)
     return F.floor((c - F.lit(offset_ms)) / F.lit(size_ms)).cast("long") * F.lit(size_ms) + F.lit(offset_ms)
 
 
+def _stripped(c) -> Column:
+    """Text without white space at either end."""
+    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+
+
 def digits_to_long(c) -> Column:
     """Trimmed text of ASCII digits only, as a bigint; anything else is null."""
-    t = F.trim(col(c))
-    return F.when(t.rlike(r"^[0-9]+$"), F.expr("try_cast(trim({}) as bigint)".format(_sql(c))))
+    t = _stripped(c)
+    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
 
 
 def int_text(c) -> Column:
     """Trimmed text of an optional minus sign and ASCII digits within int range, else null."""
-    t = F.trim(col(c))
-    return F.when(t.rlike(r"^-?[0-9]+$"), F.expr("try_cast(trim({}) as int)".format(_sql(c))))
-
-
-def _sql(c) -> str:
-    if isinstance(c, str):
-        return f"`{c}`"
-    raise TypeError("expected a column name")
+    t = _stripped(c)
+    return F.when(t.rlike(r"^-?[0-9]+$"), t.try_cast("int"))
 
 
 def long_to_ipv4(c) -> Column:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.changes import changelog_to_table, decode_changes
+from tidemark.operators.sequence import with_lags, with_running
+from tidemark.session import written
 from tidemark.sources.tables import read_table
 
 ORDER_IMAGE = T.StructType([
@@ -25,8 +27,12 @@ def decoded_order_changes(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def decode_order_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed +I / -U / +U / -D change rows decoded from the order table's change topic."""
-    changes, _ = decoded_order_changes(read_table(spark, base_dir, "cdc_order_messages"))
+    """Typed +I / -U / +U / -D change rows decoded from the order table's change topic.
+
+    Malformed messages go to a quarantine table with their topic position.
+    """
+    changes, malformed = decoded_order_changes(read_table(spark, base_dir, "cdc_order_messages"))
+    written(malformed, "malformed_changes")
     return changes
 
 
@@ -77,3 +83,73 @@ SELECT order_number, img->>'$.order_date' AS order_date, CAST(img->>'$.purchaser
        topic_offset AS last_offset
 FROM l WHERE rn = 1 AND op <> '-D'
 """
+
+
+OFFSETS_PER_CHUNK = 100_000  # topic positions whose changes one task takes for a key
+
+
+def _messages_in_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per effective message of the order topic: what it leaves of its order."""
+    changes, _ = decoded_order_changes(read_table(spark, base_dir, "cdc_order_messages"))
+    return changes.where(F.col("op") != "-U").withColumn("chunk", F.floor(F.col("topic_offset") / OFFSETS_PER_CHUNK).cast("long"))
+
+
+def order_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of every order of the source table, with the times from and to which it held."""
+    m = _messages_in_order(spark, base_dir).withColumn("starts", F.when(F.col("op") != "-D", 1))
+    n = with_lags(m, ["order_number"], ["topic_offset"], ["event_ms", "topic_offset"], chunk="chunk", lead=True)
+    v = with_running(n, ["order_number"], ["topic_offset"], [("version_no", "count", "starts")], chunk="chunk").where("starts = 1")
+    return v.select("order_number", F.col("version_no").cast("int").alias("version_no"), *ORDER_COLUMNS[1:],
+                    F.col("event_ms").alias("valid_from"), F.col("event_ms_next1").alias("valid_to"),
+                    F.col("topic_offset_next1").isNull().alias("is_current"))
+
+
+ORDER_HISTORY_SQL = "WITH " + _ENVELOPES_CTE + """,
+k AS (SELECT CAST(img->>'$.order_number' AS BIGINT) AS order_number, op, img, ts, topic_offset FROM c WHERE op <> '-U'),
+n AS (SELECT *, lead(ts) OVER w AS next_ts, lead(topic_offset) OVER w AS next_offset,
+             count(*) FILTER (WHERE op <> '-D') OVER w AS version_no
+      FROM k WINDOW w AS (PARTITION BY order_number ORDER BY topic_offset))
+SELECT order_number, CAST(version_no AS INTEGER) AS version_no, img->>'$.order_date' AS order_date,
+       CAST(img->>'$.purchaser' AS BIGINT) AS purchaser, CAST(img->>'$.quantity' AS INTEGER) AS quantity,
+       CAST(img->>'$.product_id' AS BIGINT) AS product_id, ts AS valid_from, next_ts AS valid_to, next_offset IS NULL AS is_current
+FROM n WHERE op <> '-D'
+"""
+
+
+def product_order_totals_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current orders and quantity per product after each message that touches it, as an upsert changelog.
+
+    A message takes the order's stored row from its product and adds the new one
+    to its own; running sums of those steps give the totals.  The last state of
+    every product, deletes included, is written as a table keyed by product.
+    """
+    m = _messages_in_order(spark, base_dir)
+    cols = ["op", "product_id", "quantity"]
+    b = with_lags(m, ["order_number"], ["topic_offset"], cols, chunk="chunk")
+    step = lambda held, product, quantity, sign: F.when(held & F.col(product).isNotNull(), F.struct(
+        F.col(product).alias("product_id"), F.lit(sign).alias("n"), (F.coalesce(quantity, F.lit(0)).cast("long") * sign).alias("q")))
+    steps = F.array_compact(F.array(step(F.col("op_prev1") != "-D", "product_id_prev1", "quantity_prev1", -1),
+                                    step(F.col("op") != "-D", "product_id", "quantity", 1)))
+    touched = (b.select("topic_partition", "topic_offset", "chunk", F.explode(steps).alias("s"))
+               .groupBy("s.product_id", "topic_partition", "topic_offset", "chunk").agg(F.sum("s.n").alias("n"), F.sum("s.q").alias("q")))
+    r = with_running(touched, ["product_id"], ["topic_offset", "topic_partition"], [("orders", "sum", "n"), ("quantity", "sum", "q")], chunk="chunk")
+    op = F.when(F.col("orders") - F.col("n") == 0, "+I").when(F.col("orders") == 0, "-D").otherwise("+U")
+    log = written(r.select("product_id", "topic_partition", "topic_offset", op.alias("op"), "orders", "quantity"), "product_totals_log")
+    place = F.struct("topic_offset", "topic_partition")
+    written(log.groupBy("product_id").agg(F.max_by(F.struct("op", "orders", "quantity"), place).alias("s")).select("product_id", "s.*"),
+            "product_totals")
+    return log
+
+
+PRODUCT_ORDER_TOTALS_CHANGELOG_SQL = "WITH " + _ENVELOPES_CTE + """,
+k AS (SELECT CAST(img->>'$.order_number' AS BIGINT) AS order_number, op, topic_partition, topic_offset,
+             CAST(img->>'$.product_id' AS BIGINT) AS p, coalesce(CAST(img->>'$.quantity' AS BIGINT), 0) AS q FROM c WHERE op <> '-U'),
+b AS (SELECT *, lag(op) OVER w AS op0, lag(p) OVER w AS p0, lag(q) OVER w AS q0 FROM k WINDOW w AS (PARTITION BY order_number ORDER BY topic_offset)),
+s AS (SELECT topic_partition, topic_offset, p AS product_id, 1 AS n, q FROM b WHERE op <> '-D' AND p IS NOT NULL
+      UNION ALL SELECT topic_partition, topic_offset, p0, -1, -q0 FROM b WHERE op0 <> '-D' AND p0 IS NOT NULL),
+t AS (SELECT product_id, topic_partition, topic_offset, sum(n) AS n, sum(q) AS q FROM s GROUP BY ALL),
+r AS (SELECT *, sum(n) OVER w AS orders, sum(q) OVER w AS quantity FROM t
+      WINDOW w AS (PARTITION BY product_id ORDER BY topic_offset, topic_partition))
+SELECT product_id, topic_partition, topic_offset, CASE WHEN orders - n = 0 THEN '+I' WHEN orders = 0 THEN '-D' ELSE '+U' END AS op,
+       CAST(orders AS BIGINT) AS orders, CAST(quantity AS BIGINT) AS quantity FROM r
+"""
