@@ -125,3 +125,20 @@ def test_latency_percentiles_within_rank_error(spark):
             lo, hi = xs.index(v) + 1, len(xs) - xs[::-1].index(v)
             slack = max(1, len(xs) / 10_000)
             assert lo - slack <= want_rank <= hi + slack
+
+
+def test_skew_sample_does_not_depend_on_file_splits(spark):
+    base, name = data_dir("sf0.01"), "spark.sql.files.maxPartitionBytes"
+    before, found = spark.conf.get(name), []
+    for size in ("64k", "128m"):
+        spark.conf.set(name, size)
+        found.append(sorted(map(tuple, behavior.item_skew_sample(spark, base).collect())))
+    spark.conf.set(name, before)
+    assert found[0] == found[1]
+
+
+def test_numbers_are_trimmed_of_all_white_space(spark):
+    from tidemark.functions.columns import digits_to_long, int_text
+    df = spark.createDataFrame([("\t12 \n", 0), (" -7\r", 1), ("1 2", 2), ("", 3), (None, 4)], "x string, i int")
+    got = [tuple(r) for r in df.orderBy("i").select(digits_to_long("x"), int_text("x")).collect()]
+    assert got == [(12, 12), (None, -7), (None, None), (None, None), (None, None)]

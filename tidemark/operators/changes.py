@@ -152,7 +152,7 @@ def apply_mutations(base: DataFrame, mutations: DataFrame, key: str, seq: str, a
     never leave the JVM.  Returns ``(table, rejected)``; the table carries
     ``updated_at`` from ``at``.
     """
-    from tidemark.session import ship_package
+    from tidemark.session import ship_package, written
     spark = base.sparkSession
     opn = upper_trim("op")
     m = mutations.withColumn("_op", opn)
@@ -191,6 +191,7 @@ def apply_mutations(base: DataFrame, mutations: DataFrame, key: str, seq: str, a
                       "ts" if isinstance(f.dataType, T.TimestampType) else None) for f in out_schema.fields}
     applied = stream.mapInPandas(_mutation_stream(fields, keep, out_schema.fieldNames(),
                                                   {k: v for k, v in kinds.items() if v}), out_schema)
+    applied = written(applied, "applied_mutations")  # the table and the rejects come from one pass
     changed = applied.where(F.col("_kind") == "row").select(F.col("_key").alias(key), *value_cols, "updated_at")
     untouched = base.join(touched, base[key] == touched["_key"], "left_anti").select(key, *value_cols, "updated_at")
     rejected = applied.where(F.col("_kind") == "reject").select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import DAY_MS, HOUR_MS, floor_to, lower_trim, ms_to_ts, utc_date
 from tidemark.operators.sequence import chunk_width, time_chunk, with_running
 from tidemark.operators.windows import hop_count, window_bounds
+from tidemark.session import written
 from tidemark.sources.feeds import behavior_once
 from tidemark.sources.tables import read_table
 
@@ -89,26 +90,24 @@ FROM r WHERE rank <= 3
 def cumulative_daily_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cumulating windows from UTC midnight growing by one hour up to a day.
 
-    Rows and first appearances of users are counted per (day, hour); the 24
-    window ends of each day are then running sums over those small counts, so
-    hours without rows still produce their window.
+    One aggregate per (day, user) gives the user's first hour and rows per hour,
+    one per day adds them up.  The 24 window ends of a day are running sums of
+    those figures, so hours without rows still produce their window.
     """
     b = behavior_once(_behavior(spark, base_dir)).where(F.col("ts_ms").isNotNull())
     b = b.select("user_id", floor_to("ts_ms", DAY_MS).alias("day"),
                  F.floor((F.col("ts_ms") - floor_to("ts_ms", DAY_MS)) / F.lit(HOUR_MS)).cast("int").alias("h"))
-    rows = b.groupBy("day", "h").agg(F.count(F.lit(1)).alias("n"))
-    firsts = (b.where(F.col("user_id").isNotNull()).groupBy("day", "user_id").agg(F.min("h").alias("h"))
-               .groupBy("day", "h").agg(F.count(F.lit(1)).alias("u")))
-    grid = (rows.select("day").distinct()
-                .select("day", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h")))
-    stats = grid.join(rows, ["day", "h"], "left").join(firsts, ["day", "h"], "left")
-    w = Window.partitionBy("day").orderBy("h").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = stats.select("day", "h", F.sum(F.coalesce("n", F.lit(0))).over(w).alias("rows"),
-                       F.sum(F.coalesce("u", F.lit(0))).over(w).alias("users"))
-    return (cum.where(F.col("rows") > 0)
-               .select(ms_to_ts("day").alias("window_start"),
-                       ms_to_ts(F.col("day") + (F.col("h") + 1) * F.lit(HOUR_MS)).alias("window_end"),
-                       F.col("rows").cast("long"), F.col("users").cast("long")))
+    hours = range(24)
+    per_user = b.groupBy("day", "user_id").agg(F.min("h").alias("first"), *[F.count_if(F.col("h") == h).alias(f"n{h}") for h in hours])
+    known = F.col("user_id").isNotNull()
+    days = per_user.groupBy("day").agg(*[F.sum(f"n{h}").alias(f"n{h}") for h in hours],
+                                       *[F.count_if(known & (F.col("first") <= h)).alias(f"u{h}") for h in hours])
+    ends = F.array(*[F.struct(F.lit(h).alias("h"), sum((F.col(f"n{i}") for i in range(h)), F.col(f"n{h}")).alias("rows"),
+                              F.col(f"u{h}").alias("users")) for h in hours])
+    return (days.select("day", F.inline(ends)).where(F.col("rows") > 0)
+                .select(ms_to_ts("day").alias("window_start"),
+                        ms_to_ts(F.col("day") + (F.col("h") + 1) * F.lit(HOUR_MS)).alias("window_end"),
+                        F.col("rows").cast("long"), F.col("users").cast("long")))
 
 
 CUMULATIVE_DAILY_TRAFFIC_SQL = """
@@ -187,8 +186,8 @@ def late_rows_from(messages: DataFrame, size_ms: int = 300_000, delay_ms: int =
 
 
 def late_rows_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Audit of behaviour rows a 5-minute window (30 s watermark, 5 s lateness) would drop."""
-    return late_rows_from(_behavior(spark, base_dir), chunk_ms=chunk_width(spark, 60_000))
+    """Behaviour rows a 5-minute window (30 s watermark, 5 s lateness) would drop, written to a quarantine table."""
+    return written(late_rows_from(_behavior(spark, base_dir), chunk_ms=chunk_width(spark, 60_000)), "late_rows")
 
 
 LATE_ROWS_AUDIT_SQL = """
@@ -254,11 +253,13 @@ SELECT op, user_id, copies::BIGINT AS copies FROM o WHERE copies > 0
 def item_skew_sample(spark: SparkSession, base_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Item frequencies estimated from a repeatable Bernoulli row sample.
 
-    Used to spot hot join keys before a large join: the seeded sampler keeps
-    each row independently, so reruns over the same files give the same sample.
+    Used to spot hot join keys before a large join: a seeded hash of each
+    message's topic position decides whether it is in, so reruns give the same
+    sample however the files are split.
     """
-    b = _behavior(spark, base_dir).select("item_id")
-    s = b.sample(withReplacement=False, fraction=fraction, seed=seed)
+    b = _behavior(spark, base_dir)
+    draw = F.pmod(F.xxhash64(F.lit(seed), "src_partition", "src_offset"), F.lit(1 << 30))
+    s = b.where(draw < int(fraction * (1 << 30))).select("item_id")
     return (s.groupBy("item_id").agg(F.count(F.lit(1)).alias("sampled"))
              .select("item_id", "sampled", (F.col("sampled") / F.lit(fraction)).alias("estimate")))
 

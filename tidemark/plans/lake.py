@@ -30,8 +30,8 @@ def user_table_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_bulk(rows: DataFrame, path: str, partition: str = "partition_path") -> None:
-    """Bulk load: write rows partitioned by ``partition`` without looking up keys."""
-    rows.repartition(partition).write.mode("append").partitionBy(partition).parquet(path)
+    """Bulk load: write rows partitioned by ``partition`` without looking up keys; large partitions take several tasks."""
+    rows.hint("rebalance", F.col(partition)).write.mode("append").partitionBy(partition).parquet(path)
 
 
 def lake_bulk_insert(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.changes import apply_mutations, conform_payload
 from tidemark.operators.joins import lookup_join
+from tidemark.session import written
 from tidemark.sources.feeds import behavior_once
 from tidemark.sources.tables import read_table
 
@@ -75,12 +76,12 @@ def _applied(spark, base_dir):
 
 
 def apply_product_mutations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The product table after applying the mutation requests in order."""
+    """The product table after applying the mutation requests in order, written as a new table."""
     table, _ = _applied(spark, base_dir)
-    return table.select("item_id", "category_id", "title", "brand", "price", "updated_at")
+    return written(table.select("item_id", "category_id", "title", "brand", "price", "updated_at"), "products")
 
 
 def rejected_product_mutations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mutation requests that cannot be applied, each with the first failing check."""
+    """Mutation requests that cannot be applied, each with the first failing check, written to an error table."""
     _, rejected = _applied(spark, base_dir)
-    return rejected.select("mutation_seq", "item_id", "op", "reason")
+    return written(rejected.select("mutation_seq", "item_id", "op", "reason"), "rejected_mutations")

@@ -9,6 +9,7 @@ from tidemark.functions.columns import HOUR_MS, MINUTE_MS, long_to_ipv4, ms_to_t
 from tidemark.operators.alerts import ttl_runs
 from tidemark.operators.sequence import chunk_width, positions, time_chunk, with_running, with_segments
 from tidemark.operators.windows import hop_windows
+from tidemark.session import written
 from tidemark.sources.feeds import behavior_once
 from tidemark.sources.tables import read_table
 
@@ -95,8 +96,8 @@ def routed_logs(logs: DataFrame) -> DataFrame:
 
 
 def route_web_logs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Access-log lines sent to named outputs by route (see :func:`routed_logs`)."""
-    return routed_logs(_logs(spark, base_dir))
+    """Access-log lines written to one output folder per route (see :func:`routed_logs`), and read back."""
+    return written(routed_logs(_logs(spark, base_dir)), "routes", partition_by=("route",))
 
 
 ROUTE_WEB_LOGS_SQL = """

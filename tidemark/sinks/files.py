@@ -14,9 +14,11 @@ def write_text_by_day(lines: DataFrame, path: str, day: str = "day", line: str =
                       max_records_per_file: int = 1_000_000) -> None:
     """Write a line column as text files in one folder per day value.
 
-    ``maxRecordsPerFile`` rolls files so that none grows without bound.
+    Rows are rebalanced by day: small days share no more tasks than needed, and
+    a large day is split over several.  ``maxRecordsPerFile`` rolls files so
+    that none grows without bound.
     """
-    (lines.select(day, line).repartition(day).write.mode("append").partitionBy(day)
+    (lines.select(day, line).hint("rebalance", F.col(day)).write.mode("append").partitionBy(day)
           .option("maxRecordsPerFile", str(max_records_per_file)).text(path))
 
 

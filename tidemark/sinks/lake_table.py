@@ -41,7 +41,7 @@ def materialize(history: DataFrame, table_root: str, value_cols: list[str], as_o
     t = snapshot(history, L, as_of=as_of, value_cols=value_cols)
     version = as_of or history.agg(F.max(L.commit)).first()[0]
     out = os.path.join(table_root, f"v={version}")
-    t.repartition(L.partition).write.mode("overwrite").partitionBy(L.partition).parquet(out)
+    t.hint("rebalance", F.col(L.partition)).write.mode("overwrite").partitionBy(L.partition).parquet(out)
     return out
 
 
