@@ -1,11 +1,13 @@
-"""Reading corpus tables and keeping intermediate tables in the shared work folder."""
+"""Reading corpus tables; ``stored`` keeps intermediate tables in the shared work folder."""
 
 from __future__ import annotations
 
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.session import new_work_dir
+from tidemark.session import written as stored
+
+__all__ = ["WORD", "free_name", "read_corpus", "small_side", "stored"]
 
 # Words are runs of characters other than the ASCII space and U+0009 to U+000D.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -16,18 +18,6 @@ def read_corpus(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` below ``spark.checkpoint.dir`` and read it back.
-
-    The lineage ends at files that every executor can reach, so losing an
-    executor later repeats none of the work before this point.
-    """
-    spark = df.sparkSession
-    path = f"{new_work_dir(spark, name)}/table"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, or a longer form of it that no column of ``df`` has."""
     taken = {c.lower() for c in df.columns}
