@@ -133,7 +133,7 @@ def anomaly_level(scored: DataFrame, labels: DataFrame, wrongly: float) -> float
     return 0.0
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, wrongly: float = 0.01, sample: int = 20_000) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, wrongly: float = 0.005, sample: int = 20_000) -> DataFrame:
     """Rule statistics and verdict for every row of ``docs`` (``doc_id``, ``text``).
 
     ``base_failed``: under 50 words, or over half of them in repeated windows.
