@@ -72,8 +72,12 @@ def conform_payload(df: DataFrame, payload: str = "payload", fields: Sequence[tu
 OPS = ["INSERT", "UPDATE", "UPSERT", "DELETE"]
 
 
-def _mutation_stream(fields: Sequence[str], keep: Sequence[str], columns: Sequence[str], dtypes: dict):
-    """Apply one partition's requests, sorted by (key, kind, seq), keeping one key's state."""
+def _mutation_stream(fields: Sequence[str], keep: Sequence[str], columns: Sequence[str], dtypes: dict,
+                     with_versions: bool = False):
+    """Apply one partition's requests, sorted by (key, kind, seq), keeping one key's state.
+
+    ``with_versions`` adds a row for the state after each accepted request.
+    """
     import pandas as pd
 
     def frame(records):
@@ -114,8 +118,9 @@ def _mutation_stream(fields: Sequence[str], keep: Sequence[str], columns: Sequen
                     elif inserting and not full:
                         reason = "missing_field"
                 if reason is not None:
-                    rejects.append({"_seq": r["_seq"], "_key": key, "_op_raw": r["_op_raw"], "reason": reason})
-                elif op == "DELETE":
+                    rejects.append({"_kind": "reject", "_seq": r["_seq"], "_key": key, "_op_raw": r["_op_raw"], "reason": reason})
+                    continue
+                if op == "DELETE":
                     state = None
                 elif inserting:
                     state = {"_key": key, **{f: r[f] for f in fields}, **{k: None for k in keep},
@@ -125,7 +130,10 @@ def _mutation_stream(fields: Sequence[str], keep: Sequence[str], columns: Sequen
                         if r[f"has_{f}"]:
                             state[f] = r[f]
                     state["updated_at"] = r["_at"]
-            out = [{"_kind": "row", **x} for x in rows] + [{"_kind": "reject", **x} for x in rejects]
+                if with_versions:
+                    rejects.append({"_kind": "deleted" if state is None else "version", "_seq": r["_seq"], "_key": key,
+                                    **(state or {}), "updated_at": r["_at"]})
+            out = [{"_kind": "row", **x} for x in rows] + rejects
             if out:
                 yield frame(out)
         if state is not None:
@@ -133,6 +141,18 @@ def _mutation_stream(fields: Sequence[str], keep: Sequence[str], columns: Sequen
     return run
 
 
+def mutation_versions(base: DataFrame, mutations: DataFrame, key: str, seq: str, at: str,
+                      fields: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The stored row after each request that :func:`apply_mutations` accepts.
+
+    Returns ``key``, ``seq``, ``at``, the fields and ``deleted``; the fields of a deleted row are null.
+    """
+    applied, _, _ = _applied_mutations(base, mutations, key, seq, at, fields, keep, with_versions=True)
+    v = applied.where(F.col("_kind").isin("version", "deleted"))
+    return v.select(F.col("_key").alias(key), F.col("_seq").alias(seq), F.col("updated_at").alias(at), *fields, *keep,
+                    (F.col("_kind") == "deleted").alias("deleted"))
+
+
 def apply_mutations(base: DataFrame, mutations: DataFrame, key: str, seq: str, at: str,
                     fields: Sequence[str], keep: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Apply INSERT, UPDATE, UPSERT and DELETE requests in ``seq`` order to a keyed table.
@@ -152,6 +172,18 @@ def apply_mutations(base: DataFrame, mutations: DataFrame, key: str, seq: str, a
     never leave the JVM.  Returns ``(table, rejected)``; the table carries
     ``updated_at`` from ``at``.
     """
+    applied, touched, null_keys = _applied_mutations(base, mutations, key, seq, at, fields, keep)
+    value_cols = list(fields) + list(keep)
+    changed = applied.where(F.col("_kind") == "row").select(F.col("_key").alias(key), *value_cols, "updated_at")
+    untouched = base.join(touched, base[key] == touched["_key"], "left_anti").select(key, *value_cols, "updated_at")
+    rejected = applied.where(F.col("_kind") == "reject").select(
+        F.col("_seq").alias(seq), F.col("_key").alias(key), F.col("_op_raw").alias("op"), "reason")
+    return changed.unionByName(untouched), rejected.unionByName(null_keys)
+
+
+def _applied_mutations(base: DataFrame, mutations: DataFrame, key: str, seq: str, at: str, fields: Sequence[str],
+                       keep: Sequence[str], with_versions: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What the state machine gives for all requests, the keys it saw, and the requests without a key."""
     from tidemark.session import ship_package, written
     spark = base.sparkSession
     opn = upper_trim("op")
@@ -190,13 +222,9 @@ def apply_mutations(base: DataFrame, mutations: DataFrame, key: str, seq: str, a
     kinds = {f.name: ("int" if isinstance(f.dataType, (T.IntegerType, T.LongType)) else
                       "ts" if isinstance(f.dataType, T.TimestampType) else None) for f in out_schema.fields}
     applied = stream.mapInPandas(_mutation_stream(fields, keep, out_schema.fieldNames(),
-                                                  {k: v for k, v in kinds.items() if v}), out_schema)
+                                                  {k: v for k, v in kinds.items() if v}, with_versions), out_schema)
     applied = written(applied, "applied_mutations")  # the table and the rejects come from one pass
-    changed = applied.where(F.col("_kind") == "row").select(F.col("_key").alias(key), *value_cols, "updated_at")
-    untouched = base.join(touched, base[key] == touched["_key"], "left_anti").select(key, *value_cols, "updated_at")
-    rejected = applied.where(F.col("_kind") == "reject").select(
-        F.col("_seq").alias(seq), F.col("_key").alias(key), F.col("_op_raw").alias("op"), "reason")
-    return changed.unionByName(untouched), rejected.unionByName(null_keys)
+    return applied, touched, null_keys
 
 
 # --- Change envelopes ------------------------------------------------------------------------

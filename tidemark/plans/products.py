@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.changes import apply_mutations, conform_payload
+from tidemark.operators.changes import apply_mutations, conform_payload, mutation_versions
 from tidemark.operators.joins import lookup_join
-from tidemark.session import written
+from tidemark.operators.lookup import lookup_with_reload
+from tidemark.session import new_work_dir, written
 from tidemark.sources.feeds import behavior_once
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import SCHEMAS, read_table, table_path
+from tidemark.sources.topic import read_topic
 
 PRODUCT_FIELDS = ["title", "price", "category_id"]
 
@@ -69,9 +73,12 @@ def conform_mutation_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     return m.select("mutation_seq", "title", "price", "category_id", "missing", "error")
 
 
+def _change_requests(spark, base_dir):
+    return read_table(spark, base_dir, "product_dim"), conform_payload(read_table(spark, base_dir, "product_mutations"))
+
+
 def _applied(spark, base_dir):
-    base = read_table(spark, base_dir, "product_dim")
-    m = conform_payload(read_table(spark, base_dir, "product_mutations"))
+    base, m = _change_requests(spark, base_dir)
     return apply_mutations(base, m, "item_id", "mutation_seq", "mutated_at", PRODUCT_FIELDS, ["brand"])
 
 
@@ -85,3 +92,26 @@ def rejected_product_mutations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mutation requests that cannot be applied, each with the first failing check, written to an error table."""
     _, rejected = _applied(spark, base_dir)
     return written(rejected.select("mutation_seq", "item_id", "op", "reason"), "rejected_mutations")
+
+
+def behavior_product_lookup(spark: SparkSession, base_dir: str, keep_ms: int = 300_000) -> DataFrame:
+    """Behaviour messages with the product row that a keyed lookup serves, reloaded after five minutes.
+
+    The topic is read as a stream; the product table changes meanwhile by the
+    accepted mutation requests.
+    """
+    work = new_work_dir(spark, "product_lookup")
+    columns = ["src_partition", "src_offset", "item_id", "ts_ms"]
+    stream = read_topic(spark, table_path(base_dir, "user_behavior"), SCHEMAS["user_behavior"]).select(*columns)
+    (stream.writeStream.format("parquet").option("checkpointLocation", os.path.join(work, "checkpoint"))
+     .trigger(availableNow=True).start(os.path.join(work, "messages")).awaitTermination())
+    arrived = spark.read.schema("src_partition int, src_offset long, item_id long, ts_ms long").parquet(os.path.join(work, "messages"))
+    messages = behavior_once(arrived.where(F.col("item_id").isNotNull() & F.col("ts_ms").isNotNull()))
+    base, requests = _change_requests(spark, base_dir)
+    changed = mutation_versions(base, requests, "item_id", "mutation_seq", "mutated_at", PRODUCT_FIELDS, ["brand"])
+    first = base.select("item_id", F.lit(-1).cast("long").alias("mutation_seq"), F.lit(None).cast("timestamp").alias("mutated_at"),
+                        "title", "price", F.lit(False).alias("deleted"))
+    versions = first.unionByName(changed.select(*first.columns)).withColumn(
+        "at", F.coalesce(F.unix_micros("mutated_at"), F.lit(-(1 << 62))))
+    return lookup_with_reload(messages, versions, "item_id", "ts_ms", ["src_partition", "src_offset"], "at", "mutation_seq",
+                              ["title", "price"], keep_ms).select("src_partition", "src_offset", "item_id", "title", "price", "loaded_ms")
