@@ -285,3 +285,16 @@ def test_late_rows_stream_follows_the_batch_rule(spark):
         top = max((r.ts_ms for r in valid), default=None)
         seen = top if seen is None else max(seen, top if top is not None else seen)
     assert got == want and want
+
+
+def test_replica_rewrites_only_changed_buckets(spark):
+    d = tempfile.mkdtemp(prefix="tidemark-buckets-")
+    target, bad = os.path.join(d, "copy"), os.path.join(d, "bad")
+    first = [_msg(0, i, "c", None, (i, 1)) for i in range(300)]
+    second = [_msg(0, 400, "u", (7, 1), (7, 2)), _msg(0, 401, "d", (8, 1), None)]
+    for i, rows in enumerate((first, second)):
+        replicate.merge_changes(spark, spark.createDataFrame(rows, SCHEMAS["cdc_order_messages"]), target, i, bad)
+    again = [n for n in os.listdir(os.path.join(target, "v=1")) if n.startswith("bucket=")]
+    assert 1 <= len(again) <= 2 < len(os.listdir(os.path.join(target, "v=0")))
+    got = {r.order_number: r.quantity for r in replicate.read_replica(spark, target).collect()}
+    assert got == {i: 2 if i == 7 else 1 for i in range(300) if i != 8}

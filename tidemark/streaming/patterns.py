@@ -108,9 +108,11 @@ def start_payment_timeouts(order_events: DataFrame, out_dir: str, checkpoint: st
     outcomes = payment_outcomes_stream(order_events, within_ms, delay)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # the keyed state is worked through once for both outputs
         for name, outcome in (("paid", "paid"), ("timeouts", "timeout")):
             batch.where(F.col("outcome") == outcome).write.mode("overwrite").parquet(
                 os.path.join(out_dir, name, f"batch_id={batch_id}"))
+        batch.unpersist()
 
     w = outcomes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     if trigger:

@@ -3,8 +3,9 @@
 Each micro-batch decodes its messages, reduces them to the latest change per
 key, and merges them into the keyed target by topic offset.  The target keeps
 deletes as tombstones with their offset, so replaying old messages changes
-nothing.  Every batch writes a new version folder and never the one it reads;
-readers take the newest completed version.
+nothing.  The target is divided into buckets of keys.  Every batch writes the
+buckets it changes to a new version folder and never the one it reads; readers
+take the newest completed version of every bucket.
 """
 
 from __future__ import annotations
@@ -24,9 +25,19 @@ def _versions(spark: SparkSession, target: str) -> list[str]:
     return sorted(done, key=lambda d: int(d[2:]))
 
 
-def _state(spark: SparkSession, target: str) -> DataFrame | None:
-    v = _versions(spark, target)
-    return spark.read.parquet(os.path.join(target, v[-1])) if v else None
+BUCKETS = 64
+
+
+def _newest(spark: SparkSession, target: str) -> dict[int, str]:
+    """Folder of the newest completed version of every bucket that has rows."""
+    found: dict[int, str] = {}
+    for v in reversed(_versions(spark, target)):
+        for name in paths.list_names(spark, os.path.join(target, v)):
+            if name.startswith("bucket="):
+                found.setdefault(int(name[7:]), os.path.join(target, v, name))
+        if len(found) == BUCKETS:
+            break
+    return found
 
 
 def merge_changes(spark: SparkSession, batch: DataFrame, target: str, batch_id: int, quarantine: str) -> None:
@@ -41,13 +52,16 @@ def merge_changes(spark: SparkSession, batch: DataFrame, target: str, batch_id:
                                                     F.struct("topic_offset", "change_no")).alias("r"))
     incoming = latest.select("order_number", *[F.col(f"r.{x}").alias(x) for x in ORDER_COLUMNS[1:]],
                              F.col("r.topic_offset").alias("last_offset"), (F.col("r.op") == "-D").alias("deleted"))
-    prior = _state(spark, target)
-    if prior is not None:
-        both = prior.unionByName(incoming)
+    incoming = incoming.persist()
+    bucket = F.pmod(F.xxhash64("order_number"), F.lit(BUCKETS)).cast("int")
+    changed = {r[0] for r in incoming.select(bucket.alias("bucket")).distinct().collect()}
+    prior = [path for b, path in _newest(spark, target).items() if b in changed]
+    merged = incoming
+    if prior:
+        both = spark.read.schema(incoming.schema).parquet(*prior).unionByName(incoming)
         merged = both.groupBy("order_number").agg(F.max_by(F.struct(*both.columns), "last_offset").alias("r")).select("r.*")
-    else:
-        merged = incoming
-    merged.write.mode("overwrite").parquet(out)
+    merged.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(out)
+    incoming.unpersist()
 
 
 def start_replication(stream: DataFrame, target: str, checkpoint: str, quarantine: str,
@@ -67,7 +81,8 @@ def start_replication(stream: DataFrame, target: str, checkpoint: str, quarantin
 
 def read_replica(spark: SparkSession, target: str) -> DataFrame:
     """Current rows of the replicated table (tombstones hidden)."""
-    s = _state(spark, target)
-    if s is None:
+    newest = _newest(spark, target)
+    if not newest:
         raise FileNotFoundError(f"no completed version under {target}")
+    s = spark.read.parquet(*newest.values())
     return s.where(~F.col("deleted")).drop("deleted")
