@@ -1,5 +1,7 @@
 """Physical plans: filters reach the scan, columns are pruned, no cartesian products."""
 
+import re
+
 import pytest
 
 from tests.support import data_dir
@@ -23,3 +25,9 @@ def test_product_scan_pushes_filters_and_prunes_columns(spark):
 def test_no_cartesian_product(spark, job):
     plan = _plan(job(spark, data_dir("sf0.001")))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("job,most", [(behavior.hot_items, 3), (behavior.cumulative_daily_traffic, 3), (orders.order_value_in_base_currency, 3)])
+def test_number_of_shuffles(spark, job, most):
+    plan = _plan(job(spark, data_dir("sf0.001"))).split("== Initial Plan ==")[-1]
+    assert len(re.findall(r"(?<!Broadcast)Exchange ", plan)) <= most
