@@ -39,7 +39,7 @@ def _blocks(docs: DataFrame, block_words: int) -> DataFrame:
             return pa.RecordBatch.from_pydict({
                 "block": pa.array([part << 24 | turn], pa.int64()), "doc_ids": pa.array([names], pa.list_(pa.int64())),
                 "doc_words": pa.array([sizes], pa.list_(pa.int64())), "vocabulary": pa.array([hashes.tobytes()], pa.binary()),
-                "codes": pa.array([np.concatenate(codes).tobytes()], pa.binary())})
+                "codes": pa.array([_squeezed(np.concatenate(codes))], pa.binary())})
 
         for b in batches:
             for name, text in zip(b.column(0).to_pylist(), b.column(1)):
@@ -58,9 +58,23 @@ def _blocks(docs: DataFrame, block_words: int) -> DataFrame:
     return stored(rows, "blocks")
 
 
+def _squeezed(numbers: np.ndarray, width: int | None = None) -> bytes:
+    """Compressed low ``width`` bytes of each number (default: as many as the largest needs), byte by byte."""
+    width = width or max(1, (int(numbers.max()).bit_length() + 7) // 8 if len(numbers) else 1)
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
+    return bytes([width]) + pa.compress(np.ascontiguousarray(planes).tobytes(), "zstd", asbytes=True)
+
+
+def _numbers(data: bytes, n: int) -> np.ndarray:
+    """The ``n`` numbers that ``_squeezed`` packed."""
+    out = np.zeros((n, 8), np.uint8)
+    out[:, :data[0]] = np.frombuffer(pa.decompress(data[1:], n * data[0], "zstd", asbytes=True), np.uint8).reshape(data[0], n).T
+    return out.reshape(-1).view("<u8")
+
+
 def _ngrams(vocabulary: bytes, codes: bytes, doc_words: np.ndarray, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For n = 1 to ``order``: the hash of the n-gram that ends at each word, and which words have one in their document."""
-    words = np.frombuffer(vocabulary, np.uint64)[np.frombuffer(codes, np.uint32)]
+    words = np.frombuffer(vocabulary, np.uint64)[_numbers(codes, int(doc_words.sum())).astype(np.int64)]
     place = np.arange(len(words)) - np.repeat(np.cumsum(doc_words) - doc_words, doc_words)
     out, key = [(words, place >= 0)], words
     for n in range(2, order + 1):
@@ -70,32 +84,24 @@ def _ngrams(vocabulary: bytes, codes: bytes, doc_words: np.ndarray, order: int)
     return out
 
 
-def _part(keys: np.ndarray, parts: int) -> np.ndarray:
-    return ((keys ^ (keys >> np.uint64(32))) % np.uint64(parts)).astype(np.int64)
+def _edges(parts: int) -> np.ndarray:
+    """First hash of every partition; partitions are ranges of hashes."""
+    return np.array([i * (1 << 64) // parts for i in range(parts)], np.uint64)
 
 
 def _distinct(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys in order of (partition, key), their counts, the partitions' bounds, and each row's place."""
+    """Distinct keys in order, their counts, the partitions' bounds among them, and the place of each of ``keys``."""
     found, at, n = np.unique(keys, return_inverse=True, return_counts=True)
-    part = _part(found, parts)
-    order = np.argsort(part, kind="stable")
-    rank = np.empty_like(order)
-    rank[order] = np.arange(len(order))
-    return found[order], n[order], np.searchsorted(part[order], np.arange(parts + 1)), rank[at]
-
+    return found, n, np.append(np.searchsorted(found, _edges(parts)), len(found)), at
 
-def _small(n: np.ndarray) -> bytes:
-    """Counts in the least number of bytes each; the first byte tells which."""
-    kind = np.min_scalar_type(int(n.max()) if len(n) else 0)
-    return bytes([kind.itemsize]) + n.astype(kind).tobytes()
 
+def _exploded(blocks: DataFrame, order: int, parts: int) -> DataFrame:
+    """The distinct n-grams of every block and how often it has them, by hash partition.
 
-def _counts(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, f"<u{data[0]}", offset=1).astype(np.int64)
-
+    A partition is small, so 48 bits of a hash's place in its range tell its n-grams apart.
+    """
+    first, drop = _edges(parts), np.uint64(max(0, 16 - (parts.bit_length() - 1)))
 
-def _exploded(blocks: DataFrame, order: int, parts: int) -> DataFrame:
-    """The distinct n-grams of every block and how often it has them, by hash partition."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for block, sizes, vocabulary, codes in zip(*(b.column(i).to_pylist() for i in range(4))):
@@ -105,20 +111,20 @@ def _exploded(blocks: DataFrame, order: int, parts: int) -> DataFrame:
                     yield pa.RecordBatch.from_pydict({
                         "n": pa.array([n] * len(full), pa.int32()), "part": pa.array(full, pa.int64()),
                         "block": pa.array([block] * len(full), pa.int64()),
-                        "keys": pa.array([found[edge[p]:edge[p + 1]].tobytes() for p in full], pa.binary()),
-                        "counts": pa.array([_small(count[edge[p]:edge[p + 1]]) for p in full], pa.binary())})
+                        "size": pa.array([int(edge[p + 1] - edge[p]) for p in full], pa.int32()),
+                        "keys": pa.array([_squeezed((found[edge[p]:edge[p + 1]] - first[p]) >> drop, 6) for p in full], pa.binary()),
+                        "counts": pa.array([_squeezed(count[edge[p]:edge[p + 1]]) for p in full], pa.binary())})
 
     return (blocks.select("block", "doc_words", "vocabulary", "codes")
-            .mapInArrow(run, "n int, part long, block long, keys binary, counts binary"))
+            .mapInArrow(run, "n int, part long, block long, size int, keys binary, counts binary"))
 
 
 def _total(rows: pd.DataFrame) -> pd.DataFrame:
     """Add up one partition of the count table, and answer every block with the totals of its n-grams."""
-    keys = [np.frombuffer(k, np.uint64) for k in rows["keys"]]
-    _, at = np.unique(np.concatenate(keys), return_inverse=True)
-    total = np.bincount(at, np.concatenate([_counts(c) for c in rows["counts"]])).astype(np.int64)[at]
-    answers = np.split(total, np.cumsum([len(k) for k in keys])[:-1])
-    return rows[["n", "part", "block"]].assign(totals=[_small(a) for a in answers])
+    _, at = np.unique(np.concatenate([_numbers(k, n) for k, n in zip(rows["keys"], rows["size"])]), return_inverse=True)
+    total = np.bincount(at, np.concatenate([_numbers(c, n) for c, n in zip(rows["counts"], rows["size"])])).astype(np.int64)[at]
+    answers = np.split(total, np.cumsum(rows["size"])[:-1])
+    return rows[["n", "part", "block", "size"]].assign(totals=[_squeezed(a) for a in answers])
 
 
 def _scorer(order: int, parts: int, alpha: float, corpus_words: int):
@@ -129,7 +135,8 @@ def _scorer(order: int, parts: int, alpha: float, corpus_words: int):
         others = np.maximum(corpus_words - sizes, 1)[doc].astype(float)
         score, shorter = None, others
         for n, (keys, has) in enumerate(_ngrams(block["vocabulary"].iloc[0], block["codes"].iloc[0], sizes, order), 1):
-            total = np.concatenate([_counts(t) for t in answers[answers["n"] == n].sort_values("part")["totals"]] or [np.zeros(0, np.int64)])
+            mine = answers[answers["n"] == n].sort_values("part")
+            total = np.concatenate([np.zeros(0, np.int64), *(_numbers(t, k).astype(np.int64) for t, k in zip(mine["totals"], mine["size"]))])
             found, _, _, at = _distinct(keys[has], parts)
             _, own_at, own = np.unique(doc[has] * max(len(found), 1) + at, return_inverse=True, return_counts=True)
             seen = np.zeros(len(doc))
@@ -165,6 +172,6 @@ def score_documents(docs: DataFrame, order: int = 2, alpha: float = 0.4, block_w
     words = blocks.agg(F.sum(F.aggregate("doc_words", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     parts = max(1, -(-words // part_ngrams))
     totals = (_exploded(blocks, order, parts).groupBy("n", "part")
-              .applyInPandas(_total, "n int, part long, block long, totals binary"))
+              .applyInPandas(_total, "n int, part long, block long, size int, totals binary"))
     return (blocks.groupBy("block").cogroup(totals.groupBy("block"))
             .applyInPandas(_scorer(order, parts, alpha, words), "doc_id long, n_words long, log_score double, mean_log_score double"))
