@@ -37,14 +37,12 @@ def rising_alerts(df: DataFrame, key: str, ts: str, seq: str, value: str, delay_
     # Runs: a reading that does not rise above the previous one starts a run.
     x = with_segments(df, [key], order, [value], lambda p, c: ~(c[value] > p[value]),
                       chunk=time_chunk(ts, chunk_ms), name="_run")
-    x = x.withColumn("_rise", F.col("_start") == 0)
-    # A run is a non-rising reading followed by rises; the next run's first row ends it.
-    summary = x.groupBy(key, "_run").agg(
-        F.sort_array(F.collect_list(F.when(F.col("_rise"), F.struct(F.col(ts).alias("t"), F.col(seq).alias("s"),
-                                                                     F.col(value).alias("v"))))).alias("_rises"),
-        F.min(F.struct(ts, seq))[ts].alias("_first"))
-    ends = summary.select(key, (F.col("_run") - 1).alias("_run"), F.col("_first").alias("_term"))
-    runs = summary.where(F.size("_rises") > 0).join(ends, [key, "_run"], "left")
+    # A run is a non-rising reading followed by rises; the next run's first reading ends it, so
+    # each reading counts for one run only: a rise for its own, any other for the run it ends.
+    rise = F.col("_start") == 0
+    parts = x.select(key, F.when(rise, F.col("_run")).otherwise(F.col("_run") - 1).alias("_run"), F.when(~rise, F.col(ts)).alias("_end"),
+                     F.when(rise, F.struct(F.col(ts).alias("t"), F.col(seq).alias("s"), F.col(value).alias("v"))).alias("_rise"))
+    runs = parts.groupBy(key, "_run").agg(F.sort_array(F.collect_list("_rise")).alias("_rises"), F.min("_end").alias("_term"))
     runs = runs.where(F.size("_rises") > 0)
     arm_t = "struct<t:bigint,s:bigint,v:int,due:bigint>"
     zero = F.struct(F.lit(None).cast("bigint").alias("due"), F.array().cast(f"array<{arm_t}>").alias("arms"))

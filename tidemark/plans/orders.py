@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import DAY_MS, HOUR_MS, lower_trim, upper_trim, utc_date
@@ -359,16 +359,22 @@ WHERE user_id IN (SELECT user_id FROM order_events WHERE lower(trim(status)) = '
 """
 
 
-def payment_timeout_matches(order_events: DataFrame, within_ms: int = 30_000, chunk=None) -> DataFrame:
-    """For every order creation, the first later payment of the order and the outcome.
+def payment_timeout_matches(order_events: DataFrame, within_ms: int = 30_000, chunk_ms: int = DAY_MS) -> DataFrame:
+    """For every order creation, whether a payment of the order follows in time, and the first such payment.
 
-    With ``chunk`` the search for the first later pay is split by time chunks,
-    so even an order id holding a large share of the log is spread over tasks.
+    Orders are searched per stretch of ``chunk_ms``, so that even an order id
+    with a large share of the log is spread over tasks.  Only payments within
+    ``within_ms`` matter: those at the start of a stretch are also given to the
+    one before.
     """
     o = orders_once(order_events.withColumn("status", lower_trim("status")).where(
         F.col("status").isin("create", "pay")))
-    m = first_following(o, ["order_id"], [F.col("ts_ms"), F.col("recv_seq")], F.col("status") == "pay",
-                        ["ts_ms", "tx_id"], name="_pay", chunk=chunk)
+    size = max(chunk_ms, within_ms)
+    own, before = time_chunk("ts_ms", size), time_chunk(F.col("ts_ms") - within_ms, size)
+    is_pay = F.col("status") == "pay"
+    placed = o.withColumn("_part", F.explode(F.when(is_pay & (before < own), F.array(before, own)).otherwise(F.array(own))))
+    later = Window.partitionBy("order_id", "_part").orderBy("ts_ms", "recv_seq").rowsBetween(1, Window.unboundedFollowing)
+    m = placed.withColumn("_pay", F.first(F.when(is_pay, F.struct("ts_ms", "tx_id")), ignorenulls=True).over(later))
     c = m.where(F.col("status") == "create")
     paid = F.col("_pay").isNotNull() & (F.col("_pay.ts_ms") - F.col("ts_ms") < within_ms)
     return c.select("order_id", F.col("recv_seq").alias("create_seq"), F.col("ts_ms").alias("create_ms"),
@@ -380,7 +386,7 @@ def payment_timeout_matches(order_events: DataFrame, within_ms: int = 30_000, ch
 
 def order_payment_timeout(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every order creation, whether a payment follows within 30 s, else a timeout row."""
-    return payment_timeout_matches(_orders(spark, base_dir), chunk=_day_chunk(spark, "ts_ms"))
+    return payment_timeout_matches(_orders(spark, base_dir), chunk_ms=chunk_width(spark, DAY_MS))
 
 
 ORDER_PAYMENT_TIMEOUT_SQL = """
