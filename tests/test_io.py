@@ -187,3 +187,29 @@ def test_topic_start_positions(spark):
     assert offsets({1: 3}) == [(1, 3), (1, 4)]
     assert offsets(hour(4)) == [(0, 4), (0, 9), (1, 1), (1, 2), (1, 3), (1, 4)]
     assert offsets("latest") == [(0, 10), (2, 0)]
+
+
+def test_delimited_files_and_lines_are_typed_by_position(spark):
+    from tidemark.sources.lines import parse_lines, read_csv, read_text_with_offsets
+    folder = _tmp()
+    with open(os.path.join(folder, "readings.csv"), "w") as f:
+        f.write("# made up for the test\ns1;1000;21.5\ns2;oops;3\n\ns3;3000;\n")
+    schema = T.StructType([T.StructField("sensor", T.StringType()), T.StructField("ts", T.LongType()), T.StructField("temp", T.DoubleType())])
+    rows = [("s1", 1000, 21.5), ("s2", None, 3.0), ("s3", 3000, None)]
+    assert sorted(map(tuple, read_csv(spark, folder, schema, sep=";", comment="#").collect())) == rows
+    assert sorted(map(tuple, read_csv(spark, folder, schema, sep=";", comment="#", mode="DROPMALFORMED").collect())) == [rows[0], rows[2]]
+    offsets = {r.line: r.offset for r in read_text_with_offsets(spark, folder).collect()}
+    assert offsets["s1;1000;21.5"] == 23 and offsets["s2;oops;3"] == 36
+    stream = spark.readStream.text(folder)
+    out, checkpoint = _tmp(), _tmp()
+    (parse_lines(stream, "value", schema, sep=";").where("sensor LIKE 's%'").drop("value").writeStream.format("parquet")
+     .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(out).awaitTermination())
+    assert sorted(map(tuple, spark.read.schema(schema).parquet(out).collect())) == rows
+
+
+def test_sql_functions_return_structs_and_trim(spark):
+    from tidemark.functions.sql import register_functions
+    register_functions(spark)
+    got = spark.sql("SELECT url_parts('/a/b?x=1?y').path AS p, url_parts('/a/b?x=1?y').query AS q, digits_or_null('\\t12 ') AS n, int_or_null(' -3\\n') AS i, int_or_null('1 2') AS bad").first()
+    assert tuple(got) == ("/a/b", "x=1?y", 12, -3, None)
+    assert spark.sql("SELECT url_parts('/a').query AS q").first().q is None

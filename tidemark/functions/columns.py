@@ -55,6 +55,11 @@ def local_date(ms, zone: str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc).cast("date")
 
 
+def processing_time() -> Column:
+    """When a row is worked on: one instant for a whole query, or for each micro-batch of a stream."""
+    return F.current_timestamp()
+
+
 def floor_to(ms, size_ms: int, offset_ms: int = 0) -> Column:
     """Start (in ms) of the epoch-aligned bucket of width ``size_ms`` holding ``ms``."""
     c = col(ms)

@@ -17,9 +17,11 @@ FUNCTIONS = [
     ("utc_day", "ms BIGINT", "DATE", "date_from_unix_date(CAST(floor(ms / 86400000) AS INT))"),
     ("window_floor", "ms BIGINT, size_ms BIGINT", "BIGINT", "CAST(floor(ms / size_ms) AS BIGINT) * size_ms"),
     ("digits_or_null", "s STRING", "BIGINT",
-     "CASE WHEN trim(s) RLIKE '^[0-9]+$' THEN try_cast(trim(s) AS BIGINT) END"),
+     "CASE WHEN s RLIKE '^\\\\s*[0-9]+\\\\s*$' THEN try_cast(regexp_replace(s, '\\\\s', '') AS BIGINT) END"),
     ("int_or_null", "s STRING", "INT",
-     "CASE WHEN trim(s) RLIKE '^-?[0-9]+$' THEN try_cast(trim(s) AS INT) END"),
+     "CASE WHEN s RLIKE '^\\\\s*-?[0-9]+\\\\s*$' THEN try_cast(regexp_replace(s, '\\\\s', '') AS INT) END"),
+    ("url_parts", "url STRING", "STRUCT<path: STRING, query: STRING>",
+     "named_struct('path', substring_index(url, '?', 1), 'query', CASE WHEN contains(url, '?') THEN substr(url, instr(url, '?') + 1) END)"),
 ]
 
 TABLE_FUNCTIONS = [
