@@ -5,8 +5,8 @@ fractional part of that number is settled between pairs of documents: words move
 from one to the other, in a random direction that keeps both expectations, until
 one of the two is settled.  Leaves of bounded size are settled first, and what
 they leave over, one document each, meets in a tree.  The last open document is
-settled to the side, and with the one exchange, that brings the source's words
-nearest to its target.
+settled to the side that brings the source's words nearest to its target, after
+at most a few others were exchanged for that.
 """
 
 from __future__ import annotations
@@ -59,7 +59,7 @@ def settle(rows: pd.DataFrame, seed: int, last: bool) -> pd.DataFrame:
     for j, q in enumerate(p):
         if q is None or q != q:
             continue
-        if words[j] == 0:
+        if words[j] == 0 or q < 1e-9:
             add[j], p[j] = int(draws[j] < q), None
             continue
         if held is None:
@@ -81,17 +81,22 @@ def settle(rows: pd.DataFrame, seed: int, last: bool) -> pd.DataFrame:
     return rows.assign(copies=rows["copies"] + add, open=pd.Series(p, dtype="float64"))
 
 
-def _close(wanted: np.ndarray, words: np.ndarray, add: np.ndarray, held: int) -> np.ndarray:
-    """Settle the last open document, and turn at most one other so that the words come nearest to the target."""
-    change = np.where(words * (wanted > 0) > 0, (1 - 2 * add) * words, 0.0)
-    change[held] = 0  # stands for turning no other
-    short = np.nansum(wanted * words) - (add * words).sum()
-    best = min(((abs(short - one * words[held] - change).min(), one) for one in (0, 1)))[1]
-    turn = np.abs(short - best * words[held] - change).argmin()
-    out = add.copy()
-    out[turn] = 1 - add[turn] if change[turn] else add[turn]
-    out[held] = best
-    return out
+def _close(wanted: np.ndarray, words: np.ndarray, add: np.ndarray, held: int, exchanges: int = 4) -> np.ndarray:
+    """Settle the last open document, and turn a few others where that brings the words nearer to the target."""
+    open_ = np.flatnonzero(words * (wanted >= 1e-9) > 0)
+    goal = (wanted[open_] * words[open_]).sum()
+    tried = []
+    for one in (0, 1):
+        out = add.copy()
+        out[held] = one
+        for _ in range(exchanges):
+            short = goal - (out * words)[open_].sum()
+            left = np.abs(short - (1 - 2 * out[open_]) * words[open_])
+            if left.min() >= abs(short):
+                break
+            out[open_[left.argmin()]] ^= 1
+        tried.append((abs(goal - (out * words)[open_].sum()), one, out))
+    return min(tried, key=lambda t: t[:2])[2]
 
 
 def _settler(seed: int, last: bool):
