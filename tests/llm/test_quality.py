@@ -43,6 +43,18 @@ def test_held_out_junk_is_marked_and_good_documents_stay(spark):
     assert len(kept & odd & set(range(300))) >= 145 and len(kept & set(range(300, 320))) <= 2
 
 
+def test_documents_odd_in_one_statistic_are_marked(spark):
+    rng = np.random.default_rng(2)
+    texts = []
+    for k in range(800):  # made-up texts that vary much in case and marks; the last 40 are full of separators
+        upper, marks = rng.uniform(0, 0.5, 2)
+        words = [(w.upper() if rng.random() < upper else w) + ("," if rng.random() < marks else "") for w in prose(EN, 80, k).split()]
+        texts.append(" ".join(w + " |" * (k >= 760 and i % 2) for i, w in enumerate(words)))
+    labels = spark.createDataFrame([(i, int(i < 760)) for i in range(0, 800, 2)], "doc_id long, quality int")
+    kept = {r.doc_id for r in quality.judge_quality(documents(spark, texts), labels).where("kept").collect()}
+    assert not kept & set(range(760, 800)) and len(kept) >= 740
+
+
 def test_rules_and_odd_rows(spark):
     docs, labels = _labelled(spark)
     repeats = " ".join(["one two three four"] * 30)

@@ -1,14 +1,17 @@
-"""Quality filter: fixed rules, and an isolation forest over the statistics the rules use.
+"""Quality filter: fixed rules, and isolation forests over the statistics the rules use.
 
-Random splits isolate unusual documents in few steps.  The forest is grown on a
-bounded sample, as the method asks; the level from which a document counts as
-an anomaly is set on all labelled rows.
+Random splits isolate unusual documents in few steps.  Each statistic has its own
+forest, so that the others do not hide what one of them shows.  The forests are
+grown on a bounded sample, as the method asks; the levels from which a document
+counts as an anomaly are set on all labelled rows, good and poor.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -62,7 +65,7 @@ def document_statistics(docs: DataFrame) -> DataFrame:
 
 
 def features(s: pd.DataFrame) -> np.ndarray:
-    """Per-word and per-character shares of the statistics, as the forest sees them.
+    """Per-word and per-character shares of the statistics, as the forests see them.
 
     Neither length nor repeated lines are among them: good documents vary too much in both.
     """
@@ -116,31 +119,54 @@ class IsolationForest:
         return 2.0 ** (-depth / max(len(self.trees), 1) / max(self.usual, 1e-9))
 
 
-def anomaly_level(scored: DataFrame, labels: DataFrame, wrongly: float) -> float:
-    """The lowest level that marks at most a share ``wrongly`` of the rows labelled good, over all labelled rows.
+class StatisticScore:
+    """Anomaly scores of a forest over one statistic, which are constant between its cuts, as a table."""
 
-    Without good rows nothing is marked.
+    def __init__(self, values: np.ndarray):
+        forest = IsolationForest(values[:, None])
+        self.cuts = np.unique(np.concatenate([np.zeros(0), *(cut[feature >= 0] for feature, cut, _, _ in forest.trees)]))
+        self.scores = forest.score(np.append(self.cuts, np.inf)[:, None])
+
+    def __call__(self, values: np.ndarray) -> np.ndarray:
+        return self.scores[np.searchsorted(self.cuts, values)]
+
+
+def anomaly_levels(scored: DataFrame, labels: DataFrame, columns: list[str], wrongly: float) -> list[float]:
+    """For each score column the level from which it marks a document, over all labelled rows.
+
+    Together the levels mark at most a share ``wrongly`` of the rows labelled
+    good, unless lower ones mark more further poor rows than good ones.  Without
+    good rows nothing is marked.
     """
-    level = F.floor(F.col("anomaly") * LEVELS)
-    good = labels.where("quality = 1").select(F.col("doc_id").alias("good")).distinct()
-    counts = {r.level: r.n for r in scored.join(good, scored.doc_id == good.good).groupBy(level.alias("level"))
-              .agg(F.count("*").alias("n")).collect()}
-    over, total = 0, sum(counts.values())
-    for k in range(LEVELS, -1, -1):
-        over += counts.get(k, 0)
-        if over > wrongly * total or not total:
-            return (k + 1) / LEVELS
-    return 0.0
+    known = labels.where("quality IN (0, 1)").select(F.col("doc_id").alias("known"), "quality").distinct()
+    levels = F.posexplode(F.array(*(F.floor(F.col(c) * LEVELS) for c in columns))).alias("statistic", "level")
+    good, poor = np.zeros((2, len(columns), LEVELS + 1), np.int64)
+    for r in (scored.join(known, scored.doc_id == known.known).select("quality", levels)
+              .groupBy("quality", "statistic", "level").agg(F.count("*").alias("n")).collect()):
+        (good if r.quality == 1 else poor)[r.statistic, r.level] = r.n
+    out = []
+    for g, p in zip(good, poor):
+        over, gain = g[::-1].cumsum()[::-1], (p - g)[::-1].cumsum()[::-1]  # rows at each level or above
+        level = int(np.argmax(np.append(over, 0) <= wrongly / len(columns) * over[0])) if over[0] else LEVELS + 1
+        if over[0] and level:
+            lower = level - 1 - int(np.argmax(gain[:level][::-1]))
+            if gain[lower] > (gain[level] if level <= LEVELS else 0):
+                level = lower
+        marked = np.append(p[::-1].cumsum()[::-1], 0)
+        if level <= LEVELS and marked[0]:  # halfway to the highest level that marks the same poor rows, to spare good ones
+            level = (level + int(np.flatnonzero(marked == marked[level])[-1])) // 2
+        out.append(level / LEVELS)
+    return out
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, wrongly: float = 0.005, sample: int = 20_000) -> DataFrame:
     """Rule statistics and verdict for every row of ``docs`` (``doc_id``, ``text``).
 
     ``base_failed``: under 50 words, or over half of them in repeated windows.
-    ``kept`` is false for those, and for documents whose ``anomaly`` score
-    reaches the level set with ``labels`` (``doc_id``, ``quality`` 1 or 0).  The
-    forest grows on about ``sample`` documents that pass the rules, drawn by a
-    hash.  Null and empty texts have no words and fail.
+    ``kept`` is false for those, and for documents of which a statistic's anomaly
+    score reaches its level set with ``labels`` (``doc_id``, ``quality`` 1 or 0);
+    ``anomaly`` is the highest score.  The forests grow on about ``sample``
+    documents that pass the rules, drawn by a hash.  Null and empty texts have no words and fail.
     """
     ship_package(docs.sparkSession)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
@@ -148,13 +174,16 @@ def judge_quality(docs: DataFrame, labels: DataFrame, wrongly: float = 0.005, sa
     passed = stats.where("NOT base_failed")
     share = min(1.0, sample / max(passed.count(), 1))
     drawn = passed.where(F.pmod(F.xxhash64(F.lit("draw"), *stats.columns), F.lit(1 << 30)) < int(share * (1 << 30)))
-    forest = IsolationForest(features(drawn.toPandas().sort_values(list(stats.columns))))
+    scores = [StatisticScore(values) for values in features(drawn.toPandas().sort_values(list(stats.columns))).T]
+    columns = [f"anomaly_{i}" for i in range(len(scores))]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield b.assign(anomaly=forest.score(features(b)))
-
-    fields = ", ".join(f"{c} {t}" for c, t in stats.dtypes)
-    scored = stored(stats.mapInPandas(run, f"{fields}, anomaly double"), "scored")
-    level = anomaly_level(scored.where("NOT base_failed"), labels, wrongly)
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") < level))
+            found = [score(values) for score, values in zip(scores, features(b).T)]
+            yield b.assign(anomaly=np.max(found, axis=0), **dict(zip(columns, found)))
+
+    fields = ", ".join([*(f"{c} {t}" for c, t in stats.dtypes), "anomaly double", *(f"{c} double" for c in columns)])
+    scored = stored(stats.mapInPandas(run, fields), "scored")
+    levels = anomaly_levels(scored.where("NOT base_failed"), labels, columns, wrongly)
+    usual = [F.col(c) < level for c, level in zip(columns, levels)]
+    return scored.withColumn("kept", reduce(and_, usual, ~F.col("base_failed"))).drop(*columns)
