@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.session import new_work_dir
 
-from . import decontaminate, langid, licenses, mixing, ngrams, pii, quality, simhash, tokens, urls
+from . import decontaminate, importance, infill, langid, licenses, mixing, ngrams, pii, quality, simhash, tokens, urls
 from .common import read_corpus
 
 
@@ -95,3 +95,17 @@ def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Licence notices found in documents."""
     return licenses.find_licenses(read_corpus(spark, base_dir, "documents"))
+
+
+def target_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark's wording, and the rank of the tenth that is drawn."""
+    found = importance.resample(read_corpus(spark, base_dir, "documents"), read_corpus(spark, base_dir, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def infill_examples(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, with digests of the example and of the text rebuilt from it."""
+    made = infill.fill_in_middle(read_corpus(spark, base_dir, "documents"))
+    digest = lambda c: F.sha2(c.cast("binary"), 256)
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+                       digest(infill.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
