@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.session import new_work_dir
 
-from . import decontaminate, importance, infill, langid, licenses, mixing, ngrams, pii, quality, simhash, tokens, urls
+from . import decontaminate, importance, infill, langid, licenses, mixing, ngrams, pii, quality, repeats, simhash, tokens, urls
 from .common import read_corpus
 
 
@@ -109,3 +109,9 @@ def infill_examples(spark: SparkSession, base_dir: str) -> DataFrame:
     digest = lambda c: F.sha2(c.cast("binary"), 256)
     return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
                        digest(infill.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur more than once, as a digest."""
+    found = repeats.remove_repeats(read_corpus(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
