@@ -170,3 +170,19 @@ def test_lake_compaction_replays_to_snapshot(spark, which):
                 table[k] = {**r, "commit_time": c}
         del partial
     assert _table(table) == _table(brute.lake_apply(rows))
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_version_diff_turns_the_old_version_into_the_new(spark, which):
+    base = data_dir(which)
+    table = lambda df: {(r.partition_path, r.id): (r.name, r.age, r.create_time, r.update_time) for r in df.collect()}
+    old, new = table(lake.lake_time_travel(spark, base)), table(lake.user_table_snapshot(spark, base))
+    made = dict(old)
+    for r in lake.lake_version_diff(spark, base).collect():
+        key, values = (r.partition_path, r.id), (r.name, r.age, r.create_time, r.update_time)
+        assert r.change == ("added" if key not in old else "removed" if key not in new else "changed")
+        assert r.differs == ([c for c, a, b in zip(lake.VALUES, old[key], values) if a != b] if r.change == "changed" else [])
+        assert made.pop(key, None) != values
+        if r.change != "removed":
+            made[key] = values
+    assert made == new

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.changes import changelog_to_table, decode_changes
+from tidemark.operators.lake import LakeLayout
 from tidemark.operators.sequence import with_lags, with_running
-from tidemark.session import written
+from tidemark.session import new_work_dir, written
+from tidemark.sinks import lake_table
 from tidemark.sources.tables import read_table
 
 ORDER_IMAGE = T.StructType([
@@ -153,3 +157,75 @@ r AS (SELECT *, sum(n) OVER w AS orders, sum(q) OVER w AS quantity FROM t
 SELECT product_id, topic_partition, topic_offset, CASE WHEN orders - n = 0 THEN '+I' WHEN orders = 0 THEN '-D' ELSE '+U' END AS op,
        CAST(orders AS BIGINT) AS orders, CAST(quantity AS BIGINT) AS quantity FROM r
 """
+
+
+ORDER_LAKE = LakeLayout(key="order_number", partition="shard", precombine="topic_offset", commit="commit_hour", op="write_op", seq="write_seq")
+ORDER_ROWS = ("order_number long, shard int, topic_offset long, order_date string, purchaser long, quantity int, product_id long, "
+              "deleted boolean, write_op string, write_seq long")
+
+
+def hourly_order_commits(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows that each UTC hour's change messages write to a versioned order table, and the malformed messages.
+
+    A commit's name is its hour's number since 1970.
+    A removed order is written as deleted, with its topic offset, so that the
+    newest message decides whichever hour it came in.
+    """
+    changes, malformed = decoded_order_changes(messages)
+    hours = messages.select(*POSITION, F.floor(F.unix_seconds("msg_ts") / 3600).cast("string").alias("commit_hour")).dropDuplicates(POSITION)
+    rows = changes.where("op != '-U'").join(hours, POSITION).withColumn("deleted", F.col("op") == "-D")
+    newest = rows.groupBy("commit_hour", "order_number").agg(
+        F.max_by(F.struct("topic_offset", *ORDER_COLUMNS[1:], "deleted"), F.struct("topic_offset", "change_no")).alias("r"))
+    return newest.select("commit_hour", "order_number", F.lit(0).alias("shard"), "r.*", F.lit("upsert").alias("write_op"),
+                         F.col("order_number").alias("write_seq")), malformed
+
+
+def order_lake_versions(spark: SparkSession, base_dir: str, keep: int = 10) -> DataFrame:
+    """The order topic loaded into a versioned table, one commit an hour, and a report on the versions that stay readable."""
+    rows, malformed = hourly_order_commits(read_table(spark, base_dir, "cdc_order_messages"))
+    written(malformed, "malformed_changes")
+    work = new_work_dir(spark, "order_lake")
+    history, folded = os.path.join(work, "history"), os.path.join(work, "folded")
+    rows.hint("rebalance", "commit_hour").write.partitionBy("commit_hour").parquet(history)
+    values = [*ORDER_COLUMNS[1:], "topic_offset", "deleted"]
+    lake_table.fold_history(spark, history, folded, ORDER_ROWS, values, keep=keep, layout=ORDER_LAKE)
+    return version_report(lake_table.read_folded(spark, history, folded, ORDER_ROWS, layout=ORDER_LAKE),
+                          lake_table.commits_of(spark, history, ORDER_LAKE)[-keep - 1:], keep)
+
+
+def version_report(rows: DataFrame, commits: list[str], keep: int) -> DataFrame:
+    """Orders, quantity, and orders added and removed, for each of the last ``keep`` of ``commits``.
+
+    ``commits`` may start with the one before those.  All versions are counted in
+    one pass: for each order, its newest row as of each commit.
+    """
+    state = F.struct("topic_offset", (~F.col("deleted")).alias("there"), "quantity")
+    as_of = [F.max(F.when(F.col("commit_hour") <= c, state)).alias(f"v{i}") for i, c in enumerate(commits)]
+    orders = rows.groupBy("order_number").agg(*as_of) if commits else rows.select("order_number")
+    there = lambda i: F.coalesce(F.col(f"v{i}.there"), F.lit(False)) if i >= 0 else F.lit(False)
+    first = max(0, len(commits) - keep)
+    counts = [F.struct(F.lit(c).alias("commit"), there(i).alias("now"), there(i - 1).alias("before"), F.col(f"v{i}.quantity").alias("quantity"))
+              for i, c in enumerate(commits) if i >= first]
+    if not counts:
+        return rows.sparkSession.createDataFrame([], "commit_hour timestamp, orders long, quantity long, added long, removed long")
+    one = lambda c: F.coalesce(F.sum(c.cast("long")), F.lit(0))
+    v = orders.select(F.explode(F.array(*counts)).alias("v")).select("v.*")
+    return v.groupBy(F.timestamp_seconds(F.col("commit").cast("long") * 3600).alias("commit_hour")).agg(
+        one(F.col("now")).alias("orders"), one(F.when(F.col("now"), F.col("quantity"))).alias("quantity"),
+        one(F.col("now") & ~F.col("before")).alias("added"), one(F.col("before") & ~F.col("now")).alias("removed"))
+
+
+ORDER_LAKE_VERSIONS_SQL = "WITH " + _ENVELOPES_CTE + """,
+t AS (SELECT DISTINCT topic_partition, topic_offset, date_trunc('hour', msg_ts::TIMESTAMP) AS h FROM cdc_order_messages),
+k AS (SELECT CAST(img->>'$.order_number' AS BIGINT) AS id, op, CAST(img->>'$.quantity' AS INTEGER) AS q, topic_offset, h
+      FROM c JOIN t USING (topic_partition, topic_offset) WHERE op <> '-U'),
+hours AS (SELECT h AS v, lag(h) OVER (ORDER BY h) AS earlier, row_number() OVER (ORDER BY h DESC) AS place FROM (SELECT DISTINCT h FROM k)),
+wanted AS (SELECT v FROM hours WHERE place <= 11),
+s AS (SELECT v, id, arg_max(op, topic_offset) <> '-D' AS there, arg_max(struct_pack(q := q), topic_offset).q AS q
+      FROM k JOIN wanted ON h <= v GROUP BY v, id)
+SELECT a.v AS commit_hour, count(*) FILTER (WHERE a.there) AS orders, coalesce(sum(a.q) FILTER (WHERE a.there), 0)::BIGINT AS quantity,
+       count(*) FILTER (WHERE a.there AND NOT coalesce(b.there, false)) AS added,
+       count(*) FILTER (WHERE NOT a.there AND coalesce(b.there, false)) AS removed
+FROM hours JOIN s a USING (v) LEFT JOIN s b ON b.v = hours.earlier AND b.id = a.id
+WHERE place <= 10 GROUP BY a.v
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import lake
 from tidemark.session import new_work_dir
+from tidemark.sinks import lake_table
 from tidemark.sources.tables import SCHEMAS, read_table
 
 LAYOUT = lake.LakeLayout()
@@ -87,11 +88,24 @@ def lake_list_commits(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def lake_compact_history(spark: SparkSession, base_dir: str, retain: int = 10) -> DataFrame:
-    """Old history folded into base rows, the last 10 commits kept as changes."""
-    w = _writes(spark, base_dir)
-    total = lake.commit_times(w, LAYOUT).count()
-    cutoff = lake.nth_commit(w, LAYOUT, total - retain)
-    return lake.compact(w, LAYOUT, cutoff, VALUES)
+    """Old history folded into base rows, the last 10 commits kept as changes.
+
+    The write batches are loaded as history with a folder for each commit, and
+    folded as :func:`tidemark.sinks.lake_table.fold_history` does after every
+    fifth commit; a last fold takes in what has come since.
+    """
+    history, folded = (os.path.join(new_work_dir(spark, "compact_history"), n) for n in ("history", "folded"))
+    w = lake.written_rows(_writes(spark, base_dir), LAYOUT)
+    w.repartition("commit_time").write.partitionBy("commit_time").parquet(history)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in w.schema if f.name != "commit_time")
+    cutoff = None
+    for every in (5, 1):
+        cutoff = lake_table.fold_history(spark, history, folded, schema, VALUES, every, retain)
+    rows = lake_table.read_folded(spark, history, folded, schema)
+    base = F.lit(False) if cutoff is None else F.col("commit_time") <= cutoff
+    unless_base = lambda c: F.when(~base, F.col(c)).alias(c)
+    return rows.select(F.when(base, "base").otherwise("change").alias("kind"), "commit_time", unless_base("write_op"), unless_base("write_seq"),
+                       "partition_path", "id", *VALUES)
 
 
 def lake_tail_commits(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -100,3 +114,24 @@ def lake_tail_commits(spark: SparkSession, base_dir: str) -> DataFrame:
     start = lake.first_commit_of(w, LAYOUT, "insert_overwrite_table")
     c = lake.commit_changes(w, LAYOUT, start, ["name", "age", "update_time"])
     return c.select("commit_time", "write_op", "partition_path", "id", "name", "age", "update_time")
+
+
+def changed_columns(old: DataFrame, new: DataFrame, identity: list[str], columns: list[str]) -> DataFrame:
+    """What turns the table ``old`` into ``new``: one row per identity added, removed or changed.
+
+    ``differs`` names the columns that changed; the columns hold the new values.
+    """
+    o = old.select(*identity, F.struct(*columns).alias("_old"))
+    n = new.select(*identity, F.struct(*columns).alias("_new"))
+    was, now = F.col("_old"), F.col("_new")
+    differs = F.array_compact(F.array(*[F.when(~was[c].eqNullSafe(now[c]), F.lit(c)) for c in columns]))
+    change = F.when(was.isNull(), "added").when(now.isNull(), "removed").otherwise("changed")
+    both = o.join(n, identity, "full").select(*identity, change.alias("change"), differs.alias("_d"), "_new")
+    found = both.where((F.col("change") != "changed") | (F.size("_d") > 0))
+    return found.select(*identity, "change", F.when(F.col("change") == "changed", F.col("_d")).otherwise(F.array().cast("array<string>"))
+                        .alias("differs"), *[F.col(f"_new.{c}").alias(c) for c in columns])
+
+
+def lake_version_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What changed in the user table since its 30th commit, removed rows included."""
+    return changed_columns(lake_time_travel(spark, base_dir), user_table_snapshot(spark, base_dir), ["partition_path", "id"], VALUES)

@@ -59,11 +59,45 @@ def deliver_in_batches(df: DataFrame, connect: Callable, to_event: Callable, bat
     df.foreachPartition(lambda rows: _deliver_partition(rows, connect, to_event, batch_size, retries, wait_s))
 
 
+def _collector_format(connect: Callable, to_event: Callable, batch_size: int, retries: int, wait_s: float) -> type:
+    """A Spark data source whose stream writer delivers to the collector."""
+    from pyspark.sql.datasource import DataSource, DataSourceStreamWriter, WriterCommitMessage
+
+    class Writer(DataSourceStreamWriter):
+        def write(self, rows):
+            _deliver_partition(rows, connect, to_event, batch_size, retries, wait_s)
+            return WriterCommitMessage()
+
+        def commit(self, messages, batchId) -> None:
+            """All tasks have delivered their last batch; Spark now records the micro-batch in the checkpoint."""
+
+        def abort(self, messages, batchId) -> None:
+            """The micro-batch isn't recorded, so the next start sends it again."""
+
+    class Collector(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return "tidemark_collector"
+
+        def streamWriter(self, schema, overwrite):
+            return Writer()
+
+    return Collector
+
+
 def deliver_stream(stream: DataFrame, connect: Callable, to_event: Callable, checkpoint: str,
                    batch_size: int = 100, retries: int = 3, wait_s: float = 1.0, trigger: dict | None = None):
-    """Streaming form: each micro-batch is delivered with :func:`deliver_in_batches`."""
-    w = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda b, _id: deliver_in_batches(b, connect, to_event, batch_size, retries, wait_s))
+    """Deliver a stream; returns the StreamingQuery.
+
+    A micro-batch counts as delivered when every task has sent its last,
+    possibly unfilled batch.  After a stop or a failure the next start goes on
+    with the first micro-batch that isn't: no event is lost, and only events of
+    that micro-batch can reach the collector twice.  A batch that stays
+    undelivered after its retries fails the query.
+    """
+    ship_package(stream.sparkSession)
+    stream.sparkSession.dataSource.register(_collector_format(connect, to_event, batch_size, retries, wait_s))
+    w = stream.writeStream.format("tidemark_collector").option("checkpointLocation", checkpoint)
     if trigger:
         w = w.trigger(**trigger)
     return w.start()
@@ -77,7 +111,7 @@ class FolderCollector:
     """
 
     def __init__(self, folder: str):
-        self.folder = folder
+        self.folder = folder.removeprefix("file://")
 
     def send(self, batch):
         import json

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import digits_to_long, int_text, lower_trim
+from tidemark.streaming.copies import first_copies
 
 MESSAGE_POSITION = ["src_partition", "src_offset"]
 
@@ -20,13 +21,8 @@ def behavior_once(df: DataFrame) -> DataFrame:
 
 
 def behavior_once_streaming(df: DataFrame) -> DataFrame:
-    """Streaming form of :func:`behavior_once`.
-
-    A topic partition may lag behind the others for any time, so no time limit
-    bounds what is remembered: the state keeps one topic position per message.
-    Use the RocksDB state store for long-running jobs.
-    """
-    return df.dropDuplicates(MESSAGE_POSITION)
+    """Streaming form of :func:`behavior_once`, exact however late a copy or a whole topic partition comes."""
+    return first_copies(df, *MESSAGE_POSITION)
 
 
 def with_behavior(df: DataFrame, name: str = "behavior") -> DataFrame:

@@ -3,8 +3,7 @@
 Requests are spread over tasks with ``mapInPandas``; each task fetches its
 URLs (GET, optional headers, timeout) and the JSON bodies are decoded JVM-side
 with ``from_json`` against the caller's schema, one row per array element (or
-per object).  Polling on a schedule is a rate-source stream whose micro-batches
-run the same fetch.
+per object).  :mod:`tidemark.sources.polling` polls on a schedule.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,19 +70,3 @@ def poll_json(requests: DataFrame, schema: T.StructType, is_array: bool = True,
     The bodies are written first, so that every endpoint is asked once.
     """
     return decode_json_rows(written(fetch_bodies(requests, **fetch_args), "bodies"), schema, is_array)
-
-
-def start_polling(spark: SparkSession, requests: DataFrame, schema: T.StructType, out_dir: str, checkpoint: str,
-                  interval: str = "60 seconds", is_array: bool = True, **fetch_args):
-    """Poll every endpoint once per ``interval`` and append the decoded rows."""
-    import os
-    ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
-
-    def poll(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        rows = poll_json(requests, schema, is_array, **fetch_args).withColumn("poll_id", F.lit(batch_id))
-        rows.write.mode("overwrite").parquet(os.path.join(out_dir, f"poll_id={batch_id}"))
-
-    return (ticks.writeStream.option("checkpointLocation", checkpoint).trigger(processingTime=interval)
-            .foreachBatch(poll).start())

@@ -8,6 +8,7 @@ the same choices as options.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,3 +52,26 @@ def _by_partition(offsets: dict[int, int], partition: str):
         return F.lit(None).cast("long")
     entries = F.create_map(*[F.lit(x) for k, v in offsets.items() for x in (int(k), int(v))])
     return F.try_element_at(entries, F.col(partition))
+
+
+@dataclass(frozen=True)
+class Topic:
+    """A topic with read options of its own, which a single run can override."""
+
+    path: str
+    schema: T.StructType
+    partition: str
+    offset: str
+    appended: str
+    file_format: str = "parquet"
+    options: dict = field(default_factory=dict)
+
+    def options_of(self, run: dict) -> dict:
+        """The topic's options with those of one run over them; case doesn't matter, and None removes one."""
+        merged = {k.lower(): v for k, v in self.options.items()} | {k.lower(): v for k, v in run.items()}
+        return {k: v for k, v in merged.items() if v is not None}
+
+    def read(self, spark: SparkSession, start: str | dict[int, int] | dt.datetime = "earliest", **options) -> DataFrame:
+        """Stream the topic from ``start`` (see :func:`read_topic`)."""
+        return read_topic(spark, self.path, self.schema, start, self.file_format, self.partition, self.offset, self.appended,
+                          self.options_of(options))

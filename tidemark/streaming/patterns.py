@@ -6,6 +6,10 @@ it, the first later pay decides the outcome: paid when it came within the
 limit, otherwise a timeout.  Deciding at the deadline rather than on the first
 pay seen keeps the result exact when lines arrive out of order within the
 watermark delay.  Pays are dropped once no create can still use them.
+
+A line whose deadline has passed when it comes is late: its create can't be
+decided any more, or every create that its pay could settle already is.  Late
+lines get an output of their own, so no line is lost without a record.
 """
 
 from __future__ import annotations
@@ -34,6 +38,7 @@ _EVENT = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("amount", T.StringType()),
     T.StructField("currency", T.StringType())])
 _COLS = [f.name for f in _EVENT.fields]
+LATE = "order_id string, status string, recv_seq long, ts_ms long, tx_id string"
 
 
 def _processor(within_ms: int):
@@ -49,6 +54,11 @@ def _processor(within_ms: int):
 
         def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
             new = pd.concat(list(rows))
+            late = new["ts_ms"] + within_ms <= timerValues.getCurrentWatermarkInMs()
+            lines = new[late]
+            tagged = pd.DataFrame({"order_id": key[0], "create_seq": lines["recv_seq"], "create_ms": lines["ts_ms"],
+                                   "outcome": "late " + lines["status"], "pay_ms": None, "tx_id": lines["tx_id"], "deadline_ms": None})
+            new = new[~late]
             known = {e[:2] + e[3:]: e for e in self._stored()}
             for rec in new[_COLS].itertuples(index=False, name=None):
                 rec = tuple(None if pd.isna(v) else v for v in rec)
@@ -60,8 +70,9 @@ def _processor(within_ms: int):
                 known[ident] = rec
                 # A create is decided at its deadline; a pay is dropped once it can match no create.
                 self.handle.registerTimer(rec[1] + within_ms)
-            self.events.put(list(known.values()))
-            yield pd.DataFrame(columns=OUTCOMES.fieldNames())
+            if known:
+                self.events.put(list(known.values()))
+            yield tagged
 
         def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
             t = expiredTimerInfo.getExpiryTimeInMs()
@@ -88,23 +99,27 @@ def _processor(within_ms: int):
 
 
 def payment_outcomes_stream(order_events: DataFrame, within_ms: int = 30_000, delay: str = "16 minutes") -> DataFrame:
-    """Streaming outcomes (paid or timeout) of every order creation; rows may arrive
-    out of order by up to ``delay``."""
+    """Streaming outcomes (paid or timeout) of every order creation, and late lines.
+
+    Lines may arrive out of order by up to ``delay``.  A late line comes back with
+    the outcome ``late create`` or ``late pay``, and its number and time as
+    ``create_seq`` and ``create_ms``.
+    """
     spark = order_events.sparkSession
     ship_package(spark)
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     e = (order_events.withColumn("status", lower_trim("status")).where(F.col("status").isin("create", "pay"))
          .select("order_id", "status", "ts_ms", "recv_seq", "tx_id", "user_id", F.col("amount").cast("string").alias("amount"),
                  "currency", F.timestamp_millis("ts_ms").alias("event_time"))
-         .withWatermark("event_time", delay))
+         .withWatermark("event_time", delay).drop("event_time"))  # without that column Spark filters no late rows
     return e.groupBy("order_id").transformWithStateInPandas(
         statefulProcessor=_processor(within_ms), outputStructType=OUTCOMES, outputMode="Append", timeMode="EventTime")
 
 
 def start_payment_timeouts(order_events: DataFrame, out_dir: str, checkpoint: str, within_ms: int = 30_000,
                            delay: str = "16 minutes", trigger: dict | None = None):
-    """Write paid orders and timeouts to separate outputs (``paid``, ``timeouts``),
-    each micro-batch under its batch id."""
+    """Write paid orders, timeouts and late lines to separate outputs (``paid``,
+    ``timeouts``, ``late``), each micro-batch under its batch id."""
     outcomes = payment_outcomes_stream(order_events, within_ms, delay)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -112,6 +127,10 @@ def start_payment_timeouts(order_events: DataFrame, out_dir: str, checkpoint: st
         for name, outcome in (("paid", "paid"), ("timeouts", "timeout")):
             batch.where(F.col("outcome") == outcome).write.mode("overwrite").parquet(
                 os.path.join(out_dir, name, f"batch_id={batch_id}"))
+        late = batch.where(F.col("outcome").startswith("late ")).select(
+            "order_id", F.substring("outcome", 6, 10).alias("status"), F.col("create_seq").alias("recv_seq"),
+            F.col("create_ms").alias("ts_ms"), "tx_id")
+        late.write.mode("overwrite").parquet(os.path.join(out_dir, "late", f"batch_id={batch_id}"))
         batch.unpersist()
 
     w = outcomes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write_batch)
@@ -124,3 +143,8 @@ def read_outcomes(spark, out_dir: str) -> DataFrame:
     parts = [spark.read.schema(OUTCOMES.add("batch_id", T.LongType())).parquet(os.path.join(out_dir, n))
              for n in ("paid", "timeouts")]
     return parts[0].unionByName(parts[1]).drop("batch_id")
+
+
+def read_late_lines(spark, out_dir: str) -> DataFrame:
+    """Order lines that came after their deadline had been decided."""
+    return spark.read.schema(LATE).parquet(os.path.join(out_dir, "late")).drop("batch_id")

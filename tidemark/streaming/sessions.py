@@ -1,22 +1,119 @@
-"""Streaming web sessions per logged-in user.
+"""Streaming web sessions per logged-in user, with late lines in an output of their own.
 
-Event-time session windows with a 30-minute gap: a session is written once,
-when the watermark passes its end (last hit + gap).  Distinct pages are the
-size of the session's set of URLs, since exact distinct counts are not
-available in streaming aggregations.
+Keyed state holds each user's open sessions.  A session is written once, when the
+watermark has passed its last hit by more than the gap.  A line that is older than
+the watermark might belong to a written session, so it goes to the late lines:
+sessions and late lines together account for every line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+import os
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tidemark.functions.columns import ms_to_ts
+from tidemark.session import ship_package
+from tidemark.streaming.state import ROCKSDB
+
+OPEN = T.StructType([T.StructField(n, T.LongType()) for n in ("first_ms", "last_ms", "hits")] + [T.StructField("urls", T.StringType())])
+TAGGED = "user_id long, first_ms long, last_ms long, hits long, pages long, late_url string"
+SESSIONS = "user_id bigint, session_start timestamp, session_end timestamp, hits bigint, pages bigint"
+LATE = "user_id bigint, event_time bigint, url string"
+
+
+def merge_sessions(sessions: list[tuple[int, int, int, set]], gap_ms: int) -> list[tuple[int, int, int, set]]:
+    """Sessions ``(first, last, hits, urls)`` with those at most ``gap_ms`` apart as one."""
+    out: list[tuple[int, int, int, set]] = []
+    for s in sorted(sessions, key=lambda s: s[:2]):
+        if out and s[0] - out[-1][1] <= gap_ms:
+            first, last, hits, urls = out.pop()
+            urls |= s[3]
+            s = first, max(last, s[1]), hits + s[2], urls
+        out.append(s)
+    return out
+
+
+def _processor(gap_ms: int):
+    from pyspark.sql.streaming.stateful_processor import StatefulProcessor
+
+    names = [c.split()[0] for c in TAGGED.split(", ")]
+
+    class Sessions(StatefulProcessor):
+        def init(self, handle) -> None:
+            self.handle, self.open = handle, handle.getListState("open", OPEN)
+
+        def _held(self) -> list[tuple[int, int, int, set]]:
+            return [(s[0], s[1], s[2], set(json.loads(s[3]))) for s in self.open.get()] if self.open.exists() else []
+
+        def _keep(self, sessions: list[tuple[int, int, int, set]]) -> None:
+            if sessions:
+                self.open.put([(*s[:3], json.dumps(sorted(s[3]))) for s in sessions])
+            else:
+                self.open.clear()
 
+        def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+            watermark, held, late = timerValues.getCurrentWatermarkInMs(), self._held(), []
+            for pdf in rows:
+                for at, url in zip(pdf["ms"].tolist(), pdf["url"]):
+                    if at < watermark:
+                        late.append((key[0], at, None, None, None, url))
+                    else:
+                        held.append((at, at, 1, {url}))
+                held = merge_sessions(held, gap_ms)
+            for s in held:
+                self.handle.registerTimer(s[1] + gap_ms + 1)
+            self._keep(held)
+            yield pd.DataFrame(late, columns=names)
 
-def user_sessions_stream(logs: DataFrame, gap: str = "30 minutes", delay: str = "10 minutes") -> DataFrame:
+        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+            now, held = expiredTimerInfo.getExpiryTimeInMs(), self._held()
+            done = [s for s in held if s[1] + gap_ms < now]
+            self._keep([s for s in held if s[1] + gap_ms >= now])
+            yield pd.DataFrame([(key[0], *s[:3], len(s[3]), None) for s in done], columns=names)
+
+        def close(self) -> None:
+            pass
+
+    return Sessions()
+
+
+def start_user_sessions(logs: DataFrame, out_dir: str, checkpoint: str, gap_ms: int = 1_800_000, delay: str = "10 minutes",
+                        trigger: dict | None = None):
+    """Write closed sessions to ``<out_dir>/sessions`` and late lines to ``<out_dir>/late``; returns the StreamingQuery."""
+    spark = logs.sparkSession
+    ship_package(spark)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    # Without the watermarked column Spark filters no late rows, and the state sees them.
     hits = (logs.where(F.col("user_id").isNotNull())
-                .select("user_id", "url", F.timestamp_millis("event_time").alias("event_ts"))
-                .withWatermark("event_ts", delay))
-    s = hits.groupBy(F.session_window("event_ts", gap), "user_id").agg(
-        F.count(F.lit(1)).alias("hits"), F.size(F.collect_set("url")).cast("long").alias("pages"))
-    return s.select("user_id", F.col("session_window.start").alias("session_start"),
-                    F.col("session_window.end").alias("session_end"), "hits", "pages")
+            .select("user_id", "url", F.col("event_time").alias("ms"), F.timestamp_millis("event_time").alias("at"))
+            .withWatermark("at", delay).drop("at"))
+    tagged = hits.groupBy("user_id").transformWithStateInPandas(
+        statefulProcessor=_processor(gap_ms), outputStructType=TAGGED, outputMode="Append", timeMode="EventTime")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # the keyed state is worked through once for both outputs
+        closed = batch.where(F.col("hits").isNotNull()).select(
+            "user_id", ms_to_ts("first_ms").alias("session_start"), ms_to_ts(F.col("last_ms") + gap_ms).alias("session_end"), "hits", "pages")
+        late = batch.where(F.col("hits").isNull()).select("user_id", F.col("first_ms").alias("event_time"), F.col("late_url").alias("url"))
+        for name, rows in (("sessions", closed), ("late", late)):
+            rows.write.mode("overwrite").parquet(os.path.join(out_dir, name, f"batch_id={batch_id}"))
+        batch.unpersist()
+
+    w = tagged.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    if trigger:
+        w = w.trigger(**trigger)
+    return w.start()
+
+
+def read_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(SESSIONS).parquet(os.path.join(out_dir, "sessions")).drop("batch_id")
+
+
+def read_late_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(LATE).parquet(os.path.join(out_dir, "late")).drop("batch_id")
