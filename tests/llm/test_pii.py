@@ -1,4 +1,5 @@
 import re
+import time
 
 from tidemark.llm import pii
 
@@ -45,5 +46,26 @@ def test_validators_and_context(spark):
     assert [got[i] for i in range(6)] == [[("iban", 5, 32)], [], [("short_card", 8, 23)], [], [("local_phone", 5, 17)], []]
 
 
+def test_context_words_are_whole_words_and_secrets_are_random(spark):
+    # All keys here are made up for this test.
+    key = "9f3b62c8e07d415aa6b1d0c94e5f7382"
+    texts = ["grand hotel 555-123-4567", "Tel. 555-123-4567", "telephone: 555-123-4567", f'token = "{key}"', f"api_key: {key}", f"commit {key}",
+             "password = changechangechange", "AKIA" + "Q7ZT2M9XKD4VB6NE", "SECRET=" + "x" * 40]
+    got = _spans(spark, texts)
+    assert [[s[0] for s in got[i]] for i in range(9)] == [[], ["local_phone"], ["local_phone"], ["secret"], ["secret"], [], [], ["secret"], []]
+    assert got[3] == [("secret", 9, 41)]
+
+
+def test_many_matches_keep_their_places_in_linear_time(spark):
+    seconds = []
+    for n in (8000, 32000):
+        text = " ".join(f"é{i} ab{i}@mail.example" for i in range(n))
+        started = time.monotonic()
+        got = _spans(spark, [text])[0]
+        seconds.append(time.monotonic() - started)
+        assert got == [("email", m.start(), m.end()) for m in re.finditer(PLAIN["email"][0], text)]
+    assert seconds[1] < 8 * seconds[0] + 2
+
+
 def test_no_rows(spark):
     assert pii.find_personal_data(documents(spark, ["a"]).limit(0)).count() == 0
