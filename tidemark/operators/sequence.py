@@ -114,14 +114,20 @@ _AGG = {"sum": F.sum, "max": F.max, "min": F.min, "count": F.count}
 
 
 def with_running(df: DataFrame, keys: Sequence[str], order: Sequence, aggs: Sequence[tuple],
-                 chunk=None, exclusive: bool = False) -> DataFrame:
+                 chunk=None, exclusive: bool = False, ties: bool = False) -> DataFrame:
     """Add running (cumulative) aggregates per key along ``order``.
 
     ``aggs`` holds ``(name, kind, column)`` with kind in sum, count, max, min;
     count with column None counts rows.  The frame includes the current row,
-    or stops just before it when ``exclusive``.
+    or stops just before it when ``exclusive``.  With ``ties``, rows of equal
+    ``order`` share one value, as in a range frame: all of them count for each, or
+    none when ``exclusive``, which then takes a single number to order by.  ``chunk``
+    must not part rows of equal order.
     """
     end = -1 if exclusive else Window.currentRow
+
+    def frame(w):
+        return (w.rangeBetween if ties else w.rowsBetween)(Window.unboundedPreceding, end)
     sort = _sort_exprs(order, reverse=False)
 
     def expr(kind, c):
@@ -130,11 +136,11 @@ def with_running(df: DataFrame, keys: Sequence[str], order: Sequence, aggs: Sequ
         return _AGG[kind](col(c))
 
     if chunk is None:
-        w = Window.partitionBy(*keys).orderBy(*sort).rowsBetween(Window.unboundedPreceding, end)
+        w = frame(Window.partitionBy(*keys).orderBy(*sort))
         return df.select("*", *[expr(k, c).over(w).alias(name) for name, k, c in aggs])
 
     base = _prepare(df, keys, chunk)
-    w = Window.partitionBy("_tm_g").orderBy(*sort).rowsBetween(Window.unboundedPreceding, end)
+    w = frame(Window.partitionBy("_tm_g").orderBy(*sort))
     within = base.select("*", *[expr(k, c).over(w).alias(f"_tm_w_{name}") for name, k, c in aggs])
     # Chunk totals by a partial aggregate over the input, then carried over earlier chunks.
     totals = base.groupBy("_tm_g").agg(*[expr(k, c).alias(f"_tm_t_{name}") for name, k, c in aggs])
@@ -161,6 +167,21 @@ def with_running(df: DataFrame, keys: Sequence[str], order: Sequence, aggs: Sequ
     return joined.select(*df.columns, *outs)
 
 
+def with_recent(df: DataFrame, keys: Sequence[str], ms: str, range_ms: int, aggs: dict[str, Column], chunk_ms: int) -> DataFrame:
+    """Add aggregates over the rows of a key that are at most ``range_ms`` older than each row, or equally old.
+
+    Rows are windowed per key and chunk of time; rows near a chunk's end also go
+    to the next chunk as context, so each chunk stands alone.
+    """
+    width = max(chunk_ms, 2 * range_ms)
+    own = df.withColumn("_tm_c", time_chunk(ms, width)).withColumn("_tm_own", F.lit(True))
+    context = (own.where(F.col(ms) >= (F.col("_tm_c") + 1) * F.lit(width) - F.lit(range_ms))
+               .withColumn("_tm_c", F.col("_tm_c") + 1).withColumn("_tm_own", F.lit(False)))
+    w = Window.partitionBy(*keys, "_tm_c").orderBy(ms).rangeBetween(-range_ms, 0)
+    x = own.unionByName(context).select("*", *[a.over(w).alias(name) for name, a in aggs.items()])
+    return x.where("_tm_own").drop("_tm_own", "_tm_c")
+
+
 def positions(df: DataFrame, group_cols: Sequence[str], order: Sequence, name: str = "position",
               num_partitions: int | None = None) -> DataFrame:
     """Consecutive 1-based positions per group along a total ``order``.

@@ -91,44 +91,60 @@ def counters(df: DataFrame, key: Sequence[str], delta: Column) -> DataFrame:
     return df.groupBy(*key).agg(F.sum(delta).alias("value"))
 
 
-def _pairwise_intersections(group: str, group_type):
-    """Per bucket: popcounts of the AND of every pair of group bitmaps (vectorized)."""
+BLOCK_GROUPS = 64
+
+
+def _block_intersections(group: str):
+    """Popcounts of the AND of bitmap pairs: those of one block with each other, or of one block with another."""
     import numpy as np
     import pandas as pd
 
-    def run(pdf: "pd.DataFrame") -> "pd.DataFrame":
+    def run(key: tuple, pdf: "pd.DataFrame") -> "pd.DataFrame":
         pdf = pdf.sort_values(group)
-        groups = pdf[group].to_numpy()
+        names, block = pdf[group].to_numpy(), pdf["_own"].to_numpy()
         bits = np.stack([np.frombuffer(b, dtype=np.uint64) for b in pdf["_bm"]])
         a, b, c = [], [], []
-        for i in range(len(groups) - 1):
-            counts = np.bitwise_count(bits[i + 1:] & bits[i]).sum(axis=1)
+        for i in range(len(names)):
+            # With two blocks, only pairs across them count; each block has a task for its own pairs.
+            later = np.arange(i + 1, len(names))
+            later = later if key[1] == key[2] else later[block[i + 1:] != block[i]]
+            counts = np.bitwise_count(bits[later] & bits[i]).sum(axis=1)
             hit = np.nonzero(counts)[0]
-            a.extend([groups[i]] * len(hit))
-            b.extend(groups[i + 1 + hit])
+            a.extend([names[i]] * len(hit))
+            b.extend(names[later[hit]])
             c.extend(counts[hit].astype("int64"))
         return pd.DataFrame({"group_a": a, "group_b": b, "_c": c})
     return run
 
 
-def bitmap_overlap(df: DataFrame, group: str, member: str) -> DataFrame:
-    """Audience overlap between groups, counted by bitmap intersection.
+def block_overlaps(df: DataFrame, group: str, member: str, block_groups: int = BLOCK_GROUPS) -> tuple[DataFrame, DataFrame]:
+    """Bitmaps of each group's members, and how many members pairs of groups share in each bucket of members.
 
-    Members become bit positions in 32768-wide buckets, and each (group, bucket)
-    holds one bitmap.  Per bucket, all pairs of group bitmaps are intersected
-    at once in a vectorized pandas function: a bucket's input is one bitmap per
-    group, so its size is bounded by the number of groups, never by the rows
-    or by how many groups one member touches.  Bucket counts are then summed
-    per pair.
+    Groups are dealt to blocks of about ``block_groups``, and every pair of blocks is
+    a task of its own, which emits at most the pairs between its two blocks.
     """
     from pyspark.sql import types as T
     bm = (df.select(group, F.bitmap_bucket_number(member).alias("_b"), F.bitmap_bit_position(member).alias("_p"))
             .groupBy(group, "_b").agg(F.bitmap_construct_agg("_p").alias("_bm")))
-    gtype = df.schema[group].dataType
-    schema = T.StructType([T.StructField("group_a", gtype), T.StructField("group_b", gtype),
+    schema = T.StructType([T.StructField("group_a", df.schema[group].dataType), T.StructField("group_b", df.schema[group].dataType),
                            T.StructField("_c", T.LongType())])
     ship_package(df.sparkSession)
-    per_bucket = bm.groupBy("_b").applyInPandas(_pairwise_intersections(group, gtype), schema)
+    blocks = -(-df.select(group).distinct().count() // block_groups) or 1
+    own = F.pmod(F.xxhash64(group), F.lit(blocks)).cast("int")
+    dealt = (bm.withColumn("_own", own).withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+             .withColumns({"_lo": F.least("_own", "_other"), "_hi": F.greatest("_own", "_other")}).drop("_other"))
+    return bm, dealt.groupBy("_b", "_lo", "_hi").applyInPandas(_block_intersections(group), schema)
+
+
+def bitmap_overlap(df: DataFrame, group: str, member: str, block_groups: int = BLOCK_GROUPS) -> DataFrame:
+    """Audience overlap between groups, counted by bitmap intersection.
+
+    Members become bit positions in 32768-wide buckets, and each (group, bucket)
+    holds one bitmap, whatever the number of rows.  Pairs of bitmaps are
+    intersected block by block (:func:`block_overlaps`), and the buckets' counts
+    are summed per pair.
+    """
+    bm, per_bucket = block_overlaps(df, group, member, block_groups)
     both = per_bucket.groupBy("group_a", "group_b").agg(F.sum("_c").alias("both"))
     sizes = bm.groupBy(group).agg(F.sum(F.bitmap_count("_bm")).alias("_n"))
     sa, sb = sizes.alias("sa"), sizes.alias("sb")

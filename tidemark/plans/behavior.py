@@ -90,21 +90,18 @@ FROM r WHERE rank <= 3
 def cumulative_daily_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cumulating windows from UTC midnight growing by one hour up to a day.
 
-    One aggregate per (day, user) gives the user's first hour and rows per hour,
-    one per day adds them up.  The 24 window ends of a day are running sums of
-    those figures, so hours without rows still produce their window.
+    Rows are counted per (day, user, hour) and marked in the user's first hour of
+    the day.  Added up per (day, hour), each hour's rows and new users count in all
+    windows that end after it, so hours without rows still produce their window.
     """
     b = behavior_once(_behavior(spark, base_dir)).where(F.col("ts_ms").isNotNull())
-    b = b.select("user_id", floor_to("ts_ms", DAY_MS).alias("day"),
-                 F.floor((F.col("ts_ms") - floor_to("ts_ms", DAY_MS)) / F.lit(HOUR_MS)).cast("int").alias("h"))
-    hours = range(24)
-    per_user = b.groupBy("day", "user_id").agg(F.min("h").alias("first"), *[F.count_if(F.col("h") == h).alias(f"n{h}") for h in hours])
-    known = F.col("user_id").isNotNull()
-    days = per_user.groupBy("day").agg(*[F.sum(f"n{h}").alias(f"n{h}") for h in hours],
-                                       *[F.count_if(known & (F.col("first") <= h)).alias(f"u{h}") for h in hours])
-    ends = F.array(*[F.struct(F.lit(h).alias("h"), sum((F.col(f"n{i}") for i in range(h)), F.col(f"n{h}")).alias("rows"),
-                              F.col(f"u{h}").alias("users")) for h in hours])
-    return (days.select("day", F.inline(ends)).where(F.col("rows") > 0)
+    day = floor_to("ts_ms", DAY_MS)
+    b = b.select("user_id", day.alias("day"), F.floor((F.col("ts_ms") - day) / F.lit(HOUR_MS)).cast("int").alias("h"))
+    per_user = b.groupBy("day", "user_id", "h").agg(F.count(F.lit(1)).alias("n"))
+    new = F.col("user_id").isNotNull() & (F.col("h") == F.min("h").over(Window.partitionBy("day", "user_id")))
+    hours = per_user.withColumn("new", new).groupBy("day", "h").agg(F.sum("n").alias("rows"), F.count_if("new").alias("users"))
+    ends = hours.select("day", F.explode(F.sequence("h", F.lit(23))).alias("h"), "rows", "users")
+    return (ends.groupBy("day", "h").agg(F.sum("rows").alias("rows"), F.sum("users").alias("users"))
                 .select(ms_to_ts("day").alias("window_start"),
                         ms_to_ts(F.col("day") + (F.col("h") + 1) * F.lit(HOUR_MS)).alias("window_end"),
                         F.col("rows").cast("long"), F.col("users").cast("long")))

@@ -11,11 +11,12 @@ from tidemark.functions.columns import DAY_MS, HOUR_MS, lower_trim, upper_trim,
 from tidemark.operators.changes import aggregate_changelog
 from tidemark.operators.joins import asof_join, interval_join
 from tidemark.operators.patterns import first_following, next_rows
-from tidemark.operators.sequence import chunk_width, time_chunk, with_running
+from tidemark.operators.sequence import chunk_width, time_chunk, with_recent, with_running
 from tidemark.session import new_work_dir, written
 from tidemark.sinks import topic
-from tidemark.sources.feeds import behavior_once, orders_once, payments
-from tidemark.sources.tables import read_table
+from tidemark.sources.feeds import behavior_once, orders_once, payments, with_status
+from tidemark.sources.tables import SCHEMAS, read_table, table_path
+from tidemark.sources.topic import read_topic, taken_in
 
 
 def _orders(spark, base_dir):
@@ -563,3 +564,59 @@ def order_pay_latency_percentiles(spark: SparkSession, base_dir: str, accuracy:
         F.percentile_approx("delay_ms", [0.5, 0.9, 0.99], accuracy).alias("_p"))
     return g.select("day", "currency", "pays", F.col("_p")[0].alias("p50_ms"), F.col("_p")[1].alias("p90_ms"),
                     F.col("_p")[2].alias("p99_ms"))
+
+
+def risk_features(order_events: DataFrame, logins: DataFrame, minute_ms: int = 60_000) -> DataFrame:
+    """For every payment, what its user had done by then: earlier payments, payments within a minute, failed logins.
+
+    Payments of equal time don't count as earlier than each other.  Failed logins
+    are those since the last success.
+    """
+    spark = order_events.sparkSession
+    chunk = lambda c: time_chunk(c, chunk_width(spark, HOUR_MS))
+    pays = orders_once(with_status(order_events).where("status = 'pay'")).select("recv_seq", "user_id", "ts_ms", "amount")
+    known = pays.where(F.col("user_id").isNotNull())
+    tried = logins.select(F.col("user_id").alias("user"), F.col("event_ms").alias("ms"), "recv_seq", F.lit(0).alias("pay"),
+                          lower_trim("login_status").alias("status")).where(F.col("status").isin("fail", "success"))
+    paid = known.select(F.col("user_id").cast("string").alias("user"), F.col("ts_ms").alias("ms"), "recv_seq", F.lit(1).alias("pay"),
+                        F.lit("pay").alias("status"), "user_id", "amount")
+    both = tried.unionByName(paid, allowMissingColumns=True).withColumn("fail", (F.col("status") == "fail").cast("long"))
+    order = ["ms", "pay", "recv_seq"]
+    fails = with_running(both, ["user"], order, [("fails", "sum", "fail")], chunk=chunk("ms"))
+    fails = fails.withColumn("settled", F.when(F.col("status") == "success", F.col("fails")))
+    since = with_running(fails, ["user"], order, [("before", "max", "settled")], chunk=chunk("ms")).where("pay = 1").select(
+        "recv_seq", "user_id", F.col("ms").alias("ts_ms"), "amount",
+        (F.col("fails") - F.coalesce("before", F.lit(0))).cast("long").alias("failed_logins"))
+    earlier = with_running(since, ["user_id"], ["ts_ms"], [("earlier", "count", None), ("highest_earlier", "max", "amount")],
+                           chunk=chunk("ts_ms"), exclusive=True, ties=True)
+    full = with_recent(earlier, ["user_id"], "ts_ms", minute_ms - 1, {"last_minute": F.count(F.lit(1))}, chunk_width(spark, HOUR_MS))
+    columns = ["recv_seq", "user_id", "ts_ms", "amount", "earlier", "highest_earlier", "last_minute", "failed_logins"]
+    unknown = pays.where(F.col("user_id").isNull()).withColumns({
+        "earlier": F.lit(0).cast("long"), "highest_earlier": F.lit(None).cast("decimal(12,2)"), "last_minute": F.lit(1).cast("long"),
+        "failed_logins": F.lit(0).cast("long")})
+    return full.select(*columns).unionByName(unknown.select(*columns))
+
+
+def payment_risk_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Facts about each payment's user as they stood at that moment, for a fraud check.
+
+    Both feeds are taken in as streams to their end before they are combined, so
+    the slower one loses nothing.
+    """
+    feeds = [taken_in(read_topic(spark, table_path(base_dir, n), SCHEMAS[n]), n) for n in ("order_events", "logins")]
+    return risk_features(*feeds)
+
+
+PAYMENT_RISK_FEATURES_SQL = """
+WITH p AS (SELECT min(recv_seq) AS recv_seq, user_id, ts_ms, amount FROM order_events WHERE lower(trim(status)) = 'pay'
+           GROUP BY order_id, user_id, tx_id, amount, currency, ts_ms),
+l AS (SELECT user_id, event_ms, recv_seq, lower(trim(login_status)) AS s FROM logins WHERE lower(trim(login_status)) IN ('fail', 'success')),
+e AS (SELECT p.recv_seq, count(*) FILTER (WHERE q.ts_ms < p.ts_ms) AS earlier, max(q.amount) FILTER (WHERE q.ts_ms < p.ts_ms) AS highest,
+             count(*) FILTER (WHERE q.ts_ms BETWEEN p.ts_ms - 59999 AND p.ts_ms) AS recent
+      FROM p JOIN p q ON q.user_id = p.user_id GROUP BY p.recv_seq),
+f AS (SELECT p.recv_seq, list(s ORDER BY event_ms DESC, l.recv_seq DESC) AS tried
+      FROM p JOIN l ON l.user_id = CAST(p.user_id AS VARCHAR) AND l.event_ms <= p.ts_ms GROUP BY p.recv_seq)
+SELECT recv_seq, user_id, ts_ms, amount, coalesce(earlier, 0) AS earlier, highest AS highest_earlier, coalesce(recent, 1) AS last_minute,
+       coalesce(CASE WHEN list_contains(tried, 'success') THEN list_position(tried, 'success') - 1 ELSE len(tried) END, 0) AS failed_logins
+FROM p LEFT JOIN e USING (recv_seq) LEFT JOIN f USING (recv_seq)
+"""

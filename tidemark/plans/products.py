@@ -83,8 +83,12 @@ def _applied(spark, base_dir):
 
 
 def apply_product_mutations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The product table after applying the mutation requests in order, written as a new table."""
-    table, _ = _applied(spark, base_dir)
+    """The product table after applying the mutation requests in order, written as a new table.
+
+    Requests that can't be applied go to an error table with their reason.
+    """
+    table, rejected = _applied(spark, base_dir)
+    written(rejected.select("mutation_seq", "item_id", "op", "reason"), "rejected_mutations")
     return written(table.select("item_id", "category_id", "title", "brand", "price", "updated_at"), "products")
 
 

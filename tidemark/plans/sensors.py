@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import HOUR_MS, MINUTE_MS, digits_to_long, floor_to, int_text, ms_to_ts
 from tidemark.operators.alerts import debounce_firings, delta_firings, rising_alerts
 from tidemark.operators.sequence import chunk_width, time_chunk, with_lags, with_running
+from tidemark.session import new_work_dir
 from tidemark.sources.feeds import valid_readings
 from tidemark.sources.tables import read_table
 
@@ -27,15 +30,23 @@ def _hour(spark):
 
 
 def parse_sensor_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw sensor lines as typed readings, with a reason for each line that does not parse."""
+    """Raw sensor lines as typed readings, with a reason for each line that does not parse.
+
+    Valid readings are written to a typed table and invalid lines to a quarantine
+    table; the result lists both.
+    """
     s = read_table(spark, base_dir, "sensor_readings")
     ts, temp = digits_to_long("ts"), int_text("temperature")
+    folder = new_work_dir(spark, "readings")
+    typed, quarantine = os.path.join(folder, "typed"), os.path.join(folder, "quarantine")
     parsed = s.select("recv_seq", "sensor_id", ts.alias("ts_ms"), temp.alias("temperature"),
                       (ts.isNotNull() & temp.isNotNull()).alias("valid"),
                       F.when(ts.isNull(), "bad_ts").when(temp.isNull(), "bad_temperature").alias("reason"))
-    # Valid and invalid line counts are job metrics, collected by whichever action runs the job.
-    return parsed.observe("sensor_parse", F.count_if(F.col("valid")).alias("valid_rows"),
-                          F.count_if(~F.col("valid")).alias("invalid_rows"))
+    write_parsed_readings(parsed, typed, quarantine)
+    good = spark.read.schema(parsed.drop("valid", "reason").schema).parquet(typed)
+    bad = spark.read.schema(parsed.drop("valid").schema).parquet(quarantine)
+    both = good.withColumns({"valid": F.lit(True), "reason": F.lit(None).cast("string")}).unionByName(bad.withColumn("valid", F.lit(False)))
+    return both.select(parsed.columns)
 
 
 def write_parsed_readings(parsed: DataFrame, typed_path: str, quarantine_path: str) -> dict:

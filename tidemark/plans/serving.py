@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import DAY_MS, csv_field, lower_trim, ms_to_ts, upper_trim
 from tidemark.operators import serving
 from tidemark.operators.sequence import chunk_width, time_chunk
+from tidemark.session import new_work_dir
+from tidemark.sinks.batched import FolderCollector, deliver_in_batches
 from tidemark.sources.feeds import behavior_once, orders_once, payments
 from tidemark.sources.tables import read_table
 
@@ -134,9 +137,16 @@ def _touches(spark, base_dir):
 
 
 def user_last_item(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Last item each user touched, as absolute key-value pairs."""
-    return serving.latest_values(_touches(spark, base_dir), ["user_id"], ["item_id", "ts_ms"],
-                                 ["ts_ms", "src_partition", "src_offset"])
+    """Last item each user touched, delivered to a key-value store in batches of absolute values.
+
+    The store keeps its batches in the job's work folder.  A value sent again
+    after a failure is the same, so keys are read back once.
+    """
+    latest = serving.latest_values(_touches(spark, base_dir), ["user_id"], ["item_id", "ts_ms"],
+                                   ["ts_ms", "src_partition", "src_offset"])
+    store = os.path.join(new_work_dir(spark, "last_items"), "store")
+    deliver_in_batches(latest, lambda: FolderCollector(store), lambda r: r.asDict(), batch_size=1000)
+    return spark.read.schema("user_id long, item_id long, ts_ms long").json(store).dropDuplicates(["user_id"])
 
 
 USER_LAST_ITEM_SQL = """

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.columns import HOUR_MS, MINUTE_MS, long_to_ipv4, ms_to_ts
 from tidemark.operators.alerts import ttl_runs
+from tidemark.operators.resources import fetch_many
 from tidemark.operators.sequence import chunk_width, positions, time_chunk, with_running, with_segments
 from tidemark.operators.windows import hop_windows
 from tidemark.session import written
@@ -225,3 +229,22 @@ SELECT epoch_ms(bw.ws) AS window_start, bw.user_id, bw.src_partition, bw.src_off
        epoch_ms(lw.event_time) AS log_time, lw.url
 FROM bw JOIN lw ON lw.user_id = bw.user_id AND lw.ws = bw.ws
 """
+
+
+STORED_TITLE = T.StructType([T.StructField("title", T.StringType())])
+
+
+def item_page_report(logs: DataFrame, open_store: Callable, batch_size: int = 500) -> DataFrame:
+    """Hits and visitors of each product's page, with the title that the key-value store holds.
+
+    ``open_store`` gives a client as :func:`tidemark.operators.resources.fetch_many` takes it.
+    """
+    parts = F.filter(F.split(F.substring_index("url", "?", 1), "/"), lambda p: p != "")
+    number = F.try_element_at(parts, F.lit(2))
+    item = F.when(number.rlike("^[0-9]+$"), number.try_cast("long"))
+    hits = logs.where(F.lower(F.try_element_at(parts, F.lit(1))) == "item").select(item.alias("item_id"), "user_id").where("item_id is not null")
+    # Per user first, so that no task gets all lines of a popular item.
+    per_user = hits.groupBy("item_id", "user_id").agg(F.count("*").alias("n"))
+    pages = written(per_user.groupBy("item_id").agg(F.sum("n").alias("hits"), F.count("user_id").alias("visitors")), "item_pages")
+    titles = fetch_many(pages.select("item_id"), "item_id", open_store, STORED_TITLE, batch_size)
+    return pages.join(titles, "item_id").select("item_id", "hits", "visitors", "known", "title")

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.session import new_work_dir
+
 
 def offsets_at(messages: DataFrame, time: dt.datetime, partition: str = "src_partition", offset: str = "src_offset",
                appended: str = "ingest_ts") -> dict[int, int]:
@@ -75,3 +77,12 @@ class Topic:
         """Stream the topic from ``start`` (see :func:`read_topic`)."""
         return read_topic(spark, self.path, self.schema, start, self.file_format, self.partition, self.offset, self.appended,
                           self.options_of(options))
+
+
+def taken_in(stream: DataFrame, name: str) -> DataFrame:
+    """All rows that ``stream`` has now, written to a table by a streaming query that ends with them."""
+    spark = stream.sparkSession
+    folder = new_work_dir(spark, name)
+    (stream.writeStream.format("parquet").option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
+     .start(f"{folder}/rows").awaitTermination())
+    return spark.read.schema(stream.schema).parquet(f"{folder}/rows")
