@@ -16,7 +16,7 @@ def _best(text, notices, least):
     for name, notice in notices:
         own = re.findall(r"[^\W_]+", notice.lower())
         want = {f"{a} {b}" for a, b in zip(own, own[1:])}
-        for i in range(len(pairs)):
+        for i in [i for i, p in enumerate(pairs) if p in want]:
             window = set(pairs[i:i + len(own) - 1])
             dice = 2 * len(window & want) / (len(window) + len(want))
             if dice >= least:

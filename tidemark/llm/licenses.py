@@ -3,14 +3,13 @@
 A notice may stand anywhere in a text, run over line breaks and differ a little
 from its template.  So windows of words as long as the template are compared with
 it, starting wherever one of its word pairs occurs.  Sizes bound the work: a
-window similar enough lacks at most a few of the template's words, so a text
-without any of the template's longest words can't hold the notice.
+window similar enough lacks at most so many of the template's words, so texts
+that lack more can't hold the notice.
 """
 
 from __future__ import annotations
 
 import re
-from functools import reduce
 
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame
@@ -60,8 +59,8 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
 
 
-def _templates(notices: tuple[tuple[str, str], ...], least: float) -> list[tuple[int, str, int, list[str], list[str]]]:
-    """Number, licence, number of words, distinct word pairs, and the words of which a similar window has at least one."""
+def _templates(notices: tuple[tuple[str, str], ...], least: float) -> list[tuple[int, str, int, list[str], set[str], int]]:
+    """Number, licence, number of words, distinct word pairs, distinct words, and how many of these a similar window has at least."""
     out = []
     for i, (name, notice) in enumerate(notices):
         words = re.findall(r"[^\W_]+", notice.lower())
@@ -69,7 +68,8 @@ def _templates(notices: tuple[tuple[str, str], ...], least: float) -> list[tuple
         # A window with n of the template's p pairs has n pairs or more, so its similarity is at most 2 n / (n + p).
         missing = int(len(pairs) * (1 - least / (2 - least)) + 1e-9)
         if pairs:
-            out.append((i, name, len(words), pairs, sorted(set(words), key=lambda w: (-len(w), w))[:missing + 1]))
+            # Each missing word but the first also lacks the pair that it ends.
+            out.append((i, name, len(words), pairs, set(words), len(set(words)) - missing - 1))
     return out
 
 
@@ -83,11 +83,16 @@ def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
     ``notices`` is a fixed list and small enough to send to every task.
     """
     known = _templates(notices, least)
-    low = F.lower("text")
-    holds = {w: F.contains(low, F.lit(w)) for t in known for w in t[4]}
-    possible = F.array_compact(F.array(*[F.when(reduce(Column.__or__, [holds[w] for w in t[4]]), F.lit(t[0])) for t in known]))
+    every = F.array(*map(F.lit, sorted(set().union(*(t[4] for t in known))))).cast("array<string>")
+
+    def possible(present: Column) -> Column:
+        enough = [F.when(F.size(F.array_intersect(present, F.array(*map(F.lit, sorted(t[4]))))) >= t[5], F.lit(t[0])) for t in known]
+        return F.array_compact(F.array(*enough)).cast("array<int>")
+
+    present = F.array_intersect(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), every)
     table = F.broadcast(docs.sparkSession.createDataFrame([t[:4] for t in known], TEMPLATE))
-    few = docs.where(reduce(Column.__or__, holds.values(), F.lit(False))).select("doc_id", "text", F.explode(possible).alias("id"))
+    # A lambda's argument is computed once, however often it is used.
+    few = docs.select("doc_id", "text", F.explode(F.flatten(F.transform(F.array(present), possible))).alias("id"))
 
     def matches(words: Column) -> Column:
         """The best window of each line where one starts; the words come with their lines."""
