@@ -90,21 +90,22 @@ FROM r WHERE rank <= 3
 def cumulative_daily_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cumulating windows from UTC midnight growing by one hour up to a day.
 
-    Rows are counted per (day, user, hour) and marked in the user's first hour of
-    the day.  Added up per (day, hour), each hour's rows and new users count in all
-    windows that end after it, so hours without rows still produce their window.
+    One aggregate per (day, user) gives the user's first hour and rows per hour.
+    Each user then adds one row to each of the day's 24 windows, and these are
+    summed, so hours without rows still produce their window.
     """
     b = behavior_once(_behavior(spark, base_dir)).where(F.col("ts_ms").isNotNull())
     day = floor_to("ts_ms", DAY_MS)
     b = b.select("user_id", day.alias("day"), F.floor((F.col("ts_ms") - day) / F.lit(HOUR_MS)).cast("int").alias("h"))
-    per_user = b.groupBy("day", "user_id", "h").agg(F.count(F.lit(1)).alias("n"))
-    new = F.col("user_id").isNotNull() & (F.col("h") == F.min("h").over(Window.partitionBy("day", "user_id")))
-    hours = per_user.withColumn("new", new).groupBy("day", "h").agg(F.sum("n").alias("rows"), F.count_if("new").alias("users"))
-    ends = hours.select("day", F.explode(F.sequence("h", F.lit(23))).alias("h"), "rows", "users")
-    return (ends.groupBy("day", "h").agg(F.sum("rows").alias("rows"), F.sum("users").alias("users"))
-                .select(ms_to_ts("day").alias("window_start"),
-                        ms_to_ts(F.col("day") + (F.col("h") + 1) * F.lit(HOUR_MS)).alias("window_end"),
-                        F.col("rows").cast("long"), F.col("users").cast("long")))
+    per_user = b.groupBy("day", "user_id").agg(F.min("h").alias("first"), *[F.count_if(F.col("h") == h).alias(f"n{h}") for h in range(24)])
+    # Running totals of the 24 counts, as an array.
+    upto = F.aggregate(F.array(*[F.col(f"n{h}") for h in range(24)]), F.array().cast("array<bigint>"),
+                       lambda done, n: F.array_append(done, n + F.coalesce(F.try_element_at(done, F.lit(-1)), F.lit(0))))
+    known = F.col("user_id").isNotNull()
+    ends = per_user.select("day", known.alias("known"), "first", F.posexplode(upto).alias("h", "n")).where("n > 0")
+    days = ends.groupBy("day", "h").agg(F.sum("n").alias("rows"), F.count_if(F.col("known") & (F.col("first") <= F.col("h"))).alias("users"))
+    return days.select(ms_to_ts("day").alias("window_start"), ms_to_ts(F.col("day") + (F.col("h") + 1) * F.lit(HOUR_MS)).alias("window_end"),
+                       F.col("rows").cast("long"), F.col("users").cast("long"))
 
 
 CUMULATIVE_DAILY_TRAFFIC_SQL = """
