@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of the library relies on: UTC for date rendering, AQE for
@@ -76,6 +78,14 @@ def written(df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> Dat
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def send_by_value(module: str) -> None:
+    """Let Python processes that Spark starts beside its driver run a module's functions without importing it.
+
+    Streaming state and stream sources and sinks have such processes, which don't see shipped packages.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
-from tidemark.session import ship_package
+from tidemark.session import send_by_value, ship_package
 
 
 def _deliver_partition(rows: Iterable, connect: Callable, to_event: Callable, batch_size: int,
@@ -126,3 +126,6 @@ class FolderCollector:
 
     def close(self):
         pass
+
+
+send_by_value(__name__)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.session import ship_package, written
+from tidemark.session import send_by_value, ship_package, written
 
 _FETCHED = T.StructType([T.StructField("url", T.StringType()), T.StructField("body", T.StringType()),
                          T.StructField("error", T.StringType())])
@@ -70,3 +70,6 @@ def poll_json(requests: DataFrame, schema: T.StructType, is_array: bool = True,
     The bodies are written first, so that every endpoint is asked once.
     """
     return decode_json_rows(written(fetch_bodies(requests, **fetch_args), "bodies"), schema, is_array)
+
+
+send_by_value(__name__)

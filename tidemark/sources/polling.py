@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.session import ship_package
+from tidemark.session import send_by_value, ship_package
 from tidemark.sources.http import http_get
 
 POLLS = "url string, polled_ms long, body string, error string"
@@ -102,3 +102,6 @@ def read_polled(spark: SparkSession, out: str, schema: T.StructType, key: list[s
     rows = spark.read.schema(T.StructType([T.StructField("polled_ms", T.LongType()), *schema.fields])).parquet(out)
     first = rows.groupBy(*key).agg(F.min_by(F.struct("polled_ms", *names), "polled_ms").alias("r"))
     return first.select(*[F.col(f"r.{c}").alias(c) for c in [*names, "polled_ms"]])
+
+
+send_by_value(__name__)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.session import send_by_value
 from tidemark.sinks.batched import deliver_stream
 from tidemark.streaming.copies import first_copies
 
@@ -29,3 +30,6 @@ def forward_changes(messages: DataFrame, connect: Callable, checkpoint: str, bat
 def read_mirror(spark: SparkSession, folder: str) -> DataFrame:
     """Events that a :class:`~tidemark.sinks.batched.FolderCollector` holds, those sent again counted once."""
     return spark.read.schema(EVENT).json(folder).dropDuplicates(POSITION)
+
+
+send_by_value(__name__)

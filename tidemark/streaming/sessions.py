@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.columns import ms_to_ts
-from tidemark.session import ship_package
+from tidemark.session import send_by_value, ship_package
 from tidemark.streaming.state import ROCKSDB
 
 OPEN = T.StructType([T.StructField(n, T.LongType()) for n in ("first_ms", "last_ms", "hits")] + [T.StructField("urls", T.StringType())])
@@ -117,3 +117,6 @@ def read_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def read_late_lines(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(LATE).parquet(os.path.join(out_dir, "late")).drop("batch_id")
+
+
+send_by_value(__name__)
