@@ -4,7 +4,7 @@ import os
 
 from tidemark.functions.columns import MINUTE_MS
 from tidemark.sources.tables import SCHEMAS, read_stream
-from tidemark.streaming import patterns, sessions
+from tidemark.streaming import patterns, sessions, withdrawals
 
 T0 = 1_717_372_800_000
 
@@ -51,3 +51,20 @@ def test_payments_and_late_lines_account_for_every_line(spark, tmp_path):
                    ("z", T0 + 5_000_000): "timeout"}
     late = sorted((r.order_id, r.status, (r.ts_ms - T0) // 1000, r.tx_id) for r in patterns.read_late_lines(spark, out).collect())
     assert late == [("b", "pay", 12, "tb"), ("c", "create", 100, None)]
+
+
+def test_late_payments_withdraw_timeouts(spark, tmp_path):
+    land, out, ck = (str(tmp_path / x) for x in ("land", "out", "ck"))
+    seq = iter(range(1, 100))
+    line = lambda order, status, second, tx=None: (order, 1, status, tx, None, "USD", T0 + second * 1000, next(seq))
+    turns = [[line("a", "create", 0), line("b", "create", 0), line("c", "create", 1), line("c", "pay", 5, "c1")],
+             [line("a", " Pay", 29, "a1"), line("x", "create", 35), line("b", "pay", 20, "b1"), line("b", "pay", 10, "b2")],
+             [line("c", "pay", 6, "c2"), line("a", "pay", 28, "a2"), line("e", "pay", 3, "e1"), line("e", "create", 3), line("d", "create", 2)],
+             [line("d", "pay", 2, "d1"), line("x", "pay", 65, "x1")]]
+    _land(spark, land, turns, "order_events")
+    withdrawals.start_arrival_log(read_stream(spark, land, "order_events", 1), out, ck, trigger={"availableNow": True}).awaitTermination()
+    log = withdrawals.read_arrival_log(spark, out)
+    assert log.count() == next(seq) - 1
+    got = sorted((r.order_id, r.pay_seq, (r.pay_ms - T0) // 1000, (r.watermark_ms - T0) // 1000) for r in withdrawals.withdrawn_timeouts(log).collect())
+    # a and c were paid in view of the log; b's first payment came when the log was 35 s on; d's create was late itself.
+    assert got == [("b", 7, 20, 30)]

@@ -43,7 +43,8 @@ def test_every_sql_has_a_job():
 SEQUENTIAL = ["user_sessions", "jump_alert", "request_ttl_counter", "order_funnel", "pay_with_last_login",
               "sensor_moving_stats", "user_running_spend", "login_failures", "sensor_count_windows",
               "orders_with_latest_usd_rate", "late_rows_audit", "user_cart_lists", "sensor_range_sum",
-              "order_payment_timeout", "fraud_alert", "user_spend_changelog", "sensor_silence_alert", "cart_abandonment"]
+              "order_payment_timeout", "fraud_alert", "user_spend_changelog", "sensor_silence_alert", "cart_abandonment",
+              "concurrent_sessions", "page_transitions", "next_bought_items"]
 
 
 @pytest.mark.parametrize("fn", SEQUENTIAL)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import DAY_MS, HOUR_MS, floor_to, lower_trim, ms_to_ts, utc_date
-from tidemark.operators.sequence import chunk_width, time_chunk, with_running
+from tidemark.operators.sequence import chunk_width, time_chunk, with_lags, with_running
 from tidemark.operators.windows import hop_count, window_bounds
 from tidemark.session import written
 from tidemark.sources.feeds import behavior_once
@@ -474,3 +474,30 @@ n AS (SELECT *, lead(ts_ms) OVER (PARTITION BY user_id, item_id ORDER BY ts_ms,
 SELECT user_id, item_id, src_partition, src_offset, ts_ms AS cart_ms, epoch_ms(ts_ms + 86400000) AS abandoned_at
 FROM n WHERE b = 'cart' AND (nxt IS NULL OR nxt - ts_ms >= 86400000)
 """
+
+
+def next_bought_items(spark: SparkSession, base_dir: str, places: int = 5) -> DataFrame:
+    """For each item, the items that its buyers most often buy next.
+
+    Steps are counted before they are ranked, and the rank filter keeps only each
+    task's best few before the window's shuffle, so a popular item costs little.
+    """
+    buys = _behavior(spark, base_dir).where((lower_trim("behavior") == "buy") & F.col("user_id").isNotNull()
+                                            & F.col("item_id").isNotNull() & F.col("ts_ms").isNotNull())
+    b = behavior_once(buys).select("user_id", "item_id", "ts_ms", "src_partition", "src_offset")
+    x = with_lags(b, ["user_id"], ["ts_ms", "src_partition", "src_offset"], ["item_id"], chunk=time_chunk("ts_ms", chunk_width(spark, DAY_MS)))
+    steps = (x.where(F.col("item_id_prev1") != F.col("item_id"))
+             .groupBy(F.col("item_id_prev1").alias("item_id"), F.col("item_id").alias("next_item_id")).agg(F.count("*").alias("steps")))
+    w = Window.partitionBy("item_id").orderBy(F.col("steps").desc(), "next_item_id")
+    return (steps.withColumn("place", F.row_number().over(w)).where(F.col("place") <= places)
+            .select("item_id", "place", "next_item_id", "steps"))
+
+
+NEXT_BOUGHT_ITEMS_SQL = """
+WITH b AS (SELECT DISTINCT ON (src_partition, src_offset) * FROM user_behavior
+           WHERE lower(trim(behavior)) = 'buy' AND user_id IS NOT NULL AND item_id IS NOT NULL AND ts_ms IS NOT NULL),
+n AS (SELECT item_id, lead(item_id) OVER (PARTITION BY user_id ORDER BY ts_ms, src_partition, src_offset) AS next_item_id FROM b),
+c AS (SELECT item_id, next_item_id, count(*) AS steps FROM n WHERE next_item_id <> item_id GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY steps DESC, next_item_id) AS place FROM c)
+SELECT item_id, place::INTEGER AS place, next_item_id, steps FROM r WHERE place <= 5
+"""

@@ -367,3 +367,24 @@ n AS (SELECT *, lead(ts_ms) OVER (PARTITION BY sensor_id ORDER BY ts_ms, recv_se
 SELECT sensor_id, recv_seq AS last_seq, ts_ms AS last_ms, ts_ms + 600000 AS alert_ms, next_ms AS resumed_ms
 FROM n WHERE next_ms IS NULL OR next_ms - ts_ms >= 600000
 """
+
+
+def sensor_minute_series(spark: SparkSession, base_dir: str, hold_ms: int = 10 * MINUTE_MS) -> DataFrame:
+    """One temperature per sensor and full minute: that of the latest reading, as long as it is under ten minutes old.
+
+    Only the last reading before each full minute can count, so the readings are
+    thinned out to those before they are spread over the minutes they may fill.
+    """
+    reading = F.struct("ts_ms", "recv_seq", "temp")
+    first = floor_to(F.col("ts_ms") + (MINUTE_MS - 1), MINUTE_MS)
+    last = _valid(spark, base_dir).groupBy("sensor_id", first.alias("first")).agg(F.max(reading).alias("r"))
+    minutes = F.sequence("first", floor_to(F.col("r.ts_ms") + (hold_ms - 1), MINUTE_MS), F.lit(MINUTE_MS).cast("long"))
+    s = last.select("sensor_id", "r", F.explode(minutes).alias("m")).groupBy("sensor_id", "m").agg(F.max("r").alias("r"))
+    return s.select("sensor_id", ms_to_ts("m").alias("minute"), F.col("r.temp").alias("temperature"), (F.col("m") - F.col("r.ts_ms")).alias("age_ms"))
+
+
+SENSOR_MINUTE_SERIES_SQL = "WITH " + _VALID_CTE + """,
+m AS (SELECT *, (ts_ms + 59999) // 60000 * 60000 + i * 60000 AS m FROM v, range(10) t(i))
+SELECT DISTINCT ON (sensor_id, m) sensor_id, epoch_ms(m) AS minute, temp AS temperature, m - ts_ms AS age_ms
+FROM m WHERE m - ts_ms < 600000 ORDER BY sensor_id, m, ts_ms DESC, recv_seq DESC
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.columns import HOUR_MS, MINUTE_MS, long_to_ipv4, ms_to_ts
+from tidemark.functions.columns import HOUR_MS, MINUTE_MS, floor_to, long_to_ipv4, ms_to_ts
 from tidemark.operators.alerts import ttl_runs
 from tidemark.operators.resources import fetch_many
 from tidemark.operators.sequence import chunk_width, positions, time_chunk, with_running, with_segments
@@ -55,6 +55,72 @@ FROM s GROUP BY user_id, sid
 """
 
 
+def concurrent_sessions(spark: SparkSession, base_dir: str, gap_ms: int = 30 * MINUTE_MS) -> DataFrame:
+    """For every hour, how many sessions are open in it, and the greatest number open at one instant.
+
+    Sessions become changes of the number open, summed per instant.  The running
+    sum over all instants goes minute by minute, so no task gets a whole hour.
+    """
+    sessions = written(user_sessions(spark, base_dir, gap_ms).select(
+        F.unix_millis("session_start").alias("lo"), F.unix_millis("session_end").alias("hi")), "sessions")
+    spans = F.sequence(floor_to("lo", HOUR_MS), floor_to(F.col("hi") - 1, HOUR_MS), F.lit(HOUR_MS).cast("long"))
+    hours = sessions.select(F.explode(spans).alias("hour")).groupBy("hour").agg(F.count("*").alias("sessions"))
+    opened, closed = F.struct(F.col("lo").alias("at"), F.lit(1).alias("d")), F.struct(F.col("hi").alias("at"), F.lit(-1).alias("d"))
+    changes = (sessions.select(F.inline(F.array(opened, closed)))
+               .unionByName(hours.select(F.col("hour").alias("at"), F.lit(0).alias("d")))  # sessions open from before count from here
+               .groupBy("at").agg(F.sum("d").alias("d")).withColumn("all", F.lit(0)))
+    level = with_running(changes, ["all"], ["at"], [("open", "sum", "d")], chunk=time_chunk("at", chunk_width(spark, MINUTE_MS)))
+    peaks = level.groupBy(floor_to("at", HOUR_MS).alias("hour")).agg(F.max(F.struct("open", (-F.col("at")).alias("before"))).alias("top"))
+    return hours.join(peaks, "hour").select(ms_to_ts("hour").alias("hour"), "sessions", F.col("top.open").alias("peak"),
+                                            ms_to_ts(-F.col("top.before")).alias("peak_at"))
+
+
+CONCURRENT_SESSIONS_SQL = f"""
+WITH s AS ({USER_SESSIONS_SQL}),
+h AS (SELECT unnest(generate_series(date_trunc('hour', session_start), session_end - INTERVAL 1 MILLISECOND, INTERVAL 1 HOUR)) AS hour,
+             session_start FROM s),
+n AS (SELECT hour, count(*) AS sessions FROM h GROUP BY hour),
+p AS (SELECT DISTINCT hour, greatest(hour, session_start) AS t FROM h),
+o AS (SELECT hour, t, count(*) AS open FROM p JOIN s ON session_start <= t AND t < session_end GROUP BY hour, t)
+SELECT DISTINCT ON (hour) hour, sessions, open AS peak, t AS peak_at FROM o JOIN n USING (hour) ORDER BY hour, open DESC, t
+"""
+
+
+def page_transitions(spark: SparkSession, base_dir: str, gap_ms: int = 30 * MINUTE_MS) -> DataFrame:
+    """How often, and by how many users, one kind of page follows another within a session.
+
+    Sessions are those of :func:`user_sessions`; they lead from ``(start)`` to
+    ``(end)``.  A line that starts a session also ends its user's session before.
+    """
+    parts = F.filter(F.split(F.substring_index("url", "?", 1), "/"), lambda p: p != "")
+    page = F.lower(F.coalesce(F.try_element_at(parts, F.lit(1)), F.lit("/")))
+    order = ["event_time", "method", "url"]
+    lines = _logs(spark, base_dir).where(F.col("user_id").isNotNull()).select("user_id", *order, page.alias("page"))
+    x = with_segments(lines, ["user_id"], order, ["event_time", "page"], lambda p, c: c["event_time"] - p["event_time"] > gap_ms,
+                      chunk=time_chunk("event_time", chunk_width(spark, HOUR_MS)))
+
+    def move(a, b):
+        return F.struct(a.alias("from_page"), b.alias("to_page"))
+    before, start, end = F.col("page_prev1"), F.lit("(start)"), F.lit("(end)")
+    moves = F.when(F.col("_start") == 0, F.array(move(before, F.col("page")))).when(
+        before.isNull(), F.array(move(start, F.col("page")))).otherwise(F.array(move(before, end), move(start, F.col("page"))))
+    last = lines.groupBy("user_id").agg(F.max_by("page", F.struct(*order)).alias("from_page")).withColumn("to_page", end)
+    per_user = x.select("user_id", F.inline(moves)).unionByName(last).groupBy("from_page", "to_page", "user_id").agg(F.count("*").alias("n"))
+    return per_user.groupBy("from_page", "to_page").agg(F.sum("n").alias("moves"), F.count("*").alias("users"))
+
+
+PAGE_TRANSITIONS_SQL = """
+WITH w AS (SELECT user_id, event_time, method, url,
+                  lower(coalesce(list_filter(string_split(split_part(url, '?', 1), '/'), lambda x: x <> '')[1], '/')) AS page
+           FROM web_logs WHERE user_id IS NOT NULL),
+l AS (SELECT user_id, page, event_time - lag(event_time) OVER o AS since, lead(event_time) OVER o - event_time AS till,
+             lag(page) OVER o AS before FROM w WINDOW o AS (PARTITION BY user_id ORDER BY event_time, method, url)),
+m AS (SELECT user_id, CASE WHEN since <= 1800000 THEN before ELSE '(start)' END AS from_page, page AS to_page FROM l
+      UNION ALL SELECT user_id, page, '(end)' FROM l WHERE till IS NULL OR till > 1800000)
+SELECT from_page, to_page, count(*) AS moves, count(DISTINCT user_id) AS users FROM m GROUP BY from_page, to_page
+"""
+
+
 def web_log_line_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every access-log line numbered consecutively from 0 in a total order (zip with index).
 
