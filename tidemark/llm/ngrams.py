@@ -23,6 +23,7 @@ from .common import stored
 
 BLOCKS = "block long, doc_ids array<long>, doc_words array<long>, vocabulary binary, codes binary"
 FLOOR = 1.0  # count given to a word that no other document has
+TURN = 2_000_000  # n-grams of a partition that are added up at a time
 
 
 def _blocks(docs: DataFrame, block_words: int) -> DataFrame:
@@ -84,6 +85,11 @@ def _ngrams(vocabulary: bytes, codes: bytes, doc_words: np.ndarray, order: int)
     return out
 
 
+def _partitions(words: int, part_ngrams: int, block_words: int, row_ngrams: int) -> int:
+    """How many partitions the count table of a corpus gets; beyond some size that depends on the blocks only."""
+    return max(1, min(-(-words // part_ngrams), block_words // row_ngrams))
+
+
 def _edges(parts: int) -> np.ndarray:
     """First hash of every partition; partitions are ranges of hashes."""
     return np.array([i * (1 << 64) // parts for i in range(parts)], np.uint64)
@@ -121,8 +127,14 @@ def _exploded(blocks: DataFrame, order: int, parts: int) -> DataFrame:
 
 def _total(rows: pd.DataFrame) -> pd.DataFrame:
     """Add up one partition of the count table, and answer every block with the totals of its n-grams."""
-    _, at = np.unique(np.concatenate([_numbers(k, n) for k, n in zip(rows["keys"], rows["size"])]), return_inverse=True)
-    total = np.bincount(at, np.concatenate([_numbers(c, n) for c, n in zip(rows["counts"], rows["size"])])).astype(np.int64)[at]
+    keys = np.concatenate([_numbers(k, n) for k, n in zip(rows["keys"], rows["size"])])
+    counts = np.concatenate([_numbers(c, n) for c, n in zip(rows["counts"], rows["size"])])
+    total, turns = np.empty(len(keys), np.int64), -(-len(keys) // TURN)
+    turn = (keys % np.uint64(turns)).astype(np.uint32)
+    for i in range(turns):
+        mine = np.flatnonzero(turn == i)
+        _, at = np.unique(keys[mine], return_inverse=True)
+        total[mine] = np.bincount(at, counts[mine])[at]
     answers = np.split(total, np.cumsum(rows["size"])[:-1])
     return rows[["n", "part", "block", "size"]].assign(totals=[_squeezed(a) for a in answers])
 
@@ -156,7 +168,7 @@ def _scorer(order: int, parts: int, alpha: float, corpus_words: int):
 
 
 def score_documents(docs: DataFrame, order: int = 2, alpha: float = 0.4, block_words: int = 1_000_000,
-                    part_ngrams: int = 500_000) -> DataFrame:
+                    part_ngrams: int = 500_000, row_ngrams: int = 2_000) -> DataFrame:
     """Stupid-backoff scores of all ``docs`` (``doc_id``, ``text``) under n-grams of all other documents.
 
     Returns ``doc_id``, ``n_words``, ``log_score`` (summed over the words) and
@@ -166,11 +178,15 @@ def score_documents(docs: DataFrame, order: int = 2, alpha: float = 0.4, block_w
     n-grams are taken out of the counts, so exact copies score high.  Words are
     lower-cased and split at ASCII white space.  Null and empty texts have no
     words, a sum of 0 and a null mean.
+
+    The count table has a row for each block and partition.  Partitions hold about
+    ``part_ngrams`` n-grams, and more once rows would get under ``row_ngrams``, so
+    that the number of rows grows no faster than the corpus.
     """
     ship_package(docs.sparkSession)
     blocks = _blocks(docs, block_words)
     words = blocks.agg(F.sum(F.aggregate("doc_words", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
-    parts = max(1, -(-words // part_ngrams))
+    parts = _partitions(words, part_ngrams, block_words, row_ngrams)
     totals = (_exploded(blocks, order, parts).groupBy("n", "part")
               .applyInPandas(_total, "n int, part long, block long, size int, totals binary"))
     return (blocks.groupBy("block").cogroup(totals.groupBy("block"))
