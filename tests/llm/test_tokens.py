@@ -35,6 +35,26 @@ def test_pieces_give_the_ids_of_whole_texts():
     assert [list(x) + [0] for x in np.split(ids, np.cumsum(n)[:-1])] == _expected(texts)
 
 
+@pytest.mark.parametrize("change", ["none", "line breaks stay with marks", "spaces become underscores", "other model"])
+def test_other_tokenizers_give_their_own_ids(tmp_path, change):
+    from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers
+    path = jobs.tokenizer_file()
+    if change == "other model":
+        path = os.path.join(os.path.dirname(path), "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    if change == "line breaks stay with marks":
+        words = pre_tokenizers.Split(Regex(r" ?\w+| ?[^\s\w]+[\r\n]*|\s+"), "isolated")
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence([words, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    if change == "spaces become underscores":
+        tokenizer.normalizer = normalizers.Replace(" ", "_")
+    tokenizer.save(str(tmp_path / "tokenizer.json"))
+    encoder = tokens.PieceEncoder(str(tmp_path / "tokenizer.json"))
+    texts = [t or "" for t in odd_texts()] + MADE_UP + ["one two.\nthree"]
+    ids, n = encoder.encode(texts)
+    assert encoder.by_piece == (change == "none")
+    assert [x.tolist() for x in np.split(ids, np.cumsum(n)[:-1])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_shards_read_back_in_order(spark, tmp_path):
     texts = odd_texts() + MADE_UP
     docs = documents(spark, texts, start=["extra"] * len(texts)).repartition(4)

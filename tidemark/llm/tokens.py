@@ -8,6 +8,7 @@ finished tasks only, on any store it can write to.
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
 from collections.abc import Iterator
@@ -34,11 +35,25 @@ class _Irregular(Exception):
     """A piece that touches a longer run of white space."""
 
 
+def _splits_at_words(spec: dict) -> bool:
+    """Whether a tokenizer's ids for a text are those of its words put together.
+
+    That is so for byte-level BPE with its standard splitting rule, on text that
+    no normaliser changes and whose special tokens hold and take no white space.
+    """
+    rule, added = spec.get("pre_tokenizer") or {}, spec.get("added_tokens") or []
+    return (spec["model"]["type"] == "BPE" and not any(spec["model"].get(k) for k in ("dropout", "end_of_word_suffix", "ignore_merges"))
+            and rule.get("type") == "ByteLevel" and rule.get("use_regex", True) and not rule.get("add_prefix_space", True)
+            and not spec.get("normalizer") and not spec.get("truncation") and not spec.get("padding")
+            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s", t["content"]) for t in added))
+
+
 class PieceEncoder(dict):
-    """Ids of whole texts by a byte-level BPE tokenizer, looked up piece by piece.
+    """Ids of whole texts by a tokenizer file, looked up piece by piece where its rules allow that.
 
-    Byte-level BPE never merges across the start of a word, so a text's ids are
-    those of its pieces put together.  Each distinct piece is encoded once.
+    Standard byte-level BPE never merges across the start of a word, so a text's
+    ids are those of its pieces put together, and each distinct piece is encoded
+    once.  Tokenizers with other rules get whole texts.
     """
 
     def __init__(self, path: str):
@@ -47,6 +62,7 @@ class PieceEncoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
+        self.by_piece = _splits_at_words(json.loads(self.tokenizer.to_str()))
         self.planes = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
         plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
         rest = iter(range(256, 512))
@@ -108,6 +124,9 @@ class PieceEncoder(dict):
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and how many each text has."""
+        if not self.by_piece:
+            found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+            return np.concatenate([np.zeros(0, np.uint32), *found]), np.array([len(f) for f in found], np.int64)
         codes = [np.array(self._codes(t), np.int64) for t in texts]
         self._settle()
         code = np.concatenate(codes) if codes else np.zeros(0, np.int64)
