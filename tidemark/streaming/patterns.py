@@ -1,8 +1,7 @@
 """Streaming payment-timeout detection with keyed state and event-time timers.
 
-Per order id, creates and pays are kept in list state.  Each create registers
-a timer at its deadline (create time + ``within``); when the watermark passes
-it, the first later pay decides the outcome: paid when it came within the
+Creates and pays are kept in state, orders sharing buckets.  When the watermark
+passes a create's deadline (create time + ``within``), the first later pay decides the outcome: paid when it came within the
 limit, otherwise a timeout.  Deciding at the deadline rather than on the first
 pay seen keeps the result exact when lines arrive out of order within the
 watermark delay.  Pays are dropped once no create can still use them.
@@ -23,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.columns import lower_trim
-from tidemark.session import ship_package
+from tidemark.session import send_by_value, ship_package
+from tidemark.streaming.frames import OpenRows, bucket_of
 from tidemark.streaming.state import ROCKSDB
 
 OUTCOMES = T.StructType([
@@ -32,65 +32,53 @@ OUTCOMES = T.StructType([
     T.StructField("pay_ms", T.LongType()), T.StructField("tx_id", T.StringType()),
     T.StructField("deadline_ms", T.LongType())])
 
-_EVENT = T.StructType([
-    T.StructField("status", T.StringType()), T.StructField("ts_ms", T.LongType()),
-    T.StructField("recv_seq", T.LongType()), T.StructField("tx_id", T.StringType()),
-    T.StructField("user_id", T.LongType()), T.StructField("amount", T.StringType()),
-    T.StructField("currency", T.StringType())])
-_COLS = [f.name for f in _EVENT.fields]
+_COLS = ["order_id", "status", "ts_ms", "recv_seq", "tx_id", "user_id", "amount", "currency"]
 LATE = "order_id string, status string, recv_seq long, ts_ms long, tx_id string"
 
 
+def _decided(events: pd.DataFrame, due: pd.Series, within_ms: int) -> pd.DataFrame:
+    """Outcomes of the creates that are ``due``, by the first later pay of the same order."""
+    e = events.assign(due=due, create=events["status"] == "create").sort_values(["order_id", "ts_ms", "recv_seq", "create"], ignore_index=True)
+    pay = e[["ts_ms", "tx_id"]].where(~e["create"])
+    pay["at"] = pd.Series(e.index, e.index).where(~e["create"])
+    pay["at"] = pay.groupby(e["order_id"])["at"].bfill()
+    c = e[e["create"] & e["due"]]
+    at = pay.loc[c.index, "at"]
+    found = e[["ts_ms", "tx_id"]].reindex(at.fillna(-1).astype("int64")).set_axis(c.index)
+    paid = found["ts_ms"] - c["ts_ms"] < within_ms
+    return pd.DataFrame({
+        "order_id": c["order_id"], "create_seq": c["recv_seq"], "create_ms": c["ts_ms"], "outcome": paid.map({True: "paid", False: "timeout"}),
+        "pay_ms": found["ts_ms"].where(paid).astype("Int64"), "tx_id": found["tx_id"].where(paid, None), "deadline_ms": c["ts_ms"] + within_ms})
+
+
 def _processor(within_ms: int):
     from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
     class PaymentTimeouts(StatefulProcessor):
         def init(self, handle) -> None:
-            self.handle = handle
-            self.events = handle.getListState("events", _EVENT)
-
-        def _stored(self) -> list[tuple]:
-            return [tuple(e) for e in self.events.get()] if self.events.exists() else []
+            self.open = OpenRows(handle)
 
         def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
             new = pd.concat(list(rows))
             late = new["ts_ms"] + within_ms <= timerValues.getCurrentWatermarkInMs()
             lines = new[late]
-            tagged = pd.DataFrame({"order_id": key[0], "create_seq": lines["recv_seq"], "create_ms": lines["ts_ms"],
+            tagged = pd.DataFrame({"order_id": lines["order_id"], "create_seq": lines["recv_seq"], "create_ms": lines["ts_ms"],
                                    "outcome": "late " + lines["status"], "pay_ms": None, "tx_id": lines["tx_id"], "deadline_ms": None})
-            new = new[~late]
-            known = {e[:2] + e[3:]: e for e in self._stored()}
-            for rec in new[_COLS].itertuples(index=False, name=None):
-                rec = tuple(None if pd.isna(v) else v for v in rec)
-                rec = (rec[0], int(rec[1]), int(rec[2]), rec[3], None if rec[4] is None else int(rec[4]),
-                       rec[5], rec[6])
-                ident = rec[:2] + rec[3:]          # equal but for recv_seq: one event, smallest seq
-                if ident in known and known[ident][2] <= rec[2]:
-                    continue
-                known[ident] = rec
-                # A create is decided at its deadline; a pay is dropped once it can match no create.
-                self.handle.registerTimer(rec[1] + within_ms)
-            if known:
-                self.events.put(list(known.values()))
+            events = pd.concat([e for e in (self.open.get(), new.loc[~late, _COLS]) if e is not None and len(e)] or [new.loc[~late, _COLS]])
+            # Equal but for recv_seq: one event, smallest seq.
+            events = events.sort_values("recv_seq").drop_duplicates([c for c in _COLS if c != "recv_seq"])
+            self.open.put(events, events["ts_ms"] + within_ms)
             yield tagged
 
         def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-            t = expiredTimerInfo.getExpiryTimeInMs()
-            events = self._stored()
-            pays = sorted((e for e in events if e[0] == "pay"), key=lambda e: (e[1], e[2]))
-            out = []
-            for e in events:
-                if e[0] == "create" and e[1] + within_ms == t:
-                    nxt = next((p for p in pays if (p[1], p[2]) > (e[1], e[2])), None)
-                    paid = nxt is not None and nxt[1] - e[1] < within_ms
-                    out.append((key[0], e[2], e[1], "paid" if paid else "timeout", nxt[1] if paid else None,
-                                nxt[3] if paid else None, t))
-            keep = [e for e in events if e[1] + within_ms > t]
-            if keep:
-                self.events.put(keep)
-            else:
-                self.events.clear()
-            yield pd.DataFrame(out, columns=OUTCOMES.fieldNames())
+            events = self.open.get()
+            if events is None:
+                return
+            # A create is decided at its deadline; a pay is dropped once it can match no create.
+            deadline = events["ts_ms"] + within_ms
+            due = (deadline < timerValues.getCurrentWatermarkInMs()) | (deadline <= expiredTimerInfo.getExpiryTimeInMs())
+            self.open.put(events[~due], deadline[~due])
+            yield _decided(events, due, within_ms)
 
         def close(self) -> None:
             pass
@@ -109,10 +97,10 @@ def payment_outcomes_stream(order_events: DataFrame, within_ms: int = 30_000, de
     ship_package(spark)
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     e = (order_events.withColumn("status", lower_trim("status")).where(F.col("status").isin("create", "pay"))
-         .select("order_id", "status", "ts_ms", "recv_seq", "tx_id", "user_id", F.col("amount").cast("string").alias("amount"),
-                 "currency", F.timestamp_millis("ts_ms").alias("event_time"))
+         .select(bucket_of("order_id").alias("bucket"), "order_id", "status", "ts_ms", "recv_seq", "tx_id",
+                 *[F.col(c).cast("string").alias(c) for c in ("user_id", "amount", "currency")], F.timestamp_millis("ts_ms").alias("event_time"))
          .withWatermark("event_time", delay).drop("event_time"))  # without that column Spark filters no late rows
-    return e.groupBy("order_id").transformWithStateInPandas(
+    return e.groupBy("bucket").transformWithStateInPandas(
         statefulProcessor=_processor(within_ms), outputStructType=OUTCOMES, outputMode="Append", timeMode="EventTime")
 
 
@@ -140,7 +128,7 @@ def start_payment_timeouts(order_events: DataFrame, out_dir: str, checkpoint: st
 
 
 def read_outcomes(spark, out_dir: str) -> DataFrame:
-    parts = [spark.read.schema(OUTCOMES.add("batch_id", T.LongType())).parquet(os.path.join(out_dir, n))
+    parts = [spark.read.schema(OUTCOMES).parquet(os.path.join(out_dir, n))
              for n in ("paid", "timeouts")]
     return parts[0].unionByName(parts[1]).drop("batch_id")
 
@@ -148,3 +136,6 @@ def read_outcomes(spark, out_dir: str) -> DataFrame:
 def read_late_lines(spark, out_dir: str) -> DataFrame:
     """Order lines that came after their deadline had been decided."""
     return spark.read.schema(LATE).parquet(os.path.join(out_dir, "late")).drop("batch_id")
+
+
+send_by_value(__name__)
