@@ -1,6 +1,6 @@
 """Streaming web sessions per logged-in user, with late lines in an output of their own.
 
-Keyed state holds each user's open sessions.  A session is written once, when the
+State holds the users' open sessions, many users in a bucket.  A session is written once, when the
 watermark has passed its last hit by more than the gap.  A line that is older than
 the watermark might belong to a written session, so it goes to the late lines:
 sessions and late lines together account for every line.
@@ -8,35 +8,33 @@ sessions and late lines together account for every line.
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.functions.columns import ms_to_ts
 from tidemark.session import send_by_value, ship_package
+from tidemark.streaming.frames import OpenRows, bucket_of
 from tidemark.streaming.state import ROCKSDB
 
-OPEN = T.StructType([T.StructField(n, T.LongType()) for n in ("first_ms", "last_ms", "hits")] + [T.StructField("urls", T.StringType())])
 TAGGED = "user_id long, first_ms long, last_ms long, hits long, pages long, late_url string"
 SESSIONS = "user_id bigint, session_start timestamp, session_end timestamp, hits bigint, pages bigint"
 LATE = "user_id bigint, event_time bigint, url string"
 
 
-def merge_sessions(sessions: list[tuple[int, int, int, set]], gap_ms: int) -> list[tuple[int, int, int, set]]:
-    """Sessions ``(first, last, hits, urls)`` with those at most ``gap_ms`` apart as one."""
-    out: list[tuple[int, int, int, set]] = []
-    for s in sorted(sessions, key=lambda s: s[:2]):
-        if out and s[0] - out[-1][1] <= gap_ms:
-            first, last, hits, urls = out.pop()
-            urls |= s[3]
-            s = first, max(last, s[1]), hits + s[2], urls
-        out.append(s)
-    return out
+def number_sessions(hits: pd.DataFrame, gap_ms: int) -> pd.DataFrame:
+    """Hits of some users with a number for each session, sums of hits of the same page in a session put together.
+
+    ``hits`` has ``user_id``, ``url`` and the first and last time and number of ``hits`` of such a sum.
+    """
+    h = hits.sort_values(["user_id", "first_ms"], ignore_index=True)
+    before = h.groupby("user_id")["last_ms"].cummax().shift()  # sessions are at most a gap apart from the latest hit so far
+    new = (h["user_id"] != h["user_id"].shift()) | (h["first_ms"] - before > gap_ms)
+    return h.assign(session=new.cumsum()).groupby(["session", "user_id", "url"], as_index=False, dropna=False).agg(
+        first_ms=("first_ms", "min"), last_ms=("last_ms", "max"), hits=("hits", "sum"))
 
 
 def _processor(gap_ms: int):
@@ -46,36 +44,31 @@ def _processor(gap_ms: int):
 
     class Sessions(StatefulProcessor):
         def init(self, handle) -> None:
-            self.handle, self.open = handle, handle.getListState("open", OPEN)
-
-        def _held(self) -> list[tuple[int, int, int, set]]:
-            return [(s[0], s[1], s[2], set(json.loads(s[3]))) for s in self.open.get()] if self.open.exists() else []
-
-        def _keep(self, sessions: list[tuple[int, int, int, set]]) -> None:
-            if sessions:
-                self.open.put([(*s[:3], json.dumps(sorted(s[3]))) for s in sessions])
-            else:
-                self.open.clear()
+            self.open = OpenRows(handle)
 
         def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-            watermark, held, late = timerValues.getCurrentWatermarkInMs(), self._held(), []
-            for pdf in rows:
-                for at, url in zip(pdf["ms"].tolist(), pdf["url"]):
-                    if at < watermark:
-                        late.append((key[0], at, None, None, None, url))
-                    else:
-                        held.append((at, at, 1, {url}))
-                held = merge_sessions(held, gap_ms)
-            for s in held:
-                self.handle.registerTimer(s[1] + gap_ms + 1)
-            self._keep(held)
-            yield pd.DataFrame(late, columns=names)
+            new = pd.concat(list(rows))
+            late = new["ms"] < timerValues.getCurrentWatermarkInMs()
+            held, fresh = self.open.get(), new[~late]
+            fresh = pd.DataFrame({"user_id": fresh["user_id"], "url": fresh["url"], "first_ms": fresh["ms"], "last_ms": fresh["ms"], "hits": 1})
+            if len(fresh):
+                held = number_sessions(fresh if held is None else pd.concat([held, fresh]), gap_ms)
+                self.open.put(held.drop(columns="session"), held.groupby("session")["last_ms"].max() + gap_ms + 1)
+            lines = new[late]
+            yield pd.DataFrame({"user_id": lines["user_id"], "first_ms": lines["ms"], "last_ms": None, "hits": None, "pages": None,
+                                "late_url": lines["url"]}, columns=names)
 
         def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-            now, held = expiredTimerInfo.getExpiryTimeInMs(), self._held()
-            done = [s for s in held if s[1] + gap_ms < now]
-            self._keep([s for s in held if s[1] + gap_ms >= now])
-            yield pd.DataFrame([(key[0], *s[:3], len(s[3]), None) for s in done], columns=names)
+            held = self.open.get()
+            if held is None:
+                return
+            held = number_sessions(held, gap_ms)
+            end = held.groupby("session")["last_ms"].transform("max") + gap_ms + 1
+            due = (end < timerValues.getCurrentWatermarkInMs()) | (end <= expiredTimerInfo.getExpiryTimeInMs())
+            self.open.put(held[~due].drop(columns="session"), end[~due])
+            done = held[due].groupby(["session", "user_id"], as_index=False).agg(
+                first_ms=("first_ms", "min"), last_ms=("last_ms", "max"), hits=("hits", "sum"), pages=("hits", "size"))
+            yield done.assign(late_url=None)[names]
 
         def close(self) -> None:
             pass
@@ -91,9 +84,9 @@ def start_user_sessions(logs: DataFrame, out_dir: str, checkpoint: str, gap_ms:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     # Without the watermarked column Spark filters no late rows, and the state sees them.
     hits = (logs.where(F.col("user_id").isNotNull())
-            .select("user_id", "url", F.col("event_time").alias("ms"), F.timestamp_millis("event_time").alias("at"))
+            .select(bucket_of("user_id").alias("bucket"), "user_id", "url", F.col("event_time").alias("ms"), F.timestamp_millis("event_time").alias("at"))
             .withWatermark("at", delay).drop("at"))
-    tagged = hits.groupBy("user_id").transformWithStateInPandas(
+    tagged = hits.groupBy("bucket").transformWithStateInPandas(
         statefulProcessor=_processor(gap_ms), outputStructType=TAGGED, outputMode="Append", timeMode="EventTime")
 
     def write(batch: DataFrame, batch_id: int) -> None:
