@@ -16,7 +16,7 @@ import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,9 +61,15 @@ def bounded_calls(lookup: Callable, keys: list, max_in_flight: int, timeout_s: f
 
 def async_lookup(keys: DataFrame, key: str, lookup: Callable, value_schema: T.StructType,
                  max_in_flight: int = 100, timeout_s: float = 1.0, retries: int = 2,
-                 backoff_s: float = 0.1) -> DataFrame:
+                 backoff_s: float = 0.1, store_partition: Column | None = None) -> DataFrame:
     """Call ``lookup(key) -> dict | None`` for each row of ``keys``; returns
-    ``key``, the value fields and ``status`` (ok, missing, timeout or error)."""
+    ``key``, the value fields and ``status`` (ok, missing, timeout or error).
+
+    ``store_partition`` tells which keys the service keeps together; these are
+    then asked for by the same task, one after the other.
+    """
+    if store_partition is not None:
+        keys = keys.withColumn("_part", store_partition).repartition("_part").sortWithinPartitions("_part", key)
     out_schema = T.StructType([keys.schema[key], T.StructField("_value", T.StringType()),
                                T.StructField("status", T.StringType())])
 
