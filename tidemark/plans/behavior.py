@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import DAY_MS, HOUR_MS, floor_to, lower_trim, ms_to_ts, utc_date
 from tidemark.operators.sequence import chunk_width, time_chunk, with_lags, with_running
 from tidemark.operators.windows import hop_count, window_bounds
-from tidemark.session import written
+from tidemark.session import enough_tasks, written
 from tidemark.sources.feeds import behavior_once
 from tidemark.sources.tables import read_table
 
@@ -22,7 +22,7 @@ def _behavior(spark: SparkSession, base_dir: str) -> DataFrame:
 def hot_items_from(messages: DataFrame) -> DataFrame:
     """Page views per item in 5-minute windows sliding by 30 s (every valid row counts)."""
     valid = behavior_once(messages).where(F.col("ts_ms").isNotNull() & F.col("item_id").isNotNull())
-    return hop_count(valid.select("item_id", "ts_ms"), "ts_ms", 300_000, 30_000, ["item_id"])
+    return hop_count(valid.select("item_id", "ts_ms"), "ts_ms", 300_000, 30_000, ["item_id"], tasks=enough_tasks(messages))
 
 
 def hot_items(spark: SparkSession, base_dir: str) -> DataFrame:
