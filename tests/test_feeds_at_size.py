@@ -3,8 +3,12 @@
 from pyspark.sql import functions as F
 
 from tidemark.operators.windows import hop_count
+from tidemark.session import enough_tasks
+from tidemark.sources.feeds import behavior_once
 
 
 def test_a_larger_table_gets_more_tasks(spark):
+    rows = spark.range(3_000_000).select((F.col("id") % 3).alias("src_partition"), F.col("id").alias("src_offset"))
+    assert enough_tasks(rows) == 30 == behavior_once(rows).rdd.getNumPartitions()
     times = spark.range(100).select((F.col("id") % 5).alias("item_id"), (F.col("id") * 1000).alias("ts_ms"))
     assert hop_count(times, "ts_ms", 300_000, 30_000, ["item_id"], tasks=30).rdd.getNumPartitions() == 30
