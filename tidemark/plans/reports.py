@@ -9,7 +9,7 @@ from tidemark.functions.columns import local_date, lower_trim, upper_trim, utc_d
 from tidemark.operators.sequence import positions
 from tidemark.plans.changes import REPLICATE_ORDERS_SQL, replicated_orders
 from tidemark.plans.orders import ORDER_VALUE_IN_BASE_CURRENCY_SQL, valued_payments
-from tidemark.session import written
+from tidemark.session import enough_tasks, written
 from tidemark.sources.feeds import behavior_once
 from tidemark.sources.tables import read_table
 
@@ -140,7 +140,9 @@ OFFICE_ZONES = ("UTC", "Asia/Shanghai", "Australia/Darwin")
 
 def traffic_by_local_day(spark: SparkSession, base_dir: str, zones: tuple[str, ...] = OFFICE_ZONES) -> DataFrame:
     """Page views and visitors per calendar day of each time zone, whatever the session's own zone."""
-    b = behavior_once(read_table(spark, base_dir, "user_behavior")).where((lower_trim("behavior") == "pv") & F.col("ts_ms").isNotNull())
+    messages = read_table(spark, base_dir, "user_behavior")
+    b = behavior_once(messages).where((lower_trim("behavior") == "pv") & F.col("ts_ms").isNotNull())
+    b = b.repartition(enough_tasks(messages), "user_id")
     days = F.explode(F.array(*[F.struct(F.lit(z).alias("zone"), local_date("ts_ms", z).alias("day")) for z in zones]))
     per_user = b.select("user_id", days.alias("d")).groupBy("d.zone", "d.day", "user_id").agg(F.count("*").alias("n"))
     return per_user.groupBy("zone", "day").agg(F.sum("n").alias("views"), F.count("user_id").alias("visitors"))
