@@ -94,9 +94,11 @@ def cumulative_daily_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
     Each user then adds one row to each of the day's 24 windows, and these are
     summed, so hours without rows still produce their window.
     """
-    b = behavior_once(_behavior(spark, base_dir)).where(F.col("ts_ms").isNotNull())
+    messages = _behavior(spark, base_dir)
+    b = behavior_once(messages).where(F.col("ts_ms").isNotNull())
     day = floor_to("ts_ms", DAY_MS)
     b = b.select("user_id", day.alias("day"), F.floor((F.col("ts_ms") - day) / F.lit(HOUR_MS)).cast("int").alias("h"))
+    b = b.repartition(enough_tasks(messages), "day", "user_id")
     per_user = b.groupBy("day", "user_id").agg(F.min("h").alias("first"), *[F.count_if(F.col("h") == h).alias(f"n{h}") for h in range(24)])
     # Running totals of the 24 counts, as an array.
     upto = F.aggregate(F.array(*[F.col(f"n{h}") for h in range(24)]), F.array().cast("array<bigint>"),
