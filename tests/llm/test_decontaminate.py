@@ -1,5 +1,8 @@
 from collections import Counter
 
+import numpy as np
+import pyspark.sql.functions as F
+
 from tidemark.llm import decontaminate
 
 from .samples import DE, EN, documents, odd_texts, prose
@@ -61,3 +64,21 @@ def test_empty_tables(spark):
     docs, items = documents(spark, ["a b c"]), _items(spark, ["a b c"])
     assert _leaks(docs, items.limit(0)) == set() and _leaks(docs.limit(0), items) == set()
     assert _leaks(docs.union(docs), items) == {(0, 0)}
+
+
+def test_the_latent_space_counts_every_document(spark):
+    docs = [np.array(d, np.int32) for d in ([0, 1] * 20 + [2], [2, 0, 0], [1] * 17)]
+    term = np.array([-1, 0, 1], np.int32)
+    code, n = decontaminate.Passages(docs, term).pairs(2)
+    half = np.zeros((2, 2))
+    half[code // 2, code % 2] = n
+    want = np.zeros((2, 2))
+    for d in docs:
+        for start in range(-decontaminate.STEP, len(d), decontaminate.STEP):
+            passage = term[d[max(0, start):start + 2 * decontaminate.STEP]]
+            x = np.bincount(passage[passage >= 0], minlength=2)
+            want += np.outer(x, x)
+    assert (half + half.T == want).all()
+    numbered = spark.range(12_000).select("id", "id", F.lit(np.array([1, 2], "<u2").tobytes()).alias("words"))
+    code, n = decontaminate._shared_passages(numbered, "<u2", term, 2)
+    assert dict(zip(code.tolist(), n.tolist())) == {0: 12_000, 1: 24_000, 3: 12_000}

@@ -5,8 +5,7 @@ benchmark's own terms.  A distributed randomised SVD of all passages gives a
 latent space; passages near an item there are its candidates.  A candidate is a
 leak when the item's words come back in the same order (longest common
 subsequence), or mostly so and with the item's answer, the words it ends with.
-The space is fitted to all items and a bounded sample of passages; every passage
-of every document is searched.
+The space is fitted to all items and all passages, and every passage is searched.
 The benchmark is taken in blocks of bounded size, each compared with all documents.
 """
 
@@ -90,14 +89,19 @@ class Passages:
             out[at - 1] += block
         return out
 
-    def back(self, rows: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Terms, and for each the weighted sum of the rows of the passages it is in."""
-        order = np.argsort(self.term, kind="stable")
-        terms, start = np.unique(self.term[order], return_index=True)
-        if not len(terms):
-            return terms, np.zeros((0, rows.shape[1]), np.float32)
-        both = rows[self.of_hit[0][order]] + rows[self.of_hit[1][order]]
-        return terms, np.add.reduceat(both, start, axis=0) * weight[terms, None]
+    def pairs(self, terms: int) -> tuple[np.ndarray, np.ndarray]:
+        """Codes ``a * terms + b`` of terms that share passages and in how many; each way round counts for itself."""
+        block = self.passages[self.of_hit[1]]
+        codes, times = [self.term * np.int64(terms + 1)], [np.ones(len(self.term), np.int64)]  # half of its two passages
+        for lag in range(1, 2 * STEP):
+            apart = block[lag:] - block[:-lag]
+            at = np.flatnonzero(apart <= 1)
+            if not len(at):
+                break
+            codes.append(self.term[at] * np.int64(terms) + self.term[at + lag])
+            times.append(2 - apart[at])
+        code, where = np.unique(np.concatenate(codes), return_inverse=True)
+        return code, np.bincount(where, np.concatenate(times), len(code)).astype(np.int64)
 
     def place(self, passage: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Document of each passage and the position of its first word."""
@@ -166,12 +170,23 @@ def _term_sums(numbered: DataFrame, kind: str, width: int, part: Callable) -> tu
             np.array([np.frombuffer(r.row, np.float64) for r in summed]).reshape(len(summed), width))
 
 
+def _shared_passages(numbered: DataFrame, kind: str, term: np.ndarray, terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of term pairs and the number of passages, of all documents, that hold both; summed in Spark."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, docs in _batches(batches, kind, 1 << 20):
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in Passages(docs, term).pairs(terms)], names=["code", "n"])
+
+    found = numbered.mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).orderBy("code").toArrow()
+    return found.column("code").to_numpy(), found.column("n").to_numpy()
+
+
 def _latent_space(numbered: DataFrame, kind: str, items: Items, term: np.ndarray, weight: np.ndarray, rank: int,
                   seed: int) -> np.ndarray:
     """Right singular vectors of the TF-IDF passages by a randomised range finder and a Rayleigh-Ritz step.
 
-    The items are rows of the matrix too, as heavy together as the passages, so
-    that the space keeps what tells them apart.
+    Both need the passages' Gram matrix only, which follows from how many passages
+    each two terms share.  The items are rows of the matrix too, as heavy together
+    as the passages, so that the space keeps what tells them apart.
     """
     v = len(weight)
     width = min(v, rank + 8)
@@ -179,20 +194,20 @@ def _latent_space(numbered: DataFrame, kind: str, items: Items, term: np.ndarray
     for i, w in enumerate(items.words):
         np.add.at(rows[i], term[w[term[w] >= 0]], 1)
     rows *= weight
+    code, n = _shared_passages(numbered, kind, term, v)
 
     def squared(basis: np.ndarray) -> np.ndarray:
-        """Product of the matrix's Gram matrix with ``basis``."""
-        vectors = (weight[:, None] * basis).astype(np.float32)
-
-        def part(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-            p = Passages(docs, term)
-            return p.back(p.sums(vectors), weight)
-
-        terms, sums = _term_sums(numbered, kind, basis.shape[1], part)
-        out = np.zeros_like(basis)
-        out[terms] = sums
+        """Product of the matrix's Gram matrix with ``basis``, some rows at a time."""
+        weighted, out = weight[:, None] * basis, np.zeros_like(basis)
+        for a in range(0, v, 1024):
+            i, j = np.searchsorted(code, [a * v, (a + 1024) * v])
+            part = np.zeros((min(1024, v - a), v))
+            part[code[i:j] // v - a, code[i:j] % v] = n[i:j]
+            out[a:a + 1024] += part @ weighted
+            out += part.T @ weighted[a:a + 1024]
+        out *= weight[:, None]
         own = rows.T @ (rows @ basis)
-        return out + own * (np.linalg.norm(out) / max(np.linalg.norm(own), 1e-9) if len(terms) else 1.0)
+        return out + own * (np.linalg.norm(out) / max(np.linalg.norm(own), 1e-9) if len(code) else 1.0)
 
     basis = np.linalg.qr(squared(np.random.default_rng(seed).normal(size=(v, width))))[0]
     small = basis.T @ squared(basis)
@@ -201,7 +216,7 @@ def _latent_space(numbered: DataFrame, kind: str, items: Items, term: np.ndarray
 
 
 def _search(docs: DataFrame, items: Items, similarity: float, in_order: float, with_answer: float, rank: int, seed: int,
-            fit_documents: int, common: float, least_terms: int) -> DataFrame:
+            common: float, least_terms: int) -> DataFrame:
     numbered = _numbered(docs, items)
     kind = "<u2" if len(items.vocabulary) < 65535 else "<u4"
 
@@ -226,9 +241,7 @@ def _search(docs: DataFrame, items: Items, similarity: float, in_order: float, w
     hits = min([least_terms, *(len(np.unique(w)) for w in items.words)])
     term = np.where(content, np.cumsum(content) - 1, -1).astype(np.int32)
     weight = np.log((total + 1) / (df[content] + 1)) + 0.1
-    parts = 1 << 20
-    sample = numbered.where(F.pmod(F.xxhash64("key", F.lit(seed)), F.lit(parts)) < min(parts, parts * fit_documents // max(total, 1)))
-    space = _latent_space(sample, kind, items, term, weight, rank, seed)
+    space = _latent_space(numbered, kind, items, term, weight, rank, seed)
     vectors = (weight[:, None] * space).astype(np.float32)
     unit = lambda x: x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-6)
     targets = unit(np.array([vectors[term[w[term[w] >= 0]]].sum(axis=0) for w in items.words]))
@@ -263,7 +276,7 @@ def _search(docs: DataFrame, items: Items, similarity: float, in_order: float, w
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.35, in_order: float = 0.75, with_answer: float = 0.6,
-               rank: int = 256, block_items: int = 2000, seed: int = 11, fit_documents: int = 10_000, common: float = 0.01,
+               rank: int = 256, block_items: int = 2000, seed: int = 11, common: float = 0.01,
                least_terms: int = 3) -> DataFrame:
     """Documents (``doc_id``, ``text``) that hold items of ``benchmark`` (``item_id``, ``text``).
 
@@ -273,7 +286,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.35,
     document row.  Null and empty texts match nothing; items without words are
     left out.  Equal document rows or items each give their own rows.
 
-    The latent space is fitted to the items and about ``fit_documents`` documents.
     Passages are found by words that at most a share ``common`` of all documents
     has and by each item's rarest ones, ``least_terms`` of them or more (fewer if
     an item has fewer words); raise ``common`` or lower ``least_terms`` to find
@@ -286,7 +298,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.35,
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i).select("item_id", "text").collect()
         items = Items.of(sorted(map(tuple, rows), key=str))
         if items.ids:
-            found = _search(docs, items, similarity, in_order, with_answer, rank, seed, fit_documents, common, least_terms)
+            found = _search(docs, items, similarity, in_order, with_answer, rank, seed, common, least_terms)
             out = found if out is None else out.union(found)
     return docs.sparkSession.createDataFrame([], LEAKS) if out is None else out
 
