@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 import tempfile
+from collections import Counter
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -104,6 +105,24 @@ def test_closed_windows_are_written_once_and_late_rows_dropped(spark):
     assert got.groupBy("window_start", "item_id").count().where("count > 1").count() == 0
 
 
+def test_closed_windows_hold_all_messages_and_state_only_their_positions(spark):
+    d = tempfile.mkdtemp(prefix="tidemark-closed-")
+    land, out, ck = (os.path.join(d, x) for x in ("land", "out", "ck"))
+    t0, at = 1717372800000, dt.datetime(2024, 6, 3, tzinfo=dt.timezone.utc)
+    rows = [(1, i % 3, 1, "pv", t0 + i * 7000, 0, i, at) for i in range(120)]
+    for part in (rows[:60], rows[58:]):  # two messages come again in the second file
+        _land(spark, land, part, SCHEMAS["user_behavior"], "user_behavior")
+    q = hot.start_hot_items_closed_windows(read_stream(spark, land, "user_behavior", 1), out, ck, trigger={"availableNow": True})
+    q.awaitTermination()
+    watermark, want = rows[-1][4] - 35_000, Counter()
+    for r in rows:
+        last = r[4] // 30_000 * 30_000
+        want.update((s, r[1]) for s in range(last - 270_000, last + 1, 30_000) if s + 300_000 <= watermark)
+    got = hot.read_closed_windows(spark, out).select(F.unix_millis("window_start"), "item_id", "pv").collect()
+    assert len(got) == len(want) and {(s, i): n for s, i, n in got} == want
+    assert all(sum(o["numRowsTotal"] for o in p["stateOperators"]) <= len(rows) for p in q.recentProgress)
+
+
 def test_lake_commits_replayed_through_history(spark):
     from tests.support import data_dir
     from tidemark.operators.lake import LakeLayout, snapshot
