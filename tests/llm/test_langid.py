@@ -34,3 +34,16 @@ def test_empty_and_unlabelled(spark):
     assert langid.identify_languages(docs.limit(0)).count() == 0
     rows = langid.identify_languages(docs).collect()
     assert [(r.lang_pred, r.score, r.rejected) for r in rows] == [("und", 0.0, False)] * 2
+
+
+def test_all_labelled_documents_are_learnt(spark):
+    """Scores change with the text of any labelled document, however few give the model its start."""
+    def scores(docs):
+        found = langid.identify_languages(docs, per_language=2, passage=20)
+        return [r.score for r in found.where("doc_id >= 10").orderBy("doc_id").collect()]
+
+    docs = _corpus(spark)
+    before = scores(docs)
+    for i in range(3):
+        other = docs.withColumn("text", F.when(F.col("doc_id") == i, F.reverse("text")).otherwise(F.col("text")))
+        assert scores(other) != before

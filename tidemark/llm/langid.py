@@ -2,12 +2,15 @@
 
 A text is the average of the embeddings of its hashed character 2- and 3-grams;
 a softmax over that average gives the language.  The model is fitted with
-stochastic gradient descent on a bounded sample of labelled passages, a held-back
-part of which calibrates the probabilities and the level of rejection.
+stochastic gradient descent: short passages give it a start, then Spark's tasks
+go on with the whole text of every labelled document and their models are
+averaged.  Documents that the start has not seen calibrate the probabilities and
+the level of rejection.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -80,72 +83,139 @@ class LanguageModel:
         return self.languages[int(e.argmax())], float(e.max() / e.sum())
 
 
-def sample_passages(docs: DataFrame, learn: Column, per_language: int, passage: int) -> pd.DataFrame:
-    """At most about ``per_language`` labelled passages of up to ``passage`` characters for each language.
+def _drawn(counts: dict[str, int], per_language: int) -> Column:
+    """Whether a labelled document is one of about ``per_language``, at most four fifths, of its language."""
+    share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(0.8, per_language / n))))
+    return F.pmod(F.xxhash64(F.lit("draw"), "doc_id"), F.lit(1 << 30)) / float(1 << 30) < F.element_at(share, F.col("lang"))
 
-    Documents and the passages' places are drawn by a hash of their ids.
-    """
-    labelled = docs.where(learn & F.col("lang").isNotNull())
-    counts = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not counts:
-        return pd.DataFrame({"lang": [], "text": []})
-    share = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_language / n))))
-    draw = F.pmod(F.xxhash64(F.lit("draw"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
+
+def sample_passages(drawn: DataFrame, passage: int) -> pd.DataFrame:
+    """A passage of up to about ``passage`` characters of each document, at a place that depends on its id."""
     longest = F.greatest(F.length("text") - passage, F.lit(1))
     place = F.pmod(F.xxhash64(F.lit("place"), "doc_id"), longest) + 1
     size = F.pmod(F.xxhash64(F.lit("size"), "doc_id"), F.lit(passage)) + 10
-    return (labelled.where(draw < F.element_at(share, F.col("lang"))).where(F.col("text").isNotNull())
-            .select("doc_id", "lang", F.substring("text", place, size).alias("text")).toPandas()
+    return (drawn.select("doc_id", "lang", F.substring("text", place, size).alias("text")).toPandas()
             .sort_values(["doc_id", "lang", "text"], ignore_index=True))
 
 
-def train(sample: pd.DataFrame, size: int = 16, epochs: int = 6, rate: float = 0.4, rejected: float = 0.001,
-          seed: int = 3) -> LanguageModel:
-    """Fit on passages (``lang``, ``text``).
+@dataclass
+class Weights:
+    """What gradient descent changes: embeddings of the buckets, and the softmax over their average."""
 
-    A fifth of them sets the sharpness of the softmax by likelihood.  The level
-    of rejection lies midway between chance and the probability below which a
-    share of ``rejected`` of them falls, so that known languages pass.
-    """
-    languages = sorted(sample["lang"].unique())
+    emb: np.ndarray
+    out: np.ndarray
+    bias: np.ndarray
+
+    def learn(self, y: int, h: np.ndarray, n: np.ndarray, step: float) -> np.ndarray:
+        """One step towards language ``y`` for a text with ``n`` subwords in buckets ``h``; returns the softmax's inputs before it."""
+        w = n / n.sum()
+        mean = w @ self.emb[h]
+        s = mean @ self.out + self.bias
+        grad = np.exp(s - s.max())
+        grad /= grad.sum()
+        grad[y] -= 1
+        self.emb[h] -= np.outer(w * step * 20, self.out @ grad)
+        self.out -= step * np.outer(mean, grad)
+        self.bias -= 0.1 * step * grad
+        return s
+
+    def flat(self) -> np.ndarray:
+        return np.concatenate([self.emb.ravel(), self.out.ravel(), self.bias])
+
+    def moved(self, by: np.ndarray) -> Weights:
+        """These weights with ``by``, laid out as in ``flat``, added."""
+        a, b = self.emb.size, self.emb.size + self.out.size
+        return Weights(self.emb + by[:a].reshape(self.emb.shape), self.out + by[a:b].reshape(self.out.shape), self.bias + by[b:])
+
+
+def start(sample: pd.DataFrame, languages: list[str], size: int = 16, epochs: int = 6, rate: float = 0.4, seed: int = 3) -> Weights:
+    """Weights learnt from passages (``lang``, ``text``)."""
     rows = [(languages.index(lang), *np.unique(h, return_counts=True)) for lang, t in zip(sample["lang"], sample["text"])
             if len(h := subwords(t))]
     k, rng = len(languages), np.random.default_rng(seed)
-    if not rows:
-        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
-    emb, out, bias = rng.normal(0, 1 / size, (BUCKETS, size)), np.zeros((size, k)), np.zeros(k)
-    order = rng.permutation(len(rows))
-    check = order[: len(rows) // 5]
-    fit = order[len(rows) // 5:]
+    weights = Weights(rng.normal(0, 1 / size, (BUCKETS, size)), np.zeros((size, k)), np.zeros(k))
     for epoch in range(epochs):
-        step = rate * (1 - epoch / epochs)
-        for i in rng.permutation(fit):
-            y, h, n = rows[i]
-            w = n / n.sum()
-            mean = w @ emb[h]
-            s = mean @ out + bias
-            grad = np.exp(s - s.max())
-            grad /= grad.sum()
-            grad[y] -= 1
-            emb[h] -= np.outer(w * step * 20, out @ grad)
-            out -= step * np.outer(mean, grad)
-            bias -= 0.1 * step * grad
-    model = LanguageModel(languages, (emb @ out).astype(np.float32), bias)
-    held = check if len(check) else fit
-    s = np.array([(rows[i][2] / rows[i][2].sum()) @ model.table[rows[i][1]] + bias for i in held], np.float64)
-    y = np.array([rows[i][0] for i in held])
-
-    def proba(sharp: float) -> np.ndarray:
-        e = np.exp(sharp * (s - s.max(axis=1, keepdims=True)))
-        return e / e.sum(axis=1, keepdims=True)
-
-    model.sharpness = min((0.25 * 1.3 ** j for j in range(16)),
-                          key=lambda sharp: -np.log(proba(sharp)[np.arange(len(y)), y] + 1e-9).sum())
-    chance, least = 1 / max(k, 2), float(np.quantile(proba(model.sharpness).max(axis=1), rejected))
+        for i in rng.permutation(len(rows)):
+            weights.learn(*rows[i], rate * (1 - epoch / epochs))
+    return weights
+
+
+SHARPNESS = 0.25 * 1.3 ** np.arange(16)
+LEVELS = 1000  # steps in which probabilities are counted
+SLOTS = 64  # parts in which the tasks' weights are added up
+
+
+def subword_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of a whole text's subwords and how many each has."""
+    total = np.zeros(BUCKETS, np.int64)
+    for i in range(0, len(text), CHARS_AT_ONCE):
+        total += np.bincount(subwords(text[i:i + CHARS_AT_ONCE]), minlength=BUCKETS)
+    h = np.flatnonzero(total)
+    return h, total[h]
+
+
+def train(labelled: DataFrame, first: Weights, languages: list[str], rate: float = 0.1, rejected: float = 0.001) -> LanguageModel:
+    """Go on from ``first`` with all documents (``lang``, ``text``, and whether ``first`` has ``seen`` them).
+
+    Each task learns from its documents one by one; the model moves by the
+    average of their moves, weighted by documents.  Those not seen set the
+    sharpness of the softmax by likelihood.  The level of rejection lies midway
+    between chance and the probability below which a share of ``rejected`` of
+    them falls, so that known languages pass.
+    """
+    k = len(languages)
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        weights, docs = first.moved(np.zeros(first.flat().size)), 0
+        loss, levels = np.zeros(len(SHARPNESS)), np.zeros((len(SHARPNESS), LEVELS + 1))
+        for pdf in batches:
+            for lang, text, seen in zip(pdf["lang"], pdf["text"], pdf["seen"]):
+                h, n = subword_counts(text)
+                if not len(h):
+                    continue
+                y, docs = languages.index(lang), docs + 1
+                if not seen:
+                    s = (n / n.sum()) @ first.emb[h] @ first.out + first.bias
+                    e = np.exp(np.outer(SHARPNESS, s - s.max()))
+                    p = e / e.sum(axis=1, keepdims=True)
+                    loss -= np.log(p[:, y] + 1e-9)
+                    levels[np.arange(len(SHARPNESS)), (p.max(axis=1) * LEVELS).astype(int)] += 1
+                weights.learn(y, h, n, rate)
+        if docs:
+            found = np.concatenate([(weights.flat() - first.flat()) * docs, loss, levels.ravel(), [docs]]).astype(np.float32)
+            yield pd.DataFrame({"slot": range(SLOTS), "part": [p.tobytes() for p in np.array_split(found, SLOTS)]})
+
+    def add(pdf: pd.DataFrame) -> pd.DataFrame:
+        total = np.sum([np.frombuffer(p, np.float32) for p in pdf["part"]], axis=0, dtype=np.float64)
+        return pd.DataFrame({"slot": pdf["slot"][:1], "part": [total.tobytes()]})
+
+    kind = "slot int, part binary"
+    parts = labelled.select("lang", "text", "seen").mapInPandas(learn, kind).groupBy("slot").applyInPandas(add, kind).collect()
+    if not parts:
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
+    total = np.concatenate([np.frombuffer(r.part) for r in sorted(parts, key=lambda r: r.slot)])
+    moves, loss, levels, docs = np.split(total, np.cumsum([first.flat().size, len(SHARPNESS), len(SHARPNESS) * (LEVELS + 1)]))
+    weights = first.moved(moves / docs)
+    model = LanguageModel(languages, (weights.emb @ weights.out).astype(np.float32), weights.bias)
+    chance = least = 1 / max(k, 2)
+    if levels.any():
+        best = int(loss.argmin())
+        upto = np.cumsum(levels.reshape(len(SHARPNESS), -1)[best])
+        model.sharpness, least = float(SHARPNESS[best]), int(np.searchsorted(upto, rejected * upto[-1], "right")) / LEVELS
     model.reject_below = min(0.5, (chance + max(chance, least)) / 2)
     return model
 
 
+def learn_languages(labelled: DataFrame, per_language: int, passage: int) -> LanguageModel:
+    """A model of all documents (``doc_id``, ``lang``, ``text``), started with passages of some."""
+    labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
+    counts = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    if not counts:
+        return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
+    labelled, languages = labelled.withColumn("seen", _drawn(counts, per_language)), sorted(counts)
+    return train(labelled, start(sample_passages(labelled.where("seen"), passage), languages), languages)
+
+
 def known_languages(docs: DataFrame) -> DataFrame:
     """``docs`` without those that ``identify_languages`` rejects, all columns as they were."""
     rejected = identify_languages(docs.select("doc_id", "text", "lang", F.struct("*").alias("row"))).where("NOT rejected")
@@ -155,15 +225,15 @@ def known_languages(docs: DataFrame) -> DataFrame:
 def identify_languages(docs: DataFrame, learn: Column | None = None, per_language: int = 1500, passage: int = 600) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` and ``rejected`` for every row.
 
-    The model learns from ``text`` and ``lang`` of rows for which ``learn`` holds
-    (default: all), at most about ``per_language`` passages for each language;
-    predictions use the whole ``text`` and nothing else.  Null texts and texts
-    without letters get ``und`` with score 0 and are rejected.  When no row is
-    labelled, everything is ``und`` and nothing rejected.  Columns of these
-    names are replaced.
+    The model learns from the whole ``text`` and the ``lang`` of all rows for which
+    ``learn`` holds (default: all); about ``per_language`` passages of up to
+    ``passage`` characters for each language give it a start.  Predictions use the
+    whole ``text`` and nothing else.  Null texts and texts without letters get
+    ``und`` with score 0 and are rejected.  When no row is labelled, everything is
+    ``und`` and nothing rejected.  Columns of these names are replaced.
     """
     ship_package(docs.sparkSession)
-    model = train(sample_passages(docs, F.lit(True) if learn is None else F.coalesce(learn, F.lit(False)), per_language, passage))
+    model = learn_languages((docs if learn is None else docs.where(learn)).select("doc_id", "lang", "text"), per_language, passage)
 
     @pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
