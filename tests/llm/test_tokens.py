@@ -35,6 +35,21 @@ def test_pieces_give_the_ids_of_whole_texts():
     assert [list(x) + [0] for x in np.split(ids, np.cumsum(n)[:-1])] == _expected(texts)
 
 
+def test_pieces_of_mixed_characters_give_the_ids_of_whole_texts():
+    units = ["a", "é", "à", "Tide", "7", ",", ".", "(", "-", "'s", "'", "|", "<|endoftext|>", "…", "×", "漢", " ", " ", "  ", "\n", "\n",
+             "\t", "\r", "\x1c", "\x85", "\xa0", "\u2003", "\u180e", "\u3000", "\x00"]
+    rng = np.random.default_rng(5)
+    texts = ["".join(rng.choice(units, rng.integers(0, 12))) for _ in range(5000)]  # made up for this test
+    ids, n = tokens.PieceEncoder(jobs.tokenizer_file()).encode(texts)
+    assert [[*x.tolist(), 0] for x in np.split(ids, np.cumsum(n)[:-1])] == _expected(texts)
+
+
+def test_words_are_encoded_once_whatever_marks_they_have():
+    encoder = tokens.PieceEncoder(jobs.tokenizer_file())
+    encoder.encode(["a tide, a tide. a tide; (a tide)", "a tide!\na tide"])
+    assert sorted(encoder.known) == sorted(["a", " a", " tide", ",", ".", ";", " (", ")", "!", "\n"])
+
+
 @pytest.mark.parametrize("change", ["none", "line breaks stay with marks", "spaces become underscores", "other model"])
 def test_other_tokenizers_give_their_own_ids(tmp_path, change):
     from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers

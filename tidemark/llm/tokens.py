@@ -26,29 +26,62 @@ from .wavelet import WaveletMatrix, pack
 
 SHARDS = "part int, shard int, first_token long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, data binary"
 KEPT_PIECES = 1_000_000  # word pieces whose ids a worker remembers
-# Between these points no token can span, whatever the words: one space or line break between other characters.
-CUTS = re.compile(r"(?<=\S)(?=[ \n]\S)|(?<=\S\n)(?=\S)")
-TRAILING = ".,;:!?|#$%&*()\"-"
+MARKS = ".,;:!?#$%&*()\"-"
 
 
-class _Irregular(Exception):
-    """A piece that touches a longer run of white space."""
+def _is_word(piece: str) -> bool:
+    """Whether a piece is one run of Latin letters or of digits, maybe after a space, which the standard rule never splits."""
+    bare = piece[1:] if piece[:1] == " " else piece
+    return bare.isalpha() and (bare.isascii() or max(bare) < "ɐ") or bare.isdigit() and bare.isascii()
+
+
+def _cut_table() -> np.ndarray:
+    """For each two bytes in a row, whether a token always ends between them."""
+    marks, words = list(MARKS.encode()), [b for b in range(128) if chr(b).isalnum()]
+    cut = np.zeros((256, 256), bool)
+    cut[33:127, [10, 32]] = cut[128:, [10, 32]] = True  # before white space; wide spaces are sorted out later
+    cut[10, 33:127] = True  # after a line break, if it stands alone
+    cut[np.ix_(words, marks)] = cut[np.ix_(marks, words)] = True
+    return cut.ravel()
+
+
+def _wide_spaces() -> np.ndarray:
+    """For each two bytes in a row, whether white space beyond ASCII may end with them."""
+    wide = np.zeros(1 << 16, bool)
+    wide[[int.from_bytes(c.encode()[-2:]) for c in map(chr, [*range(128, 0xD800), 0x180E]) if c.isspace() or c == "\u180e"]] = True
+    return wide
+
+
+CUTS, WIDE = _cut_table(), _wide_spaces()
+
+
+def _pieces(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where the pieces of texts begin that lie one after another as UTF-8 bytes, each from one of ``starts``, and the end."""
+    pairs = text[:-1].astype(np.uint16) << 8 | text[1:]
+    at = np.flatnonzero(CUTS[pairs]) + 1
+    at = at[~WIDE[pairs[at - 2]]]
+    at = at[(text[at - 1] != 10) | (np.diff(at, prepend=-1) == 1)]
+    begins = np.zeros(len(text) + 1, bool)
+    begins[at] = begins[starts] = begins[-1] = True
+    return np.flatnonzero(begins)
 
 
 def _splits_at_words(spec: dict) -> bool:
     """Whether a tokenizer's ids for a text are those of its words put together.
 
     That is so for byte-level BPE with its standard splitting rule, on text that
-    no normaliser changes and whose special tokens hold and take no white space.
+    no normaliser changes and whose special tokens take no white space and can't
+    lie across or fill a piece.
     """
     rule, added = spec.get("pre_tokenizer") or {}, spec.get("added_tokens") or []
     return (spec["model"]["type"] == "BPE" and not any(spec["model"].get(k) for k in ("dropout", "end_of_word_suffix", "ignore_merges"))
             and rule.get("type") == "ByteLevel" and rule.get("use_regex", True) and not rule.get("add_prefix_space", True)
             and not spec.get("normalizer") and not spec.get("truncation") and not spec.get("padding")
-            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s", t["content"]) for t in added))
+            and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(rf"[\s{re.escape(MARKS)}]", t["content"])
+                        or t["content"].isalnum() for t in added))
 
 
-class PieceEncoder(dict):
+class PieceEncoder:
     """Ids of whole texts by a tokenizer file, looked up piece by piece where its rules allow that.
 
     Standard byte-level BPE never merges across the start of a word, so a text's
@@ -59,85 +92,70 @@ class PieceEncoder(dict):
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.by_piece = _splits_at_words(json.loads(self.tokenizer.to_str()))
         self.planes = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
         plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
         rest = iter(range(256, 512))
-        self.letters = {b: b if b in plain else next(rest) for b in range(256)}  # how the model spells bytes
-        self.tails: dict[str, list[int]] = {}
+        self.letters = np.array([b if b in plain else next(rest) for b in range(256)], "<u4")  # how the model spells bytes
         self._reset()
 
     def _reset(self) -> None:
-        self.clear()
-        self.new, self.sizes = [], []  # ids and sizes of pieces that the arrays don't have yet
-        self.flat, self.ends, self.used, self.known = np.zeros(1 << 16, np.uint32), np.zeros(1 << 14, np.int64), 0, 0
-
-    def _word(self, word: str) -> list[int]:
-        return [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
-
-    def _marks(self, marks: str) -> list[int]:
-        if marks not in self.tails:
-            self.tails[marks] = self._word(marks)
-        return self.tails[marks]
-
-    def _encode(self, piece: str) -> list[int]:
-        core = piece.rstrip(TRAILING)
-        bare = core[1:] if core[:1] == " " else core
-        if bare.isalpha() and max(bare) < "ɐ":
-            return self._word(core) + self._marks(piece[len(core):]) if len(core) < len(piece) else self._word(core)
-        return self.tokenizer.encode(piece, add_special_tokens=False).ids
-
-    def _add(self, piece: str) -> int:
-        ids = self._encode(piece)
-        self.new += ids
-        self.sizes.append(len(ids))
-        self[piece] = code = len(self)
-        return code
-
-    def _settle(self) -> None:
-        """Append new pieces to the arrays, which double when they are full."""
-        while self.used + len(self.new) > len(self.flat):
+        self.known: dict[str, int] = {}
+        self.flat, self.ends, self.used = np.zeros(1 << 16, np.uint32), np.zeros(1 << 14, np.int64), 0
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Append the ids of new pieces to the arrays, which double when they are full."""
+        words, others = [], []
+        for p in pieces:
+            (words if _is_word(p) else others).append(p)
+        spelt = self.letters[np.frombuffer("\n".join(words).encode(), np.uint8)].tobytes().decode("utf-32-le")
+        ids, sizes = [], []
+        for w in spelt.split(chr(self.letters[10])) if words else ():
+            found = self.model.tokenize(w)
+            sizes.append(len(found))
+            ids += [t.id for t in found]
+        for p in others:
+            found = self.tokenizer.encode(p, add_special_tokens=False).ids
+            sizes.append(len(found))
+            ids += found
+        n, used = len(self.known), self.used + len(ids)
+        self.known.update(zip(words + others, range(n, n + len(sizes))))
+        while used > len(self.flat):
             self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
-        while self.known + len(self.sizes) >= len(self.ends):
+        while len(self.known) >= len(self.ends):
             self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-        self.flat[self.used:self.used + len(self.new)] = self.new
-        self.ends[self.known + 1:self.known + len(self.sizes) + 1] = self.used + np.cumsum(self.sizes, dtype=np.int64)
-        self.used, self.known = self.used + len(self.new), self.known + len(self.sizes)
-        self.new, self.sizes = [], []
-
-    def __missing__(self, piece: str) -> int:
-        bare = piece[1:] if piece[:1] == " " else piece
-        if piece != "\n" and (not bare or bare[0].isspace() or bare[-1].isspace()):
-            raise _Irregular
-        return self._add(piece)
-
-    def _codes(self, text: str) -> list[int]:
-        if "\x00" not in text:
-            try:
-                return list(map(self.__getitem__, text.replace(" ", "\x00 ").replace("\n", "\x00\n\x00").split("\x00")))
-            except _Irregular:
-                pass
-        return [self[p] if p in self else self._add(p) for p in CUTS.split(text)]
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, and how many each text has."""
+        self.flat[self.used:used] = ids
+        self.ends[n + 1:len(self.known) + 1] = self.used + np.cumsum(sizes, dtype=np.int64)
+        self.used = used
+
+    def encode(self, texts: pa.Array | list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and how many each text has; a null text has none."""
+        texts = pa.array(texts, pa.large_string()) if isinstance(texts, list) else texts.cast(pa.large_string())
+        texts = texts.fill_null("")
         if not self.by_piece:
-            found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+            found = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)]
             return np.concatenate([np.zeros(0, np.uint32), *found]), np.array([len(f) for f in found], np.int64)
-        codes = [np.array(self._codes(t), np.int64) for t in texts]
-        self._settle()
-        code = np.concatenate(codes) if codes else np.zeros(0, np.int64)
+        edges = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
+        if edges[0] == edges[-1]:
+            return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
+        data, edges = texts.buffers()[2][edges[0]:edges[-1]], edges - edges[0]
+        at = _pieces(np.frombuffer(data, np.uint8), edges)
+        pieces = pa.Array.from_buffers(pa.large_string(), len(at) - 1, [None, pa.py_buffer(at), data]).dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        code = np.array([self.known.get(p, -1) for p in distinct], np.int64)
+        new = np.flatnonzero(code < 0).tolist()
+        self._learn([distinct[i] for i in new])
+        code[new] = [self.known[distinct[i]] for i in new]
+        code = code[pieces.indices.to_numpy()]
         start = self.ends[code]
         size = self.ends[code + 1] - start
         upto = np.concatenate([[0], np.cumsum(size)])
         ids = self.flat[np.repeat(start - upto[:-1], size) + np.arange(upto[-1])]
-        edges = upto[np.concatenate([[0], np.cumsum([len(c) for c in codes], dtype=np.int64)])]
-        if len(self) > KEPT_PIECES:
+        if len(self.known) > KEPT_PIECES or self.used > 8 * KEPT_PIECES:
             self._reset()
-        return ids, np.diff(edges)
+        return ids, np.diff(upto[np.searchsorted(at, edges)])
 
 
 @lru_cache(maxsize=1)
@@ -175,7 +193,7 @@ def write_shards(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0, sh
         for b in batches:
             for i in range(0, b.num_rows, at_once):
                 cut = b.slice(i, at_once)
-                ids, n = enc.encode([t or "" for t in cut.column(1).to_pylist()])
+                ids, n = enc.encode(cut.column(1))
                 ends = np.cumsum(n)
                 held.append(np.insert(ids, ends, end_id))
                 names += cut.column(0).to_pylist()
