@@ -50,6 +50,17 @@ def test_words_are_encoded_once_whatever_marks_they_have():
     assert sorted(encoder.known) == sorted(["a", " a", " tide", ",", ".", ";", " (", ")", "!", "\n"])
 
 
+def test_common_words_stay_known_when_rare_ones_are_forgotten(monkeypatch):
+    monkeypatch.setattr(tokens, "KEPT_PIECES", 100)
+    encoder = tokens.PieceEncoder(jobs.tokenizer_file())
+    for k in range(40):
+        texts = [f"the tide, x{k}y " + " ".join(f"w{k}q{i}" for i in range(20)), "z" * 30 * k]  # made-up words
+        ids, n = encoder.encode(texts)
+        assert [[*x.tolist(), 0] for x in np.split(ids, np.cumsum(n)[:-1])] == _expected(texts)
+        assert len(encoder.known) <= 100 and encoder.used <= 800
+        assert {"the", " tide", ","} <= encoder.known.keys()
+
+
 @pytest.mark.parametrize("change", ["none", "line breaks stay with marks", "spaces become underscores", "other model"])
 def test_other_tokenizers_give_their_own_ids(tmp_path, change):
     from tokenizers import Regex, Tokenizer, normalizers, pre_tokenizers

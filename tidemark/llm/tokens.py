@@ -25,7 +25,7 @@ from tidemark.session import ship_package
 from .wavelet import WaveletMatrix, pack
 
 SHARDS = "part int, shard int, first_token long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, data binary"
-KEPT_PIECES = 1_000_000  # word pieces whose ids a worker remembers
+KEPT_PIECES = 250_000  # word pieces whose ids a worker remembers
 MARKS = ".,;:!?#$%&*()\"-"
 
 
@@ -99,11 +99,26 @@ class PieceEncoder:
         plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
         rest = iter(range(256, 512))
         self.letters = np.array([b if b in plain else next(rest) for b in range(256)], "<u4")  # how the model spells bytes
-        self._reset()
-
-    def _reset(self) -> None:
         self.known: dict[str, int] = {}
         self.flat, self.ends, self.used = np.zeros(1 << 16, np.uint32), np.zeros(1 << 14, np.int64), 0
+        self.uses = np.zeros(1 << 14, np.int32)  # how many calls had a piece
+
+    def _ids(self, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of known pieces in a row, and where each piece's begin, and the end."""
+        start = self.ends[code]
+        size = self.ends[code + 1] - start
+        upto = np.concatenate([[0], np.cumsum(size)])
+        return self.flat[np.repeat(start - upto[:-1], size) + np.arange(upto[-1])], upto
+
+    def _forget(self) -> None:
+        """Keep the pieces used most, up to half of what may be remembered; most others are rare and don't come again."""
+        most = np.argsort(-self.uses[:len(self.known)], kind="stable")[:KEPT_PIECES // 2]
+        sizes = self.ends[most + 1] - self.ends[most]
+        keep = np.sort(most[np.cumsum(sizes) <= 4 * KEPT_PIECES])
+        pieces = list(self.known)
+        self.known = {pieces[i]: k for k, i in enumerate(keep.tolist())}
+        self.flat, self.ends = self._ids(keep)
+        self.uses, self.used = np.append(self.uses[keep] // 2, np.int32(0)), len(self.flat)
 
     def _learn(self, pieces: list[str]) -> None:
         """Append the ids of new pieces to the arrays, which double when they are full."""
@@ -122,10 +137,12 @@ class PieceEncoder:
             ids += found
         n, used = len(self.known), self.used + len(ids)
         self.known.update(zip(words + others, range(n, n + len(sizes))))
-        while used > len(self.flat):
-            self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
-        while len(self.known) >= len(self.ends):
-            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
+        if used > len(self.flat):
+            self.flat = np.concatenate([self.flat, np.zeros(used, np.uint32)])
+        if len(self.known) >= len(self.ends):
+            more = len(self.known)
+            self.ends = np.concatenate([self.ends, np.zeros(more, np.int64)])
+            self.uses = np.concatenate([self.uses, np.zeros(more, np.int32)])
         self.flat[self.used:used] = ids
         self.ends[n + 1:len(self.known) + 1] = self.used + np.cumsum(sizes, dtype=np.int64)
         self.used = used
@@ -148,13 +165,10 @@ class PieceEncoder:
         new = np.flatnonzero(code < 0).tolist()
         self._learn([distinct[i] for i in new])
         code[new] = [self.known[distinct[i]] for i in new]
-        code = code[pieces.indices.to_numpy()]
-        start = self.ends[code]
-        size = self.ends[code + 1] - start
-        upto = np.concatenate([[0], np.cumsum(size)])
-        ids = self.flat[np.repeat(start - upto[:-1], size) + np.arange(upto[-1])]
+        self.uses[code] += 1
+        ids, upto = self._ids(code[pieces.indices.to_numpy()])
         if len(self.known) > KEPT_PIECES or self.used > 8 * KEPT_PIECES:
-            self._reset()
+            self._forget()
         return ids, np.diff(upto[np.searchsorted(at, edges)])
 
 
