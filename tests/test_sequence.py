@@ -123,17 +123,18 @@ def test_segments_match_window(events, width):
     assert _rows(got, cols) == _rows(want, cols)
 
 
-@pytest.mark.parametrize("chunk", ["500", "3600000"])
+@pytest.mark.parametrize("chunk", ["500", "3600000", "whole keys"])
 def test_lookup_reloads_as_a_cache_does(spark, chunk):
     from tidemark.operators.lookup import lookup_with_reload
     rnd = random.Random(9)
     rows = [(i, rnd.choice("abc"), rnd.randrange(0, 4000) + 9000 * rnd.randrange(2)) for i in range(600)]
     versions = [(k, -1, -(1 << 62), f"{k}0", False) for k in "ab"]
     versions += [(rnd.choice("abc"), s, 1000 * rnd.randrange(0, 14000), f"v{s}", rnd.random() < 0.3) for s in range(40)]
-    spark.conf.set("tidemark.sequence.chunkMs", chunk)
+    whole = chunk == "whole keys"
+    spark.conf.set("tidemark.sequence.chunkMs", "500" if whole else chunk)
     got = lookup_with_reload(spark.createDataFrame(rows, "id long, k string, t long"),
                              spark.createDataFrame(versions, "k string, s long, at long, title string, deleted boolean"),
-                             "k", "t", ["id"], "at", "s", ["title"], 300).collect()
+                             "k", "t", ["id"], "at", "s", ["title"], 300, whole).collect()
     spark.conf.unset("tidemark.sequence.chunkMs")
     want, held = {}, {}
     for i, k, t in sorted(rows, key=lambda r: (r[2], r[0])):

behavior_product_lookup: keep an item's messages together through the lookup

Symptom: behavior_product_lookup wrote 769 MB and read 870 MB of shuffle for 0.05 GB of input (3 million messages).
Evidence: messages moved five times, and the summaries of hourly chunks had 2.0 million rows for 3.0 million messages, as most items have one or two messages an hour.
Fix: items that fit a task are gathered once and stay in their partition from the removal of copies to the cached rows; only items with more messages than an average task are still split into chunks of time.
Effect: at 1 GB of input CPU 1822 -> 920 s, shuffle 8.95 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.33 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 7823 -> 4302 s, shuffle 54.99 -> 6.39 GB, spill 0.25 -> 0.18 GB, read 5.57 -> 7.96 GB, longest task 106 -> 134 s, peak JVM execution memory of a task 1242 -> 940 MB; with hot keys, at 1 GB of input CPU 1893 -> 1216 s, shuffle 8.06 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.30 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 319 -> 201 MB.

@@ -60,7 +60,7 @@ def asof_list_join(left: DataFrame, right: DataFrame, left_key: Sequence, right_
 
 def asof_scan_join(left: DataFrame, right: DataFrame, left_key: Sequence, right_key: Sequence,
                    left_time, right_time, right_order: Sequence, right_cols: Sequence[str],
-                   how: str = "left", chunk: int = 3_600_000_000, prefix: str = "") -> DataFrame:
+                   how: str = "left", chunk: int | None = 3_600_000_000, prefix: str = "") -> DataFrame:
     """Attach to each left row the right row of the same key with the greatest
     ``(right_time, *right_order)`` among those with ``right_time <= left_time``.
 
@@ -71,8 +71,15 @@ def asof_scan_join(left: DataFrame, right: DataFrame, left_key: Sequence, right_
     from a small per-chunk summary.  A hot key (or a key shared by all rows,
     as for a broadcast control value) is therefore split across many tasks.
     ``how`` is ``left`` (keep rows without a version, nulls attached) or ``inner``.
+
+    With ``chunk=None``, for keys that all fit a task, each key is scanned as a whole
+    and stays in its partition; ``left_key`` then names columns of ``left``.
     """
+    if how not in ("left", "inner"):
+        raise ValueError("how must be 'left' or 'inner'")
     right_order = list(right_order) or [F.lit(0)]
+    if chunk is None:
+        return _asof_whole_keys(left, right, left_key, right_key, left_time, right_time, right_order, right_cols, how, prefix)
     lkeys = [col(k) for k in left_key]
     rkeys = [col(k) for k in right_key]
     lcols = left.columns
@@ -111,8 +118,6 @@ def asof_scan_join(left: DataFrame, right: DataFrame, left_key: Sequence, right_
                  .withColumn("_aj_v", F.coalesce(F.col("_aj_v"), F.col("_aj_carry"))).drop("_aj_carry"))
     if how == "inner":
         both = both.where(F.col("_aj_v").isNotNull())
-    elif how != "left":
-        raise ValueError("how must be 'left' or 'inner'")
     # A left row with a null key or time matches nothing.
     ok = _all_not_null([F.col(f"_aj_k.k{i}") for i in range(len(lkeys))]) & F.col("_aj_t").isNotNull()
     v = F.when(ok, F.col("_aj_v"))
@@ -120,6 +125,22 @@ def asof_scan_join(left: DataFrame, right: DataFrame, left_key: Sequence, right_
                        *[v[c].alias(prefix + c) for c in right_cols])
 
 
+def _asof_whole_keys(left: DataFrame, right: DataFrame, left_key: Sequence[str], right_key: Sequence, left_time, right_time,
+                     right_order: Sequence, right_cols: Sequence[str], how: str, prefix: str) -> DataFrame:
+    order = [f"_aj_o{i}" for i in range(len(right_order))]
+    rows = left.withColumns({"_aj_t": col(left_time).cast("long"), "_aj_side": F.lit(1)})
+    versions = right.where(_all_not_null([col(k) for k in right_key])).select(
+        *[col(r).alias(k) for k, r in zip(left_key, right_key)], col(right_time).cast("long").alias("_aj_t"), F.lit(0).alias("_aj_side"),
+        *[col(o).cast("long").alias(name) for o, name in zip(right_order, order)], F.struct(*right_cols).alias("_aj_r"))
+    w = Window.partitionBy(*left_key).orderBy("_aj_t", "_aj_side", *order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    both = (rows.unionByName(versions, allowMissingColumns=True)
+                .withColumn("_aj_v", F.last("_aj_r", ignorenulls=True).over(w)).where("_aj_side = 1"))
+    if how == "inner":
+        both = both.where(F.col("_aj_v").isNotNull())
+    v = F.when(F.col("_aj_t").isNotNull(), F.col("_aj_v"))
+    return both.select(*left.columns, *[v[c].alias(prefix + c) for c in right_cols])
+
+
 def _all_not_null(cols: Sequence[Column]) -> Column:
     cond = F.lit(True)
     for c in cols:

@@ -13,7 +13,7 @@ from tidemark.session import ship_package
 
 
 def lookup_with_reload(rows: DataFrame, versions: DataFrame, key: str, ts_ms: str, order: Sequence[str], at: str, seq: str,
-                       cols: Sequence[str], keep_ms: int) -> DataFrame:
+                       cols: Sequence[str], keep_ms: int, whole: bool = False) -> DataFrame:
     """Serve each row the version of its key that a lookup cache would hold.
 
     ``versions`` has one row per state of a key: ``at`` (epoch microseconds from
@@ -25,19 +25,23 @@ def lookup_with_reload(rows: DataFrame, versions: DataFrame, key: str, ts_ms: st
     The state at every row's own time comes from an as-of join.  Which of them
     are loads depends on the rows before, but never across a pause of
     ``keep_ms``: rows are partitioned by key and stretch between pauses, sorted,
-    and streamed through a cache that holds one key.
+    and streamed through a cache that holds one key.  If every key's rows fit a
+    task (``whole``), a key stays in one partition from the join to the cache.
     """
     spark = rows.sparkSession
-    chunk = chunk_width(spark, 3_600_000)
+    chunk = None if whole else chunk_width(spark, 3_600_000)
     shown = with_running(versions, [key], [at, seq], [("_before", "max", seq)], exclusive=True)
     shown = shown.where(F.col("_before").isNull() | (F.col(seq) > F.col("_before")))
     own = asof_scan_join(rows.withColumn("_us", F.col(ts_ms) * 1000), shown, [key], [key], "_us", at, [seq], [*cols, "deleted"],
-                         chunk=chunk * 1000).drop("_us")
+                         chunk=chunk and chunk * 1000).drop("_us")
     cut = with_segments(own, [key], [ts_ms, *order], [ts_ms], lambda p, c: c[ts_ms] - p[ts_ms] >= keep_ms,
-                        chunk=time_chunk(ts_ms, chunk), name="_part")
+                        chunk=chunk and time_chunk(ts_ms, chunk), name="_part")
     cut = cut.withColumn("_found", F.coalesce(~F.col("deleted"), F.lit(False))).select(*rows.columns, *cols, "_part", "_found")
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ready = cut.repartition(n, key, "_part").sortWithinPartitions(key, "_part", ts_ms, *order)
+    if whole:  # the stretches have come from a window per key, which leaves its rows together and in this order
+        ready = cut.sortWithinPartitions(key, ts_ms, *order)
+    else:
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        ready = cut.repartition(n, key, "_part").sortWithinPartitions(key, "_part", ts_ms, *order)
     ship_package(spark)
     out = ", ".join(f"{c} {t}" for c, t in ready.select(*rows.columns, *cols).dtypes) + ", loaded_ms long"
     return ready.mapInPandas(_cache(key, ts_ms, list(rows.columns), list(cols), keep_ms), out)

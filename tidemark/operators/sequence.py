@@ -13,7 +13,7 @@ usually ``floor(ts / width)``.  Pass ``chunk=None`` for a plain window.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,6 +52,30 @@ def time_chunk(ms, width_ms: int) -> Column:
     return F.floor(col(ms) / F.lit(width_ms)).cast("long")
 
 
+def busy_keys(table: DataFrame, key: str, tasks: int) -> list:
+    """The keys with more rows than each of ``tasks`` has on average, a thousand at most.
+
+    Every task sums up its rows in a list of fixed size, which finds all keys that
+    have over a thousandth of them.
+    """
+    rows, top = table.agg(F.count(F.lit(1)), F.expr(f"approx_top_k(`{key}`, 1000, 2000)")).first()
+    return [x["item"] for x in top if x["count"] > rows / tasks and x["item"] is not None]
+
+
+def with_busy_apart(job: Callable[..., DataFrame], key: str, *tables: DataFrame, tasks: int) -> DataFrame:
+    """``job(*tables, whole)`` over all keys, with the busy ones of the first table (see :func:`busy_keys`) apart.
+
+    Most keys fit a task: for them ``whole`` is true and plain windows per key do,
+    without summaries of chunks, of which keys with few rows have almost as many as rows.
+    Only busy keys need their chunks.
+    """
+    busy = busy_keys(tables[0], key, tasks)
+    if not busy:
+        return job(*tables, True)
+    is_busy = F.coalesce(F.col(key).isin(busy), F.lit(False))
+    return job(*[t.where(~is_busy) for t in tables], True).unionByName(job(*[t.where(is_busy) for t in tables], False))
+
+
 def _prepare(df: DataFrame, keys: Sequence[str], chunk) -> DataFrame:
     c = F.coalesce(col(chunk).cast("long"), F.lit(_LOW))
     return (df.withColumn("_tm_c", c)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tidemark.operators.changes import apply_mutations, conform_payload, mutation_versions
 from tidemark.operators.joins import lookup_join
 from tidemark.operators.lookup import lookup_with_reload
-from tidemark.session import new_work_dir, written
+from tidemark.operators.sequence import with_busy_apart
+from tidemark.session import enough_tasks, new_work_dir, written
 from tidemark.sources.feeds import behavior_once
 from tidemark.sources.tables import SCHEMAS, read_table, table_path
 from tidemark.sources.topic import read_topic
@@ -110,12 +111,22 @@ def behavior_product_lookup(spark: SparkSession, base_dir: str, keep_ms: int = 3
     (stream.writeStream.format("parquet").option("checkpointLocation", os.path.join(work, "checkpoint"))
      .trigger(availableNow=True).start(os.path.join(work, "messages")).awaitTermination())
     arrived = spark.read.schema("src_partition int, src_offset long, item_id long, ts_ms long").parquet(os.path.join(work, "messages"))
-    messages = behavior_once(arrived.where(F.col("item_id").isNotNull() & F.col("ts_ms").isNotNull()))
+    tasks = enough_tasks(arrived)
+    arrived = arrived.where(F.col("item_id").isNotNull() & F.col("ts_ms").isNotNull())
     base, requests = _change_requests(spark, base_dir)
     changed = mutation_versions(base, requests, "item_id", "mutation_seq", "mutated_at", PRODUCT_FIELDS, ["brand"])
     first = base.select("item_id", F.lit(-1).cast("long").alias("mutation_seq"), F.lit(None).cast("timestamp").alias("mutated_at"),
                         "title", "price", F.lit(False).alias("deleted"))
     versions = first.unionByName(changed.select(*first.columns)).withColumn(
         "at", F.coalesce(F.unix_micros("mutated_at"), F.lit(-(1 << 62))))
-    return lookup_with_reload(messages, versions, "item_id", "ts_ms", ["src_partition", "src_offset"], "at", "mutation_seq",
-                              ["title", "price"], keep_ms).select("src_partition", "src_offset", "item_id", "title", "price", "loaded_ms")
+
+    def serve(arrived: DataFrame, versions: DataFrame, whole: bool) -> DataFrame:
+        if whole:
+            messages, versions = behavior_once(arrived, "item_id", tasks=tasks), versions.repartition(tasks, "item_id")
+        else:
+            messages = behavior_once(arrived, tasks=tasks)
+        return lookup_with_reload(messages, versions, "item_id", "ts_ms", ["src_partition", "src_offset"], "at", "mutation_seq",
+                                  ["title", "price"], keep_ms, whole)
+
+    served = with_busy_apart(serve, "item_id", arrived, versions, tasks=tasks)
+    return served.select("src_partition", "src_offset", "item_id", "title", "price", "loaded_ms")

@@ -16,12 +16,15 @@ from tidemark.streaming.copies import first_copies
 MESSAGE_POSITION = ["src_partition", "src_offset"]
 
 
-def behavior_once(df: DataFrame) -> DataFrame:
+def behavior_once(df: DataFrame, *together: str, tasks: int | None = None) -> DataFrame:
     """One row per behaviour message of a stored table: redelivered copies share their topic position.
 
     Few messages have copies, so nothing is gained by looking for them before the shuffle.
+    Copies are the same message and equal in every column, so they also meet where
+    rows with equal ``together`` columns go; a job that groups by these next needs no
+    other shuffle.
     """
-    return df.repartition(enough_tasks(df), *MESSAGE_POSITION).dropDuplicates(MESSAGE_POSITION)
+    return df.repartition(tasks or enough_tasks(df), *(together or MESSAGE_POSITION)).dropDuplicates([*together, *MESSAGE_POSITION])
 
 
 def behavior_once_streaming(df: DataFrame) -> DataFrame:
