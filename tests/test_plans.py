@@ -27,7 +27,7 @@ def test_no_cartesian_product(spark, job):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-@pytest.mark.parametrize("job,most", [(behavior.hot_items, 3), (behavior.cumulative_daily_traffic, 3), (orders.order_value_in_base_currency, 3),
+@pytest.mark.parametrize("job,most", [(behavior.hot_items, 1), (behavior.cumulative_daily_traffic, 3), (orders.order_value_in_base_currency, 3),
                                       (orders.order_payment_timeout, 2), (sensors.rising_alert, 6)])
 def test_number_of_shuffles(spark, job, most):
     plan = _plan(job(spark, data_dir("sf0.001"))).split("== Initial Plan ==")[-1]

hot_items: find copies and count windows after a single shuffle

Symptom: hot_items wrote and read 111 MB of shuffle for 0.05 GB of input (3 million messages).
Evidence: messages moved by topic position to find copies (51 MB), their counts by item and slide (31 MB) and again by item (29 MB); most CPU time went into summing ten windows per count in hash tables.
Fix: messages move once, to their item and hour, where copies meet too; a running sum over the slides then gives each window's count. A busy item is spread over its hours.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 810 -> 661 s, shuffle 1.17 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 3854 -> 2648 s, shuffle 7.22 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 1.42 -> 1.42 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 604 -> 403 MB; with hot keys, at 1 GB of input CPU 782 -> 523 s, shuffle 1.09 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import DAY_MS, HOUR_MS, floor_to, lower_trim, ms_to_ts, utc_date
 from tidemark.operators.sequence import chunk_width, time_chunk, with_lags, with_running
-from tidemark.operators.windows import hop_count, window_bounds
+from tidemark.operators.windows import hop_count, window_bounds, with_stretches
 from tidemark.session import enough_tasks, written
-from tidemark.sources.feeds import behavior_once
+from tidemark.sources.feeds import MESSAGE_POSITION, behavior_once
 from tidemark.sources.tables import read_table
 
 BEHAVIORS = ["pv", "cart", "fav", "buy"]
@@ -20,9 +20,16 @@ def _behavior(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def hot_items_from(messages: DataFrame) -> DataFrame:
-    """Page views per item in 5-minute windows sliding by 30 s (every valid row counts)."""
-    valid = behavior_once(messages).where(F.col("ts_ms").isNotNull() & F.col("item_id").isNotNull())
-    return hop_count(valid.select("item_id", "ts_ms"), "ts_ms", 300_000, 30_000, ["item_id"], tasks=enough_tasks(messages))
+    """Page views per item in 5-minute windows sliding by 30 s (every valid row counts).
+
+    Messages move once, to the item and the stretch of time in which their windows start;
+    copies are found there and the windows counted.
+    """
+    stretch_ms = max(chunk_width(messages.sparkSession, HOUR_MS), 600_000)
+    valid = messages.where(F.col("ts_ms").isNotNull() & F.col("item_id").isNotNull()).select(
+        *MESSAGE_POSITION, "item_id", floor_to("ts_ms", 30_000).alias("ts_ms"))
+    once = behavior_once(with_stretches(valid, "ts_ms", 300_000, 30_000, stretch_ms), "item_id", "stretch", tasks=enough_tasks(messages))
+    return hop_count(once, "ts_ms", 300_000, 30_000, ["item_id"], stretch_ms=stretch_ms)
 
 
 def hot_items(spark: SparkSession, base_dir: str) -> DataFrame:
