@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tidemark.operators.joins import asof_scan_join
 from tidemark.operators.lookup import lookup_with_reload
 from tidemark.operators.sequence import busy_keys, time_chunk, with_busy_apart, with_running
+from tidemark.plans.weblogs import request_ttl_counter
 from tidemark.sources.feeds import behavior_once
+from tidemark.sources.tables import SCHEMAS
 
 
 @pytest.fixture(scope="module")
@@ -63,3 +65,23 @@ def test_lookup_moves_messages_once(messages, versions):
     want = _rows(serve(known, versions, False))
     assert len(want) == known.dropDuplicates(["src_offset"]).count()
     assert _rows(whole) == want == _rows(with_busy_apart(serve, "item_id", known, versions, tasks=30))
+
+
+@pytest.mark.parametrize("busy", [0, 700])
+def test_requests_counted_by_address(spark, tmp_path, busy):
+    """Invented log lines: some twice, some without a dotted address, and ``busy`` ones of one address in several hours."""
+    rnd = random.Random(6)
+    lines = [(rnd.choice([*[f"10.0.0.{k}" for k in range(60)], " 10.0.0.1 ", "-", "", "a.b", None]), rnd.randrange(0, 60_000)) for _ in range(900)]
+    lines += [("10.9.9.9", rnd.choice([3_590_000, 7_190_000]) + rnd.randrange(0, 20_000)) for _ in range(busy)]
+    lines += lines[::9]
+    (spark.createDataFrame(lines, "ip string, event_time long")
+     .selectExpr("ip", "1L user_id", "event_time", "'GET' method", "'/' url", "1L ip_num").to(SCHEMAS["web_logs"]).write.parquet(f"{tmp_path}/web_logs.parquet"))
+    got = request_ttl_counter(spark, str(tmp_path))
+    if not busy:
+        assert got._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    want, last = [], {}
+    for ip, t in sorted((ip.strip(), t) for ip, t in lines if ip and ip.strip().startswith("10.")):
+        before, n = last.get(ip, (None, 0))
+        last[ip] = t, n + 1 if before is not None and t - before < 1000 else 1
+        want.append((ip, t, last[ip][1]))
+    assert _rows(got) == sorted(want, key=str)

request_ttl_counter: count an address's requests where they are gathered

Symptom: request_ttl_counter wrote 146 MB and read 174 MB of shuffle for 0.03 GB of input (0.6 million log lines).
Evidence: lines moved by address and instant, then by address and hour, then by address and run, twice over in parts; the summaries of hours had 0.47 million rows for 0.6 million lines, as most addresses have few requests.
Fix: addresses that fit a task are gathered once and counted there with plain windows; only addresses with more requests than an average task are still split into hours.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 415 -> 301 s, shuffle 1.53 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.21 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 210 -> 117 MB; at 6 GB of input CPU 1239 -> 557 s, shuffle 8.79 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 1.25 GB, longest task 14 -> 3 s, peak JVM execution memory of a task 570 -> 111 MB; with hot keys, at 1 GB of input CPU 319 -> 262 s, shuffle 1.53 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.21 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 210 -> 117 MB.

@@ -145,10 +145,10 @@ def delta_firings(df: DataFrame, key: str, ts: str, seq: str, value: str, thresh
                       F.col("f.v").cast("int").alias(value), F.col("f.v").cast("int").alias("max_so_far"))
 
 
-def ttl_runs(df: DataFrame, key: str, ts: str, ttl_ms: int, chunk_ms: int = 3_600_000) -> DataFrame:
+def ttl_runs(df: DataFrame, key: str, ts: str, ttl_ms: int, chunk_ms: int | None = 3_600_000) -> DataFrame:
     """Mark rows that start a new counter run: the first row of a key or a row at
     least ``ttl_ms`` after the key's previous row.  Adds ``_start`` (0/1) and
-    ``_run`` (run number per key)."""
+    ``_run`` (run number per key).  Without ``chunk_ms``, every key's rows are to fit a task."""
     x = with_segments(df, [key], [ts], [ts], lambda p, c: c[ts] - p[ts] >= ttl_ms,
-                      chunk=time_chunk(ts, chunk_ms), name="_run")
+                      chunk=chunk_ms and time_chunk(ts, chunk_ms), name="_run")
     return x.drop(f"{ts}_prev1")

@@ -11,9 +11,9 @@ from pyspark.sql import types as T
 from tidemark.functions.columns import HOUR_MS, MINUTE_MS, floor_to, long_to_ipv4, ms_to_ts
 from tidemark.operators.alerts import ttl_runs
 from tidemark.operators.resources import fetch_many
-from tidemark.operators.sequence import chunk_width, positions, time_chunk, with_running, with_segments
+from tidemark.operators.sequence import chunk_width, positions, time_chunk, with_busy_apart, with_running, with_segments
 from tidemark.operators.windows import hop_windows
-from tidemark.session import written
+from tidemark.session import enough_tasks, written
 from tidemark.sources.feeds import behavior_once
 from tidemark.sources.tables import read_table
 
@@ -206,17 +206,24 @@ def _ip_key(logs: DataFrame, dotted_only: bool) -> DataFrame:
 def request_ttl_counter(spark: SparkSession, base_dir: str, ttl_ms: int = 1_000) -> DataFrame:
     """Per client address, a counter that restarts when the previous request is 1 s or more earlier.
 
-    Requests at one instant are counted as one group of ``m`` (their order among
-    themselves does not change the result), then expanded back to ``m`` rows.
+    A busy address's requests at one instant are counted as one group of ``m`` (their order
+    among themselves does not change the result), then expanded back to ``m`` rows.
     """
-    g = (_ip_key(_logs(spark, base_dir), True).groupBy("ip", "event_time")
-         .agg(F.count(F.lit(1)).alias("m")))
-    x = ttl_runs(g, "ip", "event_time", ttl_ms, chunk_ms=chunk_width(spark, HOUR_MS))
-    # Rows counted so far in the run: a running sum of the instant groups per (ip, run).
-    x = with_running(x, ["ip", "_run"], ["event_time"], [("_upto", "sum", "m")],
-                     chunk=time_chunk("event_time", chunk_width(spark, HOUR_MS)))
-    first = (F.col("_upto") - F.col("m") + 1).cast("long")
-    return x.select("ip", "event_time", F.explode(F.sequence(first, first + F.col("m") - 1)).alias("counter"))
+    logs = _logs(spark, base_dir)
+    tasks = enough_tasks(logs)
+
+    def count(requests: DataFrame, whole: bool) -> DataFrame:
+        if whole:  # all that follows finds an address in one partition, where nothing is saved by grouping
+            chunk_ms, g = None, requests.repartition(tasks, "ip").withColumn("m", F.lit(1))
+        else:
+            chunk_ms, g = chunk_width(spark, HOUR_MS), requests.groupBy("ip", "event_time").agg(F.count(F.lit(1)).alias("m"))
+        x = ttl_runs(g, "ip", "event_time", ttl_ms, chunk_ms=chunk_ms)
+        # Rows counted so far in the run: a running sum of the instant groups per (ip, run).
+        x = with_running(x, ["ip", "_run"], ["event_time"], [("_upto", "sum", "m")], chunk=chunk_ms and time_chunk("event_time", chunk_ms))
+        first = (F.col("_upto") - F.col("m") + 1).cast("long")
+        return x.select("ip", "event_time", F.explode(F.sequence(first, first + F.col("m") - 1)).alias("counter"))
+
+    return with_busy_apart(count, "ip", _ip_key(logs, True).select("ip", "event_time"), tasks=tasks)
 
 
 REQUEST_TTL_COUNTER_SQL = """
